@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.functions.dates import Day
 from shelfstats.jobs.tracking import track_observations
-from shelfstats.operators import forecast, panel, periods, rankings, sales
+from shelfstats.operators import forecast, periods, rankings, sales
+from shelfstats.operators.series import item_series
 from shelfstats.operators.watchlist import keep_tracked
 from shelfstats.sources import tables
 from shelfstats.sources.scratch import materialize
@@ -55,9 +56,9 @@ def refresh_future_trends(
 ) -> None:
     """Publish ``trend_history``, ``trend_forecasts`` and ``trend_top_items`` for all tracked terms."""
     product, watchlist = tables.scan_products(store), tables.scan_watchlist(store)
-    days = panel.panel_days(tables.scan_changes(store))
-    history, _ = forecast.category_forecast(keep_tracked(forecast.category_series(days, product), watchlist), window)
-    candidates = forecast.forecast_candidates(days, product, ["price"], window, horizon)
+    items = materialize(item_series(tables.scan_changes(store)))
+    history, _ = forecast.category_forecast(keep_tracked(forecast.category_series(items, product), watchlist), window)
+    candidates = forecast.forecast_candidates(items, product, ["price"], window, horizon)
     with output.commit() as commit:
         commit.replace("trend_history", _by_term(history))
         stored_history = commit.read("trend_history")

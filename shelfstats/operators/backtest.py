@@ -2,14 +2,17 @@
 
 import math
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats.functions.arrays import array_sum, last_elements, window_sum
 from shelfstats.functions.measures import extrapolate, snap_to_zero
-from shelfstats.operators.calendar import Calendar, by_date, fill_days
-from shelfstats.operators.forecast import HORIZON, SERIES_KEY, WINDOW, item_forecast, moving_average
-from shelfstats.operators.panel import logged_counters, spread_counters
+from shelfstats.operators import forecast
+from shelfstats.operators.calendar import Calendar, by_date
+from shelfstats.operators.forecast import HORIZON, SERIES_KEY, WINDOW
+from shelfstats.operators.series import counter_series, daily_values, gather_days, pad_to_start
 
 
 def category_backtest(series: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
@@ -19,7 +22,7 @@ def category_backtest(series: DataFrame, window: int = WINDOW, horizon: int = HO
     """
     ordered = by_date(*SERIES_KEY)
     outcomes = F.array(*(F.lead("actual", step).over(ordered) for step in range(1, horizon + 1)))
-    origins = moving_average(series, SERIES_KEY, "actual", window).withColumns(
+    origins = forecast.moving_average(series, SERIES_KEY, "actual", window).withColumns(
         {"trend": F.col("sma") - F.lag("sma").over(ordered), "outcomes": outcomes}
     )
     error = extrapolate(F.col("sma"), F.col("trend"), F.col("step")) - F.col("outcome")
@@ -43,22 +46,22 @@ def item_backtest(changes: DataFrame, window: int = WINDOW, horizon: int = HORIZ
     Items first logged within those days had no forecast and are left out.
     """
     calendar = Calendar.of(changes)
-    cutoff = F.date_sub(calendar.last, horizon)
-    logged = (
-        logged_counters(changes)
-        .withColumn("first_logged", F.min("date").over(by_date("itemid")))
-        .where(F.col("first_logged") <= cutoff)
-    )
-    held_out, sold = F.col("date") > cutoff, F.col("itemsoldcntshow")
-    days = spread_counters(logged, calendar).withColumns(
-        {"itemsoldcntshow": F.when(~held_out, sold), "actual_value": F.when(held_out, sold)}
+    sold = F.col("itemsoldcntshow")
+    known = (
+        counter_series(changes, calendar)
+        .where(F.col("first_logged") <= F.date_sub(calendar.last, horizon))
+        .select(
+            "itemid",
+            F.slice(sold, 1, max(calendar.n_days - horizon, 0)).alias("itemsoldcntshow"),
+            array_sum(last_elements(sold, horizon), "long").alias("actual_value"),
+        )
     )
-    forecast = F.round("forecasted_value").cast("long")
-    return item_forecast(days, window, horizon, summed=["actual_value"]).select(
+    value = F.round("forecasted_value").cast("long")
+    return forecast.distinct_sma_trend(forecast.distinct_sma_tail(known, window), window, horizon).select(
         "itemid",
-        forecast.alias("forecasted_value"),
+        value.alias("forecasted_value"),
         "actual_value",
-        (forecast - F.col("actual_value")).alias("forecast_error"),
+        (value - F.col("actual_value")).alias("forecast_error"),
     )
 
 
@@ -72,24 +75,22 @@ def select_window(
     """
     windows = sorted({*windows, default})
     common = math.lcm(*windows)
-    ordered = by_date("itemid")
-
-    def units_until(days_ago: int) -> Column:
-        return F.lag("running_units", days_ago, 0).over(ordered)
+    units, day = F.col("units"), F.col("day")
 
     def scaled_error(window: int) -> Column:
-        last, before = (units_until(end) - units_until(end + window) for end in (1, 2))
-        return F.abs(extrapolate(last, last - before, 1) - window * F.col("diff_sales")) * (common // window)
+        rise = F.get(units, day - 1) - F.get(units, day - 1 - window)
+        miss = extrapolate(window_sum(units, day - 1, window), rise, 1) - window * F.col("actual")
+        return F.sum(F.abs(miss)) * (common // window)
 
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    errors = {f"error_{window}": scaled_error(window) for window in windows}
+    nothing = F.lit(0).cast("long")
+    series = pad_to_start(calendar, nothing, daily_values(calendar, itemgetter("diff_sales"), lambda _: nothing))
     totals = (
-        fill_days(facts.select("itemid", "date", "diff_sales"), ["itemid"], calendar, filler=0)
-        .withColumn("running_units", F.sum("diff_sales").over(so_far))
-        .withColumns(errors)
-        .where(F.col("date") > F.date_add(calendar.first, windows[-1]))
+        gather_days(facts.repartition("itemid"), ["diff_sales"])
+        .select("itemid", series.alias("units"))
+        .select("*", F.posexplode_outer(units).alias("day", "actual"))
+        .where(day > windows[-1])
         .groupBy("itemid")
-        .agg((F.count("*") * common).alias("scale"), *(F.sum(name).alias(name) for name in errors))
+        .agg((F.count("*") * common).alias("scale"), *(scaled_error(each).alias(f"error_{each}") for each in windows))
     )
     best = F.least(
         *(F.struct(F.col(f"error_{window}").alias("error"), F.lit(window).alias("window")) for window in windows)

@@ -56,6 +56,10 @@ class Calendar:
             return self if self.n_days else other
         return Calendar(min(self.first_day, other.first_day), max(self.last_day, other.last_day))
 
+    def with_eve(self) -> "Calendar":
+        """The range that starts one day earlier."""
+        return Calendar(self.first_day - datetime.timedelta(1), self.last_day) if self.n_days else self
+
     def tail(self, n_days: int) -> "Calendar":
         """The last ``n_days`` days, or all if there are fewer."""
         if self.n_days <= n_days:
@@ -93,30 +97,21 @@ def item_calendar(items: DataFrame, calendar: Calendar) -> DataFrame:
     return items.withColumn("date", F.explode(date_spine(calendar.first, calendar.last)))
 
 
-def spread_over_days(days: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
-    """One row per key and calendar day, each a copy of the key's latest row by then.
+def fill_days(days: DataFrame, keys: Sequence[str], calendar: Calendar, filler: int | None) -> DataFrame:
+    """One row per key and day of the calendar, with ``filler`` in all other columns of the added rows.
 
-    Days before a key's first row copy that row. ``logged_on`` is the date of the copied row.
+    Each row emits the days up to the next one, and a key's first row also those before it.
     """
     ordered = by_date(*keys)
     start = F.when(F.lag("date").over(ordered).isNotNull(), F.col("date"))
     end = F.date_sub(F.lead("date").over(ordered), 1)
-    covered = date_spine(F.greatest(start, calendar.first), F.least(end, calendar.last))
-    return (
-        days.withColumns({"logged_on": F.col("date"), "covered": covered})
-        # The outer form spares Spark from building each array twice, once to test it for emptiness.
-        .withColumn("date", F.explode_outer("covered"))
-        .where(F.col("date").isNotNull())
-        .drop("covered")
-    )
-
-
-def fill_days(days: DataFrame, keys: Sequence[str], calendar: Calendar, filler: int | None) -> DataFrame:
-    """One row per key and calendar day, with ``filler`` in all other columns of the added rows."""
-    logged = F.col("date") == F.col("logged_on")
     values = [
-        F.when(logged, F.col(name)).otherwise(filler).alias(name)
+        F.when(F.col("day") == F.col("date"), F.col(name)).otherwise(filler).alias(name)
         for name in days.columns
         if name not in (*keys, "date")
     ]
-    return spread_over_days(days, keys, calendar).select(*keys, "date", *values)
+    return (
+        days.withColumns({"start": F.greatest(start, calendar.first), "end": F.least(end, calendar.last)})
+        .withColumn("day", F.explode(date_spine(F.col("start"), F.col("end"))))
+        .select(*keys, F.col("day").alias("date"), *values)
+    )

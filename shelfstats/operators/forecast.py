@@ -1,19 +1,22 @@
 """Moving-average forecasts for all categories and items at once.
 
 A forecast continues a straight line from the last moving average (the *level*), rising by its last
-step (the *trend*). ``days`` is always a table of daily panel sums per item, as the ``panel`` module
-gives them. It is already partitioned by item, so the per-item steps here add no shuffle.
+step (the *trend*). Categories have one row per day and measure. Items, of which there are far more,
+come as ``items``: a table of arrays from the ``series`` module, worked on without any shuffle.
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_last_row, sum_or_zero
+from shelfstats.functions.arrays import array_sum, last_elements, window_sum, window_sums
 from shelfstats.functions.dates import forecast_date
 from shelfstats.functions.measures import extrapolate, forecast_total, snap_to_zero
-from shelfstats.operators.calendar import Calendar, by_date, fill_days, spread_over_days
+from shelfstats.operators.calendar import Calendar, by_date, fill_days
+from shelfstats.operators.series import daily_values, gather_days, with_days
 from shelfstats.operators.skew import number_rows, top_per_group
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources.scratch import materialize
@@ -24,7 +27,6 @@ MEASURES = ("itemsoldcntshow", "price")
 SERIES_KEY = ("category", "measure")
 
 _SCORES = {"itemsoldcntshow": "sold_score", "price": "price_score"}
-_ADDITIVE = ("n_rows", *MEASURES)
 
 
 def _require_positive(**sizes: int) -> None:
@@ -34,11 +36,11 @@ def _require_positive(**sizes: int) -> None:
 
 
 def moving_average(series: DataFrame, keys: Sequence[str], measure: str, window: int = WINDOW) -> DataFrame:
-    """Add ``sma`` and ``window_sum`` over the last ``window`` days; null until that many have values."""
+    """Add ``sma``, the mean over each key's last ``window`` days; null until that many have values."""
     _require_positive(window=window)
     frame = by_date(*keys).rowsBetween(1 - window, 0)
-    window_sum = F.when(F.count(measure).over(frame) == window, F.sum(measure).over(frame))
-    return series.withColumn("window_sum", window_sum).withColumn("sma", F.col("window_sum") / window)
+    is_full = F.count(measure).over(frame) == window
+    return series.withColumn("sma", F.when(is_full, F.sum(measure).over(frame) / window))
 
 
 def sma_trend(averages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,10 +72,10 @@ def _as_series(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
     return daily.unpivot(["category", "date"], values, "measure", "actual")
 
 
-def category_series(days: DataFrame, product: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def category_series(items: DataFrame, product: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """``actual``, the daily sum per category of each measure. Prices are summed too."""
-    sums = [sum_or_zero(name).alias(name) for name in measures]
-    return _as_series(categorize(days, product).groupBy("category", "date").agg(*sums), measures)
+    sums = [sum_or_zero(F.get(name, "day")).alias(name) for name in measures]
+    return _as_series(with_days(categorize(items, product)).groupBy("category", "date").agg(*sums), measures)
 
 
 def demand_series(daily: DataFrame, calendar: Calendar) -> DataFrame:
@@ -89,32 +91,38 @@ def category_forecast(
     """The series with their moving averages, and their forecasts.
 
     The forecasts depend on the last ``window + 1`` days only, so a caller that needs no history
-    can build the series over :meth:`Calendar.tail`.
+    can pass just those.
     """
     history = moving_average(series, SERIES_KEY, "actual", window).select(*SERIES_KEY, "date", "actual", "sma")
     return history, linear_forecast(history, SERIES_KEY, horizon)
 
 
-def distinct_sma_tail(averages: DataFrame, n: int = 5, summed: Sequence[str] = ()) -> DataFrame:
-    """Per item, ``tail``: its last ``n`` distinct window sums, in order of first appearance.
+def item_moving_average(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One row per item and day, with its summed counter, ``sold``, and the ``sma`` of that."""
+    _require_positive(window=window)
+    sold, day = F.col("itemsoldcntshow"), F.col("day")
+    sma = window_sum(sold, day, window) / window
+    return with_days(items).select("itemid", "date", F.get(sold, day).alias("sold"), sma.alias("sma"))
+
 
-    Integer sums stand in for the averages so that equality is exact. The columns in ``summed`` are
-    totalled per item on the way.
+def distinct_sma_tail(items: DataFrame, window: int = WINDOW, n: int = 5) -> DataFrame:
+    """Add ``tail``: the last ``n`` distinct window sums of the counter, in order of first appearance.
+
+    Integer sums stand in for the averages so that equality is exact.
     """
-    sums = [F.sum(name).alias(name) for name in summed]
-    first_seen = averages.groupBy("itemid", "window_sum").agg(F.min("date").alias("date"), *sums)
-    dated = F.when(F.col("window_sum").isNotNull(), F.struct("date", "window_sum"))
-    newest = F.slice(F.sort_array(F.collect_list(dated), asc=False), 1, n)
-    return first_seen.groupBy("itemid").agg(F.reverse(newest)["window_sum"].alias("tail"), *sums)
+    _require_positive(window=window)
+    distinct = F.array_distinct(window_sums(F.col("itemsoldcntshow"), window))
+    return items.withColumn("tail", last_elements(distinct, n))
 
 
 def distinct_sma_trend(tails: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
     """Turn each ``tail`` into its averages, ``level``, ``trend`` and the total over the horizon."""
+    _require_positive(horizon=horizon)
     level = F.coalesce(F.try_element_at("tail", F.lit(-1)), F.lit(0))
     trend = F.coalesce(level - F.try_element_at("tail", F.lit(-2)), F.lit(0))
     return tails.withColumns(
         {
-            "distinct_sma_values": F.transform("tail", lambda window_sum: window_sum / window),
+            "distinct_sma_values": F.transform("tail", lambda total: total / window),
             "level": level / window,
             "trend": trend / window,
             "forecasted_value": forecast_total(level, trend, horizon) / window,
@@ -122,31 +130,30 @@ def distinct_sma_trend(tails: DataFrame, window: int = WINDOW, horizon: int = HO
     ).drop("tail")
 
 
-def item_forecast(
-    days: DataFrame, window: int = WINDOW, horizon: int = HORIZON, summed: Sequence[str] = ()
-) -> DataFrame:
+def item_forecast(items: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
     """Each item's counter forecast, totalled over the horizon; 0 without a full window.
 
     Only distinct averages count, so an item that stopped moving keeps its last trend.
     """
-    averages = moving_average(days, ["itemid"], "itemsoldcntshow", window)
-    return distinct_sma_trend(distinct_sma_tail(averages, summed=summed), window, horizon)
-
+    forecasts = distinct_sma_trend(distinct_sma_tail(items, window), window, horizon)
+    return forecasts.select("itemid", "distinct_sma_values", "level", "trend", "forecasted_value")
 
-def _with_scores(sums: DataFrame) -> DataFrame:
-    return sums.withColumns(
-        {
-            "sold_score": F.col("itemsoldcntshow"),
-            # Rounding keeps the order of additions from deciding ties.
-            "price_score": F.coalesce(F.round("price", 2), F.lit(0.0)),
-            "mean_price": F.col("price") / F.col("n_rows"),
-        }
-    ).drop(*_ADDITIVE)
 
-
-def item_totals(days: DataFrame) -> DataFrame:
-    """Over each item's panel rows: ``sold_score`` and ``price_score``, two sums, and ``mean_price``."""
-    return _with_scores(days.groupBy("itemid").agg(*(F.sum(name).alias(name) for name in _ADDITIVE)))
+def item_totals(items: DataFrame) -> DataFrame:
+    """Replace the arrays by their sums, ``sold_score`` and ``price_score``, and by the ``mean_price``."""
+    prices = F.col("prices")
+    return (
+        items.withColumn("prices", array_sum(F.col("price"), "double"))
+        .withColumns(
+            {
+                "sold_score": array_sum(F.col("itemsoldcntshow"), "long"),
+                # Rounding keeps the order of additions from deciding ties.
+                "price_score": F.coalesce(F.round(prices, 2), F.lit(0.0)),
+                "mean_price": prices / F.col("n_rows"),
+            }
+        )
+        .drop("first_date", "n_rows", "prices", *MEASURES)
+    )
 
 
 def rank_all_items(totals: DataFrame, product: DataFrame) -> DataFrame:
@@ -160,17 +167,19 @@ def rank_all_items(totals: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def forecast_candidates(
-    days: DataFrame,
+    items: DataFrame,
     product: DataFrame,
     rank_by: Sequence[str] = MEASURES,
     window: int = WINDOW,
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Every item with a category, once per measure in ``rank_by``: its ``score``, forecast and price."""
-    items = categorize(_with_scores(item_forecast(days, window, horizon, summed=_ADDITIVE)), product)
+    scored = item_totals(distinct_sma_trend(distinct_sma_tail(items, window), window, horizon))
     details = ["category", "itemid", "forecasted_value", "mean_price"]
     scores = [F.col(_SCORES[name]).cast("double").alias(name) for name in rank_by]
-    return items.unpivot(details, scores, "rank_by", "score").withColumnRenamed("mean_price", "price")
+    candidates = categorize(scored, product).unpivot(details, scores, "rank_by", "score")
+    # Filters on the forecast would otherwise be pushed into the array expressions, and repeat them.
+    return materialize(candidates.withColumnRenamed("mean_price", "price"))
 
 
 def rank_items(candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -197,13 +206,9 @@ def smoothed_forecast(
     The recurrence runs inside Spark, over an array of at most one value per calendar day.
     """
     closings = changes.groupBy("itemid", "date").agg(*from_last_row("seq", "itemsoldcntshow"))
-    series = (
-        spread_over_days(closings, ["itemid"], Calendar.of(changes))
-        .where(F.col("date") >= F.col("logged_on"))
-        .groupBy("itemid")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "itemsoldcntshow"))).alias("days"))
-        .select("itemid", F.col("days.itemsoldcntshow").cast("array<double>").alias("values"))
-    )
+    closing = itemgetter("itemsoldcntshow")
+    values = daily_values(Calendar.of(changes), closing, closing).cast("array<double>")
+    series = gather_days(closings.repartition("itemid"), ["itemsoldcntshow"]).withColumn("values", values)
 
     def advance(state: Column, value: Column) -> Column:
         level = level_weight * value + (1 - level_weight) * (state["level"] + state["trend"])

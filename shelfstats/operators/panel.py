@@ -3,18 +3,18 @@
 Unlike the sales facts, the panel keeps every log row, so several changes on one day all count and
 counters may fall. A missing value takes the item's last earlier one, else its first later one.
 
-:func:`daily_panel` builds the panel row by row. Forecasts only need its sums per item and day,
-which :func:`counter_days` and :func:`panel_days` derive from the log without building it.
+This module builds the panel row by row. Forecasts only need its sums per item and day, which the
+``series`` module derives from the log without building it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import first_known, last_known, sum_or_zero
+from shelfstats.functions.aggregates import first_known, sum_or_zero
 from shelfstats.functions.dates import date_spine
-from shelfstats.operators.calendar import Calendar, by_date, spread_over_days
+from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.skew import Slices, latest, scan, total
 from shelfstats.operators.snapshot import first_row_per_item
 
@@ -63,9 +63,9 @@ def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | Non
     )
     rows = changes.select("seq", "itemid", "date", *FILLED).unionByName(edges, allowMissingColumns=True)
 
-    slices = Slices(changes, ["itemid"], ["date", "seq"])
     earlier = {f"earlier_{name}": latest(F.col(name)) for name in ("date", "category", *FILLED)}
-    rows = slices.scan(slices.scan(rows, **earlier), within=["date"], earlier_that_day=total(F.lit(1)))
+    earlier["earlier_that_day"] = total(F.lit(1)).within("date")
+    rows = Slices(changes, ["itemid"], ["date", "seq"]).scan(rows, **earlier)
 
     is_own = F.col("day") == F.col("date")
     days = date_spine(F.least(F.date_add("earlier_date", 1), "date"), F.col("date"))
@@ -82,15 +82,6 @@ def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | Non
     )
 
 
-def collapse_panel(panel: DataFrame) -> DataFrame:
-    """A stored panel summed per item and day, in the form that :func:`panel_days` gives."""
-    return panel.groupBy("itemid", "date").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("itemsoldcntshow").alias("itemsoldcntshow"),
-        F.sum("price").alias("price"),
-    )
-
-
 def summarize_panel(panel: DataFrame) -> DataFrame:
     """Per category and day, a stored panel's rows, items, summed counters and summed prices."""
     return (
@@ -103,87 +94,3 @@ def summarize_panel(panel: DataFrame) -> DataFrame:
             sum_or_zero("price").alias("price_sum"),
         )
     )
-
-
-def _counter_summary() -> list[Column]:
-    return [
-        F.sum("itemsoldcntshow").alias("sold_sum"),
-        F.min_by("itemsoldcntshow", "seq").alias("sold_opening"),
-        F.max_by("itemsoldcntshow", "seq").alias("sold_closing"),
-    ]
-
-
-def _sum_on_day(measure: str) -> Column:
-    """On a logged day the sum of its rows; otherwise the single value that the added row shows."""
-    return (
-        F.when(F.col("date") < F.col("logged_on"), F.col(f"{measure}_opening"))
-        .when(F.col("date") > F.col("logged_on"), F.col(f"{measure}_closing"))
-        .otherwise(F.col(f"{measure}_sum"))
-    )
-
-
-def logged_counters(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The sum, first and last counter of each logged item-day.
-
-    ``earlier`` is the result for the part of the log before ``changes``, and is merged in.
-    """
-    days = changes.groupBy("itemid", "date").agg(*_counter_summary())
-    if earlier is None:
-        return days
-    parts = earlier.withColumn("part", F.lit(1)).unionByName(days.withColumn("part", F.lit(2)))
-    return parts.groupBy("itemid", "date").agg(
-        F.sum("sold_sum").alias("sold_sum"),
-        F.min_by("sold_opening", "part").alias("sold_opening"),
-        F.max_by("sold_closing", "part").alias("sold_closing"),
-    )
-
-
-def spread_counters(logged: DataFrame, calendar: Calendar) -> DataFrame:
-    """:func:`counter_days` from the rows of :func:`logged_counters`."""
-    days = spread_over_days(logged, ["itemid"], calendar)
-    return days.select("itemid", "date", _sum_on_day("sold").alias("itemsoldcntshow"))
-
-
-def counter_days(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """The panel's summed ``itemsoldcntshow`` per item and day, for all days or those of ``calendar``."""
-    return spread_counters(logged_counters(changes), calendar or Calendar.of(changes))
-
-
-def panel_days(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """Like :func:`counter_days`, with the panel's ``n_rows`` and summed ``price`` as well.
-
-    Prices are filled within each day first. The rows that are then still without one open their
-    day, and all take the same price from the item's other days.
-    """
-    price, seq = F.col("price"), F.col("seq")
-    logged = (
-        forward_fill(changes, ["itemid", "date"], ["seq"], ["price"])
-        .groupBy("itemid", "date")
-        .agg(
-            *_counter_summary(),
-            F.count("*").alias("n_rows"),
-            F.count_if(price.isNull()).alias("n_unpriced"),
-            sum_or_zero(price).alias("price_sum"),
-            first_known(price, seq).alias("price_opening"),
-            last_known(price, seq).alias("price_closing"),
-        )
-    )
-    earlier_days = by_date("itemid").rowsBetween(Window.unboundedPreceding, -1)
-    all_days = by_date("itemid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inherited = F.coalesce(
-        F.last("price_closing", ignorenulls=True).over(earlier_days),
-        F.first("price_opening", ignorenulls=True).over(all_days),
-    )
-    priced = logged.withColumn("price_opening", inherited).withColumns(
-        {
-            "price_sum": F.col("price_sum") + F.col("n_unpriced") * F.col("price_opening"),
-            "price_closing": F.coalesce("price_closing", "price_opening"),
-        }
-    )
-    return spread_over_days(priced, ["itemid"], calendar or Calendar.of(changes)).select(
-        "itemid",
-        "date",
-        F.when(F.col("date") == F.col("logged_on"), F.col("n_rows")).otherwise(1).alias("n_rows"),
-        _sum_on_day("sold").alias("itemsoldcntshow"),
-        _sum_on_day("price").alias("price"),
-    )

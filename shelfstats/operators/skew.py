@@ -9,9 +9,11 @@ The cuts decide only how the work is spread, never the result. Where the sample
 group, the plan is a plain window or a plain join.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ class Fold:
     running: Callable[[Column], Column]
     of_slice: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
+    subgroup: tuple[str, ...] = ()
+
+    def within(self, *columns: str) -> "Fold":
+        """The same fold, started anew at each value of the scan's leading order columns."""
+        return replace(self, subgroup=columns)
 
 
 def latest(value: Column) -> Fold:
@@ -78,48 +85,57 @@ class Slices:
         self._position = F.struct(*(each.alias(f"by_{i}") for i, each in enumerate(self._order)))
         self._place = F.struct(self._group.alias("group"), self._position.alias("position"))
 
-        cuts = self._sample_cuts(rows)
-        text, groups = cuts.select(F.to_json("cuts"), "cuts.group").first()
-        self._cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
-        self._is_cut = self._group.isin(sorted(set(groups)))
-        self.n_cuts = len(groups)
-
-    def scan(self, rows: DataFrame, within: Sequence[str] = (), **folds: Fold) -> DataFrame:
-        """Add one column per fold, computed over the preceding rows of each row's group.
-
-        ``within`` names leading order columns, whose every value starts the folds anew.
-        """
-        groups = [*self._keys, *within]
-        sliced = rows.withColumn(_SLICE, self._slice_of_row())
-        in_slice = _preceding([*groups, _SLICE], self._order[len(within) :])
-        scanned = sliced.withColumns(
-            {name: fold.running(fold.value).over(in_slice) for name, fold in folds.items()}
-        )
-        earlier = dict.fromkeys(folds, F.lit(None))
-        if self.n_cuts:
-            summaries = self._summaries_of_earlier_slices(sliced, groups, folds)
-            scanned = scanned.join(F.broadcast(summaries), F.struct(*groups, _SLICE) == F.col("_for"), "left")
-            earlier = {name: F.col("_earlier")[name] for name in folds}
-        merged = {name: fold.merge(earlier[name], F.col(name)) for name, fold in folds.items()}
-        return scanned.withColumns(merged).drop(_SLICE, "_for", "_earlier")
+        sampled = self._sample_cuts(rows)
+        self._cuts_type = sampled.schema["cuts"].dataType
+        self._cuts, groups = sampled.select(F.transform("cuts", lambda cut: F.to_json(cut)), "cuts.group").first()
+        self._cuts_per_group = Counter(groups)
+        self._is_cut = self._group.isin(list(self._cuts_per_group))
+
+    @property
+    def n_cuts(self) -> int:
+        """How many more slices there are than groups."""
+        return len(self._cuts)
+
+    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold, computed over the preceding rows of each row's group."""
+        sliced = self._with_slice(rows)
+
+        def in_slice(fold: Fold) -> Column:
+            window = _preceding([*self._keys, _SLICE, *fold.subgroup], self._order[len(fold.subgroup) :])
+            return fold.running(fold.value).over(window)
+
+        scanned = sliced.withColumns({name: in_slice(fold) for name, fold in folds.items()})
+        earlier = {name: F.col(f"_earlier_{name}") if self._cuts else F.lit(None) for name in folds}
+        if self._cuts:
+            for subgroup in sorted({fold.subgroup for fold in folds.values()}):
+                alike = {f"_earlier_{name}": fold for name, fold in folds.items() if fold.subgroup == subgroup}
+                scanned = self._with_earlier_slices(scanned, sliced, [*self._keys, *subgroup], alike)
+        merged = (fold.merge(earlier[name], F.col(name)).alias(name) for name, fold in folds.items())
+        return scanned.select(*(name for name in rows.columns if name not in folds), *merged)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """Join to a table with one row per key; every slice of a large key gets a copy of that row."""
+        """Join to a table with one row per key, salting each large key as many ways as it has slices."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A {how!r} join would return the copies")
-        if not self.n_cuts:
+            raise ValueError(f"A {how!r} join would return the table's rows once per salt")
+        if not self._cuts:
             return rows.join(table, self._keys, how)
-        first = self._count_cuts(lambda cut: cut["group"] < self._group)
-        last = self._count_cuts(lambda cut: cut["group"] <= self._group)
-        copies = table.withColumn(_SLICE, F.explode(F.sequence(first, last)))
-        sliced = rows.withColumn(_SLICE, self._slice_of_row())
-        return sliced.join(copies, [*self._keys, _SLICE], how).drop(_SLICE)
+        sizes = {"_group": list(self._cuts_per_group), "_cuts": list(self._cuts_per_group.values())}
+        large_keys = F.broadcast(rows.sparkSession.createDataFrame(pa.table(sizes)))
+        last_salt = F.coalesce("_cuts", F.lit(0))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.join(large_keys, self._group == F.col("_group"), "left")
+            return sized.select(*side.columns, salt.alias(_SLICE))
+
+        spread = salted(rows, F.pmod(F.xxhash64(self._position), last_salt + 1))
+        copies = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
+        return spread.join(copies, [*self._keys, _SLICE], how).drop(_SLICE)
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
         """One row with the sorted array of at most ``MAX_CUTS`` places at which a new slice starts."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         # Drawing by hash, unlike DataFrame.sample, is a filter that Spark pushes down to the scan.
-        draw = F.shiftrightunsigned(F.xxhash64(self._place), 2)
+        draw = F.shiftrightunsigned(F.xxhash64(self._group, *self._order), 2)
         sample = (
             rows.where(draw < 2**62 * SAMPLES_PER_SLICE // max(slice_rows, SAMPLES_PER_SLICE))
             .groupBy(F.pmod(draw, F.lit(MAX_CUTS * SAMPLES_PER_SLICE)))
@@ -133,34 +149,35 @@ class Slices:
 
         return sample.select(F.filter("places", ends_a_full_slice).alias("cuts"))
 
-    def _slice_of_row(self) -> Column:
-        return self._count_cuts(lambda cut: cut <= self._place)
-
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that pass; 0 in groups without cuts."""
-
-        def advance(count: Column, stride: Column) -> Column:
-            return F.when(is_passed(F.get(self._cuts, count + stride - 1)), count + stride).otherwise(count)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice by the cuts at or before it; groups without cuts get 0.
 
-        strides = [1 << bit for bit in reversed(range(max(self.n_cuts.bit_length(), 1)))]
-        count = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.coalesce(F.when(self._is_cut, count) if self._keys else count, F.lit(0))
-
-    def _summaries_of_earlier_slices(
-        self, sliced: DataFrame, groups: list[str], folds: dict[str, Fold]
+        This is a binary search with one projection per level. Spark compiles those, whereas a loop
+        over an array would be interpreted and cost more than the rest of the scan.
+        """
+        searching = rows.withColumns({"_place": F.when(self._is_cut, self._place), _SLICE: F.lit(0)})
+        for depth in reversed(range(self.n_cuts.bit_length())):
+            level = self._cuts[2**depth - 1 :: 2 ** (depth + 1)]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), self._cuts_type), _SLICE)
+            is_passed = F.when(F.col("_place") >= cut, 1).otherwise(0)
+            searching = searching.withColumn(_SLICE, F.shiftleft(_SLICE, 1).bitwiseOR(is_passed))
+        return searching.drop("_place")
+
+    def _with_earlier_slices(
+        self, scanned: DataFrame, sliced: DataFrame, groups: list[str], folds: dict[str, Fold]
     ) -> DataFrame:
-        """One row for each slice that continues a group, and so at most one per cut."""
+        """Add each fold over the group's earlier slices: a broadcast of at most one row per cut."""
         per_slice = (
             sliced.where(self._is_cut)
             .groupBy(*groups, _SLICE)
             .agg(*(fold.of_slice(fold.value, self._position).alias(name) for name, fold in folds.items()))
         )
-        before = _preceding(groups, [_SLICE])
-        summary = (fold.running(F.col(name)).over(before).alias(name) for name, fold in folds.items())
-        return per_slice.select(
-            F.struct(*groups, _SLICE).alias("_for"),
-            F.when(F.count(_SLICE).over(before) > 0, F.struct(*summary)).alias("_earlier"),
-        ).where(F.col("_earlier").isNotNull())
+        before, slice_id = _preceding(groups, [_SLICE]), F.struct(*groups, _SLICE)
+        summaries = per_slice.select(
+            F.when(F.count(_SLICE).over(before) > 0, slice_id).alias("_continued"),
+            *(fold.running(F.col(name)).over(before).alias(name) for name, fold in folds.items()),
+        ).where(F.col("_continued").isNotNull())
+        return scanned.join(F.broadcast(summaries), slice_id == F.col("_continued"), "left").drop("_continued")
 
 
 def _preceding(groups: Sequence[str], order: Order) -> WindowSpec:

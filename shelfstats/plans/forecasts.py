@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.jobs import incremental
-from shelfstats.operators import backtest, forecast, panel, sales
+from shelfstats.operators import backtest, forecast, panel, sales, series
 from shelfstats.operators.calendar import Calendar, distinct_items, item_calendar
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import empty_store, log_and_snapshot
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.replay import split_into_deliveries
-from shelfstats.sources.scratch import materialize
 
 _AVERAGES = """
 averages AS (
@@ -96,14 +95,10 @@ def filled_log_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 FILLED_LOG_PRICES_SQL = f"SELECT seq, itemid, date, {sql.filled('price')} FROM product_changes"
 
 
-def _category_series(changes: DataFrame, product: DataFrame, calendar: Calendar) -> DataFrame:
-    return forecast.category_series(panel.panel_days(changes, calendar), product)
-
-
 def category_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every category's daily summed counter and price with their five-day moving averages."""
     changes, product = log_and_snapshot(spark, data_dir)
-    history, _ = forecast.category_forecast(_category_series(changes, product, Calendar.of(changes)))
+    history, _ = forecast.category_forecast(forecast.category_series(series.item_series(changes), product))
     return history
 
 
@@ -113,8 +108,8 @@ CATEGORY_MOVING_AVERAGE_SQL = f"WITH {_CATEGORY_AVERAGES} SELECT * FROM averages
 def category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every category's summed counter and summed price for five days."""
     changes, product = log_and_snapshot(spark, data_dir)
-    recent = Calendar.of(changes).tail(forecast.WINDOW + 1)
-    _, forecasts = forecast.category_forecast(_category_series(changes, product, recent))
+    items = series.recent_item_series(changes, forecast.WINDOW + 1)
+    _, forecasts = forecast.category_forecast(forecast.category_series(items, product))
     return forecasts
 
 
@@ -140,8 +135,8 @@ series AS (
 def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the errors that the category counter forecast would have made on every past day."""
     changes, product = log_and_snapshot(spark, data_dir)
-    series = forecast.category_series(panel.counter_days(changes), product, ["itemsoldcntshow"])
-    return backtest.category_backtest(series).drop("measure")
+    counters = forecast.category_series(series.counter_series(changes), product, ["itemsoldcntshow"])
+    return backtest.category_backtest(counters).drop("measure")
 
 
 CATEGORY_FORECAST_BACKTEST_SQL = f"""WITH {_CATEGORY_AVERAGES}
@@ -154,9 +149,7 @@ WHERE measure = 'itemsoldcntshow' AND trend IS NOT NULL AND step BETWEEN 1 AND 5
 
 def item_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every item's daily sold counter with its five-day moving average."""
-    days = panel.counter_days(read_table(spark, data_dir, "product_changes"))
-    averages = forecast.moving_average(days, ["itemid"], "itemsoldcntshow")
-    return averages.select("itemid", "date", F.col("itemsoldcntshow").alias("sold"), "sma")
+    return forecast.item_moving_average(series.counter_series(read_table(spark, data_dir, "product_changes")))
 
 
 ITEM_MOVING_AVERAGE_SQL = f"WITH {_ITEM_SUMS} SELECT itemid, date, sold, five_days / 5 AS sma FROM item_sums"
@@ -164,7 +157,7 @@ ITEM_MOVING_AVERAGE_SQL = f"WITH {_ITEM_SUMS} SELECT itemid, date, sold, five_da
 
 def item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every item's sold counter, totalled over five days."""
-    return forecast.item_forecast(panel.counter_days(read_table(spark, data_dir, "product_changes")))
+    return forecast.item_forecast(series.counter_series(read_table(spark, data_dir, "product_changes")))
 
 
 ITEM_FORECAST_SQL = f"""WITH {_ITEM_SUMS}, {_item_forecasts("item_sums")}
@@ -189,7 +182,7 @@ GROUP BY itemid, forecasted_value"""
 def item_panel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each category's items by their counter and by their price, both summed over the panel."""
     changes, product = log_and_snapshot(spark, data_dir)
-    return forecast.rank_all_items(forecast.item_totals(panel.panel_days(changes)), product)
+    return forecast.rank_all_items(forecast.item_totals(series.item_series(changes)), product)
 
 
 ITEM_PANEL_RANKING_SQL = f"""WITH {sql.PANEL}, {_ITEM_SCORES}
@@ -201,7 +194,7 @@ FROM scores"""
 def top_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's five leading items with a non-zero forecast, by price and by counter."""
     changes, product = log_and_snapshot(spark, data_dir)
-    return forecast.top_forecast_items(forecast.forecast_candidates(panel.panel_days(changes), product))
+    return forecast.top_forecast_items(forecast.forecast_candidates(series.item_series(changes), product))
 
 
 _CANDIDATES = f"""{_ITEM_SUMS}, {_item_forecasts("item_sums")}, {_ITEM_SCORES},
@@ -221,7 +214,7 @@ TOP_FORECAST_ITEMS_SQL = f"WITH {_CANDIDATES} {_LEADING_FIVE.format(condition='f
 def reserve_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's five best-scoring items that are not among its top forecast items."""
     changes, product = log_and_snapshot(spark, data_dir)
-    candidates = materialize(forecast.forecast_candidates(panel.panel_days(changes), product))
+    candidates = forecast.forecast_candidates(series.item_series(changes), product)
     return forecast.rank_items(forecast.remaining_candidates(candidates, forecast.top_forecast_items(candidates)))
 
 

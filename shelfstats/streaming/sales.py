@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.aggregates import from_first_row
-from shelfstats.operators import forecast, panel
+from shelfstats.operators import forecast
 from shelfstats.operators.calendar import Calendar, by_date
 from shelfstats.operators.sales import as_facts
+from shelfstats.operators.series import logged_counters, series_of_counters
 from shelfstats.operators.skew import top_per_group
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources import tables
@@ -86,14 +87,16 @@ def start_forecasts(
 
     def fold(commit: Commit, changes: DataFrame) -> None:
         calendar = Calendar.of(changes).union(Calendar.parse(store.mark(f"{FORECASTS}_days")))
-        recent = calendar.tail(window + 1)
+        recent = calendar.tail(window + 2)
         superseded = F.lead("date").over(by_date("itemid")) <= recent.first
-        logged = panel.logged_counters(changes, store.read_if_present(_RECENT_COUNTERS))
+        logged = logged_counters(changes, store.read_if_present(_RECENT_COUNTERS))
         needed = logged.withColumn("superseded", superseded).where("superseded IS NOT TRUE").drop("superseded")
         commit.replace(_RECENT_COUNTERS, needed)
 
-        days = panel.spread_counters(commit.read(_RECENT_COUNTERS), recent)
-        series = forecast.category_series(days, tables.scan_products(store), ["itemsoldcntshow"])
+        # An item's one older day is moved to the first recent day, which only feeds the days after it.
+        days = commit.read(_RECENT_COUNTERS).withColumn("date", F.greatest("date", recent.first))
+        items = series_of_counters(days, recent)
+        series = forecast.category_series(items, tables.scan_products(store), ["itemsoldcntshow"])
         _, forecasts = forecast.category_forecast(series, window, horizon)
         commit.replace(FORECASTS, forecasts.drop("measure"))
         commit.mark(f"{FORECASTS}_days", calendar.as_text())

@@ -24,8 +24,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite number, which may have a point and an exponent."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def is_missing_decimal(text: Column) -> Column:

@@ -18,6 +18,7 @@ LISTING_KEYS = {
 _LISTING = "struct<" + ", ".join(f"{key}: {kind}" for key, kind in LISTING_KEYS.items()) + ">"
 _TEXT_KEYS = "|".join(key for key, kind in LISTING_KEYS.items() if kind == "string")
 _UNQUOTED_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+_REFORMATTABLE_NUMBER = r":\s*+(?:-|[0-9]++[.eE])"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,7 +36,8 @@ def is_complete_json(body: Column) -> Column:
 def page_listings(body: Column) -> Column:
     """The listings in a body of complete JSON, or null if it has no array at ``mods.listItems``."""
     # Spark would reformat an unquoted 1299.50 as "1299.5"; quoting keeps the text as it was sent.
-    quoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
+    requoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
+    quoted = F.when(body.rlike(_REFORMATTABLE_NUMBER), requoted).otherwise(body)
 
     def array_of(element: str) -> Column:
         return F.from_json(quoted, f"mods struct<listItems: array<{element}>>", _STRICT)["mods"]["listItems"]

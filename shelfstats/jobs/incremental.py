@@ -69,9 +69,8 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
 
 def _first_values(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Per item, the first date with a value in each filled column, and whether ``fresh`` moved one up."""
-    rows = fresh.select(
-        "itemid", F.lit(False).alias("was_stored"), *(F.when(F.col(name).isNotNull(), F.col("date")).alias(name) for name in FILLED)
-    )
+    dates = (F.when(F.col(name).isNotNull(), F.col("date")).alias(name) for name in FILLED)
+    rows = fresh.select("itemid", F.lit(False).alias("was_stored"), *dates)
     if stored is not None:
         rows = rows.unionByName(stored.select("itemid", F.lit(True).alias("was_stored"), *FILLED))
     now = F.struct(*(F.min(name).alias(name) for name in FILLED))

@@ -45,9 +45,7 @@ def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", inse
     product = tables.scan_products(store)
     ingested = store.mark(INGESTED_RUNS, [])
     pending = responses.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(ingested))
-    content = materialize(listings.read_pages(pending, sold_mode))
-    runs = listings.list_runs(content)
-    _keep_broken_lines(store, content)
+    content, runs = _read_runs(store, pending, sold_mode)
     if not runs:
         return
     observed = listings.accepted_listings(content)
@@ -64,9 +62,7 @@ def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", inse
 
 def collect_observations(store: Store, landing: str, sold_mode: str = "compat") -> None:
     """Store the typed listings of all landed runs by date, replacing those of runs stored before."""
-    content = materialize(listings.read_pages(scan_responses(store.spark, landing), sold_mode))
-    runs = listings.list_runs(content)
-    _keep_broken_lines(store, content)
+    content, runs = _read_runs(store, scan_responses(store.spark, landing), sold_mode)
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
         _drop_runs(commit, OBSERVATIONS, runs)
@@ -75,10 +71,18 @@ def collect_observations(store: Store, landing: str, sold_mode: str = "compat")
 
 def quarantine_responses(store: Store, responses: DataFrame, sold_mode: str = "compat") -> None:
     """Store only the failed pages and unreadable listings of the responses, by run."""
-    content = materialize(listings.read_pages(responses, sold_mode))
-    _keep_broken_lines(store, content)
+    content, runs = _read_runs(store, responses, sold_mode)
     with store.commit() as commit:
-        _quarantine_runs(commit, content, listings.list_runs(content))
+        _quarantine_runs(commit, content, runs)
+
+
+def _read_runs(store: Store, responses: DataFrame, sold_mode: str) -> tuple[DataFrame, list[int]]:
+    """Parse the responses, once, into their content and the ids of their runs."""
+    content = materialize(listings.read_pages(responses, sold_mode))
+    runs, n_broken = content.agg(F.collect_set("batch_id"), F.count_if(F.col("batch_id").isNull())).first()
+    if n_broken:
+        _keep_broken_lines(store, content)
+    return content, sorted(runs)
 
 
 def _drop_runs(commit: Commit, table: str, runs: list[int]) -> None:

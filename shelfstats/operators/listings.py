@@ -1,7 +1,7 @@
 """From landed catalog pages to typed listings.
 
-Parsing and cleaning need no shuffle, so page bodies never cross the network. Rows that were
-delivered twice are removed afterwards, from the much smaller results.
+Pages are parsed and cleaned by the tasks that read them. Rows that were delivered twice are removed
+afterwards, so the shuffle for that carries the much smaller results rather than the bodies.
 """
 
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfstats.functions import listing_text
 from shelfstats.functions.page_json import LISTING_KEYS, is_complete_json, page_listings
 from shelfstats.sources import schemas
+from shelfstats.sources.sizes import spread_if_small
 
 LISTING_KEY = schemas.PAGE_POSITION.names
 PAGE_KEY = LISTING_KEY[:-1]
@@ -41,7 +42,8 @@ def _parse_pages(responses: DataFrame) -> DataFrame:
     )
     found = F.when(F.col("listings").isNull(), "missing_items").otherwise("ok")
     return (
-        responses.withColumn("outcome", failure)
+        spread_if_small(responses)
+        .withColumn("outcome", failure)
         .withColumn("listings", F.when(F.col("outcome").isNull(), page_listings(F.col("body"))))
         .withColumn("outcome", F.coalesce("outcome", found))
     )

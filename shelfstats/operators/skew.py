@@ -16,8 +16,10 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfstats.functions.aggregates import last_known
+from shelfstats.sources.sizes import estimated_bytes
 
 SLICE_ROWS_SETTING = "spark.shelfstats.sliceRows"
 DEFAULT_SLICE_ROWS = 65_536
@@ -28,6 +30,8 @@ SAMPLES_PER_SLICE = 8
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+# A low guess, by which a table that is smaller than one slice is recognized without sampling it.
+_STORED_BYTES_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -84,10 +88,9 @@ class Slices:
         self._group = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(*(each.alias(f"by_{i}") for i, each in enumerate(self._order)))
         self._place = F.struct(self._group.alias("group"), self._position.alias("position"))
+        self._place_type = rows.select(self._place).schema.toNullable()[0].dataType
 
-        sampled = self._sample_cuts(rows)
-        self._cuts_type = sampled.schema["cuts"].dataType
-        self._cuts, groups = sampled.select(F.transform("cuts", lambda cut: F.to_json(cut)), "cuts.group").first()
+        self._cuts, groups = self._find_cuts(rows)
         self._cuts_per_group = Counter(groups)
         self._is_cut = self._group.isin(list(self._cuts_per_group))
 
@@ -131,9 +134,11 @@ class Slices:
         copies = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
         return spread.join(copies, [*self._keys, _SLICE], how).drop(_SLICE)
 
-    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        """One row with the sorted array of at most ``MAX_CUTS`` places at which a new slice starts."""
+    def _find_cuts(self, rows: DataFrame) -> tuple[list[str], list[int]]:
+        """At most ``MAX_CUTS`` sorted places at which a new slice starts, as JSON, and their groups."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if estimated_bytes(rows) < slice_rows * _STORED_BYTES_PER_ROW:
+            return [], []
         # Drawing by hash, unlike DataFrame.sample, is a filter that Spark pushes down to the scan.
         draw = F.shiftrightunsigned(F.xxhash64(self._group, *self._order), 2)
         sample = (
@@ -147,7 +152,8 @@ class Slices:
             slice_start = F.get("places", index - SAMPLES_PER_SLICE)
             return (index % SAMPLES_PER_SLICE == 0) & (slice_start["group"] == place["group"])
 
-        return sample.select(F.filter("places", ends_a_full_slice).alias("cuts"))
+        cuts = sample.select(F.filter("places", ends_a_full_slice).alias("cuts"))
+        return tuple(cuts.select(F.transform("cuts", lambda cut: F.to_json(cut)), "cuts.group").first())
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by the cuts at or before it; groups without cuts get 0.
@@ -155,10 +161,11 @@ class Slices:
         This is a binary search with one projection per level. Spark compiles those, whereas a loop
         over an array would be interpreted and cost more than the rest of the scan.
         """
-        searching = rows.withColumns({"_place": F.when(self._is_cut, self._place), _SLICE: F.lit(0)})
+        place = F.when(self._is_cut, self._place).cast(self._place_type)
+        searching = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
         for depth in reversed(range(self.n_cuts.bit_length())):
             level = self._cuts[2**depth - 1 :: 2 ** (depth + 1)]
-            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), self._cuts_type), _SLICE)
+            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), ArrayType(self._place_type)), _SLICE)
             is_passed = F.when(F.col("_place") >= cut, 1).otherwise(0)
             searching = searching.withColumn(_SLICE, F.shiftleft(_SLICE, 1).bitwiseOR(is_passed))
         return searching.drop("_place")

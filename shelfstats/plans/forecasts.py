@@ -1,7 +1,6 @@
 """Queries on the daily panel, and the moving-average forecasts made from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfstats.jobs import incremental
 from shelfstats.operators import backtest, forecast, panel, sales, series

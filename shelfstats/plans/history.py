@@ -72,11 +72,11 @@ def sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_SPIKES_SQL = f"""WITH {sql.FACTS}, {sql.BOUNDS},
-judged AS (
+assessed AS (
     SELECT *, (SELECT coalesce(sum(units), 0) FROM facts e
                WHERE e.itemid = f.itemid AND f.date - e.date BETWEEN 1 AND 28) AS usual
     FROM facts f, bounds WHERE units >= 20 AND date >= first_date + 28)
 SELECT itemid, date, units, usual / 28 AS baseline,
        EXISTS (FROM product_changes c
-               WHERE c.itemid = j.itemid AND c.date < j.date AND c.itemsoldcntshow > j.previous_sold) AS after_dip
-FROM judged j WHERE 28 * units > 10 * usual"""
+               WHERE c.itemid = a.itemid AND c.date < a.date AND c.itemsoldcntshow > a.previous_sold) AS after_dip
+FROM assessed a WHERE 28 * units > 10 * usual"""

@@ -74,7 +74,7 @@ def fact_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FACT_CLEANING_AUDIT_SQL = f"""WITH {sql.ITEMS},
-judged AS (
+assessed AS (
     SELECT c.date, c.price, category, c.itemsoldcntshow - previous_sold AS units,
            row_number() OVER (PARTITION BY itemid, c.date ORDER BY c.seq) = 1 AS is_first,
            is_first AND units >= 0 AS is_fact
@@ -84,7 +84,7 @@ SELECT date, count(*) AS log_rows, count(*) FILTER (NOT is_first) AS repeat_rows
        count(*) FILTER (is_fact AND price IS NULL) AS unpriced_facts,
        count(*) FILTER (is_fact AND category IS NULL) AS uncategorized_facts,
        sum(if(is_fact, units, 0))::BIGINT AS fact_units, sum(units)::BIGINT AS net_units
-FROM judged GROUP BY date"""
+FROM assessed GROUP BY date"""
 
 
 def period_comparison(spark: SparkSession, data_dir: str, as_of: Day = COMPARISON_DAY) -> DataFrame:

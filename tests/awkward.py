@@ -32,6 +32,7 @@ ODD_BODIES = [None, "", " ", "[]", "null", '{"mods":{}}', '{"mods":{"listItems":
 ODD_BODIES += ['{"mods":{"listitems":[]}}', '{"mods":{"listItems":{}}}', '{"mods":{"listItems":[{"itemId":"1"}']
 ODD_BODIES += ['{"mods":{"listItems":[]}} x', '{"mods":{"listItems":[]}},"a":1', "{'mods':{'listItems':[]}}"]
 ODD_ELEMENTS = [None, 5, "text", [{"itemId": "1"}], '{"itemId":"1","review":""}', {}]
+ODD_KEYS = [{"price": 10}, {"inStock": "true"}, {"review": True}, {"offer": {"name": "x", "price": 1}}, {"NAME": "x"}]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -144,8 +145,7 @@ def _element(rng: random.Random):
     if rng.random() < 0.03:
         return rng.choice(ODD_ELEMENTS)
     listing = {key: value for key, value in _shown(rng).items() if rng.random() < 0.97}
-    oddities = [{"price": 10}, {"inStock": "true"}, {"review": True}, {"offer": {"name": "x", "price": 1}}, {"NAME": "x"}]
-    return listing | (rng.choice(oddities) if rng.random() < 0.3 else {})
+    return listing | (rng.choice(ODD_KEYS) if rng.random() < 0.3 else {})
 
 
 def _responses(rng: random.Random) -> list[tuple]:

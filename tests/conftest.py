@@ -9,6 +9,9 @@ from shelfstats.sources.store import Store
 from shelfstats.sources.tables import create_store
 from tests.awkward import awkward_tables, write_tables
 
+# The tests run thousands of tiny plans, for which the optimizing compiler never pays off.
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,8 +19,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny plans, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("shelfstats-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -75,7 +75,8 @@ def test_the_saved_demand_model_beats_repeating_last_week(spark, output, data_di
     assert_matches_sql(predictions.drop("predicted_units"), weeks, data_dir)
 
     logs = np.log1p(predictions.toPandas())
-    model, naive = (((logs[name] - logs.actual_units) ** 2).mean(skipna=False) ** 0.5 for name in ("predicted_units", "naive_units"))
+    misses = logs[["predicted_units", "naive_units"]].sub(logs.actual_units, axis="index")
+    model, naive = np.sqrt((misses**2).mean(skipna=False))
     assert (logs.predicted_units >= 0).all() and model <= 0.9 * naive
     assert tuple(output.read("demand_errors").first()) == pytest.approx((len(logs), model, naive))
     assert PipelineModel.load(output.mark(learning.DEMAND_MODEL)).stages
@@ -95,7 +96,8 @@ def test_nothing_after_the_cutoff_reaches_a_demand_prediction(spark, awkward_dir
 
 
 def test_a_log_of_one_week_is_predicted_to_repeat_itself(spark, output):
-    output.publish("product_changes", table(spark, "product_changes", "date itemsoldcntshow", [(day(1), 3), (day(7), 4)]))
+    log = table(spark, "product_changes", "date itemsoldcntshow", [(day(1), 3), (day(7), 4)])
+    output.publish("product_changes", log)
     learning.learn_demand(output, output, hold_out=False)
     assert values(output.read("demand_predictions"), "predicted_units") == pytest.approx([7])
 

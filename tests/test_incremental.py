@@ -17,7 +17,9 @@ def test_weekly_sales_equal_those_of_the_whole_log_wherever_it_is_cut(spark, out
     for increment in ("seq < 20", "seq BETWEEN 20 AND 4001", "seq BETWEEN 20 AND 4001", "seq > 3000"):
         incremental.update_weekly_sales(output, log.where(increment))
     weeks = item_facts(log).groupBy("itemid", F.date_sub("date", F.weekday("date")).alias("week_start"))
-    expected = weeks.agg(F.count("*").alias("n_days"), F.sum("diff_sales").alias("sales"), sum_or_zero("revenue").alias("revenue"))
+    expected = weeks.agg(
+        F.count("*").alias("n_days"), F.sum("diff_sales").alias("sales"), sum_or_zero("revenue").alias("revenue")
+    )
     assert_same_rows(incremental.read_weekly_sales(output), expected)
 
 

@@ -76,10 +76,10 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, two_items, de
 def test_an_item_that_left_the_board_keeps_its_total(spark, two_items, deliver):
     rows = [(1, day(1), 5), (2, day(1), 7), (1, day(2), 3)]
     log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)
-    boards = [
-        values(deliver(two_items, sales.start_best_sellers, log.where(f"seq = {seq}"), k=1).read(sales.BOARD), "itemid sales")
-        for seq in (1, 2, 3)
-    ]
+    boards = []
+    for seq in (1, 2, 3):
+        store = deliver(two_items, sales.start_best_sellers, log.where(f"seq = {seq}"), k=1)
+        boards.append(values(store.read(sales.BOARD), "itemid sales"))
     assert boards == [[(1, 5)], [(2, 7)], [(1, 8)]]
 
 

@@ -38,7 +38,7 @@ _OPTIONS = {
     "--raw-listings": {"required": True, "help": "Parquet path of listings as display text"},
     "--edits": {"required": True, "help": "Parquet path of watchlist edits"},
     "--log": {"required": True, "help": "Parquet path of a change log without seq"},
-    "--order-by": {"required": True, "nargs": "+", "help": "columns that put its rows in order"},
+    "--order-by": {"required": True, "nargs": "+", "help": "columns that put the log's rows in order"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--data": {"required": True, "help": "folder of <name>.parquet tables"},
@@ -73,6 +73,9 @@ class _Call(argparse.Namespace):
         store = self.open_store()
         return store, store if self.output in (None, self.store) else Store(self.spark, self.output)
 
+    def open_database(self) -> Database:
+        return Database(self.spark, self.url, json.loads(self.properties.read_text()) if self.properties else {})
+
     def read(self, name: str, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
 
@@ -103,6 +106,12 @@ def _import_log(call: _Call) -> None:
     maintenance.import_legacy_log(call.open_store(), call.spark.read.parquet(call.log), call.order_by)
 
 
+@_command("--store", "--url", "--properties", "--order-by")
+def _import_database(call: _Call) -> None:
+    """Take over the snapshot and the log of a relational database."""
+    maintenance.import_database(call.open_store(), call.open_database(), call.order_by)
+
+
 @_command("--store", "--edits")
 def _edit_watchlist(call: _Call) -> None:
     """Apply track and untrack requests."""
@@ -130,9 +139,7 @@ def _track(call: _Call) -> None:
 @_command("--url", "--properties", "--observations")
 def _track_database(call: _Call) -> None:
     """Like track, for a snapshot and a log in a relational database."""
-    properties = json.loads(call.properties.read_text()) if call.properties else {}
-    target = Database(call.spark, call.url, properties)
-    database.track_observations(target, call.read("observations", call.observations))
+    database.track_observations(call.open_database(), call.read("observations", call.observations))
 
 
 @_command("--store", "--raw-listings", "--sold-mode", "--insert-new")

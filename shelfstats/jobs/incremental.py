@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_last_row
-from shelfstats.functions.dates import week_start
 from shelfstats.jobs.tracking import rows_after_mark
-from shelfstats.operators.calendar import Calendar
+from shelfstats.operators.calendar import Calendar, list_weeks
 from shelfstats.operators.panel import FILLED, daily_panel
 from shelfstats.operators.sales import merge_weekly_sales
 from shelfstats.operators.skew import Slices, lookup
@@ -36,8 +35,7 @@ def update_weekly_sales(store: Store, changes: DataFrame) -> None:
         return
     weeks = store.read_if_present(WEEKLY_SALES)
     if weeks is not None:
-        touched = fresh.agg(F.collect_set(week_start(F.col("date")))).first()[0]
-        weeks = weeks.where(F.col("week_start").isin(touched))
+        weeks = weeks.where(F.col("week_start").isin(list_weeks(fresh)))
     with store.commit() as commit:
         commit.replace_partitions(WEEKLY_SALES, merge_weekly_sales(fresh, weeks), partition_by=["week_start"])
         commit.mark("weekly_sales_seq", last_seq)

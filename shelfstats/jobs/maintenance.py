@@ -1,15 +1,17 @@
-"""Housekeeping for a store: editing the watchlist and taking over an old change log."""
+"""Housekeeping for a store: editing the watchlist and taking over tables that have no order column."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfstats.jobs.tracking import LAST_LOGGED_SEQ, rows_after_mark
-from shelfstats.operators.changes import order_legacy_log
+from shelfstats.operators.changes import add_sequence
 from shelfstats.operators.watchlist import apply_edits
 from shelfstats.sources import schemas, tables
-from shelfstats.sources.store import Store
+from shelfstats.sources.database import Database
+from shelfstats.sources.store import Commit, Store
 
 
 def edit_watchlist(store: Store, edits: DataFrame) -> None:
@@ -27,23 +29,39 @@ def import_legacy_log(store: Store, legacy: DataFrame, order_by: Sequence[str])
 
     The store's log must be empty. Nothing is published unless as many rows were written as read.
     """
+    with store.commit() as commit:
+        commit.mark(LAST_LOGGED_SEQ, _import_table(commit, tables.LOG, legacy, schemas.CHANGE, order_by))
+
+
+def import_database(store: Store, database: Database, order_by: Sequence[str]) -> None:
+    """Take over a database's snapshot and log, neither of which has a ``seq``, in one commit.
+
+    ``order_by`` orders the log. Of an item's snapshot rows, the one stored on the earliest date is first.
+    """
+    product = database.read(tables.SNAPSHOT, schemas.LISTING, split_by="itemid")
+    log = database.read(tables.LOG, schemas.CHANGE, split_by="itemid")
+    with store.commit() as commit:
+        _import_table(commit, tables.SNAPSHOT, product, schemas.LISTING, ["date"])
+        commit.mark(LAST_LOGGED_SEQ, _import_table(commit, tables.LOG, log, schemas.CHANGE, order_by))
+
+
+def _import_table(commit: Commit, name: str, legacy: DataFrame, schema: StructType, order_by: Sequence[str]) -> int:
     found = dict(legacy.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in schemas.CHANGE
+        for field in schema
         if found.get(field.name) != field.dataType.simpleString()
     ]
-    problems += [f"there is no column {name} to order by" for name in order_by if name not in found]
+    problems += [f"there is no column {column} to order by" for column in order_by if column not in found]
     if problems:
-        raise ValueError("Cannot import the log: " + "; ".join(problems))
-    if store.has(tables.LOG) and not tables.scan_changes(store).isEmpty():
-        raise ValueError(f"The store at {store.root} already has a change log")
+        raise ValueError(f"Cannot import {name}: " + "; ".join(problems))
+    if commit.has(name) and not commit.read(name).isEmpty():
+        raise ValueError(f"The store at {commit.root} already has rows in {name}")
 
-    with store.commit() as commit:
-        commit.create(tables.LOG, schemas.STORED_TABLES[tables.LOG])
-        tables.append_changes(commit, order_legacy_log(legacy, order_by))
-        n_read = legacy.count()
-        n_written, last_seq = commit.read(tables.LOG).agg(F.count("*"), F.max("seq")).first()
-        if not n_read == n_written == (last_seq or 0):
-            raise RuntimeError(f"Read {n_read} rows but wrote {n_written}, numbered up to {last_seq}")
-        commit.mark(LAST_LOGGED_SEQ, n_written)
+    commit.create(name, schemas.STORED_TABLES[name])
+    commit.append(name, add_sequence(legacy, schema.names, order_by))
+    n_read = legacy.count()
+    n_written, last_seq = commit.read(name).agg(F.count("*"), F.max("seq")).first()
+    if not n_read == n_written == (last_seq or 0):
+        raise RuntimeError(f"Read {n_read} rows of {name} but wrote {n_written}, numbered up to {last_seq}")
+    return n_written

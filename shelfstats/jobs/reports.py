@@ -12,7 +12,7 @@ from shelfstats.functions.dates import Day
 from shelfstats.jobs.tracking import track_observations
 from shelfstats.operators import forecast, periods, rankings, sales
 from shelfstats.operators.series import item_series
-from shelfstats.operators.watchlist import keep_tracked
+from shelfstats.operators.watchlist import flag_tracked_items, keep_tracked
 from shelfstats.sources import tables
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Store
@@ -35,20 +35,20 @@ def refresh_dashboard(store: Store, output: Store) -> None:
         commit.replace("category_sales", categorized.groupBy("category").agg(F.sum("diff_sales").alias("sales")))
         commit.replace("daily_sales", sales.sales_by_day(days))
         commit.replace("daily_price", categorized.select("date", "category", "price"))
-        commit.replace("top_products", sales.describe_items(sales.item_summary(facts), product))
+        commit.replace("top_products", rankings.top_products(facts, product))
 
 
 def refresh_category_tracker(store: Store, output: Store, as_of: Day = None) -> None:
     """Publish ``tracker_cards``, ``tracker_daily_sales`` and ``tracker_top_sales`` for all tracked terms."""
     changes, product, watchlist = tables.scan_changes(store), tables.scan_products(store), tables.scan_watchlist(store)
-    facts = materialize(sales.item_facts(changes).select(*_FACT_COLUMNS))
-    described = sales.describe_items(facts, product)
-    daily = materialize(sales.category_daily_summary(described))
+    items = flag_tracked_items(product, watchlist)
+    facts = materialize(sales.item_facts(changes).select(*_FACT_COLUMNS).join(items, "itemid"))
+    daily = materialize(sales.category_daily_summary(facts))
     comparison = periods.period_comparison(daily, changes, as_of)
     with output.commit() as commit:
-        commit.replace("tracker_cards", periods.category_kpis(sales.category_totals(described), comparison, watchlist))
+        commit.replace("tracker_cards", periods.category_kpis(sales.category_totals(facts), comparison, watchlist))
         commit.replace("tracker_daily_sales", _by_term(keep_tracked(daily, watchlist)).select("term", "date", "sales"))
-        commit.replace("tracker_top_sales", _by_term(rankings.top_category_changes(facts, product, watchlist)))
+        commit.replace("tracker_top_sales", _by_term(rankings.rank_within_categories(facts.where("tracked"))))
 
 
 def refresh_future_trends(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfstats.functions.dates import date_spine
+from shelfstats.functions.dates import date_spine, week_start
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,11 @@ def logged_dates(changes: DataFrame) -> DataFrame:
     return changes.select("date").distinct()
 
 
+def list_weeks(rows: DataFrame, date: str = "date") -> list[datetime.date]:
+    """The Mondays of the weeks that the rows are dated in, for picking a table's partitions."""
+    return rows.agg(F.collect_set(week_start(F.col(date)))).first()[0]
+
+
 def distinct_items(changes: DataFrame) -> DataFrame:
     """The items that have at least one log row."""
     return changes.select("itemid").distinct()

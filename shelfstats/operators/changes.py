@@ -82,16 +82,16 @@ def continue_log(changes: DataFrame, order: Sequence[str], last_seq: int) -> Dat
     return numbered.withColumn("seq", F.col("number") + last_seq).drop("number")
 
 
-def order_legacy_log(legacy: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Give a log without ``seq`` one that runs from 1, ascending in ``order_by`` with nulls last.
+def add_sequence(legacy: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The ``columns`` of an unordered table, with a ``seq`` from 1 that ascends in ``order_by``, nulls last.
 
-    The log's other columns break ties, so the result does not depend on how the rows were stored.
+    The other columns break ties, so the result does not depend on how the rows were stored.
     """
-    columns = list(dict.fromkeys([*order_by, *schemas.CHANGE.names]))
+    deciding = list(dict.fromkeys([*order_by, *columns]))
     # Identical rows get an arbitrary number, fixed by writing it, so that many of them can be sliced.
-    rows = materialize(legacy.select(*columns, F.monotonically_increasing_id().alias("copy")))
-    order = [key for name in columns for key in (F.col(name).isNull(), F.col(name))]
-    return number_rows(rows, [], [*order, "copy"], "seq").select(*schemas.PRODUCT_CHANGES.names)
+    rows = materialize(legacy.select(*deciding, F.monotonically_increasing_id().alias("copy")))
+    order = [key for name in deciding for key in (F.col(name).isNull(), F.col(name))]
+    return number_rows(rows, [], [*order, "copy"], "seq").select("seq", *columns)
 
 
 def run_report(content: DataFrame, product: DataFrame) -> DataFrame:

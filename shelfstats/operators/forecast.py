@@ -17,7 +17,7 @@ from shelfstats.functions.dates import forecast_date
 from shelfstats.functions.measures import extrapolate, forecast_total, snap_to_zero
 from shelfstats.operators.calendar import Calendar, by_date, fill_days
 from shelfstats.operators.series import daily_values, gather_days, with_days
-from shelfstats.operators.skew import number_rows, top_per_group
+from shelfstats.operators.skew import Slices, number_rows, top_per_group
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources.scratch import materialize
 
@@ -74,8 +74,10 @@ def _as_series(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def category_series(items: DataFrame, product: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """``actual``, the daily sum per category of each measure. Prices are summed too."""
+    # Items travel to their category as compact arrays, and are unpacked into days only there.
+    by_category = Slices(product, ["category"], ["itemid"]).cluster(categorize(items, product))
     sums = [sum_or_zero(F.get(name, "day")).alias(name) for name in measures]
-    return _as_series(with_days(categorize(items, product)).groupBy("category", "date").agg(*sums), measures)
+    return _as_series(with_days(by_category).groupBy("category", "date").agg(*sums), measures)
 
 
 def demand_series(daily: DataFrame, calendar: Calendar) -> DataFrame:
@@ -159,10 +161,9 @@ def item_totals(items: DataFrame) -> DataFrame:
 def rank_all_items(totals: DataFrame, product: DataFrame) -> DataFrame:
     """Add each item's category and its place there by either score of :func:`item_totals`."""
     items = materialize(categorize(totals, product))
-    ranked = items
-    for score, rank in (("sold_score", "sold_rank"), ("price_score", "price_rank")):
-        places = number_rows(items, ["category"], [-F.col(score), "itemid"], rank)
-        ranked = ranked.join(places.select("itemid", rank), "itemid")
+    by_sold = number_rows(items, ["category"], [-F.col("sold_score"), "itemid"], "sold_rank")
+    by_price = number_rows(items, ["category"], [-F.col("price_score"), "itemid"], "price_rank")
+    ranked = by_sold.join(by_price.select("itemid", "price_rank"), "itemid")
     return ranked.select("itemid", "category", "sold_score", "price_score", "mean_price", "sold_rank", "price_rank")
 
 
@@ -178,19 +179,22 @@ def forecast_candidates(
     details = ["category", "itemid", "forecasted_value", "mean_price"]
     scores = [F.col(_SCORES[name]).cast("double").alias(name) for name in rank_by]
     candidates = categorize(scored, product).unpivot(details, scores, "rank_by", "score")
-    # Filters on the forecast would otherwise be pushed into the array expressions, and repeat them.
-    return materialize(candidates.withColumnRenamed("mean_price", "price"))
+    return candidates.withColumnRenamed("mean_price", "price")
 
 
-def rank_items(candidates: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` highest-scoring candidates per category and ``rank_by``."""
-    best = top_per_group(candidates, ["category", "rank_by"], [F.desc("score"), "itemid"], k, "item_rank")
+def rank_items(candidates: DataFrame, k: int = 5, eligible: Column | None = None) -> DataFrame:
+    """The ``k`` highest-scoring ``eligible`` candidates per category and ``rank_by``."""
+    eligible = F.lit(True) if eligible is None else eligible
+    # The others are ranked last and dropped afterwards. Spark would push an earlier filter into
+    # the array expressions behind the candidates, and evaluate those several times.
+    order = [eligible.desc(), F.desc("score"), "itemid"]
+    best = top_per_group(candidates, ["category", "rank_by"], order, k, "item_rank").where(eligible)
     return best.select("category", "rank_by", "item_rank", "itemid", "forecasted_value", "price")
 
 
 def top_forecast_items(candidates: DataFrame, k: int = 5) -> DataFrame:
     """The leading ``k`` candidates whose forecast is not zero; negative forecasts count."""
-    return rank_items(candidates.where(F.col("forecasted_value") != 0), k)
+    return rank_items(candidates, k, eligible=F.col("forecasted_value") != 0)
 
 
 def remaining_candidates(candidates: DataFrame, chosen: DataFrame) -> DataFrame:

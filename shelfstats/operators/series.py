@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shelfstats.functions.aggregates import first_known, from_last_row, last_known, sum_or_zero
 from shelfstats.operators.calendar import Calendar, by_date
 from shelfstats.operators.panel import forward_fill
-from shelfstats.sources.scratch import materialize
 
 
 def gather_days(days: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
@@ -151,7 +150,7 @@ def recent_item_series(changes: DataFrame, n_days: int) -> DataFrame:
     )
     rows = changes.where(F.col("date") >= recent.first).unionByName(carried, allowMissingColumns=True)
     without_eve = (F.slice(name, 2, recent.n_days).alias(name) for name in ("itemsoldcntshow", "price"))
-    return item_series(materialize(rows), eve).select("itemid", recent.first.alias("first_date"), *without_eve)
+    return item_series(rows, eve).select("itemid", recent.first.alias("first_date"), *without_eve)
 
 
 def series_of_panel(panel: DataFrame) -> DataFrame:

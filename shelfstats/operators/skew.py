@@ -134,6 +134,12 @@ class Slices:
         copies = salted(table, F.explode(F.sequence(F.lit(0), last_salt)))
         return spread.join(copies, [*self._keys, _SLICE], how).drop(_SLICE)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each slice's rows together, so that a following aggregate by key can combine them."""
+        if not self._cuts:
+            return rows.repartition(*self._keys)
+        return self._with_slice(rows).repartition(*self._keys, _SLICE).drop(_SLICE)
+
     def _find_cuts(self, rows: DataFrame) -> tuple[list[str], list[int]]:
         """At most ``MAX_CUTS`` sorted places at which a new slice starts, as JSON, and their groups."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))

@@ -9,6 +9,7 @@ from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import empty_store, log_and_snapshot
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.replay import split_into_deliveries
+from shelfstats.sources.scratch import materialize
 
 _AVERAGES = """
 averages AS (
@@ -213,7 +214,7 @@ TOP_FORECAST_ITEMS_SQL = f"WITH {_CANDIDATES} {_LEADING_FIVE.format(condition='f
 def reserve_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's five best-scoring items that are not among its top forecast items."""
     changes, product = log_and_snapshot(spark, data_dir)
-    candidates = forecast.forecast_candidates(series.item_series(changes), product)
+    candidates = materialize(forecast.forecast_candidates(series.item_series(changes), product))
     return forecast.rank_items(forecast.remaining_candidates(candidates, forecast.top_forecast_items(candidates)))
 
 

@@ -48,7 +48,7 @@ STREAM_INGEST_SQL = INGEST_RUNS_SQL
 def stream_collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good, rate-limited and failed pages per day and term as they land."""
     store = _backfill(store_over(spark, data_dir), data_dir, "responses", collection.start_health)
-    return store.read(collection.HEALTH)
+    return collection.read_health(store)
 
 
 STREAM_COLLECTION_HEALTH_SQL = f"""WITH {sql.PAGES}

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.jobs.ingest import ingest_responses
+from shelfstats.operators.calendar import list_weeks
 from shelfstats.operators.listings import PAGE_KEY, page_outcomes
 from shelfstats.sources.landing import stream_responses
 from shelfstats.sources.store import Commit, Store
-from shelfstats.streaming.sink import add_to_totals, first_arrivals, fold_into, for_each_batch
+from shelfstats.streaming.sink import add_to_daily_totals, first_arrivals, fold_into, for_each_batch
 
 HEALTH = "collection_health"
 
@@ -36,12 +37,17 @@ def start_health(store: Store, landing: str, interval: str | None = None) -> Str
         "n_listings": F.col("n_listings"),
     }
     pages = first_arrivals(
-        page_outcomes(stream_responses(store.spark, landing)),
+        page_outcomes(stream_responses(store.spark, landing).dropna(subset=[*PAGE_KEY, *day])),
         [*PAGE_KEY, *day],
         *(F.max(count.cast("long")).alias(name) for name, count in counts.items()),
     )
 
     def fold(commit: Commit, new_pages: DataFrame) -> None:
-        add_to_totals(commit, HEALTH, new_pages, day)
+        add_to_daily_totals(commit, HEALTH, new_pages, *day, list_weeks(new_pages, "run_date"))
 
     return fold_into(store, HEALTH, pages.select(*day, *counts), fold, interval)
+
+
+def read_health(store: Store) -> DataFrame:
+    """The page counts per run date and term, as of the last delivery."""
+    return store.read(HEALTH).drop("week_start")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.aggregates import from_first_row
 from shelfstats.operators import forecast
-from shelfstats.operators.calendar import Calendar, by_date
+from shelfstats.operators.calendar import Calendar, by_date, list_weeks
 from shelfstats.operators.sales import as_facts
 from shelfstats.operators.series import logged_counters, series_of_counters
 from shelfstats.operators.skew import top_per_group
@@ -18,7 +18,7 @@ from shelfstats.operators.snapshot import categorize
 from shelfstats.sources import tables
 from shelfstats.sources.landing import stream_table
 from shelfstats.sources.store import Commit, Store
-from shelfstats.streaming.sink import add_to_totals, first_arrivals, fold_into
+from shelfstats.streaming.sink import add_to_daily_totals, add_to_totals, first_arrivals, fold_into
 
 DAILY_SALES = "category_daily_sales"
 BOARD = "best_sellers"
@@ -47,7 +47,7 @@ def start_daily_sales(store: Store, landing: str, interval: str | None = None) -
             F.col("price").alias("price_sum"),
             F.col("price").isNotNull().cast("int").alias("n_prices"),
         )
-        add_to_totals(commit, DAILY_SALES, amounts, ["date", "category"])
+        add_to_daily_totals(commit, DAILY_SALES, amounts, "date", "category", list_weeks(facts))
 
     facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
     return fold_into(store, DAILY_SALES, facts, fold, interval)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfstats.functions.dates import week_start
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
@@ -61,7 +62,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: Column) -> D
 
 def add_to_totals(commit: Commit, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add the rows' other columns to a stored table of sums per key."""
-    if commit.has(table):
-        rows = rows.unionByName(commit.read(table))
+    commit.replace(table, _sums(rows, commit.read_if_present(table), keys))
+
+
+def add_to_daily_totals(commit: Commit, table: str, rows: DataFrame, date: str, key: str, weeks: list) -> None:
+    """Like :func:`add_to_totals` per date and key, but rewriting only the ``weeks`` that the rows can touch."""
+    stored = commit.read(table).where(F.col("week_start").isin(weeks)) if commit.has(table) else None
+    dated = rows.withColumn("week_start", week_start(F.col(date)))
+    commit.replace_partitions(table, _sums(dated, stored, ["week_start", date, key]), ["week_start"])
+
+
+def _sums(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-    commit.replace(table, rows.groupBy(*keys).agg(*sums))
+    return (rows if stored is None else rows.unionByName(stored)).groupBy(*keys).agg(*sums)

@@ -152,7 +152,7 @@ def test_an_old_log_is_numbered_by_the_given_columns_however_many_rows_are_alike
     maintenance.import_legacy_log(store, legacy, order_by=["price"])
     in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[0]))
     assert values(tables.scan_changes(store), "seq date price") == [(seq, *row) for seq, row in enumerate(in_order, 1)]
-    with pytest.raises(ValueError, match="already has a change log"):
+    with pytest.raises(ValueError, match="already has rows in product_changes"):
         maintenance.import_legacy_log(store, legacy, order_by=["price"])
 
 

@@ -51,7 +51,7 @@ def test_pages_count_once_in_any_order_of_delivery(spark, output, awkward_dir, d
     responses = read_table(spark, awkward_dir, "responses")
     for delivery in ("page >= 3", "page <= 50"):
         output = deliver(output, collection.start_health, responses.where(delivery), "json")
-    assert_matches_sql(output.read(collection.HEALTH), plans.STREAM_COLLECTION_HEALTH_SQL, awkward_dir)
+    assert_matches_sql(collection.read_health(output), plans.STREAM_COLLECTION_HEALTH_SQL, awkward_dir)
 
 
 @pytest.mark.parametrize("committed", [False, True])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfstats.jobs.tracking import log_changes, settle_snapshot
 from shelfstats.operators import listings
-from shelfstats.operators.changes import continue_log, find_changes, new_items
+from shelfstats.operators.changes import find_changes, new_items
+from shelfstats.operators.sequence import continue_sequence
 from shelfstats.sources import tables
 from shelfstats.sources.landing import scan_responses
 from shelfstats.sources.scratch import materialize
@@ -55,7 +56,7 @@ def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", inse
         log_changes(store, commit, changes, listings.LISTING_KEY)
         if insert_new:
             last_row = product.agg(F.max("seq")).first()[0] or 0
-            in_order = continue_log(observed, listings.LISTING_KEY, last_row)
+            in_order = continue_sequence(observed, listings.LISTING_KEY, last_row)
             commit.append(tables.SNAPSHOT, new_items(in_order, product))
         commit.mark(INGESTED_RUNS, [*ingested, *runs])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstats.jobs.tracking import LAST_LOGGED_SEQ, rows_after_mark
-from shelfstats.operators.changes import add_sequence
+from shelfstats.operators.sequence import add_sequence
 from shelfstats.operators.watchlist import apply_edits
 from shelfstats.sources import schemas, tables
 from shelfstats.sources.database import Database

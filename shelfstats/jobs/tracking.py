@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators import listings
-from shelfstats.operators.changes import continue_log, detect_changes, new_items
+from shelfstats.operators.changes import detect_changes, new_items
+from shelfstats.operators.sequence import continue_sequence
 from shelfstats.operators.snapshot import apply_changes
 from shelfstats.sources import schemas, tables
 from shelfstats.sources.scratch import materialize
@@ -30,7 +31,7 @@ def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequenc
     if last_seq is None:
         last_seq = tables.scan_changes(store).agg(F.max("seq")).first()[0] or 0
     changes = materialize(changes)
-    tables.append_changes(commit, continue_log(changes, order, last_seq))
+    tables.append_changes(commit, continue_sequence(changes, order, last_seq))
     commit.mark(LAST_LOGGED_SEQ, last_seq + changes.count())
     commit.mark(UNAPPLIED_SINCE, store.version)
 

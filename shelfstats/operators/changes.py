@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.measures import if_positive
-from shelfstats.operators import listings
-from shelfstats.operators.skew import Slices, latest, lowest, number_rows
+from shelfstats.operators.skew import Slices, latest
 from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources import schemas
-from shelfstats.sources.scratch import materialize
 
-_OBSERVED = ("itemid", "date", "itemsoldcntshow", "price")
+# All that change detection reads of an observation, besides its place in the order.
+OBSERVED = ("itemid", "date", "itemsoldcntshow", "price")
 
 
 def compare_with_state(observations: DataFrame, product: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -56,7 +54,7 @@ def find_changes(
     observations: DataFrame, product: DataFrame, order: Sequence[str], insert_new: bool = False
 ) -> DataFrame:
     """Like :func:`detect_changes`, for observations without repeats that any columns put in order."""
-    compared = compare_with_state(observations.select(*order, *_OBSERVED), product, order)
+    compared = compare_with_state(observations.select(*order, *OBSERVED), product, order)
     changes = compared.where(F.col("changed") & (F.col("known") | F.lit(insert_new)))
     return changes.select(*order, *schemas.CHANGE.names)
 
@@ -67,75 +65,10 @@ def detect_changes(observations: DataFrame, product: DataFrame, insert_new: bool
     Items that the snapshot lacks are ignored. With ``insert_new`` their first observation becomes
     their state instead.
     """
-    return find_changes(observations.select("seq", *_OBSERVED).distinct(), product, ["seq"], insert_new)
+    return find_changes(observations.select("seq", *OBSERVED).distinct(), product, ["seq"], insert_new)
 
 
 def new_items(observations: DataFrame, product: DataFrame) -> DataFrame:
     """Snapshot rows for the items that the snapshot lacks: the first observation of each."""
     unknown = first_row_per_item(observations).join(product.select("itemid").distinct(), "itemid", "left_anti")
     return unknown.select(*schemas.PRODUCT.names)
-
-
-def continue_log(changes: DataFrame, order: Sequence[str], last_seq: int) -> DataFrame:
-    """Give new changes, in ``order``, the consecutive ``seq`` values that follow ``last_seq``."""
-    numbered = number_rows(changes, [], order, "number")
-    return numbered.withColumn("seq", F.col("number") + last_seq).drop("number")
-
-
-def add_sequence(legacy: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The ``columns`` of an unordered table, with a ``seq`` from 1 that ascends in ``order_by``, nulls last.
-
-    The other columns break ties, so the result does not depend on how the rows were stored.
-    """
-    deciding = list(dict.fromkeys([*order_by, *columns]))
-    # Identical rows get an arbitrary number, fixed by writing it, so that many of them can be sliced.
-    rows = materialize(legacy.select(*deciding, F.monotonically_increasing_id().alias("copy")))
-    order = [key for name in deciding for key in (F.col(name).isNull(), F.col(name))]
-    return number_rows(rows, [], [*order, "copy"], "seq").select("seq", *columns)
-
-
-def run_report(content: DataFrame, product: DataFrame) -> DataFrame:
-    """Per run and term, what became of the pages and listings among the rows of ``read_pages``."""
-    observed = listings.accepted_listings(content).select(*listings.LISTING_KEY, "category", *_OBSERVED)
-    compared = compare_with_state(observed, product, listings.LISTING_KEY)
-    is_page, rejected = F.col("pos") == listings.WHOLE_PAGE, F.col("reject_reason").isNotNull()
-    known, changed = F.col("known"), F.col("changed")
-    opens_page = F.col("pos") == 0
-    return (
-        listings.union_batches(compared, content.where(is_page | rejected))
-        .groupBy("batch_id", F.col("category").alias("term"))
-        .agg(
-            F.count_if(opens_page | is_page).alias("n_pages"),
-            F.count_if(opens_page | (is_page & ~rejected)).alias("ok_pages"),
-            F.count_if(~is_page).alias("n_listings"),
-            F.count_if(~is_page & rejected).alias("n_rejected"),
-            F.count_if(~known).alias("n_unknown"),
-            F.count_if(known & changed).alias("n_changed"),
-            F.count_if(known & ~changed).alias("n_unchanged"),
-        )
-    )
-
-
-def _with_low(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("low", F.least(if_positive(F.col("price")), if_positive(F.col("previous_price"))))
-
-
-def lowest_prices(changes: DataFrame, lows: DataFrame | None = None) -> DataFrame:
-    """Each item's ``low``: its least positive price, new or previous, in the log and earlier ``lows``."""
-    rows = _with_low(changes) if lows is None else listings.union_batches(_with_low(changes), lows)
-    return rows.groupBy("itemid").agg(F.min("low").alias("low"))
-
-
-def price_low_alerts(changes: DataFrame, lows: DataFrame | None = None) -> DataFrame:
-    """The log rows whose positive price is below all that the item showed before, in ``seq`` order.
-
-    ``lows`` is the result of :func:`lowest_prices` for the part of the log before ``changes``.
-    """
-    rows = _with_low(changes) if lows is None else listings.union_batches(_with_low(changes), lows)
-    return (
-        Slices(changes, ["itemid"], ["seq"])
-        .scan(rows, earlier_low=lowest(F.col("low")))
-        .withColumn("earlier_low", F.least("earlier_low", if_positive(F.col("previous_price"))))
-        .where(if_positive(F.col("price")) < F.col("earlier_low"))
-        .select("seq", "itemid", "date", "price", "earlier_low")
-    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_first_row, from_last_row, sum_or_zero
-from shelfstats.functions.measures import snap_to_zero
+from shelfstats.functions.measures import if_positive, snap_to_zero
 from shelfstats.operators.calendar import Calendar, by_date, days_around, fill_days
+from shelfstats.operators.skew import Slices, lowest
 from shelfstats.operators.snapshot import categorize
 
 
@@ -121,3 +122,27 @@ def discount_band_sales(observations: DataFrame, band_width: int = 10) -> DataFr
         F.sum("sales").alias("sales"),
         (F.sum("sales") / F.sum("item_days")).alias("units_per_day"),
     )
+
+
+def _with_lows(changes: DataFrame, lows: DataFrame | None) -> DataFrame:
+    rows = changes.withColumn("low", F.least(if_positive(F.col("price")), if_positive(F.col("previous_price"))))
+    return rows if lows is None else rows.unionByName(lows, allowMissingColumns=True)
+
+
+def lowest_prices(changes: DataFrame, lows: DataFrame | None = None) -> DataFrame:
+    """Each item's ``low``: its least positive price, new or previous, in the log and earlier ``lows``."""
+    return _with_lows(changes, lows).groupBy("itemid").agg(F.min("low").alias("low"))
+
+
+def price_low_alerts(changes: DataFrame, lows: DataFrame | None = None) -> DataFrame:
+    """The log rows whose positive price is below all that the item showed before, in ``seq`` order.
+
+    ``lows`` is the result of :func:`lowest_prices` for the part of the log before ``changes``.
+    """
+    return (
+        Slices(changes, ["itemid"], ["seq"])
+        .scan(_with_lows(changes, lows), earlier_low=lowest(F.col("low")))
+        .withColumn("earlier_low", F.least("earlier_low", if_positive(F.col("previous_price"))))
+        .where(if_positive(F.col("price")) < F.col("earlier_low"))
+        .select("seq", "itemid", "date", "price", "earlier_low")
+    )

@@ -151,28 +151,3 @@ def merge_weekly_sales(changes: DataFrame, weeks: DataFrame | None = None) -> Da
         return added
     merged = added.unionByName(weeks).groupBy(*key)
     return merged.agg(F.bit_or("seen_days").alias("seen_days"), *(F.sum(name).alias(name) for name in totals))
-
-
-def fact_cleaning_audit(changes: DataFrame, product: DataFrame) -> DataFrame:
-    """Per date, how many log rows and units do not become facts, and why."""
-    days = changes.groupBy("itemid", "date").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(units_sold()).alias("net_units"),
-        F.min_by(units_sold(), "seq").alias("units"),
-        *from_first_row("seq", "price"),
-    )
-    is_fact = F.col("units") >= 0
-    return (
-        describe_items(days, product)
-        .groupBy("date")
-        .agg(
-            F.sum("n_rows").alias("log_rows"),
-            F.sum(F.col("n_rows") - 1).alias("repeat_rows"),
-            F.count_if(~is_fact).alias("negative_rows"),
-            F.count_if(is_fact).alias("fact_rows"),
-            F.count_if(is_fact & F.col("price").isNull()).alias("unpriced_facts"),
-            F.count_if(is_fact & F.col("category").isNull()).alias("uncategorized_facts"),
-            sum_or_zero(F.when(is_fact, F.col("units"))).alias("fact_units"),
-            F.sum("net_units").alias("net_units"),
-        )
-    )

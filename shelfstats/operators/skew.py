@@ -5,8 +5,8 @@ category can hold a third of the rows. :class:`Slices` samples the table and cut
 into consecutive ranges of its order. Tasks then work on one slice each, and what a slice needs to
 know about the slices before it travels as a single summary row.
 
-The cuts decide only how the work is spread, never the result. Where the sample shows no large
-group, the plan is a plain window or a plain join.
+The cuts decide only how the work is spread, never the result. Where no group is large, the plan is
+a plain window or a plain join; a small table that is ranked as a whole is then sorted by one task.
 """
 
 from collections import Counter
@@ -19,19 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfstats.functions.aggregates import last_known
-from shelfstats.sources.sizes import estimated_bytes
+from shelfstats.sources.sizes import estimated_bytes, shuffle_tasks
 
 SLICE_ROWS_SETTING = "spark.shelfstats.sliceRows"
-DEFAULT_SLICE_ROWS = 65_536
-# Bounds the sample, the cuts and the broadcast summaries. Beyond it, slices grow instead.
+DEFAULT_SLICE_ROWS = 8_192
+# These two bound the sample, the cuts and the broadcast summaries. Beyond them, slices grow instead.
+MAX_CUTS_PER_TASK = 16
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 8
 
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
-# A low guess, by which a table that is smaller than one slice is recognized without sampling it.
-_STORED_BYTES_PER_ROW = 8
+# A generous guess, by which a table of a few slices at most is recognized and spared the sampling job.
+_STORED_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,12 @@ class Slices:
         self._group = F.xxhash64(F.lit(0), *keys)
         self._position = F.struct(*(each.alias(f"by_{i}") for i, each in enumerate(self._order)))
         self._place = F.struct(self._group.alias("group"), self._position.alias("position"))
-        self._place_type = rows.select(self._place).schema.toNullable()[0].dataType
+        places = rows.select(self._place)
+        self._place_type = places.schema.toNullable()[0].dataType
 
-        self._cuts, groups = self._find_cuts(rows)
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        is_small = estimated_bytes(places) < slice_rows * _STORED_BYTES_PER_ROW
+        self._cuts, groups = ([], []) if is_small else self._find_cuts(rows, slice_rows)
         self._cuts_per_group = Counter(groups)
         self._is_cut = self._group.isin(list(self._cuts_per_group))
 
@@ -100,7 +104,11 @@ class Slices:
         return len(self._cuts)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold, computed over the preceding rows of each row's group."""
+        """Add one column per fold, computed over the preceding rows of each row's group.
+
+        The rows of large groups are read twice, so their order must not rest on anything that can
+        come out differently, such as a floating-point sum. Materialize such rows first.
+        """
         sliced = self._with_slice(rows)
 
         def in_slice(fold: Fold) -> Column:
@@ -140,16 +148,14 @@ class Slices:
             return rows.repartition(*self._keys)
         return self._with_slice(rows).repartition(*self._keys, _SLICE).drop(_SLICE)
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[list[str], list[int]]:
+    def _find_cuts(self, rows: DataFrame, slice_rows: int) -> tuple[list[str], list[int]]:
         """At most ``MAX_CUTS`` sorted places at which a new slice starts, as JSON, and their groups."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if estimated_bytes(rows) < slice_rows * _STORED_BYTES_PER_ROW:
-            return [], []
+        max_cuts = min(MAX_CUTS, MAX_CUTS_PER_TASK * shuffle_tasks(rows.sparkSession))
         # Drawing by hash, unlike DataFrame.sample, is a filter that Spark pushes down to the scan.
         draw = F.shiftrightunsigned(F.xxhash64(self._group, *self._order), 2)
         sample = (
             rows.where(draw < 2**62 * SAMPLES_PER_SLICE // max(slice_rows, SAMPLES_PER_SLICE))
-            .groupBy(F.pmod(draw, F.lit(MAX_CUTS * SAMPLES_PER_SLICE)))
+            .groupBy(F.pmod(draw, F.lit(max_cuts * SAMPLES_PER_SLICE)))
             .agg(F.min_by(self._place, draw).alias("place"))
             .agg(F.sort_array(F.collect_list("place")).alias("places"))
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.functions.dates import Day
-from shelfstats.operators import periods, sales
+from shelfstats.operators import audits, periods, sales
 from shelfstats.operators.watchlist import keep_tracked
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import described_facts, empty_store, log_and_snapshot
@@ -70,7 +70,7 @@ SELECT category, date, sales FROM daily WHERE category IN (SELECT term FROM watc
 
 def fact_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the log rows and units that the facts leave out, by cause."""
-    return sales.fact_cleaning_audit(*log_and_snapshot(spark, data_dir))
+    return audits.fact_cleaning_audit(*log_and_snapshot(spark, data_dir))
 
 
 FACT_CLEANING_AUDIT_SQL = f"""WITH {sql.ITEMS},

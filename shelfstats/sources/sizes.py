@@ -1,6 +1,6 @@
 """Choices about parallelism that need only Spark's estimate of a table's size, and no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # By default Spark gives no task less of a file than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -12,6 +12,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The most tasks that a shuffle in this session is spread over."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work on each row, share out an input whose files are too small to occupy all cores."""
     if rows.isStreaming:

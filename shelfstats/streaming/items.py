@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.aggregates import from_last_row
 from shelfstats.jobs.tracking import rows_after_mark
-from shelfstats.operators.changes import detect_changes, lowest_prices, price_low_alerts
+from shelfstats.operators.changes import detect_changes
+from shelfstats.operators.pricing import lowest_prices, price_low_alerts
 from shelfstats.operators.snapshot import apply_changes, first_row_per_item
 from shelfstats.sources import schemas, tables
 from shelfstats.sources.landing import stream_table

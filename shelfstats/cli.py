@@ -18,12 +18,13 @@ from shelfstats.sources.landing import scan_responses
 from shelfstats.sources.store import MissingTableError, Store
 from shelfstats.streaming import collection, items, sales
 
-STREAMS = {
-    "ingest": collection.start_ingest,
+_STANDALONE_STREAMS = {
     "health": collection.start_health,
-    "changes": items.start_changes,
     "latest-listings": items.start_latest_listings,
     "price-alerts": items.start_price_alerts,
+}
+_STREAMS_WITH_SNAPSHOT = {
+    "changes": items.start_changes,
     "daily-sales": sales.start_daily_sales,
     "best-sellers": sales.start_best_sellers,
     "forecasts": sales.start_forecasts,
@@ -51,7 +52,7 @@ _OPTIONS = {
     "--window": {"type": int, "default": forecast.WINDOW, "help": "days in the moving average"},
     "--horizon": {"type": int, "default": forecast.HORIZON, "help": "days to forecast"},
     "--interval": {"help": "keep running at this interval, like '10 minutes' (default: catch up and stop)"},
-    "stream": {"choices": STREAMS},
+    "stream": {"choices": [*_STANDALONE_STREAMS, *_STREAMS_WITH_SNAPSHOT]},
     "query": {"choices": catalog.queries(), "metavar": "query", "help": "a name from list-queries"},
     "table": {"help": "name of a stored table"},
 }
@@ -219,10 +220,35 @@ def _learn_categories(call: _Call) -> None:
     learning.learn_categories(*call.open_store_and_output())
 
 
-@_command("stream", "--store", "--landing", "--interval")
+@_command("--store", "--landing", "--interval", "--sold-mode", "--insert-new")
+def _stream_ingest(call: _Call) -> None:
+    """Like ingest, but read only the files that landed since last time."""
+    store = call.open_store()
+    collection.start_ingest(store, call.landing, call.interval, call.sold_mode, call.insert_new).awaitTermination()
+
+
+@_command("--store", "--landing")
+def _forward_log(call: _Call) -> None:
+    """Deliver the log's new rows to a landing folder, for the streams that follow the log."""
+    tracking.forward_log(call.open_store(), call.landing)
+
+
+@_command("stream", "--store", "--output", "--landing", "--interval")
 def _stream(call: _Call) -> None:
-    """Run a streaming job over a landing folder."""
-    STREAMS[call.stream](call.open_store(), call.landing, call.interval).awaitTermination()
+    """Keep a table current from a landing folder of pages, observations or log rows."""
+    store, output = call.open_store_and_output()
+    if call.stream in _STREAMS_WITH_SNAPSHOT:
+        query = _STREAMS_WITH_SNAPSHOT[call.stream](store, output, call.landing, call.interval)
+    else:
+        query = _STANDALONE_STREAMS[call.stream](output, call.landing, call.interval)
+    query.awaitTermination()
+
+
+@_command("--store")
+def _list_unused(call: _Call) -> None:
+    """List the folders that the store's latest version does not read."""
+    for folder in call.open_store().unused_folders():
+        print(folder)
 
 
 @_command("table", "--store", "--write")

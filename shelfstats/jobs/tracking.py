@@ -14,7 +14,8 @@ from shelfstats.operators import listings
 from shelfstats.operators.changes import detect_changes, new_items
 from shelfstats.operators.sequence import continue_sequence
 from shelfstats.operators.snapshot import apply_changes
-from shelfstats.sources import schemas, tables
+from shelfstats.sources import files, schemas, tables
+from shelfstats.sources.landing import land
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
@@ -24,6 +25,8 @@ REJECTED_LISTINGS = "rejected_listings"
 LAST_LOGGED_SEQ = "last_logged_seq"
 UNAPPLIED_SINCE = "unapplied_since"
 
+_FORWARDED = "log-until-version-"
+
 
 def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequence[str]) -> None:
     """Append changes to the log, in ``order``, for :func:`settle_snapshot` to apply."""
@@ -105,3 +108,15 @@ def bootstrap_store(spark: SparkSession, root: str, observations: DataFrame) ->
     store = tables.create_store(spark, root)
     track_observations(store, observations, insert_new=True)
     return store
+
+
+def forward_log(store: Store, landing: str) -> None:
+    """Deliver the log rows that a landing folder has not had yet, for the streams that follow the log.
+
+    Each delivery is named after the store version that it reaches, so the folder itself is the record.
+    """
+    names = (name for name in files.children(store.spark, landing) if name.startswith(_FORWARDED))
+    forwarded = max((int(name.removeprefix(_FORWARDED)) for name in names), default=0)
+    added = store.read_added(tables.LOG, forwarded).select(*schemas.PRODUCT_CHANGES.names)
+    if not added.isEmpty():
+        land(added, landing, name=f"{_FORWARDED}{store.version}")

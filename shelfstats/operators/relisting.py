@@ -7,7 +7,7 @@ product's history continue.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.listing_text import name_words
@@ -27,31 +27,47 @@ def match_relisted_items(
     max_price_ratio: float = 2.0,
     relisting_words: Sequence[str] = RELISTING_WORDS,
 ) -> DataFrame:
-    """One-to-one links from unknown observed items to snapshot items that are no longer observed.
+    """One row per unknown observed item that repeats a snapshot item which is no longer observed.
 
     Linked items have the same words in their names, apart from case, order, punctuation and
     ``relisting_words``; one differing colour or model number makes another product. Their prices
     are within ``max_price_ratio``, unless one is missing or the new name announces the relisting.
-    Where several items share a name, those nearest to each other in price are linked.
+
+    Items of one name are first paired one to one by price, and each such link ``continues_history``.
+    New items left over are further listings of the old item nearest in price. They do not continue
+    its history, since two counters would be mixed.
     """
-    pairs = _neighbours_in_price(materialize(_unmatched_items(observations, product, relisting_words)))
-    new, old = F.col("new"), F.col("old")
-    gap = F.abs(F.log(new["price"]) - F.log(old["price"]))
-    announced = new["n_relisting_words"] > old["n_relisting_words"]
-    closeness = [gap.asc_nulls_last(), new["itemid"], old["itemid"]]
-    best_for = [F.row_number().over(Window.partitionBy(side["itemid"]).orderBy(*closeness)) for side in (new, old)]
+    items = materialize(_unmatched_items(observations, product, relisting_words))
+    successors = materialize(_closest(_neighbours_in_price(items), ("new", "old"), max_price_ratio))
+    left_over = items.join(successors.select("new.itemid"), "itemid", "left_anti")
+    further = _closest(_adjacent_old_items(left_over), ("new",), max_price_ratio)
+    links = successors.withColumn("is_successor", F.lit(True)).unionByName(further, allowMissingColumns=True)
+    return links.select(
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in _SHOWN for side in ("new", "old")),
+        F.col("new.category").eqNullSafe(F.col("old.category")).alias("same_category"),
+        "announced",
+        F.col("is_successor").isNotNull().alias("continues_history"),
+    )
+
+
+def _closest(pairs: DataFrame, sides: Sequence[str], max_price_ratio: float) -> DataFrame:
+    """The plausible pairs that are the nearest in price for their item on each of the ``sides``."""
+    gap = F.abs(F.log("new.price") - F.log("old.price"))
+    closeness = [gap.asc_nulls_last(), "new.itemid", "old.itemid"]
+    places = (F.row_number().over(Window.partitionBy(f"{side}.itemid").orderBy(*closeness)) for side in sides)
     return (
-        pairs.where(announced | gap.isNull() | (gap <= math.log(max_price_ratio)))
-        .withColumn("is_mutual", F.greatest(*best_for) == 1)
-        .where("is_mutual")
-        .select(
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in _SHOWN for side in ("new", "old")),
-            new["category"].eqNullSafe(old["category"]).alias("same_category"),
-            announced.alias("announced"),
-        )
+        pairs.withColumn("announced", F.col("new.n_relisting_words") > F.col("old.n_relisting_words"))
+        .where(F.col("announced") | gap.isNull() | (gap <= math.log(max_price_ratio)))
+        .withColumn("worst_place", F.array_max(F.array(*places)))
+        .where(F.col("worst_place") == 1)
+        .drop("worst_place")
     )
 
 
+def _item() -> Column:
+    return F.struct(*_SHOWN, "category", "n_relisting_words")
+
+
 def _unmatched_items(observations: DataFrame, product: DataFrame, relisting_words: Sequence[str]) -> DataFrame:
     """The named items that only one of the two tables has, with a ``name_key``."""
     columns = ("category", "name", "price", "itemsoldcntshow")
@@ -88,7 +104,7 @@ def _neighbours_in_price(items: DataFrame) -> DataFrame:
     step = F.when(is_new, -1).otherwise(1)
     walked = scan(items, ["name_key"], order, height=total(step))
     crossings = materialize(walked.withColumn("level", F.least("height", F.col("height") + step)))
-    item, before = F.struct(*_SHOWN, "category", "n_relisting_words"), F.col("before")
+    item, before = _item(), F.col("before")
     return (
         scan(crossings, ["name_key", "level"], order, before=latest(item))
         .where(before.isNotNull())
@@ -99,8 +115,18 @@ def _neighbours_in_price(items: DataFrame) -> DataFrame:
     )
 
 
+def _adjacent_old_items(items: DataFrame) -> DataFrame:
+    """Each ``new`` item with the next cheaper and with the next dearer ``old`` item of its name."""
+    price, is_new = F.coalesce("price", F.lit(0.0)), F.col("is_new")
+    cheaper, dearer = (
+        scan(items, ["name_key"], [towards, is_new, "itemid"], old=latest(F.when(~is_new, _item())))
+        for towards in (price, -price)
+    )
+    return cheaper.unionByName(dearer).where(is_new & F.col("old").isNotNull()).select(_item().alias("new"), "old")
+
+
 def restore_item_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
     """Give the observations of relisted items their old ids, so that change detection follows them."""
-    old_ids = matches.select(F.col("new_itemid").alias("itemid"), "old_itemid")
+    old_ids = matches.where("continues_history").select(F.col("new_itemid").alias("itemid"), "old_itemid")
     linked = lookup(observations, old_ids, "itemid", spread_by="seq")
     return linked.withColumn("itemid", F.coalesce("old_itemid", "itemid")).select(*observations.columns)

@@ -5,13 +5,14 @@ its checkpoint alone, and stops when it has caught up, as it would under a sched
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.operators.listings import LISTING_KEY
 from shelfstats.plans import common_sql as sql
-from shelfstats.plans.common import store_over
+from shelfstats.plans.common import empty_store, store_over
 from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL
 from shelfstats.plans.tracking import DETECT_CHANGES_SQL, INGEST_RUNS_SQL
 from shelfstats.sources import schemas, tables
@@ -31,8 +32,8 @@ def _backfill(
     landing = scratch_path(spark, "landing")
     for delivery in split_into_deliveries(read_table(spark, data_dir, table), order, n_deliveries):
         land(delivery, landing, file_format)
-        start(Store(spark, store.root), landing).awaitTermination()
-    return Store(spark, store.root)
+        start(store.latest(), landing).awaitTermination()
+    return store.latest()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ STREAM_INGEST_SQL = INGEST_RUNS_SQL
 
 def stream_collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good, rate-limited and failed pages per day and term as they land."""
-    store = _backfill(store_over(spark, data_dir), data_dir, "responses", collection.start_health)
-    return collection.read_health(store)
+    output = _backfill(empty_store(spark), data_dir, "responses", collection.start_health)
+    return collection.read_health(output)
 
 
 STREAM_COLLECTION_HEALTH_SQL = f"""WITH {sql.PAGES}
@@ -60,8 +61,9 @@ FROM pages GROUP BY run_date, term"""
 
 def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit changes of price and sold counter as observations land."""
-    store = _backfill(store_over(spark, data_dir), data_dir, "observations", items.start_changes)
-    return store.read(items.CHANGES)
+    start = partial(items.start_changes, store_over(spark, data_dir))
+    output = _backfill(empty_store(spark), data_dir, "observations", start)
+    return output.read(items.CHANGES)
 
 
 STREAM_CHANGES_SQL = DETECT_CHANGES_SQL
@@ -69,8 +71,8 @@ STREAM_CHANGES_SQL = DETECT_CHANGES_SQL
 
 def stream_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's latest listing as observations land."""
-    store = _backfill(store_over(spark, data_dir), data_dir, "observations", items.start_latest_listings)
-    return store.read(items.LATEST_LISTINGS).drop("seq")
+    output = _backfill(empty_store(spark), data_dir, "observations", items.start_latest_listings)
+    return output.read(items.LATEST_LISTINGS).drop("seq")
 
 
 STREAM_LATEST_LISTINGS_SQL = """
@@ -80,8 +82,8 @@ FROM observations QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY date D
 
 def stream_price_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each logged price that is the lowest yet for its item."""
-    store = _backfill(store_over(spark, data_dir), data_dir, tables.LOG, items.start_price_alerts)
-    return store.read(items.PRICE_ALERTS)
+    output = _backfill(empty_store(spark), data_dir, tables.LOG, items.start_price_alerts)
+    return output.read(items.PRICE_ALERTS)
 
 
 STREAM_PRICE_LOW_ALERTS_SQL = """
@@ -93,8 +95,9 @@ FROM product_changes WINDOW w AS (PARTITION BY itemid ORDER BY seq) QUALIFY pric
 
 def stream_category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's daily sales current as log rows land, late ones included."""
-    store = _backfill(store_over(spark, data_dir), data_dir, tables.LOG, sales.start_daily_sales)
-    return sales.read_daily_sales(store)
+    start = partial(sales.start_daily_sales, store_over(spark, data_dir))
+    output = _backfill(empty_store(spark), data_dir, tables.LOG, start)
+    return sales.read_daily_sales(output)
 
 
 STREAM_CATEGORY_DAILY_SALES_SQL = f"WITH {sql.DAILY} SELECT * EXCLUDE (sold_counter) FROM daily"
@@ -102,8 +105,9 @@ STREAM_CATEGORY_DAILY_SALES_SQL = f"WITH {sql.DAILY} SELECT * EXCLUDE (sold_coun
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each category's five best sellers as log rows land."""
-    store = _backfill(store_over(spark, data_dir), data_dir, tables.LOG, sales.start_best_sellers)
-    return store.read(sales.BOARD)
+    start = partial(sales.start_best_sellers, store_over(spark, data_dir))
+    output = _backfill(empty_store(spark), data_dir, tables.LOG, start)
+    return output.read(sales.BOARD)
 
 
 STREAM_TOP_PRODUCTS_SQL = f"""WITH {sql.FACTS}
@@ -114,8 +118,9 @@ FROM facts WHERE category IS NOT NULL GROUP BY category, itemid QUALIFY sales_ra
 
 def stream_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's five-day counter forecast fresh as log rows land."""
-    store = _backfill(store_over(spark, data_dir), data_dir, tables.LOG, sales.start_forecasts)
-    return store.read(sales.FORECASTS)
+    start = partial(sales.start_forecasts, store_over(spark, data_dir))
+    output = _backfill(empty_store(spark), data_dir, tables.LOG, start)
+    return output.read(sales.FORECASTS)
 
 
 STREAM_CATEGORY_FORECAST_SQL = f"""

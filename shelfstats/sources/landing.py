@@ -43,9 +43,9 @@ def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.readStream.schema(schemas.TABLES[name]).parquet(landing, recursiveFileLookup=True)
 
 
-def land(rows: DataFrame, landing: str, file_format: str = "parquet") -> None:
+def land(rows: DataFrame, landing: str, file_format: str = "parquet", name: str | None = None) -> None:
     """Deliver the rows as a new subfolder that appears at once, so no reader sees half of it."""
-    delivery = f"{landing.rstrip('/')}/delivery-{uuid.uuid4().hex}"
+    delivery = f"{landing.rstrip('/')}/{name or uuid.uuid4().hex}"
     draft = files.draft_path(delivery)
     rows.write.format(file_format).save(draft)
     files.reveal(rows.sparkSession, draft, delivery)

@@ -94,6 +94,19 @@ class Store(_State):
         """The value last committed under the name."""
         return self._manifest["marks"].get(name, default)
 
+    def latest(self) -> "Store":
+        """The same store as it is now."""
+        return Store(self.spark, self.root)
+
+    def unused_folders(self) -> list[str]:
+        """The written folders of which this version reads nothing: replaced tables and failed attempts."""
+        unused = []
+        for name, table in self._tables.items():
+            used = {folder.partition("/")[0] for folder in table["folders"]}
+            written = files.children(self.spark, f"{self.root}/{name}")
+            unused += [f"{self.root}/{name}/{folder}" for folder in written if folder not in used]
+        return unused
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect writes and marks, and publish them together if the block ends without an error."""

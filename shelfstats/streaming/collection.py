@@ -14,19 +14,21 @@ from shelfstats.streaming.sink import add_to_daily_totals, first_arrivals, fold_
 HEALTH = "collection_health"
 
 
-def start_ingest(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    store: Store, landing: str, interval: str | None = None, sold_mode: str = "compat", insert_new: bool = False
+) -> StreamingQuery:
     """Ingest runs as they land, each of which must appear whole.
 
     The store knows which runs it has logged, so a repeated micro-batch changes nothing.
     """
 
     def handle(responses: DataFrame, _: int) -> None:
-        ingest_responses(store, responses)
+        ingest_responses(store.latest(), responses, sold_mode, insert_new)
 
     return for_each_batch(stream_responses(store.spark, landing), store, "ingest", handle, interval)
 
 
-def start_health(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+def start_health(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Keep counts of good, rate-limited and failed pages per run date and term; each page counts once."""
     day, outcome = ["run_date", "term"], F.col("outcome")
     counts = {
@@ -37,7 +39,7 @@ def start_health(store: Store, landing: str, interval: str | None = None) -> Str
         "n_listings": F.col("n_listings"),
     }
     pages = first_arrivals(
-        page_outcomes(stream_responses(store.spark, landing).dropna(subset=[*PAGE_KEY, *day])),
+        page_outcomes(stream_responses(output.spark, landing).dropna(subset=[*PAGE_KEY, *day])),
         [*PAGE_KEY, *day],
         *(F.max(count.cast("long")).alias(name) for name, count in counts.items()),
     )
@@ -45,9 +47,9 @@ def start_health(store: Store, landing: str, interval: str | None = None) -> Str
     def fold(commit: Commit, new_pages: DataFrame) -> None:
         add_to_daily_totals(commit, HEALTH, new_pages, *day, list_weeks(new_pages, "run_date"))
 
-    return fold_into(store, HEALTH, pages.select(*day, *counts), fold, interval)
+    return fold_into(output, HEALTH, pages.select(*day, *counts), fold, interval)
 
 
-def read_health(store: Store) -> DataFrame:
+def read_health(output: Store) -> DataFrame:
     """The page counts per run date and term, as of the last delivery."""
-    return store.read(HEALTH).drop("week_start")
+    return output.read(HEALTH).drop("week_start")

@@ -1,6 +1,6 @@
 """Streams that follow each item's state.
 
-The state is a table in the store, with one row per item. A per-key state function would hand all of
+The state is a table in ``output``, with one row per item. A per-key state function would hand all of
 a promoted item's rows to one task; against a table, each micro-batch runs the sliced batch operators.
 """
 
@@ -26,26 +26,26 @@ _STATES = "item_states"
 _LOWS = "item_lows"
 
 
-def start_changes(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Append the changes among landing observations, starting from the store's snapshot.
+def start_changes(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+    """Append the changes among landing observations, starting from the snapshot in ``store``.
 
     New ``seq`` values must ascend from one delivery to the next, so lower ones are repeats.
     """
 
     def fold(commit: Commit, observations: DataFrame) -> None:
-        fresh, last_seq = rows_after_mark(store, f"{CHANGES}_seq", observations)
-        states = store.read_if_present(_STATES)
+        fresh, last_seq = rows_after_mark(output, f"{CHANGES}_seq", observations)
+        states = output.read_if_present(_STATES)
         if states is None:
             states = first_row_per_item(tables.scan_products(store), "seq", "price", "itemsoldcntshow")
         commit.append(CHANGES, detect_changes(fresh, states))
         if last_seq is not None:
-            commit.replace(_STATES, apply_changes(states, commit.read_added(CHANGES, store.version)))
+            commit.replace(_STATES, apply_changes(states, commit.read_added(CHANGES, output.version)))
             commit.mark(f"{CHANGES}_seq", last_seq)
 
-    return fold_into(store, CHANGES, stream_table(store.spark, landing, "observations"), fold, interval)
+    return fold_into(output, CHANGES, stream_table(output.spark, landing, "observations"), fold, interval)
 
 
-def start_latest_listings(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_listings(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Keep each item's latest listing, by date and ``seq``, and the date that it was first seen.
 
     Observations may land in any order and any number of times.
@@ -59,15 +59,15 @@ def start_latest_listings(store: Store, landing: str, interval: str | None = Non
         latest = from_last_row(F.struct("last_seen", "seq"), "last_seen", *details)
         commit.replace(LATEST_LISTINGS, rows.groupBy("itemid").agg(F.min("first_seen").alias("first_seen"), *latest))
 
-    return fold_into(store, LATEST_LISTINGS, stream_table(store.spark, landing, "observations"), fold, interval)
+    return fold_into(output, LATEST_LISTINGS, stream_table(output.spark, landing, "observations"), fold, interval)
 
 
-def start_price_alerts(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+def start_price_alerts(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each landing log row whose price is the lowest yet for its item."""
 
     def fold(commit: Commit, changes: DataFrame) -> None:
-        lows = store.read_if_present(_LOWS)
+        lows = output.read_if_present(_LOWS)
         commit.append(PRICE_ALERTS, price_low_alerts(changes, lows))
         commit.replace(_LOWS, lowest_prices(changes, lows))
 
-    return fold_into(store, PRICE_ALERTS, stream_table(store.spark, landing, tables.LOG), fold, interval)
+    return fold_into(output, PRICE_ALERTS, stream_table(output.spark, landing, tables.LOG), fold, interval)

@@ -1,7 +1,7 @@
 """Streams that keep sales figures and forecasts current as change-log rows land.
 
-``seq`` must ascend from one delivery to the next; dates may be late by any amount. Categories come
-from the store's snapshot.
+``seq`` must ascend from one delivery to the next; dates may be late by any amount. Each micro-batch
+takes its categories from the latest snapshot in ``store``, and publishes to ``output``.
 """
 
 from pyspark.sql import DataFrame
@@ -34,11 +34,11 @@ def stream_facts(changes: DataFrame) -> DataFrame:
     return as_facts(first_arrivals(changes, ["itemid", "date"], *first_change))
 
 
-def start_daily_sales(store: Store, landing: str, interval: str | None = None) -> StreamingQuery:
+def start_daily_sales(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Keep running totals per date and category; read them with :func:`read_daily_sales`."""
 
     def fold(commit: Commit, facts: DataFrame) -> None:
-        amounts = categorize(facts, tables.scan_products(store)).select(
+        amounts = categorize(facts, tables.scan_products(store.latest())).select(
             "date",
             "category",
             F.lit(1).alias("n_items"),
@@ -50,30 +50,33 @@ def start_daily_sales(store: Store, landing: str, interval: str | None = None) -
         add_to_daily_totals(commit, DAILY_SALES, amounts, "date", "category", list_weeks(facts))
 
     facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
-    return fold_into(store, DAILY_SALES, facts, fold, interval)
+    return fold_into(output, DAILY_SALES, facts, fold, interval)
 
 
-def read_daily_sales(store: Store) -> DataFrame:
+def read_daily_sales(output: Store) -> DataFrame:
     """Facts, units, revenue and mean price per date and category, as of the last delivery."""
     avg_price = F.try_divide("price_sum", "n_prices").alias("avg_price")
-    return store.read(DAILY_SALES).select("date", "category", "n_items", "sales", "revenue", avg_price)
+    return output.read(DAILY_SALES).select("date", "category", "n_items", "sales", "revenue", avg_price)
 
 
-def start_best_sellers(store: Store, landing: str, interval: str | None = None, k: int = 5) -> StreamingQuery:
+def start_best_sellers(
+    store: Store, output: Store, landing: str, interval: str | None = None, k: int = 5
+) -> StreamingQuery:
     """Keep a board of each category's ``k`` best-selling items. All items keep their totals."""
 
     def fold(commit: Commit, facts: DataFrame) -> None:
         add_to_totals(commit, _ITEM_SALES, facts.select("itemid", F.col("diff_sales").alias("sales")), ["itemid"])
-        items = categorize(commit.read(_ITEM_SALES), tables.scan_products(store))
+        items = categorize(commit.read(_ITEM_SALES), tables.scan_products(store.latest()))
         board = top_per_group(items, ["category"], [F.desc("sales"), "itemid"], k, "sales_rank")
         commit.replace(BOARD, board.select("category", "sales_rank", "itemid", "sales"))
 
     facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
-    return fold_into(store, BOARD, facts, fold, interval)
+    return fold_into(output, BOARD, facts, fold, interval)
 
 
 def start_forecasts(
     store: Store,
+    output: Store,
     landing: str,
     interval: str | None = None,
     window: int = forecast.WINDOW,
@@ -86,19 +89,19 @@ def start_forecasts(
     """
 
     def fold(commit: Commit, changes: DataFrame) -> None:
-        calendar = Calendar.of(changes).union(Calendar.parse(store.mark(f"{FORECASTS}_days")))
+        calendar = Calendar.of(changes).union(Calendar.parse(output.mark(f"{FORECASTS}_days")))
         recent = calendar.tail(window + 2)
         superseded = F.lead("date").over(by_date("itemid")) <= recent.first
-        logged = logged_counters(changes, store.read_if_present(_RECENT_COUNTERS))
+        logged = logged_counters(changes, output.read_if_present(_RECENT_COUNTERS))
         needed = logged.withColumn("superseded", superseded).where("superseded IS NOT TRUE").drop("superseded")
         commit.replace(_RECENT_COUNTERS, needed)
 
         # An item's one older day is moved to the first recent day, which only feeds the days after it.
         days = commit.read(_RECENT_COUNTERS).withColumn("date", F.greatest("date", recent.first))
         items = series_of_counters(days, recent)
-        series = forecast.category_series(items, tables.scan_products(store), ["itemsoldcntshow"])
+        series = forecast.category_series(items, tables.scan_products(store.latest()), ["itemsoldcntshow"])
         _, forecasts = forecast.category_forecast(series, window, horizon)
         commit.replace(FORECASTS, forecasts.drop("measure"))
         commit.mark(f"{FORECASTS}_days", calendar.as_text())
 
-    return fold_into(store, FORECASTS, stream_table(store.spark, landing, tables.LOG), fold, interval)
+    return fold_into(output, FORECASTS, stream_table(store.spark, landing, tables.LOG), fold, interval)

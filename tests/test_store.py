@@ -32,6 +32,13 @@ def test_a_failed_commit_publishes_nothing(spark, output):
         assert (state.version, state.read("numbers").count(), state.mark("progress")) == (1, 3, None)
 
 
+def test_replaced_folders_are_listed_as_unused(spark, output):
+    replaced = output.publish("numbers", spark.range(3))
+    output.publish("numbers", spark.range(5))
+    (folder,) = output.unused_folders()
+    assert all(folder in path for path in replaced.inputFiles())
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, output):
     outdated = Store(spark, output.root)
     output.publish("numbers", spark.range(3))

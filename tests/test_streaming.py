@@ -1,10 +1,13 @@
 """Streams under repeated, late and interrupted deliveries."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfstats.jobs import tracking
 from shelfstats.plans import streams as plans
-from shelfstats.sources import files
+from shelfstats.sources import files, tables
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.landing import land
 from shelfstats.sources.store import Store
@@ -14,30 +17,31 @@ from tests.rows import day, table, values
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(tmp_path):
     """Land rows, run a stream from what is stored until it has caught up, and reopen the store."""
     landing = str(tmp_path / "landing")
 
     def run(store: Store, start, rows=None, file_format: str = "parquet", **options) -> Store:
         if rows is not None:
             land(rows, landing, file_format)
-        start(Store(spark, store.root), landing, **options).awaitTermination()
-        return Store(spark, store.root)
+        start(store.latest(), landing, **options).awaitTermination()
+        return store.latest()
 
     return run
 
 
 @pytest.fixture
-def two_items(spark, output) -> Store:
-    output.publish("product", table(spark, "product", "itemid", [(1,), (2,)]))
-    return output
+def two_items(spark, tmp_path) -> Store:
+    store = tables.create_store(spark, str(tmp_path / "two_items"))
+    store.publish(tables.SNAPSHOT, table(spark, "product", "itemid", [(1,), (2,)]))
+    return store
 
 
-def test_observations_that_come_again_later_count_once(spark, store, awkward_dir, deliver):
+def test_observations_that_come_again_later_count_once(spark, store, output, awkward_dir, deliver):
     observations = read_table(spark, awkward_dir, "observations")
     for delivery in ("seq < 150", "seq < 20", "seq > 100"):
-        store = deliver(store, items.start_changes, observations.where(delivery))
-    assert_matches_sql(store.read(items.CHANGES), plans.STREAM_CHANGES_SQL, awkward_dir)
+        output = deliver(output, partial(items.start_changes, store), observations.where(delivery))
+    assert_matches_sql(output.read(items.CHANGES), plans.STREAM_CHANGES_SQL, awkward_dir)
 
 
 def test_an_older_listing_that_arrives_late_only_moves_first_seen(spark, output, deliver):
@@ -55,9 +59,10 @@ def test_pages_count_once_in_any_order_of_delivery(spark, output, awkward_dir, d
 
 
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, two_items, deliver, monkeypatch, committed):
+def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, two_items, output, deliver, monkeypatch, committed):
     log = table(spark, "product_changes", "itemid itemsoldcntshow", [(1, 3), (1, 100), (2, 4)])
-    store = deliver(two_items, sales.start_daily_sales, log.where("seq = 1"))
+    start = partial(sales.start_daily_sales, two_items)
+    deliver(output, start, log.where("seq = 1"))
     publish_manifest = files.create_text
 
     def crash(*arguments):
@@ -67,22 +72,32 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, two_items, de
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(files, "create_text", crash)
-        deliver(store, sales.start_daily_sales, log.where("seq > 1"))
+        deliver(output, start, log.where("seq > 1"))
 
-    store = deliver(store, sales.start_daily_sales)
-    assert values(sales.read_daily_sales(store), "n_items sales") == [(2, 7)]
+    assert values(sales.read_daily_sales(deliver(output, start)), "n_items sales") == [(2, 7)]
 
 
-def test_an_item_that_left_the_board_keeps_its_total(spark, two_items, deliver):
+def test_an_item_that_left_the_board_keeps_its_total(spark, two_items, output, deliver):
     rows = [(1, day(1), 5), (2, day(1), 7), (1, day(2), 3)]
     log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)
     boards = []
     for seq in (1, 2, 3):
-        store = deliver(two_items, sales.start_best_sellers, log.where(f"seq = {seq}"), k=1)
-        boards.append(values(store.read(sales.BOARD), "itemid sales"))
+        output = deliver(output, partial(sales.start_best_sellers, two_items), log.where(f"seq = {seq}"), k=1)
+        boards.append(values(output.read(sales.BOARD), "itemid sales"))
     assert boards == [[(1, 5)], [(2, 7)], [(1, 8)]]
 
 
+def test_a_stream_follows_the_log_that_tracking_extends(spark, two_items, output, tmp_path):
+    landing = str(tmp_path / "forwarded")
+    observations = table(spark, "observations", "itemid date itemsoldcntshow", [(1, day(1), 5), (1, day(9), 8)])
+    for seen in ("seq = 1", "seq = 1", "seq = 2"):
+        tracking.track_observations(two_items, observations.where(seen))
+        tracking.forward_log(two_items, landing)
+        sales.start_daily_sales(two_items, output, landing).awaitTermination()
+    assert len(files.children(spark, landing)) == 2
+    assert values(sales.read_daily_sales(output), "date sales") == [(day(1), 5), (day(9), 3)]
+
+
 def test_a_running_stream_picks_up_each_delivery(spark, output, tmp_path):
     log = table(spark, "product_changes", "price previous_price", [(9.0, 10.0), (9.0, 10.0), (8.0, 20.0)])
     landing = tmp_path / "landing"

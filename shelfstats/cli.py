@@ -57,7 +57,7 @@ _OPTIONS = {
     "table": {"help": "name of a stored table"},
 }
 
-_COMMANDS: list[tuple[Callable, tuple[str, ...]]] = []
+_COMMANDS: list[tuple[Callable, dict[str, dict]]] = []
 
 
 class _Call(argparse.Namespace):
@@ -87,9 +87,13 @@ class _Call(argparse.Namespace):
             result.show()
 
 
-def _command(*options: str) -> Callable:
+def _command(*options: str, optional: Sequence[str] = ()) -> Callable:
+    """Make the decorated function a subcommand that takes these options."""
+    settings = {name: _OPTIONS[name] for name in options}
+    settings |= {name: _OPTIONS[name] | {"required": False} for name in optional}
+
     def register(run: Callable[[_Call], None]) -> Callable[[_Call], None]:
-        _COMMANDS.append((run, options))
+        _COMMANDS.append((run, settings))
         return run
 
     return register
@@ -157,11 +161,15 @@ def _gate_listings(call: _Call) -> None:
     listings.gate_listings(call.open_store(), raw, call.sold_mode, call.fail_on_bad)
 
 
-@_command("--store", "--landing", "--raw-listings", "--observations")
+@_command("--store", optional=("--landing", "--raw-listings", "--observations"))
 def _archive_listings(call: _Call) -> None:
-    """Load listings from pages, display text and typed rows into one archive."""
-    raw, typed = call.read("raw_listings", call.raw_listings), call.read("observations", call.observations)
-    listings.archive_listings(call.open_store(), scan_responses(call.spark, call.landing), raw, typed)
+    """Load listings from pages, display text or typed rows into one archive."""
+    listings.archive_listings(
+        call.open_store(),
+        scan_responses(call.spark, call.landing) if call.landing else None,
+        call.read("raw_listings", call.raw_listings) if call.raw_listings else None,
+        call.read("observations", call.observations) if call.observations else None,
+    )
 
 
 @_command("--store")
@@ -278,8 +286,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+        for option, settings in options.items():
+            command.add_argument(option, **settings)
     call = parser.parse_args(arguments, _Call())
     try:
         call.run(call)

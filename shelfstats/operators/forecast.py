@@ -44,7 +44,7 @@ def moving_average(series: DataFrame, keys: Sequence[str], measure: str, window:
 
 
 def sma_trend(averages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' last ``date``, ``level`` and ``trend``. A series of one day has no trend."""
+    """Each series' last ``date``, ``level`` and ``trend``. A series of one day is flat."""
     ordered = by_date(*keys)
     before = F.when(F.row_number().over(ordered) == 1, F.col("sma")).otherwise(F.lag("sma").over(ordered))
     steps = averages.withColumns({"level": F.col("sma"), "trend": F.col("sma") - before})
@@ -87,9 +87,7 @@ def demand_series(daily: DataFrame, calendar: Calendar) -> DataFrame:
     return _as_series(filled, measures)
 
 
-def category_forecast(
-    series: DataFrame, window: int = WINDOW, horizon: int = HORIZON
-) -> tuple[DataFrame, DataFrame]:
+def category_forecast(series: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
     """The series with their moving averages, and their forecasts.
 
     The forecasts depend on the last ``window + 1`` days only, so a caller that needs no history

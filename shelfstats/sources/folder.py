@@ -1,5 +1,7 @@
 """A plain folder of tables, each stored as ``<name>.parquet``."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.sources import schemas
@@ -7,7 +9,7 @@ from shelfstats.sources import schemas
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the folder keeps the table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

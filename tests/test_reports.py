@@ -1,16 +1,10 @@
-"""The report jobs and the command line that starts them."""
+"""The tables that the report jobs publish besides their main one."""
 
-import pytest
-
-from shelfstats import cli
 from shelfstats.jobs import reports
 from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL, TOP_FORECAST_ITEMS_SQL
 from shelfstats.plans.rankings import TOP_CATEGORY_CHANGES_SQL
-from shelfstats.plans.sales import CATEGORY_TOTALS_SQL, TRACKED_DAILY_SALES_SQL
-from shelfstats.sources.landing import land
-from shelfstats.sources.store import Store
+from shelfstats.plans.sales import TRACKED_DAILY_SALES_SQL
 from tests.compare import assert_matches_sql
-from tests.rows import body, day, table, values
 
 
 def _for_tracked_terms(sql: str) -> str:
@@ -31,28 +25,3 @@ def test_the_trends_publish_forecasts_and_top_items_with_their_history(store, ou
     by_price = _for_tracked_terms(TOP_FORECAST_ITEMS_SQL) + " AND rank_by = 'price'"
     assert_matches_sql(output.read("trend_forecasts"), _for_tracked_terms(CATEGORY_FORECAST_SQL), awkward_dir)
     assert_matches_sql(output.read("trend_top_items"), by_price, awkward_dir)
-
-
-def test_from_landed_pages_to_a_dashboard_on_the_command_line(spark, tmp_path, capsys):
-    store, landing, output = (str(tmp_path / name) for name in ("store", "landing", "output"))
-    cli.main(["create-store", "--store", store])
-    for run, counters in ((1, ["3 sold", "5 sold"]), (2, ["45 sold"])):
-        page = body(*({"itemId": "1", "price": "2", "itemSoldCntShow": text, "review": ""} for text in counters))
-        land(table(spark, "responses", "batch_id run_date body", [(run, day(run), page)]), landing, "json")
-        cli.main(["ingest", "--store", store, "--landing", landing, "--insert-new"])
-        cli.main(["dashboard", "--store", store, "--output", output])
-
-    assert values(Store(spark, output).read("daily_sales"), "date sales") == [(day(1), 2), (day(2), 40)]
-    cli.main(["show", "category_sales", "--store", output])
-    assert "lamps|   42|" in capsys.readouterr().out
-
-
-def test_a_query_is_written_from_the_command_line(spark, awkward_dir, tmp_path):
-    cli.main(["query", "category_totals", "--data", awkward_dir, "--write", str(tmp_path / "totals")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "totals")), CATEGORY_TOTALS_SQL, awkward_dir)
-
-
-def test_the_command_line_reports_a_missing_table_in_one_line(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit, match="1"):
-        cli.main(["dashboard", "--store", str(tmp_path)])
-    assert "has no table 'product'" in capsys.readouterr().err

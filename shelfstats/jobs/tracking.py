@@ -30,12 +30,15 @@ _FORWARDED = "log-until-version-"
 
 def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequence[str]) -> None:
     """Append changes to the log, in ``order``, for :func:`settle_snapshot` to apply."""
+    changes = materialize(changes)
+    n_changes = changes.count()
+    if not n_changes:
+        return
     last_seq = store.mark(LAST_LOGGED_SEQ)
     if last_seq is None:
         last_seq = tables.scan_changes(store).agg(F.max("seq")).first()[0] or 0
-    changes = materialize(changes)
     tables.append_changes(commit, continue_sequence(changes, order, last_seq))
-    commit.mark(LAST_LOGGED_SEQ, last_seq + changes.count())
+    commit.mark(LAST_LOGGED_SEQ, last_seq + n_changes)
     commit.mark(UNAPPLIED_SINCE, store.version)
 
 

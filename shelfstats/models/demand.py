@@ -36,7 +36,9 @@ def weekly_history(facts: DataFrame, cutoff: Column) -> DataFrame:
         )
 
     return (
-        facts.withColumn("weeks_ago", F.floor(F.datediff(cutoff, "date") / 7))
+        # A fact is far smaller than an item's partial sums, so the facts are what is shuffled.
+        facts.repartition("itemid")
+        .withColumn("weeks_ago", F.floor(F.datediff(cutoff, "date") / 7))
         .groupBy("itemid")
         .agg(
             F.max(weeks_ago).alias("weeks_known"),
@@ -92,7 +94,7 @@ def predict(model: PipelineModel, history: DataFrame) -> DataFrame:
         "itemid",
         "actual_units",
         F.get("weeks", 0)["units"].alias("naive_units"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_units"),
+        F.greatest(F.round(F.expm1("prediction"), 6), F.lit(0.0)).alias("predicted_units"),
     )
 
 

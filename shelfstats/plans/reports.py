@@ -13,6 +13,7 @@ from shelfstats.plans.forecasts import CATEGORY_MOVING_AVERAGE_SQL
 from shelfstats.plans.sales import CATEGORY_TOTALS_SQL, COMPARISON_ON_DAY
 from shelfstats.sources.folder import read_table
 
+# The tracker's day unless one is given; fixed, so that the result does not change from day to day.
 TRACKER_DAY = "2024-03-10"
 
 

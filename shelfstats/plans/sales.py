@@ -9,6 +9,7 @@ from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import described_facts, empty_store, log_and_snapshot
 from shelfstats.sources.folder import read_table
 
+# The day to compare on unless one is given; fixed, so that the result does not change from day to day.
 COMPARISON_DAY = "2024-02-15"
 
 

@@ -1,6 +1,8 @@
-"""Change detection and sales facts, on one day that is worked out by hand."""
+"""Change detection and sales facts, mostly on one day that is worked out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfstats.operators import changes, sales, snapshot
 from tests.compare import assert_same_rows
@@ -52,6 +54,25 @@ def test_changes_chain_from_the_first_snapshot_row(log):
     ]
 
 
+STATES = st.tuples(st.sampled_from([1, 1, 1, 2, 3, 4]), st.sampled_from([None, 0.0, 1.0, 1.0]), st.integers(0, 1))
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.lists(STATES, min_size=2, max_size=5), st.lists(STATES, min_size=60, max_size=90), st.integers(1, 7))
+def test_changes_equal_a_replay_however_the_rows_are_partitioned(sliced, stored, seen, n_partitions):
+    states = {item: (price, sold) for item, price, sold in reversed(stored)}
+    expected = []
+    for seq, (item, price, sold) in enumerate(seen, 1):
+        if item in states and (price is None or states[item] != (price, sold)):
+            expected.append((seq, *states[item]))
+            states[item] = price, sold
+
+    columns = "itemid price itemsoldcntshow"
+    observations = table(sliced, "observations", columns, seen).repartition(n_partitions)
+    log = changes.detect_changes(observations, table(sliced, "product", columns, stored))
+    assert values(log, "seq previous_price previous_sold") == expected
+
+
 def test_an_admitted_item_starts_from_its_first_observation(observations, product):
     log = changes.detect_changes(observations, product, insert_new=True)
     assert values(sales.filter_item(log, 9), "seq previous_price previous_sold") == [(19, None, 1)]

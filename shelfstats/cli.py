@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -289,6 +290,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option, settings in options.items():
             command.add_argument(option, **settings)
     call = parser.parse_args(arguments, _Call())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfstats").setLevel(logging.INFO)
     try:
         call.run(call)
     except (MissingTableError, FileExistsError, ValueError) as error:

@@ -4,6 +4,8 @@ A run must have landed whole before it is ingested. Any number of runs is handle
 the same result as one by one.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ OBSERVATIONS = "observations"
 # A mark: the ids of the runs whose changes are in the log.
 INGESTED_RUNS = "ingested_runs"
 
+_log = logging.getLogger(__name__)
+
 
 def ingest_landing(store: Store, landing: str, sold_mode: str = "compat", insert_new: bool = False) -> None:
     """Ingest the runs in a landing folder that the store has not seen."""
@@ -81,7 +85,9 @@ def _read_runs(store: Store, responses: DataFrame, sold_mode: str) -> tuple[Data
     """Parse the responses, once, into their content and the ids of their runs."""
     content = materialize(listings.read_pages(responses, sold_mode))
     runs, n_broken = content.agg(F.collect_set("batch_id"), F.count_if(F.col("batch_id").isNull())).first()
+    _log.info("Read runs %s", sorted(runs))
     if n_broken:
+        _log.warning("%d landed lines are no responses; see the table %s", n_broken, BROKEN_LINES)
         _keep_broken_lines(store, content)
     return content, sorted(runs)
 

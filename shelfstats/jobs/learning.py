@@ -1,5 +1,6 @@
 """Training the learned models, and publishing their predictions with a measure of their quality."""
 
+import logging
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,6 +16,8 @@ from shelfstats.sources.store import Store
 # A mark: the path of the saved model behind the published demand predictions.
 DEMAND_MODEL = "demand_model"
 
+_log = logging.getLogger(__name__)
+
 
 def learn_demand(store: Store, output: Store, hold_out: bool = True) -> None:
     """Save a demand model and publish its ``demand_predictions``.
@@ -33,6 +36,7 @@ def learn_demand(store: Store, output: Store, hold_out: bool = True) -> None:
         commit.replace("demand_predictions", predictions if hold_out else predictions.drop("actual_units"))
         if hold_out:
             commit.replace("demand_errors", demand.errors(commit.read("demand_predictions")))
+            _log.info("On the held-out week: %s", commit.read("demand_errors").first().asDict())
 
 
 def learn_categories(store: Store, output: Store) -> None:
@@ -45,3 +49,4 @@ def learn_categories(store: Store, output: Store) -> None:
         suggestions = categories.predict(commit.read("category_model"), items.where(~is_training), fallback)
         commit.replace("category_suggestions", suggestions)
         commit.replace("category_accuracy", categories.accuracy(commit.read("category_suggestions"), fallback))
+        _log.info("On the held-out items: %s", commit.read("category_accuracy").first().asDict())

@@ -5,6 +5,7 @@ handled; a second applies them to the snapshot. A job that stops in between has
 keep the last complete snapshot, and every tracking job begins by finishing the second step.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,14 @@ UNAPPLIED_SINCE = "unapplied_since"
 
 _FORWARDED = "log-until-version-"
 
+_log = logging.getLogger(__name__)
+
 
 def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequence[str]) -> None:
     """Append changes to the log, in ``order``, for :func:`settle_snapshot` to apply."""
     changes = materialize(changes)
     n_changes = changes.count()
+    _log.info("Found %d changes", n_changes)
     if not n_changes:
         return
     last_seq = store.mark(LAST_LOGGED_SEQ)

@@ -92,6 +92,16 @@ def by_date(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date")
 
 
+def earlier_days(key: str) -> WindowSpec:
+    """A key's rows before the current one."""
+    return by_date(key).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def all_days(key: str) -> WindowSpec:
+    """All of a key's rows, in order."""
+    return by_date(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def days_around(key: str, start: int, end: int) -> WindowSpec:
     """A key's rows dated from ``start`` to ``end`` calendar days after the current row."""
     return Window.partitionBy(key).orderBy(F.unix_date("date")).rangeBetween(start, end)

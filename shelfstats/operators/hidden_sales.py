@@ -5,12 +5,12 @@ then a hundred at once. A day without a run passes its sales on to the next run.
 was absent, or misread as a tenth of a whole thousand, fakes a huge sale when it comes back.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.functions.dates import date_spine
-from shelfstats.operators.calendar import Calendar, by_date, logged_dates
+from shelfstats.operators.calendar import Calendar, all_days, by_date, earlier_days, logged_dates
 from shelfstats.operators.history import counter_moves
 from shelfstats.operators.snapshot import first_row_per_item
 
@@ -32,16 +32,11 @@ def estimate_hidden_sales(changes: DataFrame, product: DataFrame) -> DataFrame:
       below the further step that was never seen.
     * ``rebound``: the reported units only make up for an earlier dip, and none are estimated.
     """
-    moves = counter_moves(changes)
-    rises = _rises(moves, _previous_runs(changes))
-    estimated = (
-        rises.select("itemid", _stretches(Calendar.of(changes)).alias("stretches"))
-        .select("itemid", F.inline("stretches"))
-        .select("itemid", F.explode(date_spine(F.col("start"), F.col("end"))).alias("date"), "pace", "basis")
-    )
-    reported = moves.where(F.col("units") > 0).select("itemid", "date", "units")
     return (
-        estimated.unionByName(reported, allowMissingColumns=True)
+        _rises(counter_moves(changes), _previous_runs(changes))
+        .select("itemid", _stretches(Calendar.of(changes)).alias("stretches"))
+        .select("itemid", F.inline_outer("stretches"))
+        .withColumn("date", F.explode(date_spine(F.col("start"), F.col("end"))))
         .join(first_row_per_item(product, "category"), "itemid", "left")
         .groupBy("itemid", "date", "category")
         .agg(
@@ -60,60 +55,57 @@ def _previous_runs(changes: DataFrame) -> DataFrame:
     return numbered.select("date", previous.alias("previous_run"))
 
 
-def _repaired(counter: Column, neighbour: Column) -> Column:
-    """Restore a whole thousand that was read as hundreds, if that brings it near a neighbouring value."""
-    misread = (
-        (counter > 0)
-        & (counter % ROUNDING_STEP == 0)
-        & (neighbour / counter).between(10 / 2, 10 * 2)
-    )
-    return F.when(misread, counter * 10).otherwise(counter)
+def _repaired(counter: Column, lowest: Column, highest: Column) -> Column:
+    """Restore a whole thousand that was read as hundreds, if that puts it in the plausible range."""
+    restored = counter * 10
+    misread = (counter > 0) & (counter % ROUNDING_STEP == 0) & restored.between(lowest, highest)
+    return F.when(misread, restored).otherwise(counter)
 
 
 def _rises(moves: DataFrame, previous_runs: DataFrame) -> DataFrame:
-    """The days on which an item's counter passed its high ``mark``, with the ``rise`` and ``last_seen``."""
-    ordered = by_date("itemid")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Each logged day's ``rise`` above the item's high ``mark``, and when that mark was ``last_seen``."""
+    ordered, earlier, whole = by_date("itemid"), earlier_days("itemid"), all_days("itemid")
     opening, top, reading = F.col("opening"), F.col("top"), F.col("reading")
 
     # The stored counter that the log starts from can itself be absent or misread.
     next_higher = F.first(F.when(top > opening, top), ignorenulls=True).over(whole)
     was_absent = (opening == 0) & (next_higher >= ROUNDING_STEP)
-    repaired_opening = F.when(was_absent, next_higher).otherwise(_repaired(opening, next_higher))
+    repaired_opening = F.when(was_absent, next_higher).otherwise(_repaired(opening, next_higher / 2, next_higher))
+    reached = F.greatest(opening, F.max(top).over(earlier))
 
-    # A counter counts as seen on every run up to the first that moved it off its high mark.
-    left_mark = F.lag(reading >= F.col("mark"), 1, True).over(ordered)
-    last_seen = F.last(F.when(F.col("left_mark"), F.col("previous_run")), ignorenulls=True).over(ordered)
+    # A counter counts as seen on every run before the one that moved it off its high mark.
+    was_at_mark = F.lag(reading >= F.col("mark"), 1, True).over(ordered)
+    last_seen = F.last(F.when(F.col("was_at_mark"), F.col("previous_run")), ignorenulls=True).over(ordered)
     return (
         moves.join(F.broadcast(previous_runs), "date")
         .withColumn("opening", F.first("previous_sold").over(ordered))
         .withColumn("opening", repaired_opening)
-        .withColumn("reading", _repaired(top, F.greatest(opening, F.max(top).over(earlier))))
+        .withColumn("reading", _repaired(top, reached / 2, reached * 2))
         .withColumn("mark", F.greatest(opening, F.max(reading).over(earlier)))
-        .withColumn("left_mark", left_mark)
+        .withColumn("was_at_mark", was_at_mark)
         .withColumn("last_seen", last_seen)
-        .select("itemid", "date", "mark", (reading - F.col("mark")).alias("rise"), "last_seen")
-        .where(F.col("rise") > 0)
+        .select("itemid", "date", "units", "mark", (reading - F.col("mark")).alias("rise"), "last_seen")
     )
 
 
 def _stretches(calendar: Calendar) -> Column:
-    """For a rise, the days that share it and, after an item's last step, the projected days."""
-    ordered = by_date("itemid")
-    day, rise = F.col("date"), F.col("rise")
+    """A logged day's ranges of days: itself, those that share its rise, and those projected after it."""
+    day, rise, units = F.col("date"), F.col("rise"), F.col("units")
+    rose_on = F.when(rise > 0, day)
     was_rounded = F.col("mark") >= ROUNDED_FROM
-    last_step = F.coalesce(F.lag(day).over(ordered), F.date_sub(calendar.first, 1))
+    last_step = F.coalesce(F.max(rose_on).over(earlier_days("itemid")), F.date_sub(calendar.first, 1))
     since = F.when(was_rounded, last_step).otherwise(F.col("last_seen"))
     pace = rise / F.datediff(day, since)
     basis = F.when(was_rounded, "rounded").when(F.datediff(day, since) > 1, "unobserved").otherwise("exact")
+    ends_rounded = (day == F.max(rose_on).over(all_days("itemid"))) & (F.col("mark") + rise >= ROUNDED_FROM)
+    unseen_pace = F.least(pace, F.try_divide(F.lit(ROUNDING_STEP - 1), F.datediff(calendar.last, day)))
 
-    def stretch(start: Column, end: Column, pace: Column, basis: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), pace.alias("pace"), basis.alias("basis"))
+    def stretch(start: Column, end: Column, **values: Column) -> Column:
+        fields = (values.get(name, F.lit(None)).alias(name) for name in ("units", "pace", "basis"))
+        return F.struct(start.alias("start"), end.alias("end"), *fields)
 
-    ends_rounded = F.lead(day).over(ordered).isNull() & (F.col("mark") + rise >= ROUNDED_FROM)
-    unseen_pace = F.least(pace, F.try_divide(F.lit(ROUNDING_STEP - 1), F.datediff(calendar.last, day)))
     return F.array(
-        stretch(F.date_add(since, 1), day, pace, basis),
-        F.when(ends_rounded, stretch(F.date_add(day, 1), calendar.last, unseen_pace, F.lit("projected"))),
+        F.when(units > 0, stretch(day, day, units=units)),
+        F.when(rise > 0, stretch(F.date_add(since, 1), day, pace=pace, basis=basis)),
+        F.when(ends_rounded, stretch(F.date_add(day, 1), calendar.last, pace=unseen_pace, basis=F.lit("projected"))),
     )

@@ -1,20 +1,16 @@
 """Reading the change log as each item's history: its net days, its past states and its flaws."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_first_row, from_last_row
 from shelfstats.functions.dates import date_spine
 from shelfstats.functions.measures import units_sold
-from shelfstats.operators.calendar import Calendar, by_date, days_around
+from shelfstats.operators.calendar import Calendar, by_date, days_around, earlier_days
 from shelfstats.operators.skew import Slices, latest, scan
 from shelfstats.sources import schemas
 
 
-def _earlier_days() -> WindowSpec:
-    return by_date("itemid").rowsBetween(Window.unboundedPreceding, -1)
-
-
 def compact_log(changes: DataFrame) -> DataFrame:
     """One net change per item and day, from the state before its first row to that after its last."""
     days = changes.groupBy("itemid", "date").agg(
@@ -101,7 +97,7 @@ def corrected_sales(changes: DataFrame) -> DataFrame:
     A counter that dips and comes back then sells nothing, and all changes of a day count.
     """
     start = F.first("previous_sold").over(by_date("itemid"))
-    mark_before = F.greatest(start, F.max("top").over(_earlier_days()))
+    mark_before = F.greatest(start, F.max("top").over(earlier_days("itemid")))
     high_mark = F.greatest("mark_before", "top")
     return (
         counter_moves(changes)
@@ -129,7 +125,7 @@ def sales_spikes(
     days = counter_moves(changes).withColumns(
         {
             "usual_units": F.coalesce(F.sum(F.greatest(units, F.lit(0))).over(baseline_frame), F.lit(0)),
-            "earlier_top": F.max("top").over(_earlier_days()),
+            "earlier_top": F.max("top").over(earlier_days("itemid")),
         }
     )
     return days.where(

@@ -10,11 +10,11 @@ the calendar however busy its item is. The filled days are never sorted or shuff
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import first_known, from_last_row, last_known, sum_or_zero
-from shelfstats.operators.calendar import Calendar, by_date
+from shelfstats.operators.calendar import Calendar, all_days, earlier_days
 from shelfstats.operators.panel import forward_fill
 
 
@@ -98,12 +98,16 @@ def counter_series(changes: DataFrame, calendar: Calendar | None = None) -> Data
 
 
 def item_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """The item series with prices, which are null throughout for an item that never had one.
+    """The item series with prices, which are null throughout for an item that never had one."""
+    return _priced_series(_fill_within_days(changes), calendar or Calendar.of(changes))
 
-    Prices are filled within each day first. The rows that are then still without one open their
-    day, and all take the same price from the item's other days.
-    """
-    calendar = calendar or Calendar.of(changes)
+
+def _fill_within_days(changes: DataFrame) -> DataFrame:
+    return forward_fill(changes, ["itemid", "date"], ["seq"], ["price"])
+
+
+def _priced_series(filled: DataFrame, calendar: Calendar) -> DataFrame:
+    """Rows that are still without a price open their day, and all inherit one from the item's other days."""
     price, seq = F.col("price"), F.col("seq")
     summary = _counter_summary() | {
         "price_sum": sum_or_zero(price),
@@ -111,16 +115,13 @@ def item_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFra
         "price_closing": last_known(price, seq),
     }
     counts = {"extra_rows": F.count("*") - 1, "unpriced_rows": F.count_if(price.isNull())}
-    logged = forward_fill(changes, ["itemid", "date"], ["seq"], ["price"]).groupBy("itemid", "date")
-
-    earlier_days = by_date("itemid").rowsBetween(Window.unboundedPreceding, -1)
-    all_days = by_date("itemid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inherited = F.coalesce(
-        F.last("price_closing", ignorenulls=True).over(earlier_days),
-        F.first("price_opening", ignorenulls=True).over(all_days),
+        F.last("price_closing", ignorenulls=True).over(earlier_days("itemid")),
+        F.first("price_opening", ignorenulls=True).over(all_days("itemid")),
     )
     priced = (
-        logged.agg(*_named(summary | counts))
+        filled.groupBy("itemid", "date")
+        .agg(*_named(summary | counts))
         .withColumn("price_opening", inherited)
         .withColumn("price_sum", F.col("price_sum") + F.col("unpriced_rows") * F.col("price_opening"))
         .withColumn("price_closing", F.coalesce("price_closing", "price_opening"))
@@ -148,9 +149,10 @@ def recent_item_series(changes: DataFrame, n_days: int) -> DataFrame:
         .agg(*from_last_row(order, "itemsoldcntshow"), last_known(F.col("price"), order).alias("price"))
         .withColumns({"date": eve.first, "seq": F.lit(0)})
     )
-    rows = changes.where(F.col("date") >= recent.first).unionByName(carried, allowMissingColumns=True)
+    filled = _fill_within_days(changes.where(F.col("date") >= recent.first))
+    items = _priced_series(filled.unionByName(carried, allowMissingColumns=True), eve)
     without_eve = (F.slice(name, 2, recent.n_days).alias(name) for name in ("itemsoldcntshow", "price"))
-    return item_series(rows, eve).select("itemid", recent.first.alias("first_date"), *without_eve)
+    return items.select("itemid", recent.first.alias("first_date"), *without_eve)
 
 
 def series_of_panel(panel: DataFrame) -> DataFrame:

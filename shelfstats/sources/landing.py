@@ -22,7 +22,12 @@ def scan_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, landing: str) -> DataFrame:
     """Like :func:`scan_responses`, as a stream of the files that land."""
-    return _responses(spark.readStream, landing)
+    return _responses(_stream_reader(spark), landing)
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark ignores a file that was written over a week before the newest one.
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def _responses(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
@@ -40,7 +45,7 @@ def _responses(reader: DataFrameReader | DataStreamReader, landing: str) -> Data
 
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """A stream of the Parquet files that land, read with the declared schema of table ``name``."""
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(landing, recursiveFileLookup=True)
+    return _stream_reader(spark).schema(schemas.TABLES[name]).parquet(landing, recursiveFileLookup=True)
 
 
 def land(rows: DataFrame, landing: str, file_format: str = "parquet", name: str | None = None) -> None:

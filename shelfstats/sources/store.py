@@ -14,6 +14,7 @@ dies leaves the last published state intact. A store has one writer at a time.
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from shelfstats.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that the store does not hold."""
@@ -115,6 +118,7 @@ class Store(_State):
         files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self._manifest = manifest
         self.version += 1
+        _log.info("Published version %d of %s", self.version, self.root)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table, and return it as stored."""

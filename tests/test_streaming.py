@@ -1,5 +1,6 @@
 """Streams under repeated, late and interrupted deliveries."""
 
+import os
 from functools import partial
 
 import pytest
@@ -51,6 +52,15 @@ def test_an_older_listing_that_arrives_late_only_moves_first_seen(spark, output,
     assert values(output.read(items.LATEST_LISTINGS), "first_seen last_seen price") == [(day(1), day(3), None)]
 
 
+def test_a_file_written_long_ago_still_counts_when_it_lands(spark, output, tmp_path, deliver):
+    rows = table(spark, "observations", "itemid", [(1,), (2,)])
+    deliver(output, items.start_latest_listings, rows.where("seq = 1"))
+    land(rows.where("seq = 2"), str(tmp_path / "landing"), name="old")
+    for path in (tmp_path / "landing" / "old").iterdir():
+        os.utime(path, (10**9, 10**9))
+    assert values(deliver(output, items.start_latest_listings).read(items.LATEST_LISTINGS), "itemid") == [1, 2]
+
+
 def test_pages_count_once_in_any_order_of_delivery(spark, output, awkward_dir, deliver):
     responses = read_table(spark, awkward_dir, "responses")
     for delivery in ("page >= 3", "page <= 50"):

@@ -98,7 +98,7 @@ def _revise_panel(commit: Commit, product: DataFrame, calendar: Calendar, since:
         .groupBy("itemid", "date")
         .agg(F.max("change_no").alias("seq"), *from_last_row("change_no", *FILLED))
     )
-    continuing = without_restarted(log.where(F.col("date") >= since).unionByName(carried), ["seq"])
+    continuing = materialize(without_restarted(log.where(F.col("date") >= since).unionByName(carried), ["seq"]))
     rows = daily_panel(continuing, product, Calendar(eve, calendar.last_day)).where(F.col("date") >= since)
     restarted_log = materialize(lookup(log, restarted, "itemid", spread_by="seq", how="left_semi"))
     rows = rows.unionByName(daily_panel(restarted_log, product, calendar))

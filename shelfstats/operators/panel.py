@@ -17,6 +17,7 @@ from shelfstats.functions.dates import date_spine
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.skew import Slices, latest, scan, total
 from shelfstats.operators.snapshot import first_row_per_item
+from shelfstats.sources.scratch import materialize
 
 FILLED = ("itemsoldcntshow", "price", "previous_price", "previous_sold")
 
@@ -55,12 +56,12 @@ def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | Non
     then knows enough to emit itself and the missing days that lead up to it.
     """
     calendar = calendar or Calendar.of(changes)
-    edges = (
+    openings = materialize(
         changes.groupBy("itemid")
         .agg(*(first_known(F.col(name), F.struct("date", "seq")).alias(name) for name in FILLED))
         .join(first_row_per_item(product, "category"), "itemid", "left")
-        .withColumn("date", F.explode(F.array(F.date_sub(calendar.first, 1), F.date_add(calendar.last, 1))))
     )
+    edges = openings.withColumn("date", F.explode(F.array(F.date_sub(calendar.first, 1), F.date_add(calendar.last, 1))))
     rows = changes.select("seq", "itemid", "date", *FILLED).unionByName(edges, allowMissingColumns=True)
 
     earlier = {f"earlier_{name}": latest(F.col(name)) for name in ("date", "category", *FILLED)}

@@ -12,6 +12,8 @@ a plain window or a plain join; a small table that is ranked as a whole is then
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -115,13 +117,15 @@ class Slices:
             window = _preceding([*self._keys, _SLICE, *fold.subgroup], self._order[len(fold.subgroup) :])
             return fold.running(fold.value).over(window)
 
+        def in_earlier_slices(name: str, fold: Fold) -> Column:
+            goes_on = (F.col(column).eqNullSafe(F.col("_opening")[column]) for column in fold.subgroup)
+            return F.when(reduce(and_, goes_on, F.lit(True)), F.col("_earlier")[name]) if self._cuts else F.lit(None)
+
         scanned = sliced.withColumns({name: in_slice(fold) for name, fold in folds.items()})
-        earlier = {name: F.col(f"_earlier_{name}") if self._cuts else F.lit(None) for name in folds}
         if self._cuts:
-            for subgroup in sorted({fold.subgroup for fold in folds.values()}):
-                alike = {f"_earlier_{name}": fold for name, fold in folds.items() if fold.subgroup == subgroup}
-                scanned = self._with_earlier_slices(scanned, sliced, [*self._keys, *subgroup], alike)
-        merged = (fold.merge(earlier[name], F.col(name)).alias(name) for name, fold in folds.items())
+            summaries = F.broadcast(self._summaries(sliced, folds))
+            scanned = scanned.join(summaries, F.struct(*self._keys, _SLICE) == F.col("_continued"), "left")
+        merged = (fold.merge(in_earlier_slices(name, fold), F.col(name)).alias(name) for name, fold in folds.items())
         return scanned.select(*(name for name in rows.columns if name not in folds), *merged)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -182,21 +186,28 @@ class Slices:
             searching = searching.withColumn(_SLICE, F.shiftleft(_SLICE, 1).bitwiseOR(is_passed))
         return searching.drop("_place")
 
-    def _with_earlier_slices(
-        self, scanned: DataFrame, sliced: DataFrame, groups: list[str], folds: dict[str, Fold]
-    ) -> DataFrame:
-        """Add each fold over the group's earlier slices: a broadcast of at most one row per cut."""
-        per_slice = (
+    def _summaries(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """One row per slice that continues a group, and so at most one per cut.
+
+        It holds the folds as they stand where the slice begins, and the subgroup that it begins in.
+        """
+        finest = max((fold.subgroup for fold in folds.values()), key=len)
+        in_order = [_SLICE, *finest]
+        parts = (
             sliced.where(self._is_cut)
-            .groupBy(*groups, _SLICE)
+            .groupBy(*self._keys, *in_order)
             .agg(*(fold.of_slice(fold.value, self._position).alias(name) for name, fold in folds.items()))
         )
-        before, slice_id = _preceding(groups, [_SLICE]), F.struct(*groups, _SLICE)
-        summaries = per_slice.select(
-            F.when(F.count(_SLICE).over(before) > 0, slice_id).alias("_continued"),
-            *(fold.running(F.col(name)).over(before).alias(name) for name, fold in folds.items()),
-        ).where(F.col("_continued").isNotNull())
-        return scanned.join(F.broadcast(summaries), slice_id == F.col("_continued"), "left").drop("_continued")
+        so_far = (
+            fold.running(F.col(name)).over(_preceding([*self._keys, *fold.subgroup], in_order)).alias(name)
+            for name, fold in folds.items()
+        )
+        return parts.select(
+            F.struct(*self._keys, _SLICE).alias("_continued"),
+            F.struct(*in_order).alias("_opening"),
+            F.struct(*so_far).alias("_earlier"),
+            (F.max(_SLICE).over(_preceding(self._keys, in_order)) < F.col(_SLICE)).alias("_follows_a_cut"),
+        ).where("_follows_a_cut")
 
 
 def _preceding(groups: Sequence[str], order: Order) -> WindowSpec:

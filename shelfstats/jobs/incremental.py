@@ -25,12 +25,17 @@ PANEL = "daily_panel"
 _MERGED_LOG = "daily_panel_log"
 _FIRST_VALUES = "daily_panel_first_values"
 
+# Marks: how far each table has merged the log, and the days that the panel spans.
+_WEEKLY_SEQ = "weekly_sales_seq"
+_PANEL_SEQ = "daily_panel_seq"
+_PANEL_DAYS = "daily_panel_days"
+
 _ONE_DAY = datetime.timedelta(days=1)
 
 
 def update_weekly_sales(store: Store, changes: DataFrame) -> None:
     """Merge new log rows into the weeks that they are dated in."""
-    fresh, last_seq = rows_after_mark(store, "weekly_sales_seq", changes)
+    fresh, last_seq = rows_after_mark(store, _WEEKLY_SEQ, changes)
     if last_seq is None and store.has(WEEKLY_SALES):
         return
     weeks = store.read_if_present(WEEKLY_SALES)
@@ -38,7 +43,7 @@ def update_weekly_sales(store: Store, changes: DataFrame) -> None:
         weeks = weeks.where(F.col("week_start").isin(list_weeks(fresh)))
     with store.commit() as commit:
         commit.replace_partitions(WEEKLY_SALES, merge_weekly_sales(fresh, weeks), partition_by=["week_start"])
-        commit.mark("weekly_sales_seq", last_seq)
+        commit.mark(_WEEKLY_SEQ, last_seq)
 
 
 def read_weekly_sales(store: Store) -> DataFrame:
@@ -48,11 +53,11 @@ def read_weekly_sales(store: Store) -> DataFrame:
 
 def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
     """Bring the stored daily panel up to date with new log rows: new days, new items and late rows."""
-    fresh, last_seq = rows_after_mark(store, "daily_panel_seq", changes)
+    fresh, last_seq = rows_after_mark(store, _PANEL_SEQ, changes)
     if last_seq is None and store.has(PANEL):
         return
     added = Calendar.of(fresh)
-    stored = Calendar.parse(store.mark("daily_panel_days"))
+    stored = Calendar.parse(store.mark(_PANEL_DAYS))
     calendar = added.union(stored)
     with store.commit() as commit:
         commit.append(_MERGED_LOG, fresh)
@@ -61,8 +66,8 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
             commit.replace(PANEL, daily_panel(commit.read(_MERGED_LOG), product, calendar), ["date"])
         else:
             _revise_panel(commit, product, calendar, since=min(added.first_day, stored.last_day + _ONE_DAY))
-        commit.mark("daily_panel_seq", last_seq)
-        commit.mark("daily_panel_days", calendar.as_text())
+        commit.mark(_PANEL_SEQ, last_seq)
+        commit.mark(_PANEL_DAYS, calendar.as_text())
 
 
 def _first_values(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:

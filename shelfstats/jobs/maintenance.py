@@ -13,15 +13,18 @@ from shelfstats.sources import schemas, tables
 from shelfstats.sources.database import Database
 from shelfstats.sources.store import Commit, Store
 
+# A mark: the highest edit_id applied.
+_LAST_EDIT = "last_edit_id"
+
 
 def edit_watchlist(store: Store, edits: DataFrame) -> None:
     """Apply the edits that the stored watchlist has not seen. Removed terms keep their history."""
-    fresh, last_edit = rows_after_mark(store, "last_edit_id", edits, "edit_id")
+    fresh, last_edit = rows_after_mark(store, _LAST_EDIT, edits, "edit_id")
     if last_edit is None:
         return
     with store.commit() as commit:
         tables.save_watchlist(commit, apply_edits(tables.scan_watchlist(store), fresh))
-        commit.mark("last_edit_id", last_edit)
+        commit.mark(_LAST_EDIT, last_edit)
 
 
 def import_legacy_log(store: Store, legacy: DataFrame, order_by: Sequence[str]) -> None:

@@ -25,6 +25,9 @@ REJECTED_LISTINGS = "rejected_listings"
 # Marks: the log's highest seq, and the store version after which the log is ahead of the snapshot.
 LAST_LOGGED_SEQ = "last_logged_seq"
 UNAPPLIED_SINCE = "unapplied_since"
+# Marks: the highest seq handled of each kind of input.
+_LAST_OBSERVATION = "last_observation_seq"
+_LAST_RAW_LISTING = "last_raw_listing_seq"
 
 _FORWARDED = "log-until-version-"
 
@@ -85,19 +88,19 @@ def track_observations(store: Store, observations: DataFrame, insert_new: bool =
     unknown items join the snapshot with their first observation and are tracked from there on.
     """
     settle_snapshot(store)
-    fresh, last_seq = rows_after_mark(store, "last_observation_seq", observations)
+    fresh, last_seq = rows_after_mark(store, _LAST_OBSERVATION, observations)
     if last_seq is None:
         return
     with store.commit() as commit:
         _track(store, commit, fresh, insert_new)
-        commit.mark("last_observation_seq", last_seq)
+        commit.mark(_LAST_OBSERVATION, last_seq)
     settle_snapshot(store)
 
 
 def merge_raw_listings(store: Store, raw: DataFrame, sold_mode: str = "compat", insert_new: bool = True) -> None:
     """Like :func:`track_observations` for listings that are still text; unreadable ones are set aside."""
     settle_snapshot(store)
-    fresh, last_seq = rows_after_mark(store, "last_raw_listing_seq", raw)
+    fresh, last_seq = rows_after_mark(store, _LAST_RAW_LISTING, raw)
     if last_seq is None:
         return
     typed = materialize(listings.with_reject_details(listings.read_values(fresh, sold_mode)).distinct())
@@ -106,7 +109,7 @@ def merge_raw_listings(store: Store, raw: DataFrame, sold_mode: str = "compat",
     with store.commit() as commit:
         commit.append(REJECTED_LISTINGS, rejects)
         _track(store, commit, typed.where(reason.isNull()).select(*schemas.OBSERVATIONS.names), insert_new)
-        commit.mark("last_raw_listing_seq", last_seq)
+        commit.mark(_LAST_RAW_LISTING, last_seq)
     settle_snapshot(store)
 
 

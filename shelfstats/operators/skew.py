@@ -88,7 +88,9 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
         self._keys = list(keys)
         self._order = [F.col(each) if isinstance(each, str) else each for each in order]
-        self._group = F.xxhash64(F.lit(0), *keys)
+        # A hash depends on the type, and a key must hash alike in every table that the cuts are applied to.
+        types = rows.schema.toNullable()
+        self._group = F.xxhash64(F.lit(0), *(F.col(key).try_cast(types[key].dataType) for key in keys))
         self._position = F.struct(*(each.alias(f"by_{i}") for i, each in enumerate(self._order)))
         self._place = F.struct(self._group.alias("group"), self._position.alias("position"))
         places = rows.select(self._place)

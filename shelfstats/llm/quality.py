@@ -22,6 +22,8 @@ THRESHOLD = 0.5
 _BITS = 18
 _SPARE = 2**_BITS
 _NGRAM_SIZES = (2, 3, 4)
+# A vector is a tiny part of a mean and gets a tiny part of its gradient, so it takes much longer steps.
+_VECTOR_GAIN = 1_000
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -43,7 +45,7 @@ def train_quality(
     max_rows: int = 3_000,
     max_bytes: int = 12 * 2**20,
     dimensions: int = 8,
-    steps: int = 15_000,
+    steps: int = 9_000,
     learning_rate: float = 0.1,
     seed: int = 0,
 ) -> QualityModel:
@@ -64,8 +66,7 @@ def train_quality(
         rows = vectors.take(buckets, axis=0)
         mean = shares @ rows
         error = (_softmax(mean @ output + bias) - truth[example]) * (learning_rate * (1 - step / steps))
-        # Scaled so that a step moves the mean of a long document as far as that of a short one.
-        vectors[buckets] = rows - np.outer(shares / (shares @ shares + 1e-3), output @ error)
+        vectors[buckets] = rows - np.outer(shares, _VECTOR_GAIN * (output @ error))
         output -= np.outer(mean, error)
         bias -= error
     return QualityModel(vectors, output, bias)
@@ -90,17 +91,17 @@ def _scorer(docs: DataFrame, model: QualityModel):
     # Both the mean and the output layer are linear, so each bucket's vector can pass through the layer beforehand.
     margins = model.vectors @ (model.output[:, 1] - model.output[:, 0])
     bias = float(model.bias[1] - model.bias[0])
+    return text_function(docs.sparkSession, lambda texts: _scores(texts, margins, bias), "double")
 
-    def score(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, visible_characters())
-        ngrams = words.ngram_buckets(_NGRAM_SIZES, _BITS)
-        totals = words.by_word(np.add, sum(margins.take(buckets) for buckets in ngrams)) + margins[_bucket(words.hashes)]
-        counts = 2 + sum(np.maximum(words.lengths + 3 - size, 0) for size in _NGRAM_SIZES)
-        total = words.sum_by_text(totals.take(words.ids) + margins.take(_pair_buckets(words)))
-        margin = total / np.maximum(words.sum_by_text(counts.take(words.ids)), 1) + bias
-        return pa.array(0.5 + 0.5 * np.tanh(margin / 2))
 
-    return text_function(docs.sparkSession, score, "double")
+def _scores(texts: pa.Array, margins: np.ndarray, bias: float) -> pa.Array:
+    words = Words.of(texts, visible_characters())
+    ngrams = words.ngram_buckets(_NGRAM_SIZES, _BITS)
+    totals = words.by_word(np.add, sum(margins.take(buckets) for buckets in ngrams)) + margins[_bucket(words.hashes)]
+    counts = 2 + sum(np.maximum(words.lengths + 3 - size, 0) for size in _NGRAM_SIZES)
+    total = words.sum_by_text(totals.take(words.ids) + margins.take(_pair_buckets(words)))
+    margin = total / np.maximum(words.sum_by_text(counts.take(words.ids)), 1) + bias
+    return pa.array(0.5 + 0.5 * np.tanh(margin / 2))
 
 
 def _bags(texts: pa.Array) -> Iterator[Bag]:

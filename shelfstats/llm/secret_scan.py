@@ -1,8 +1,8 @@
 """Finding and masking credentials in text, with a random forest that removes the false alarms.
 
 A wide pattern proposes candidates. The forest, trained on labelled findings, judges each by its length, character
-transitions, dictionary coverage, path and neighbouring words. Its trees are compiled into one SQL expression, so a scan
-is a single projection: no Python on the executors and no shuffle.
+transitions, dictionary coverage, path and neighbouring words. Its trees are compiled into one SQL expression, so a
+scan is a single pass, with no Python on the executors and no shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -123,7 +123,7 @@ def _scan(docs: DataFrame, model: SecretModel, path: str | None, threshold: floa
         return F.struct(candidate["start"].alias("start"), candidate["end"].alias("end"), score.alias("score"))
 
     judged = _with_candidates(docs, path).withColumn("vectors", F.transform("candidates", features))
-    judged = judged.withColumn("scores", F.expr(f"transform(vectors, features -> {model.votes_sql})"))
+    judged = judged.withColumn("scores", _once(F.expr(f"transform(vectors, features -> {model.votes_sql})")))
     rewritten = F.array_join(F.transform(F.arrays_zip("gaps", "matches", "scores"), masked), "")
     results = {
         "n_candidates": F.size("candidates"),
@@ -137,8 +137,8 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     """Cut each text into ``matches`` and the ``gaps`` around them, and describe each match as a candidate."""
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
-    cut = docs.select(wrapped(), "text", origin.alias("path"), matches.alias("matches"))
-    cut = cut.withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)).otherwise(F.array(F.lit(""))))
+    gaps = F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)).otherwise(F.array(F.lit("")))
+    cut = docs.select(wrapped(), "text", origin.alias("path"), _once(matches).alias("matches"))
 
     def describe(part: Column) -> Column:
         lead = F.regexp_extract(part["match"], _LEAD, 0)
@@ -147,14 +147,27 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
             (part["end"] - F.length(value)).alias("start"),
             part["end"].alias("end"),
             value.alias("value"),
-            F.right(F.concat(part["gap"], lead), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+            F.right(F.concat(part["last_match"], part["gap"], lead), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
             F.left(part["next_gap"], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         )
 
-    gaps, next_gaps = (F.slice("gaps", first, F.size("matches")) for first in (1, 2))
-    ends = _running_totals(F.zip_with(gaps, "matches", lambda gap, match: (F.length(gap) + F.length(match)).cast("long")))
-    parts = F.arrays_zip(gaps.alias("gap"), F.col("matches").alias("match"), next_gaps.alias("next_gap"), ends.alias("end"))
-    return cut.withColumn("candidates", F.transform(parts, describe))
+    def per_match(values: Column | str, first: int = 1) -> Column:
+        return F.slice(values, first, F.size("matches"))
+
+    lengths = F.zip_with(per_match("gaps"), "matches", lambda gap, match: F.length(gap).cast("long") + F.length(match))
+    parts = F.arrays_zip(
+        per_match(F.array_prepend("matches", "")).alias("last_match"),
+        per_match("gaps").alias("gap"),
+        F.col("matches").alias("match"),
+        per_match("gaps", 2).alias("next_gap"),
+        _running_totals(lengths).alias("end"),
+    )
+    return cut.withColumn("gaps", _once(gaps)).withColumn("candidates", _once(F.transform(parts, describe)))
+
+
+def _once(value: Column) -> Column:
+    """The value itself, behind a generator, so that a later filter cannot make Spark compute it again."""
+    return F.explode(F.array(value))
 
 
 def _running_totals(values: Column) -> Column:

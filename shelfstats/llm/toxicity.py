@@ -30,6 +30,7 @@ _EVIDENCE_BITS, _VECTOR_BITS = 21, 15
 _COARSER = _EVIDENCE_BITS - _VECTOR_BITS
 _VECTOR_SIZE = 4
 _FEATURES = 2 * _VECTOR_SIZE + 2
+_VERDICT = "score double, worst_start long, worst_end long"
 _FOLDS = 6
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_UPDATE = 96
@@ -175,25 +176,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Every row is scored on its own, without a shuffle and however long its ``text``. A text that is null or has no
     letters scores 0 and has the window 0:0. Columns that already have these names are replaced.
     """
-
-    def score(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, folded_letters())
-        inputs, windows = _Inputs(words), _Windows(words, model.window, model.stride)
-        features = np.hstack([inputs.vectors(model.vectors, np.arange(words.n_words)), inputs.evidence(model.evidence)])
-        logits = windows.logits(model.network, lambda tokens: features.take(words.ids.take(tokens), axis=0))
-        worst = windows.worst(logits)
-        text, first, last = windows.text[worst], windows.start[worst], windows.start[worst] + windows.size[worst] - 1
-        scores, span = np.zeros(words.n_texts), np.zeros((2, words.n_texts), np.int64)
-        scores[text] = recurrent.sigmoid(logits[worst])
-        span[:, text] = words.starts[first], words.starts[last] + words.lengths[words.ids[last]]
-        return pa.StructArray.from_arrays([scores, *span], ["score", "worst_start", "worst_end"])
-
-    verdict = text_function(docs.sparkSession, score, "score double, worst_start long, worst_end long")
+    verdict = text_function(docs.sparkSession, lambda texts: _verdicts(texts, model), _VERDICT)
     scored = spread_if_small(docs).select(wrapped(), verdict("text").alias("verdict")).select("*", "verdict.*")
     scored = scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     return unwrap(scored, "score", "predicted", "worst_start", "worst_end")
 
 
+def _verdicts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
+    words = Words.of(texts, folded_letters())
+    inputs, windows = _Inputs(words), _Windows(words, model.window, model.stride)
+    features = np.hstack([inputs.vectors(model.vectors, np.arange(words.n_words)), inputs.evidence(model.evidence)])
+    logits = windows.logits(model.network, lambda tokens: features.take(words.ids.take(tokens), axis=0))
+    worst = windows.worst(logits)
+    text, first, last = windows.text[worst], windows.start[worst], windows.start[worst] + windows.size[worst] - 1
+    scores, span = np.zeros(words.n_texts), np.zeros((2, words.n_texts), np.int64)
+    scores[text] = recurrent.sigmoid(logits[worst])
+    span[:, text] = words.starts[first], words.starts[last] + words.lengths[words.ids[last]]
+    return pa.StructArray.from_arrays([scores, *span], ["score", "worst_start", "worst_end"])
+
+
 def _fit_evidence(inputs: _Inputs, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The evidence tables of the whole sample, and each token's evidence from the other folds of the sample.
 

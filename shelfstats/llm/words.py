@@ -67,7 +67,7 @@ class Words:
         """Split texts by an alphabet, which maps each code point to its normal form, or to 0 if it parts words."""
         pieces = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
         counts, starts, tokens = zip(*(_tokens(piece, alphabet) for piece in pieces or [pa.array([], pa.string())]))
-        encoded = pa.chunked_array(tokens).dictionary_encode().combine_chunks()
+        encoded = pa.concat_arrays(tokens).dictionary_encode()
         letters, edges = flat_bytes(encoded.dictionary)
         spelling = np.concatenate([np.zeros(1, np.uint32), letters.view(np.uint32)])
         bounds = bounds_of(np.concatenate(counts))

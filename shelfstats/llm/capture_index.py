@@ -7,6 +7,7 @@ Programming", volume 3, sections 5.4.1 and 5.4.6). Ranges cut through a URL that
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
@@ -27,6 +28,12 @@ BLOCK_ROWS = 256
 
 _SAMPLES_PER_RANGE = 16
 _ROWS_PER_BATCH = 10_000
+# Skips the scheme, the user, "www." and a default port, and captures the host, any other port, the path and the query.
+_URL_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#:]*)(?::(?:80|443)\b)?(:[^/?#]*)?([^?#]*)\??([^#]*)"
+)
+_MERGED = pa.schema({"entry": "string", "url_key": "string", "position": "int64", "capture_number": "int64"})
 _BLOCK = pa.schema(
     {
         "range": pa.int32(),
@@ -48,8 +55,8 @@ def url_key(url: Column) -> Column:
 
     ``https://www.Example.org:443/a/?y=2&x=1#top`` becomes ``org,example)/a?x=1&y=2``. Null counts as empty.
     """
-    parts = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)\b)?(:[^/?#]*)?([^?#]*)\??([^#]*)"
-    host, port, path, query = (F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), parts, i) for i in range(1, 5))
+    lowered = F.lower(F.coalesce(url, F.lit("")))
+    host, port, path, query = (F.regexp_extract(lowered, _URL_PARTS, group) for group in range(1, 5))
     arguments = F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),
@@ -63,9 +70,9 @@ def url_key(url: Column) -> Column:
 def capture_histories(records: DataFrame, run_rows: int = RUN_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``url_key``, the ``position`` in the whole index and the ``capture_number`` within the URL, both from 0.
 
-    ``records`` are those of :func:`~shelfstats.llm.warc.read_archives`, without payloads. They are ordered by URL key and
-    ``date``, with nulls first, and ties by ``file`` and ``offset``. Each partition of the result holds whole ranges of
-    that order. Repeated rows get consecutive positions, and columns that have the added names are replaced.
+    ``records`` are those of :func:`~shelfstats.llm.warc.read_archives`, without payloads. They are ordered by URL key
+    and ``date``, with nulls first, and ties by ``file`` and ``offset``. Each partition of the result holds whole
+    ranges of that order. Repeated rows get consecutive positions, and columns that have the added names are replaced.
     """
     spark = records.sparkSession
     ship_library(spark)
@@ -75,16 +82,14 @@ def capture_histories(records: DataFrame, run_rows: int = RUN_ROWS, block_rows:
 
     sample = draw(entries.select("key"), entries.count(), _SAMPLES_PER_RANGE * shuffle_tasks(spark), "key").collect()
     cuts = sorted(set(sorted(bytes(row.key) for row in sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
-    blocks = entries.mapInArrow(lambda batches: _sorted_runs(batches, cuts, run_rows, block_rows), from_arrow_schema(_BLOCK))
-    blocks = materialize(blocks)
+    sort_runs = partial(_sorted_runs, cuts=cuts, run_rows=run_rows, block_rows=block_rows)
+    blocks = materialize(entries.mapInArrow(sort_runs, from_arrow_schema(_BLOCK)))
     starts = _range_starts(blocks, cuts)
 
-    # A run's next block is needed when the merge passes the key that the block follows, so that is the order to read in.
+    # A block is needed when the merge passes the key that it follows in its run, so that is the order to read in.
     in_reading_order = blocks.repartitionByRange("range").sortWithinPartitions("range", "follows", "run", "start")
-    merged = in_reading_order.mapInArrow(
-        lambda batches: _merge_ranges(batches, starts), "entry string, url_key string, position long, capture_number long"
-    )
-    return unwrap(merged.withColumn(PAYLOAD, F.from_json("entry", records.schema)), "url_key", "position", "capture_number")
+    merged = in_reading_order.mapInArrow(partial(_merge_ranges, starts=starts), from_arrow_schema(_MERGED))
+    return unwrap(merged.withColumn(PAYLOAD, F.from_json("entry", records.schema)), *_MERGED.names[1:])
 
 
 def merge_runs(runs: list[Iterator[Entry]]) -> Iterator[Entry]:
@@ -129,8 +134,8 @@ def _sorted_runs(
             tail = bisect_left(keys, _url_of(cuts[index]), low, high) if index < len(cuts) else high
             for start in range(low, high, block_rows):
                 stop, follows = min(start + block_rows, high), keys[start - 1] if start > low else None
-                continued = max(stop - max(start, tail), 0)
-                blocks.append((index, follows, run, start, stop == high, continued, keys[start:stop], values[start:stop]))
+                header = index, follows, run, start, stop == high, max(stop - max(start, tail), 0)
+                blocks.append((*header, keys[start:stop], values[start:stop]))
         yield pa.record_batch(list(zip(*blocks)), schema=_BLOCK)
 
 
@@ -149,7 +154,7 @@ def _merge_ranges(batches: Iterator[pa.RecordBatch], starts: list[tuple]) -> Ite
     blocks = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
     for index, of_range in groupby(blocks, itemgetter("range")):
         for rows in batched(_numbered(merge_runs(_open_runs(of_range)), *starts[index]), _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), ["entry", "url_key", "position", "capture_number"])
+            yield pa.record_batch(list(zip(*rows)), schema=_MERGED)
 
 
 def _open_runs(blocks: Iterator[dict]) -> list[Iterator[Entry]]:

@@ -45,14 +45,15 @@ def embedding_groups(
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``vec_id, n_links, component_id, kept``.
 
-    Two rows link if their labels and dimensions are equal and their cosine is at least ``threshold``. ``component_id``
-    is the least id that a row's links reach, and ``kept`` marks the row of that id. A row links with nothing if its label
-    is null, or its vector is null, empty, zero, or has a null or non-finite component. Repeated rows link with each other.
-    A row with a null id links too, but names no component and is not kept. Other columns are ignored.
-
-    The index is fitted on at most ``sample_rows`` vectors and holds all of them. It aims at ``list_rows`` vectors of the
-    largest label per list, as far as the sample allows. A ``reach`` below 1 probes fewer lists and may miss links.
-    Lists of any size are compared in tiles of about ``block_rows`` members by as many queries.
+    Two rows link if their labels and dimensions are equal and their cosine is at least ``threshold``.
+    ``component_id`` is the least id that a row's links reach, and ``kept`` marks the row of that id. A row links with
+    nothing if its label is null, or its vector is null, empty, zero, or has a null or non-finite component. Repeated
+    rows link with each other. A row with a null id links too, but names no component and is not kept. Other columns
+    are ignored.
+
+    The index is fitted on at most ``sample_rows`` vectors and holds all of them. It aims at ``list_rows`` vectors of
+    the largest label per list, as far as the sample allows. A ``reach`` below 1 probes fewer lists and may miss
+    links. Lists of any size are compared in tiles of about ``block_rows`` members by as many queries.
     """
     ship_library(embeddings.sparkSession)
     is_usable = _is_usable(F.col("embedding")) & F.col("label").isNotNull()
@@ -61,14 +62,16 @@ def embedding_groups(
     usable = rows.where(F.col("content").isNotNull())
     merged = usable.groupBy("content", "label", "embedding").agg(F.count("*").alias("copies"))
     # The node number is stable because it is written before it is used.
-    vectors = materialize(merged.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("embedding")}))
+    numbered = merged.withColumn("node", F.monotonically_increasing_id())
+    vectors = materialize(numbered.withColumn("dimension", F.size("embedding")))
 
     result = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"))
     result = result.withColumn("component_id", F.col("vec_id"))
     if quantizer := _fit_index(vectors, sample_rows, list_rows, subspace_width, n_codes):
         found = materialize(_search(vectors, quantizer, threshold, reach, block_rows))
         degrees = vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        degrees = degrees.select("content", "node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        degrees = degrees.select("content", "node", n_links.alias("n_links"))
         members = materialize(lookup(usable.select("vec_id", "content"), degrees, "content", "vec_id").drop("content"))
         linked = with_components(members, found.where("node != other").drop("links"), "vec_id")
         result = linked.select(*result.columns).unionByName(result)
@@ -94,7 +97,7 @@ def _fit_index(
 
 
 def _unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """Scale to length 1, then pad or cut to the dimension. Cutting only shortens distances, so it hides no neighbour."""
+    """Scale to length 1, then pad or cut to the dimension. Cutting only shortens distances, so it hides no link."""
     lengths, result = vectors.value_lengths().to_numpy(), np.zeros((len(vectors), dimension))
     for length in np.unique(lengths):
         values = vectors.filter(lengths == length).flatten().to_numpy().astype(np.float64).reshape(-1, length)
@@ -103,8 +106,10 @@ def _unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return result
 
 
-def _search(vectors: DataFrame, quantizer: ProductQuantizer, threshold: float, reach: float, block_rows: int) -> DataFrame:
-    """For each tile and linked ``node``: the rows that it ``links`` to there, and an ``other`` node of its component."""
+def _search(
+    vectors: DataFrame, quantizer: ProductQuantizer, threshold: float, reach: float, block_rows: int
+) -> DataFrame:
+    """For each tile and linked ``node``: its ``links`` there, and an ``other`` node of its component."""
     radius = math.sqrt(max(2 - 2 * threshold, 0))
 
     def encode(batch: pa.Array) -> pa.Array:
@@ -123,8 +128,8 @@ def _search(vectors: DataFrame, quantizer: ProductQuantizer, threshold: float, r
     row, column = (F.pmod(F.xxhash64("node"), count) for count in (n_rows, n_columns))
     as_query = F.sequence(column, n_rows * n_columns - 1, n_columns)
     as_member = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    tiles = entries.withColumn("tile", F.explode(F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)))
-    tiles = tiles.select(
+    own_tiles = F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)
+    tiles = entries.withColumn("tile", F.explode(own_tiles)).select(
         *("cell", "tile", "list", "node", "copies", "embedding", "home", "codes", "error", "probes"),
         (at_home & (F.floor(F.col("tile") / n_columns) == row)).alias("is_member"),
         (F.col("tile") % n_columns == column).alias("is_query"),
@@ -140,7 +145,8 @@ def _encode(vectors: pa.ListArray, quantizer: ProductQuantizer, reach: float) ->
     is_probed = quantizer.probes(units, homes, reach)
     probes = pa.ListArray.from_arrays(bounds_of(is_probed.sum(axis=1)), np.nonzero(is_probed)[1].astype(np.int32))
     codes = binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
-    return pa.StructArray.from_arrays([homes.astype(np.int32), codes, errors, probes], ["home", "codes", "error", "probes"])
+    columns = [homes.astype(np.int32), codes, errors, probes]
+    return pa.StructArray.from_arrays(columns, ["home", "codes", "error", "probes"])
 
 
 def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float, radius: float) -> pa.Table:
@@ -153,7 +159,7 @@ def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float, ra
         codes = flat_bytes(tile["codes"].combine_chunks())[0].reshape(len(nodes), -1)
         asking = _unit_vectors(vectors.take(queries), quantizer.dimension)
         distances = quantizer.squared_distances(asking, tile["list"][0].as_py(), codes[members])
-        is_candidate = (distances <= ((radius + errors[members]) ** 2 + _SLACK)[:, None]) & _owned(tile, members, queries)
+        is_candidate = (distances <= (radius + errors[members, None]) ** 2 + _SLACK) & _owned(tile, members, queries)
 
         has_partner = is_candidate.any(axis=1), is_candidate.any(axis=0)
         members, queries = members[has_partner[0]], queries[has_partner[1]]

@@ -57,10 +57,10 @@ def with_trees(docs: DataFrame, **texts: str) -> DataFrame:
 def compare_trees(rows: DataFrame, old: str, **new: str) -> DataFrame:
     """Add a comparison of the tree ``old`` with each named one, as in ``compare_trees(rows, "before", diff="after")``.
 
-    A comparison is a struct. ``is_equal`` tells whether the texts are equal, and ``likeness`` is the share of both texts'
-    code points that lie in paragraphs which they have in common and in the same order; two empty texts have 1.
-    ``removed`` and ``added`` list the code points ``start:end`` of all else, in the old and in the new text.
-    A null tree stands for the empty text.
+    A comparison is a struct. ``is_equal`` tells whether the texts are equal, and ``likeness`` is the share of both
+    texts' code points that lie in paragraphs which they have in common and in the same order; two empty texts have 1.
+    ``removed`` and ``added`` list the code points ``start:end`` of all else, in the old and in the new text. A null
+    tree stands for the empty text.
     """
     ship_library(rows.sparkSession)
 
@@ -100,7 +100,7 @@ def _tree(text: bytes) -> dict:
 def _compare(old: dict, new: dict) -> tuple:
     if old["root"] == new["root"]:
         return True, 1.0, [], []
-    old_sections, new_sections = ([range(*span) for span in pairwise([0, *tree["section_ends"]])] for tree in (old, new))
+    old_sections, new_sections = _sections(old), _sections(new)
     same_sections = _match(old["sections"], range(len(old_sections)), new["sections"], range(len(new_sections)))
     same = {i: j for one, other in same_sections.items() for i, j in zip(old_sections[one], new_sections[other])}
     same |= _match(old["paragraphs"], _others(old, same), new["paragraphs"], _others(new, same.values()))
@@ -111,6 +111,10 @@ def _compare(old: dict, new: dict) -> tuple:
     return False, shared / (sum(old["lengths"]) + sum(new["lengths"])), _edits(old, old_kept), _edits(new, new_kept)
 
 
+def _sections(tree: dict) -> list[range]:
+    return [range(start, end) for start, end in pairwise([0, *tree["section_ends"]])]
+
+
 def _match(old_digests: bytes, olds: Iterable[int], new_digests: bytes, news: list[int] | range) -> dict[int, int]:
     """Pair old and new branches with equal digests, first with first, second with second."""
     waiting = defaultdict(list)

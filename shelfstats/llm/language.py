@@ -6,6 +6,7 @@ language costs a penalty, so that a stray loan word does not open a span and a q
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """
     # A chunk needs a score for each of its tokens in each language.
     chunk_bytes = CHUNK_BYTES * 8 // max(len(model.languages), 8)
-    identify = text_function(docs.sparkSession, lambda texts: _identify(texts, model, switch_penalty), _RESULT, chunk_bytes)
+    identify = text_function(docs.sparkSession, partial(_identify, model, switch_penalty), _RESULT, chunk_bytes)
     found = spread_if_small(docs).select(wrapped(), identify("text").alias("found")).select("*", "found.*")
     return unwrap(found, "lang_pred", "score", "spans")
 
@@ -139,7 +140,7 @@ def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[
     return np.concatenate(firsts)[in_order], np.concatenate(languages)[in_order]
 
 
-def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:
     words = Words.of(texts, folded_letters())
     is_letter = np.strings.isalpha(words.spelling[:-1].view("U1"))
     letters = words.by_word(np.add, is_letter.astype(np.int32)).take(words.ids)

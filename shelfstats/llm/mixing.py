@@ -34,10 +34,10 @@ def plan_mix(
 ) -> DataFrame:
     """For each row ``doc_id, size, source_size, target, taken, source, copies``, with sizes in words.
 
-    ``weights`` names each source's weight (0 if absent), or lists weights that the sources take in turn, in code point
-    order with null last. The sources divide ``share`` of all words by weight. No ``target`` exceeds ``max_epochs`` times
-    its source's size; what it would have beyond that is divided among the others. Documents are taken whole, so a
-    source misses its target by half a document at most.
+    ``weights`` names each source's weight (0 if absent), or lists weights that the sources take in turn, in code
+    point order with null last. The sources divide ``share`` of all words by weight. No ``target`` exceeds
+    ``max_epochs`` times its source's size; what it would have beyond that is divided among the others. Documents are
+    taken whole, so a source misses its target by half a document at most.
 
     ``quality`` weighs the documents within a source; by default it is the share of letters in a text. A null, zero or
     negative quality comes last. Null texts have size 0, a null source is a source, and repeated rows count and are
@@ -100,7 +100,7 @@ def _mix(
     quality: Column | None,
     seed: int,
 ) -> DataFrame:
-    """The carried columns with each row's ``copies``. Only keys and sizes are sorted; texts are never shuffled for it."""
+    """The carried columns with each row's ``copies``. Only keys and sizes are sorted, never texts."""
     measures = text_function(docs.sparkSession, _measure, "size long, letter_share double")("text")
     weight = F.nanvl((measures["letter_share"] if quality is None else quality).cast("double"), F.lit(0.0))
     key = -F.log(uniform(F.lit(seed), "doc_id")) / F.greatest(weight, F.lit(_LEAST_QUALITY))
@@ -121,7 +121,8 @@ def _mix(
     last_drawn = F.max(F.when(F.col("before") + F.col("size") / 2 < rest, F.col("rank"))).alias("last_drawn")
     cutoffs = materialize(ranked.groupBy(*budgets.columns).agg(last_drawn))
     is_drawn = F.coalesce(F.col("rank") <= F.col("last_drawn"), F.lit(False))
-    return lookup(rows, cutoffs, "origin", spread_by="rank").withColumn("copies", F.col("epochs") + is_drawn.cast("long"))
+    copies = F.col("epochs") + is_drawn.cast("long")
+    return lookup(rows, cutoffs, "origin", spread_by="rank").withColumn("copies", copies)
 
 
 def _measure(texts: pa.Array) -> pa.Array:

@@ -1,11 +1,12 @@
 """An inverted-list index with product-quantized residuals.
 
-See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A vector belongs to the list of
-its nearest coarse centroid. What is left of it is cut into subspaces, and each part is stored as one byte that names the
-nearest word of that subspace's codebook.
+See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A vector belongs to the list
+of its nearest coarse centroid. What is left of it is cut into subspaces, and each part is stored as one byte that
+names the nearest word of that subspace's codebook.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -21,7 +22,7 @@ class ProductQuantizer:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_lists: int, subspace_width: int, n_codes: int, seed: int = 0) -> "ProductQuantizer":
+    def fit(cls, sample: np.ndarray, n_lists: int, subspace_width: int, n_codes: int, seed: int = 0) -> Self:
         """Learn both levels by k-means. The sample's dimension must be a multiple of ``subspace_width``."""
         if not 1 <= n_codes <= 256:
             raise ValueError("A code must fit a byte")

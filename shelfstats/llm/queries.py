@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs of ``(spark, data_dir)``, over the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Ready-made corpus jobs of ``(spark, data_dir)``, over ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 The classifiers learn from two thirds of the documents and score all. ``held_out`` marks the other third, on which their
 accuracy can be measured.

@@ -39,7 +39,7 @@ _NAMES = {
     "checksum": ["commit", "sha256", "md5", "checksum", "request_id", "ETag", "integrity", "public_key", "base64"],
 }
 _ASSIGNMENTS = [' = "', '="', "=", ": ", "': '", '": "', " = '"]
-_SYLLABLES = ["an", "ber", "con", "de", "eau", "ing", "ke", "lich", "ment", "ou", "sch", "st", "th", "tion", "ung", "ve"]
+_SYLLABLES = "an ber con de eau ing ke lich ment ou sch st th tion ung ve".split()
 
 
 def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
@@ -63,6 +63,7 @@ def _values() -> dict[str, Column]:
     noise = F.sha2(F.col("id").cast("string"), 512)
     encoded = F.regexp_replace(F.base64(F.unhex(noise)), r"[\s=]", "")
     alphanumeric = F.translate(encoded, "+/", "")
+    serial = _one_of("case", alphanumeric, F.upper(alphanumeric))
     hexadecimal = F.left(noise, _pick(["24", "32", "40", "64"], "size").cast("int"))
     words = [_pick(DICTIONARY, f"word {index}") for index in range(4)]
     identifier = F.concat_ws("_", *words[:3])
@@ -73,9 +74,7 @@ def _values() -> dict[str, Column]:
         "hex": _one_of("case", hexadecimal, hexadecimal, F.upper(hexadecimal)),
         "base64": F.left(encoded, 20 + _below(45, "size")),
         "capitals": F.upper(F.left(alphanumeric, 20 + _below(13, "size"))),
-        "issued": F.concat(
-            _pick(prefixes, "prefix"), F.left(_one_of("case", alphanumeric, F.upper(alphanumeric)), 16 + _below(40, "size"))
-        ),
+        "issued": F.concat(_pick(prefixes, "prefix"), F.left(serial, 16 + _below(40, "size"))),
         "pem": F.concat(F.lit("-----BEGIN PRIVATE KEY-----\n"), encoded, F.lit("\n-----END PRIVATE KEY-----")),
         "password": _one_of(
             "style",

@@ -21,18 +21,21 @@ MASK = "[SECRET]"
 
 # Common words of English, program code and placeholders. Generated keys hardly contain any.
 DICTIONARY = """
-    access account add all and api app application array auth base bearer buffer build cache change check class client code
-    config connection context create data database default delete demo description dummy element enter env error event
-    example factory fake false field file for format from function get goes handler header here home host http index info
-    init input insert instance internal item java json key lib list load local log main manager max message method model
-    module name new node none not null number object option output package page pass password path placeholder private
-    process project public python read redacted replace request required response result sample secret server service
-    session set setting share size some source src start state status storage string system table test text the this time
-    todo token true type undefined update url user usr util value version view with word write xxx your
+    access account add all and api app application array auth base bearer buffer build cache change check class
+    client code config connection context create data database default delete demo description dummy element enter
+    env error event example factory fake false field file for format from function get goes handler header here home
+    host http index info init input insert instance internal item java json key lib list load local log main manager
+    max message method model module name new node none not null number object option output package page pass
+    password path placeholder private process project public python read redacted replace request required response
+    result sample secret server service session set setting share size some source src start state status storage
+    string system table test text the this time todo token true type undefined update url user usr util value
+    version view with word write xxx your
 """.split()
 
 _CREDENTIAL_WORDS = "(?i)pass(?!ag|en)|pwd|secret|token|key(?![a-z])|credential|auth(?!or\\b)|bearer"
-_CHECKSUM_WORDS = "(?i)commit|sha\\d*\\b|md5|hash|checksum|digest|etag|revision|uuid|(?<![a-z])id\\b|integrity|public|base64"
+_CHECKSUM_WORDS = (
+    r"(?i)commit|sha\d*\b|md5|hash|checksum|digest|etag|revision|uuid|(?<![a-z])id\b|integrity|public|base64"
+)
 _EXAMPLE_WORDS = "(?i)(?<![\\w.@])(?:example|sample|dummy|fake|placeholder)(?![\\w@]|\\.\\w)"
 _TEST_PATHS = "(?i)(?<![a-z])(?:tests?|specs?|fixtures?|mocks?|examples?|samples?|docs?)(?![a-z])"
 _SETTINGS_PATHS = "(?i)\\.(?:env|pem|ini|cfg|conf|properties|tfvars|ya?ml)$|config|settings|credentials"
@@ -84,7 +87,7 @@ def train_secret_filter(
 
 
 def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
-    """One row per candidate: ``doc_id``, its code points ``start:end``, ``value``, ``before``, ``after`` and ``path``."""
+    """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after`` and ``path``."""
     return _with_candidates(docs, path).select("payload.doc_id", F.inline("candidates"), "path")
 
 
@@ -103,7 +106,7 @@ def scan_secrets(
 def mask_secrets(
     docs: DataFrame, model: SecretModel, path: str | None = "source", threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
-    """The same rows and columns, with ``text`` masked as by :func:`scan_secrets` and its ``n_chars``, if any, recounted."""
+    """The same rows and columns, with ``text`` masked as by :func:`scan_secrets` and any ``n_chars`` recounted."""
     masked = F.col(PAYLOAD).withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
         masked = masked.withField("n_chars", F.length("masked_text").cast(docs.schema["n_chars"].dataType))
@@ -117,7 +120,7 @@ def _scan(docs: DataFrame, model: SecretModel, path: str | None, threshold: floa
 
     def masked(part: Column) -> Column:
         hidden = F.concat(F.regexp_extract(part["matches"], _LEAD, 0), F.lit(mask))
-        return F.concat(part["gaps"], F.coalesce(F.when(part["scores"] >= threshold, hidden), part["matches"], F.lit("")))
+        return F.concat_ws("", part["gaps"], F.when(part["scores"] >= threshold, hidden).otherwise(part["matches"]))
 
     def finding(candidate: Column, score: Column) -> Column:
         return F.struct(candidate["start"].alias("start"), candidate["end"].alias("end"), score.alias("score"))

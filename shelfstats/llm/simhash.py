@@ -35,7 +35,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class Ring:
-    """``masks[start, l - 1]`` selects the chain of ``l`` segments from ``start``; it may differ in ``budgets[l - 1]``."""
+    """``masks[start, l - 1]`` is the chain of ``l`` segments from ``start``, and ``budgets[l - 1]`` its budget."""
 
     masks: np.ndarray
     budgets: np.ndarray

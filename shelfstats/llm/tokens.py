@@ -90,7 +90,8 @@ def token_pieces(
         for batch in batches:
             for chunk in chunks(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
                 ids, bounds = encoder.encode(batch["text"][chunk])
-                yield _pieces(batch["doc_id"][chunk], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(batch["doc_id"][chunk], ended, np.diff(bounds) + 1, max_length)
 
     texts = spread_if_small(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -1,8 +1,8 @@
 """Writing web pages to WARC 1.1 archives (ISO 28500) and reading them back.
 
-Every record is a gzip member of its own, so it can be fetched by its offset. A payload that several pages share is stored
-once, in a response record; the other pages get revisit records that refer to it. Tasks stream their files through
-Arrow's file systems and never hold one whole.
+Every record is a gzip member of its own, so it can be fetched by its offset. A payload that several pages share is
+stored once, in a response record; the other pages get revisit records that refer to it. Tasks stream their files
+through Arrow's file systems and never hold one whole.
 """
 
 import base64
@@ -59,8 +59,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the response and the
     others revisit it. Null html is an empty payload, a null URL is ``about:invalid``, and what a URL may not hold is
-    percent-encoded. ``captured_at`` names a timestamp column; without one the date is 1970-01-01. A null id is the least.
-    Repeated rows give repeated records. Other columns are ignored.
+    percent-encoded. ``captured_at`` names a timestamp column; without one the date is 1970-01-01. A null id is the
+    least. Repeated rows give repeated records. Other columns are ignored.
 
     Each task writes one file, under a hidden name until it is whole, so a lost task is simply run again.
     """
@@ -73,7 +73,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
     payload = F.coalesce("html", F.lit("")).cast("binary")
     capture = F.struct("page_id", F.coalesce("url", F.lit(UNKNOWN_URL)).alias("url"), _date(captured_at).alias("date"))
     # SHA-1, which the format asks for, has known collisions and so does not decide what is equal.
-    rows = pages.select(capture.alias("capture"), F.unhex(F.sha2(payload, 256)).alias("content"), payload.alias("payload"))
+    content = F.unhex(F.sha2(payload, 256))
+    rows = pages.select(capture.alias("capture"), content.alias("content"), payload.alias("payload"))
     keys = materialize(rows.where(F.length("payload") >= min_revisit_bytes).drop("payload"))
     shared = keys.groupBy("content").agg(F.max("capture").alias("original"), F.count("*").alias("captures"))
     originals = materialize(shared.where("captures > 1").drop("captures"))
@@ -88,9 +89,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str | None = None
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """One row per record of the folder's ``.warc.gz`` files, with its ``file``, ``offset`` and compressed ``length``.
 
-    ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` are computed from the stored payload. A revisit has no payload
-    and no size, and the digest that it declares; see :func:`resolve_revisits`. A file that is cut off, or a payload that
-    does not match its declared SHA-1, is an error.
+    ``payload_digest`` (base32 SHA-1) and ``payload_bytes`` are computed from the stored payload. A revisit has no
+    payload and no size, and the digest that it declares; see :func:`resolve_revisits`. A file that is cut off, or a
+    payload that does not match its declared SHA-1, is an error.
     """
     ship_library(spark)
     schema = _RECORD if with_payloads else _RECORD.remove(_RECORD.get_field_index("payload"))
@@ -119,7 +120,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to_record"))
     responses = responses.agg(F.max("payload_bytes").alias("payload_bytes"), F.max("page_id").alias("refers_to"))
-    revisits = lookup(records.where(is_revisit).drop("payload_bytes"), responses, "refers_to_record", spread_by="offset")
+    revisits = lookup(records.where(is_revisit).drop("payload_bytes"), responses, "refers_to_record", "offset")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -136,9 +137,9 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     members = (
-        _record(capture, payload.as_py(), original)
+        _record(capture.as_py(), payload.as_py(), original.as_py())
         for batch in batches
-        for capture, payload, original in zip(batch["capture"].to_pylist(), batch["payload"], batch["original"].to_pylist())
+        for capture, payload, original in zip(batch["capture"], batch["payload"], batch["original"])
     )
     if (first := next(members, None)) is None:
         return

@@ -1,4 +1,5 @@
 import random
+from itertools import batched
 
 import pytest
 
@@ -31,7 +32,7 @@ def test_differing_branches_locate_the_edits(spark):
     changed = sum(end - start for start, end in row.removed + row.added)
     assert row.likeness == pytest.approx(1 - changed / len(old + new))
 
-    sections = [{bytes(tree.sections[i : i + 16]) for i in range(0, len(tree.sections), 16)} for tree in (row.root, row.node)]
+    sections = [set(batched(tree.sections, 16)) for tree in (row.root, row.node)]
     assert len(sections[0]) > 20 and len(sections[0] - sections[1]) <= 7
 
 

@@ -35,7 +35,7 @@ def test_viterbi_finds_the_best_of_all_labellings(penalty):
 
 
 def test_mixed_text_is_cut_into_spans_and_a_stray_word_opens_none(spark, model):
-    parts = [("aa", "😀 kalo mine tura uch mika lora"[2:]), ("bb", "schweruch zigung pfezig " * 9 + "ung"), ("cc", "дано")]
+    parts = [("aa", "kalo mine tura uch mika lora"), ("bb", "schweruch zigung pfezig " * 9 + "ung"), ("cc", "дано")]
     text = "😀 " + ". ".join(part for _, part in parts)
     row = identify_languages(documents(spark, [(1, text)]), model).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts

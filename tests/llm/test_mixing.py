@@ -20,8 +20,9 @@ def _targets(sizes: dict, weights: dict) -> dict:
     """Share out all words by weight, and reshare what exceeds a limit until nothing does."""
     full = set()
     while True:
-        level = (sum(sizes.values()) - 3 * sum(map(sizes.get, full))) / sum(weights[name] for name in sizes.keys() - full)
-        over = {name for name in sizes.keys() - full if level * weights[name] > 3 * sizes[name]}
+        others = sizes.keys() - full
+        level = (sum(sizes.values()) - 3 * sum(map(sizes.get, full))) / sum(map(weights.get, others))
+        over = {name for name in others if level * weights[name] > 3 * sizes[name]}
         if not over:
             return {name: 3 * sizes[name] if name in full else level * weights[name] for name in sizes}
         full |= over
@@ -33,7 +34,8 @@ def plan(spark) -> list:
 
 
 def test_sources_meet_their_targets_with_whole_epochs_first(plan):
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((i, len((t or "").split())) for i, t, _ in _corpus())
+    counted = Counter((doc_id, len((text or "").split())) for doc_id, text, _ in _corpus())
+    assert Counter((row.doc_id, row.size) for row in plan) == counted
     weights = {"B": 5, "a": 2, "b": 1, "wordless": 5, "é": 2, None: 1}
     sizes = {source: sum(row.size for row in plan if row.source == source) for source in weights}
     for source, target in _targets(sizes, weights).items():
@@ -48,7 +50,7 @@ def test_the_mix_repeats_rows_as_planned_however_the_work_is_spread(sliced, plan
     docs = with_clashes(documents(sliced, reversed(_corpus()), "source")).repartition(5)
     mixed = mix_documents(docs, (5, 2, 1))
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(values(mixed, "doc_id")) == Counter(row.doc_id for row in plan for _ in range(row.copies))
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):

@@ -50,7 +50,7 @@ def _fewest_bins(lengths: list[int], capacity: int, fills: tuple = ()) -> int:
 @given(st.integers(1, 30).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(0, size), max_size=7))))
 def test_the_bound_never_exceeds_the_optimum_and_each_item_takes_the_fullest_bin(case):
     capacity, lengths = case
-    assert -(-sum(lengths) // capacity) <= lower_bound(np.array(lengths, int), capacity) <= _fewest_bins(lengths, capacity)
+    assert sum(lengths) / capacity <= lower_bound(np.array(lengths, int), capacity) <= _fewest_bins(lengths, capacity)
     fills = {}
     for length, opener, offset in zip(lengths, *best_fit(lengths, capacity)):
         assert offset == fills.get(opener, 0) == max((f for f in fills.values() if f + length <= capacity), default=0)
@@ -91,7 +91,8 @@ def test_sequences_hold_every_token_of_every_row_once(spark):
 
 def test_partitions_with_a_gap_exchange_documents_and_every_certificate_is_true(spark):
     rng = random.Random(12)
-    items = with_clashes(spark.createDataFrame(pa.table({"length": [rng.randint(15, 60) for _ in range(3_000)] + [None]})))
+    lengths = [rng.randint(15, 60) for _ in range(3_000)] + [None]
+    items = with_clashes(spark.createDataFrame(pa.table({"length": lengths})))
     counts = []
     for exchanges in (0, 2):
         rows = pack_pieces(items, 100, partition_rows=150, max_exchanges=exchanges).collect()

@@ -51,6 +51,6 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    scored = queries.quality_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    held_out = scored.where("held_out").toPandas()
+    truth = queries.read_corpus_table(spark, data_dir, "labels")
+    held_out = queries.quality_scores(spark, data_dir).join(truth, "doc_id").where("held_out").toPandas()
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() >= 0.9

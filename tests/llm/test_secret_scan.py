@@ -50,7 +50,7 @@ def test_secrets_are_located_and_masked_and_look_alikes_stay(spark, model):
 
 
 def test_the_path_decides_about_a_weak_password(spark, model):
-    rows = [(number, "password = 'Hunter42'", path) for number, path in enumerate(["config/prod.yml", "tests/login.py"])]
+    rows = [(1, "password = 'Hunter42'", "config/prod.yml"), (2, "password = 'Hunter42'", "tests/login.py")]
     masked = mask_secrets(documents(spark, rows, "source").withColumn("n_chars", F.lit(-1).cast("long")), model)
     assert values(masked, "text n_chars", "doc_id") == [(f"password = '{MASK}'", 21), (rows[1][1], -1)]
 

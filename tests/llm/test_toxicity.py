@@ -44,14 +44,16 @@ def test_gradients_match_finite_differences():
 
 def test_padding_changes_no_logit():
     rng = np.random.default_rng(1)
-    weights, inputs, filled = recurrent.initial_weights(3, 4, rng), rng.normal(size=(9, 3, 1)), np.arange(9)[:, None] < 4
+    weights = recurrent.initial_weights(3, 4, rng)
+    inputs, filled = rng.normal(size=(9, 3, 1)), np.arange(9)[:, None] < 4
     padded, plain = (recurrent.forward(weights, inputs[:steps], filled[:steps]).logits for steps in (9, 4))
     assert padded == pytest.approx(plain)
 
 
 def test_unseen_texts_and_unseen_forms_of_an_insult(spark, model):
     rng = random.Random(6)
-    texts = [_text(rng, number % 2) for number in range(41)] + [f"{prose(rng, 9)} BLOCKHEADERY blockheadly {prose(rng, 9)}"]
+    texts = [_text(rng, number % 2) for number in range(41)]
+    texts.append(f"{prose(rng, 9)} BLOCKHEADERY blockheadly {prose(rng, 9)}")
     assert values(score_toxicity(documents(spark, enumerate(texts)), model), "predicted", "doc_id") == [0, 1] * 21
 
 
@@ -79,7 +81,7 @@ def test_odd_rows_and_empty_tables(spark, model):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    scored = queries.toxicity_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    held_out = scored.where("held_out").toPandas()
+    truth = queries.read_corpus_table(spark, data_dir, "labels")
+    held_out = queries.toxicity_scores(spark, data_dir).join(truth, "doc_id").where("held_out").toPandas()
     flagged = held_out.predicted.groupby(held_out.toxic).mean()
     assert flagged[0] <= 0.03 and flagged[1] >= 0.75

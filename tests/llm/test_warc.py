@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,7 +49,8 @@ def test_pages_come_back_with_each_payload_stored_once(spark, archive):
     for page_id, html, _ in PAGES:
         payload, refers_to = (html or "").encode(), responses.get(page_id)
         stored = ("revisit", None) if refers_to else ("response", payload)
-        expected[page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), refers_to, *stored] += 1
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[page_id, len(payload), digest, refers_to, *stored] += 1
     columns = "page_id", "payload_bytes", "payload_digest", "refers_to", "record_type", "payload"
     assert Counter(tuple(row[name] for name in columns) for row in records) == expected
     described = {row.page_id: (row.url, row.date) for row in records}
@@ -63,7 +63,8 @@ def test_each_record_can_be_fetched_by_its_offset(spark, archive):
         record = gzip.decompress(Path(row.file.removeprefix("file:")).read_bytes()[row.offset :][: row.length])
         header, _, block = record.partition(b"\r\n\r\n")
         assert header.startswith(b"WARC/1.1\r\n") and block.endswith(b"\r\n\r\n")
-        assert {f"WARC-Record-ID: {row.record_id}", f"Content-Length: {len(block) - 4}"} <= set(header.decode().split("\r\n"))
+        lines = header.decode().split("\r\n")
+        assert f"WARC-Record-ID: {row.record_id}" in lines and f"Content-Length: {len(block) - 4}" in lines
 
 
 def test_small_payloads_can_be_spared_revisits_and_an_archive_is_never_overwritten(spark, tmp_path, archive):
@@ -105,7 +106,7 @@ def test_the_loser_tree_merges_like_a_stable_sort(lists):
 def test_histories_are_in_global_order_even_where_one_url_spans_many_ranges(spark):
     rng = random.Random(14)
     hosts = [rng.choice(["hot", "hot", f"h{rng.randrange(99)}", f"z{rng.randrange(9)}"]) for _ in range(900)]
-    rows = [(offset, f"http://{host}.example/", f"2024-01-{rng.randint(10, 19)}", "f") for offset, host in enumerate(hosts)]
+    rows = [(at, f"http://{host}.example/", f"2024-01-{rng.randint(10, 19)}", "f") for at, host in enumerate(hosts)]
     rows += [rows[0]] * 150 + [(None, None, None, None)]
     records = with_clashes(documents(spark, rows, "date", "file").toDF("offset", "url", "date", "file")).repartition(4)
     index = capture_histories(records, run_rows=70, block_rows=3).collect()

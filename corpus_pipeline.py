@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that the
-stage before it kept. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
+the stage before it kept. All but the last return the columns of ``documents``.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///packed
 """

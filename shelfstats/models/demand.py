@@ -8,81 +8,81 @@ Fitting is a single distributed pass: with so few features, the normal equations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.operators.hidden_sales import ROUNDED_FROM
 
 WEEKS_SEEN = 4
-TRAINING_WEEKS = 6
+
+# The columns of a weekly history that are no features.
+_OUTCOME = ("itemid", "weeks_ago", "units", "next_units")
 
 
 def weekly_history(facts: DataFrame, cutoff: Column) -> DataFrame:
-    """One row per item with a fact by the cutoff: its ``weeks``, latest first, and its ``actual_units``.
+    """One row per item and week, from its first fact to the cutoff: what was known by then, and the ``next_units``.
 
-    ``actual_units`` is all that is taken from after the cutoff, and no model reads it.
+    The ``next_units`` of the last week, where ``weeks_ago`` is 0, are all that is taken from after
+    the cutoff, and no model reads them.
     """
-    weeks_ago, units = F.col("weeks_ago"), F.col("diff_sales")
-
-    def week(number: int) -> Column:
-        within = weeks_ago == number
-        return F.struct(
-            sum_or_zero(F.when(within, units)).alias("units"),
-            sum_or_zero(F.when(within, F.log1p(units))).alias("damped_units"),
-            F.count_if(within & (units > 0)).alias("selling_days"),
-            F.max(F.when(within, F.col("itemsoldcntshow"))).alias("counter"),
-            sum_or_zero(F.when(within, F.log("price") - F.log("previous_price"))).alias("price_move"),
-        )
-
-    return (
-        # A fact is far smaller than an item's partial sums, so the facts are what is shuffled.
+    units, weeks_ago = F.col("diff_sales"), F.col("weeks_ago")
+    measures = {
+        "units": F.sum(units),
+        "damped_units": F.sum(F.log1p(units)),
+        "selling_days": F.count_if(units > 0),
+        "counter": F.max("itemsoldcntshow"),
+        "price_move": sum_or_zero(F.log("price") - F.log("previous_price")),
+    }
+    sold = (
         facts.repartition("itemid")
-        .withColumn("weeks_ago", F.floor(F.datediff(cutoff, "date") / 7))
-        .groupBy("itemid")
-        .agg(
-            F.max(weeks_ago).alias("weeks_known"),
-            F.array(*(week(number) for number in range(WEEKS_SEEN + TRAINING_WEEKS))).alias("weeks"),
-            sum_or_zero(F.when(weeks_ago == -1, units)).alias("actual_units"),
-        )
-        .where(F.col("weeks_known") >= 0)
+        .groupBy("itemid", F.floor(F.datediff(cutoff, "date") / 7).alias("logged"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
+    # Each week with facts emits the empty ones that follow it.
+    next_logged = F.lead("logged", 1, -1).over(_oldest_first("logged"))
+    weeks = (
+        sold.withColumn("until", F.least("logged", next_logged + 1))
+        .withColumn("weeks_ago", F.explode(F.sequence("logged", "until")))
+        .withColumns({name: F.when(weeks_ago == F.col("logged"), F.col(name)).otherwise(0) for name in measures})
+        .withColumn("next_units", F.lead("units", 1, 0).over(_oldest_first("weeks_ago")))
+    )
+    return weeks.select(*_OUTCOME, *(value.alias(name) for name, value in _features().items())).where(weeks_ago >= 0)
+
 
+def _oldest_first(weeks_ago: str) -> WindowSpec:
+    return Window.partitionBy("itemid").orderBy(F.desc(weeks_ago))
 
-def _features(latest: Column) -> dict[str, Column]:
-    """What is known at the end of the week with index ``latest``."""
-    weeks = [F.get("weeks", latest + back) for back in range(WEEKS_SEEN)]
-    features = {}
-    for back, week in enumerate(weeks):
-        features[f"log_units_{back}"] = F.log1p(week["units"])
-        features[f"damped_units_{back}"] = F.log1p(week["damped_units"])
-        features[f"selling_days_{back}"] = week["selling_days"]
-    counter = F.greatest(F.lit(0), *(week["counter"] for week in weeks))
-    return features | {
-        "log_total": F.log1p(sum(week["units"] for week in weeks)),
+
+def _features() -> dict[str, Column]:
+    """What is known at the end of a week."""
+
+    def seen(measure: str) -> list[Column]:
+        return [F.lag(measure, back, 0).over(_oldest_first("weeks_ago")) for back in range(WEEKS_SEEN)]
+
+    counter = F.greatest(F.lit(0), *seen("counter"))
+    return {
+        **{f"log_units_{back}": F.log1p(units) for back, units in enumerate(seen("units"))},
+        **{f"damped_units_{back}": F.log1p(units) for back, units in enumerate(seen("damped_units"))},
+        **{f"selling_days_{back}": days for back, days in enumerate(seen("selling_days"))},
+        "log_total": F.log1p(sum(seen("units"))),
         "log_counter": F.log1p(counter),
         "is_rounded": (counter >= ROUNDED_FROM).cast("double"),
-        "price_move": weeks[0]["price_move"],
+        "price_move": F.col("price_move"),
     }
 
 
 def fit(history: DataFrame) -> PipelineModel:
-    """Learn to predict each of the last ``TRAINING_WEEKS`` weeks from the weeks before it.
+    """Learn to predict every week up to the cutoff from the weeks before it.
 
     If no item is older than a week there is nothing to learn from, and the model repeats the last week.
     """
-    latest = F.col("latest")
-    features = _features(latest)
-    examples = (
-        history.withColumn("latest", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_WEEKS))))
-        .where(latest <= F.col("weeks_known"))
-        .withColumns({**features, "label": F.log1p(F.get("weeks", latest - 1)["units"])})
-    )
+    examples = history.where(F.col("weeks_ago") > 0).withColumn("label", F.log1p("next_units"))
     if examples.isEmpty():
         stages = [SQLTransformer(statement="SELECT *, log_units_0 AS prediction FROM __THIS__")]
     else:
         stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
+            VectorAssembler(inputCols=history.drop(*_OUTCOME).columns, outputCol="features"),
             LinearRegression(solver="normal", regParam=0.001),
         ]
     return Pipeline(stages=stages).fit(examples)
@@ -90,10 +90,10 @@ def fit(history: DataFrame) -> PipelineModel:
 
 def predict(model: PipelineModel, history: DataFrame) -> DataFrame:
     """Each item's ``predicted_units`` beside its actual ones and the naive guess, its last week's."""
-    return model.transform(history.withColumns(_features(F.lit(0)))).select(
+    return model.transform(history.where(F.col("weeks_ago") == 0)).select(
         "itemid",
-        "actual_units",
-        F.get("weeks", 0)["units"].alias("naive_units"),
+        F.col("next_units").alias("actual_units"),
+        F.col("units").alias("naive_units"),
         F.greatest(F.round(F.expm1("prediction"), 6), F.lit(0.0)).alias("predicted_units"),
     )
 

@@ -95,6 +95,18 @@ def test_nothing_after_the_cutoff_reaches_a_demand_prediction(spark, awkward_dir
     assert_same_rows(predictions(altered), predictions(log))
 
 
+def test_every_week_before_the_cutoff_is_learned_from(spark):
+    def history(early_units: int):
+        units = {week: early_units if week < 8 else week % 5 for week in range(30)}
+        rows = [(item, day(1 + 7 * week), item * units[week]) for item in (1, 2, 3) for week in units if week != 12]
+        log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)
+        return demand.weekly_history(item_facts(log), F.lit(day(7 * 30)))
+
+    quiet, busy = (demand.fit(history(units)).stages[-1] for units in (1, 500))
+    assert quiet.summary.numInstances == 3 * 29
+    assert not np.allclose(quiet.coefficients, busy.coefficients, atol=0.01)
+
+
 def test_a_log_of_one_week_is_predicted_to_repeat_itself(spark, output):
     log = table(spark, "product_changes", "date itemsoldcntshow", [(day(1), 3), (day(7), 4)])
     output.publish("product_changes", log)

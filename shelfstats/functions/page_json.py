@@ -19,6 +19,8 @@ _LISTING = "struct<" + ", ".join(f"{key}: {kind}" for key, kind in LISTING_KEYS.
 _TEXT_KEYS = "|".join(key for key, kind in LISTING_KEYS.items() if kind == "string")
 _UNQUOTED_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
 _REFORMATTABLE_NUMBER = r":\s*+(?:-|[0-9]++[.eE])"
+_NESTED_VALUE = rf'"(?:{_TEXT_KEYS})"\s*+:\s*+[\[{{]'
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,11 +39,29 @@ def page_listings(body: Column) -> Column:
     """The listings in a body of complete JSON, or null if it has no array at ``mods.listItems``."""
     # Spark would reformat an unquoted 1299.50 as "1299.5"; quoting keeps the text as it was sent.
     requoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
-    quoted = F.when(body.rlike(_REFORMATTABLE_NUMBER), requoted).otherwise(body)
+    at_once = F.when(~body.rlike(_REFORMATTABLE_NUMBER), body).when(~body.rlike(_NESTED_VALUE), requoted)
+    return F.coalesce(_elements(at_once, _LISTING), _one_by_one(body, requoted))
 
-    def array_of(element: str) -> Column:
-        return F.from_json(quoted, f"mods struct<listItems: array<{element}>>", _STRICT)["mods"]["listItems"]
 
-    # One element that is no object voids the whole typed array, so such pages are read piece by piece.
-    one_by_one = F.transform(array_of("variant"), lambda element: F.from_json(F.to_json(element), _LISTING))
-    return F.coalesce(array_of(_LISTING), one_by_one)
+def _elements(body: Column, element_type: str) -> Column:
+    return F.from_json(body, f"mods struct<listItems: array<{element_type}>>", _STRICT)["mods"]["listItems"]
+
+
+def _one_by_one(body: Column, requoted: Column) -> Column:
+    """The listings of the rare pages that cannot be read at once.
+
+    An element that is no object voids a typed array, and quoting would reach into a value that is an object or array.
+    """
+
+    def read(element: Column) -> Column:
+        is_object = element["unescaped"].startswith('{"')
+        sent, quoted = (F.from_json(F.when(is_object, element[form]), _LISTING) for form in ("sent", "quoted"))
+
+        def value(key: str) -> Column:
+            return F.when(sent[key].cast("string").rlike(r"^[\[{]"), sent[key]).otherwise(quoted[key])
+
+        return F.struct(*(value(key).alias(key) for key in LISTING_KEYS))
+
+    # Read as text, an object and a string that spells one look alike, unless strings have lost their inner quotes.
+    forms = {"sent": body, "quoted": requoted, "unescaped": F.regexp_replace(body, _ESCAPED_QUOTE_OR_BACKSLASH, "_")}
+    return F.transform(F.arrays_zip(*(_elements(text, "string").alias(form) for form, text in forms.items())), read)

@@ -22,6 +22,7 @@ def test_a_page_gets_the_first_outcome_that_applies(spark):
         (200, None, f" \n{body()}\t", "ok", 0),
         (200, "TEXT/HTML", body(1, None, "x"), "ok", 3),
         (200, " text/html", '{"a":1,"a":2,"mods":{"listItems":[{}]}}', "ok", 1),
+        (200, JSON, '{"mods":{"listItems":[7,{"itemId":"1","x":1,"x":2}]}}', "ok", 2),
         (200, JSON, '{"x":1}', "missing_items", 0),
         (200, JSON, f"[{body({})}]", "missing_items", 0),
         (200, JSON, '{"mods":{"listItems":"[]"}}', "missing_items", 0),
@@ -61,6 +62,23 @@ def test_listings_are_extracted_as_they_were_sent(spark):
     assert set(values(extracted, "date category")) == {(day(1), "lamps")}
 
 
+def test_repeated_keys_and_nested_values_leave_a_listing_as_it_is(spark):
+    nested = '{"price":12,"cur":"x"}'
+    elements = [
+        '7,{"itemId":"1","x":1,"x":2}',
+        f'{{"itemId":2,"price":{nested}}}',
+        f'{{"itemId":3.10,"price":{nested}}}, {{"price":[{nested}]}}',
+    ]
+    pages = [('{"mods":{"listItems":[' + each + "]}}",) for each in elements]
+    assert values(listings.extract_listings(table(spark, "responses", "body", pages)), "page pos itemid price") == [
+        (1, 0, None, None),
+        (1, 1, "1", None),
+        (2, 0, "2", nested),
+        (3, 0, "3.10", nested),
+        (3, 1, None, f"[{nested}]"),
+    ]
+
+
 def test_sold_counters_in_both_readings(spark):
     cases = [
         (None, 0, 0),

@@ -2,14 +2,15 @@
 
 From 1,000 up a counter is displayed in hundreds, so a best seller seems to sell nothing for days and
 then a hundred at once. A day without a run passes its sales on to the next run. And a counter that
-was absent, or misread as a tenth of a whole thousand, fakes a huge sale when it comes back.
+was absent, or misread by a factor of ten, fakes a huge sale when it leaves or comes back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.functions.dates import date_spine
+from shelfstats.functions.measures import if_positive
 from shelfstats.operators.calendar import Calendar, all_days, by_date, earlier_days, logged_dates
 from shelfstats.operators.history import counter_moves
 from shelfstats.operators.snapshot import first_row_per_item
@@ -18,6 +19,13 @@ from shelfstats.operators.snapshot import first_row_per_item
 ROUNDED_FROM = 1000
 ROUNDING_STEP = 100
 
+# A reading is judged against this many logged days on either side.
+_NEARBY_DAYS = 4
+# A fall that stands for this many days is a return rather than a glitch.
+_LASTING_DAYS = 3
+# A first rise from zero is believed up to this many times the item's usual rise.
+_PLAUSIBLE_JUMP = 10
+
 
 def estimate_hidden_sales(changes: DataFrame, product: DataFrame) -> DataFrame:
     """``estimated_units`` beside ``reported_units``, for every item-day that has either.
@@ -30,7 +38,7 @@ def estimate_hidden_sales(changes: DataFrame, product: DataFrame) -> DataFrame:
     * ``rounded``: the counter moves in steps, and this one took the days since the last.
     * ``projected``: the days after a rounded counter's last step. They continue its pace, but stay
       below the further step that was never seen.
-    * ``rebound``: the reported units only make up for an earlier dip, and none are estimated.
+    * ``rebound``: the reported units only lead into or out of a false reading, and none are estimated.
     """
     return (
         _rises(counter_moves(changes), _previous_runs(changes))
@@ -55,35 +63,63 @@ def _previous_runs(changes: DataFrame) -> DataFrame:
     return numbered.select("date", previous.alias("previous_run"))
 
 
-def _repaired(counter: Column, lowest: Column, highest: Column) -> Column:
-    """Restore a whole thousand that was read as hundreds, if that puts it in the plausible range."""
-    restored = counter * 10
-    misread = (counter > 0) & (counter % ROUNDING_STEP == 0) & restored.between(lowest, highest)
-    return F.when(misread, restored).otherwise(counter)
+def _nearby(first: int, last: int) -> WindowSpec:
+    return by_date("itemid").rowsBetween(first, last)
+
+
+def _rescaled() -> Column:
+    """A day's counter, corrected by a factor of ten if that brings it in line with the days around it.
+
+    "5K" is read as 500, and "1.25K" as 12,500.
+    """
+    top = F.col("top")
+    around = F.sort_array(F.collect_list(if_positive(top)).over(_nearby(-_NEARBY_DAYS, _NEARBY_DAYS)))
+    usual = F.get(around, (F.size(around) / 2).cast("int"))
+    next_higher = F.get(F.filter(F.collect_list(top).over(_nearby(1, _NEARBY_DAYS)), lambda later: later > top), 0)
+
+    def fits(value: Column) -> Column:
+        return (top % ROUNDING_STEP == 0) & (value >= ROUNDED_FROM) & value.between(usual / 2, usual * 2.0)
+
+    tenfold, tenth = F.try_multiply(top, F.lit(10)), F.floor(top / 10)
+    keeps_order = F.coalesce(tenfold <= next_higher, F.lit(True))
+    return F.when(fits(tenfold) & keeps_order, tenfold).when(fits(tenth), tenth).otherwise(top)
+
+
+def _is_false_reading() -> Column:
+    """Whether the ``reading`` is a spike, a passing dip or an absent counter. A fall that lasts is a real return."""
+    reading, seen = F.col("reading"), if_positive(F.col("reading"))
+    earlier, later = _nearby(-_NEARBY_DAYS, -1), _nearby(1, _NEARBY_DAYS)
+    before, after = F.last(seen, True).over(earlier_days("itemid")), F.first(seen, True).over(later)
+    stood_for = F.datediff(F.first(F.when(seen > 0, F.col("date")), True).over(later), "date")
+    usual_rise = F.try_divide(F.max(seen).over(later) - after, F.count(seen).over(later) - 1)
+
+    is_spike = (before <= after) & (reading > 2.0 * after + ROUNDING_STEP)
+    is_passing_dip = (reading < before) & (before <= after) & (stood_for < _LASTING_DAYS)
+    is_deep_dip = 2.0 * reading < F.least(F.max(reading).over(earlier), F.max(reading).over(later))
+    was_absent = (reading == 0) & (before.isNotNull() | (after > _PLAUSIBLE_JUMP * F.greatest(usual_rise, F.lit(1))))
+    return is_spike | is_passing_dip | (is_deep_dip & before.isNotNull() & after.isNotNull()) | was_absent
 
 
 def _rises(moves: DataFrame, previous_runs: DataFrame) -> DataFrame:
-    """Each logged day's ``rise`` above the item's high ``mark``, and when that mark was ``last_seen``."""
-    ordered, earlier, whole = by_date("itemid"), earlier_days("itemid"), all_days("itemid")
-    opening, top, reading = F.col("opening"), F.col("top"), F.col("reading")
-
-    # The stored counter that the log starts from can itself be absent or misread.
-    next_higher = F.first(F.when(top > opening, top), ignorenulls=True).over(whole)
-    was_absent = (opening == 0) & (next_higher >= ROUNDING_STEP)
-    repaired_opening = F.when(was_absent, next_higher).otherwise(_repaired(opening, next_higher / 2, next_higher))
-    reached = F.greatest(opening, F.max(top).over(earlier))
-
-    # A counter counts as seen on every run before the one that moved it off its high mark.
-    was_at_mark = F.lag(reading >= F.col("mark"), 1, True).over(ordered)
-    last_seen = F.last(F.when(F.col("was_at_mark"), F.col("previous_run")), ignorenulls=True).over(ordered)
+    """Each logged day's ``rise`` above the last believable reading, its ``mark``, and when that was ``last_seen``."""
+    ordered, reading = by_date("itemid"), F.col("reading")
+    # The stored counter that the log starts from can be false too, so it is judged as a day of its own.
+    logged = F.struct("date", "top", "units")
+    eve = F.date_sub("date", 1).alias("date")
+    stored = F.struct(eve, F.col("previous_sold").alias("top"), F.lit(None).alias("units"))
+    days = F.when(F.row_number().over(ordered) == 1, F.array(stored, logged)).otherwise(F.array(logged))
+    # A counter counts as seen on every run before the one that moved it.
+    last_seen = F.last(F.when(F.col("was_seen"), F.col("previous_run")), ignorenulls=True).over(ordered)
     return (
         moves.join(F.broadcast(previous_runs), "date")
-        .withColumn("opening", F.first("previous_sold").over(ordered))
-        .withColumn("opening", repaired_opening)
-        .withColumn("reading", _repaired(top, reached / 2, reached * 2))
-        .withColumn("mark", F.greatest(opening, F.max(reading).over(earlier)))
-        .withColumn("was_at_mark", was_at_mark)
+        .withColumn("days", days)
+        .select("itemid", "previous_run", F.inline("days"))
+        .withColumn("reading", _rescaled())
+        .withColumn("reading", F.when(_is_false_reading(), None).otherwise(reading))
+        .withColumn("mark", F.last(reading, ignorenulls=True).over(earlier_days("itemid")))
+        .withColumn("was_seen", F.lag(reading).over(ordered).isNotNull())
         .withColumn("last_seen", last_seen)
+        .where(F.col("units").isNotNull())
         .select("itemid", "date", "units", "mark", (reading - F.col("mark")).alias("rise"), "last_seen")
     )
 

@@ -49,6 +49,22 @@ def test_each_rise_is_spread_over_the_days_that_hid_it(spark):
     ]
 
 
+def test_false_readings_sell_nothing_and_sales_after_a_lasting_return_count(spark):
+    counters = {
+        "a misread 1.25K": ([1200, 12500, 1300, 1400, 1500, 1600], 400),
+        "two of those in a row": ([1200, 12500, 12600, 1300, 1400, 1500], 300),
+        "a stray spike": ([50, 51, 777, 53, 54, 55], 5),
+        "a return": ([50, 40, 43, 46, 49, 50], 10),
+        "a deep dip of two days": ([800, 802, 12, 15, 808, 810], 10),
+        "absent before 99": ([0, 99, 100, 101, 102, 103], 4),
+        "absent before 150": ([0, 150, 151, 152, 153, 154], 4),
+        "a launch": ([0, 150, 290, 440, 600, 730], 730),
+    }
+    estimated = _estimate(spark, {item: dict(enumerate(shown)) for item, (shown, _) in enumerate(counters.values())})
+    totals = values(estimated.groupBy("itemid").sum("estimated_units").toDF("itemid", "units"), "units", "itemid")
+    assert dict(zip(counters, totals)) == pytest.approx({name: units for name, (_, units) in counters.items()})
+
+
 def test_estimates_are_far_closer_to_held_back_true_sales_than_the_reported_units(spark):
     rng = random.Random(4)
     truth, readings = {}, {}
@@ -59,10 +75,13 @@ def test_estimates_are_far_closer_to_held_back_true_sales_than_the_reported_unit
             if number:
                 truth[item, day(number)] = max(round(rng.gauss(pace, pace**0.5)), 0)
                 total += truth[item, day(number)]
+            if number == 25 and item % 6 == 0:
+                total -= 300
             if number not in (9, 10, 33):
                 shown = total if total < 1000 else total // 100 * 100
                 shown = shown // 10 if shown % 1000 == 0 else shown
-                readings[item][number] = 0 if rng.random() < 0.01 else shown
+                with_two_decimals = total // 10 * 100 if total >= 1000 else total
+                readings[item][number] = rng.choices([0, with_two_decimals, shown], [1, 2, 97])[0]
 
     found = {(row.itemid, row.date): row for row in _estimate(spark, readings).collect()}
 

@@ -130,3 +130,17 @@ def restore_item_ids(observations: DataFrame, matches: DataFrame) -> DataFrame:
     old_ids = matches.where("continues_history").select(F.col("new_itemid").alias("itemid"), "old_itemid")
     linked = lookup(observations, old_ids, "itemid", spread_by="seq")
     return linked.withColumn("itemid", F.coalesce("old_itemid", "itemid")).select(*observations.columns)
+
+
+def mark_seams(changes: DataFrame, observations: DataFrame, matches: DataFrame) -> DataFrame:
+    """Flag as ``is_seam`` the change that leads from an old listing to the first observation of its relisting.
+
+    The two listings count their sales apart, so a seam sells nothing: its ``previous_sold`` becomes its own counter,
+    and what lay between the two counters is kept as ``counter_gap``.
+    """
+    relisted = matches.where("continues_history").select(F.col("new_itemid").alias("itemid"))
+    first_seen = observations.groupBy("itemid").agg(F.min("seq").alias("seq")).join(relisted, "itemid", "left_semi")
+    flagged = changes.join(first_seen.select("seq", F.lit(True).alias("is_seam")), "seq", "left")
+    gap = F.when(F.col("is_seam"), F.col("itemsoldcntshow") - F.col("previous_sold"))
+    bridged = {"counter_gap": gap, "previous_sold": F.col("previous_sold") + F.coalesce(gap, F.lit(0))}
+    return flagged.withColumns(bridged).fillna({"is_seam": False})

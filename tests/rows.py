@@ -3,8 +3,10 @@
 import datetime
 import json
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,7 +28,7 @@ _DEFAULTS = {
 }
 
 
-def table(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -> DataFrame:
+def arrow_table(name: str, columns: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of a declared table from the named columns. The others are numbered from 1, plain or null."""
     records = [
         {"seq": number, "page": number, "term_pos": number, "edit_id": number}
@@ -34,7 +36,19 @@ def table(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -
         | dict(zip(columns.split(), row, strict=True))
         for number, row in enumerate(rows, 1)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schemas.TABLES[name])))
+    return pa.Table.from_pylist(records, to_arrow_schema(schemas.TABLES[name]))
+
+
+def table(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, columns, rows))
+
+
+def folder_of(path: Path, **tables: tuple[str, Iterable[tuple]]) -> str:
+    """A folder with the given tables, each as its column names and rows. All other tables are empty."""
+    for name in schemas.TABLES:
+        pq.write_table(arrow_table(name, *tables.get(name, ("", []))), path / f"{name}.parquet")
+    return str(path)
 
 
 def body(*listings) -> str:

@@ -3,6 +3,7 @@
 Catalog pages land as JSON lines, one response per line. All other tables land as Parquet.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,8 +16,33 @@ from shelfstats.sources import files, schemas
 _BROKEN_LINE = "broken_line"
 
 
-def scan_responses(spark: SparkSession, landing: str) -> DataFrame:
-    """All landed catalog pages. A line that is no response comes back as a body without a run."""
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``path``, ``uri``, ``size`` and ``modified`` time of every landed file, without opening any."""
+    listed = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    columns = {"path": "path", "uri": "_metadata.file_path", "size": "length", "modified": "modificationTime"}
+    return listed.select(*(F.col(column).alias(name) for name, column in columns.items()))
+
+
+def stream_landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream with the ``path`` of each file that lands."""
+    reader = _stream_reader(spark).format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return reader.load(landing, recursiveFileLookup=True).select("path")
+
+
+def paths_of(landed: DataFrame) -> list[str]:
+    """The files' paths for a reader, which must not take them for patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in landed.select("path").collect()]
+
+
+def runs_by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``runs`` that each file, named by its ``uri``, has catalog pages of."""
+    lines = spark.read.schema("batch_id long").json(paths, recursiveFileLookup=True)
+    return lines.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.collect_set("batch_id").alias("runs"))
+
+
+def scan_responses(spark: SparkSession, landing: str | list[str]) -> DataFrame:
+    """The catalog pages in a folder or in some files. A line that is no response comes back as a body without a run."""
     return _responses(spark.read, landing)
 
 
@@ -30,7 +56,7 @@ def _stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _responses(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+def _responses(reader: DataFrameReader | DataStreamReader, landing: str | list[str]) -> DataFrame:
     schema = StructType([*schemas.RESPONSES, StructField(_BROKEN_LINE, StringType())])
     lines = reader.schema(schema).json(
         landing, columnNameOfCorruptRecord=_BROKEN_LINE, recursiveFileLookup=True
@@ -43,6 +69,11 @@ def _responses(reader: DataFrameReader | DataStreamReader, landing: str) -> Data
     ).drop(_BROKEN_LINE)
 
 
+def scan_table(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Landed Parquet files, read with the declared schema of table ``name``."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(*paths, recursiveFileLookup=True)
+
+
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """A stream of the Parquet files that land, read with the declared schema of table ``name``."""
     return _stream_reader(spark).schema(schemas.TABLES[name]).parquet(landing, recursiveFileLookup=True)

@@ -63,6 +63,14 @@ class _State:
         known = set(earlier._paths(name)) if earlier.has(name) else set()
         return self._scan(name, [path for path in self._paths(name) if path not in known])
 
+    def n_writes(self, name: str) -> int:
+        """How many writes an unpartitioned table consists of; 0 if there is no such table."""
+        return len(self._paths(name)) if self.has(name) else 0
+
+    def read_writes(self, name: str, first: int) -> DataFrame:
+        """The rows of an unpartitioned table's writes from number ``first`` on, counting from 0."""
+        return self._scan(name, self._paths(name)[first:])
+
     def _paths(self, name: str) -> list[str]:
         if not self.has(name):
             raise MissingTableError(f"The store at {self.root} has no table {name!r}")
@@ -102,13 +110,17 @@ class Store(_State):
         return Store(self.spark, self.root)
 
     def unused_folders(self) -> list[str]:
-        """The written folders of which this version reads nothing: replaced tables and failed attempts."""
-        unused = []
-        for name, table in self._tables.items():
-            used = {folder.partition("/")[0] for folder in table["folders"]}
-            written = files.children(self.spark, f"{self.root}/{name}")
-            unused += [f"{self.root}/{name}/{folder}" for folder in written if folder not in used]
-        return unused
+        """The folders of which this version reads nothing: replaced tables or partitions, and failed attempts."""
+
+        def unused(folder: str, used: list[str]) -> Iterator[str]:
+            for child in files.children(self.spark, folder):
+                if inside := [path.removeprefix(f"{child}/") for path in used if path.startswith(f"{child}/")]:
+                    yield from unused(f"{folder}/{child}", inside)
+                elif child not in used:
+                    yield f"{folder}/{child}"
+
+        tables = self._tables.items()
+        return [path for name, table in tables for path in unused(f"{self.root}/{name}", table["folders"])]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -173,6 +185,11 @@ class Commit(_State):
         if table := self._tables.get(name):
             table["folders"] = [each for each in table["folders"] if not matches(_partition_values(each))]
 
+    def drop_writes(self, name: str, first: int) -> None:
+        """Take out of the table what :meth:`read_writes` reads."""
+        table = self._tables[name]
+        del table["folders"][first - len(table["adopted"]) :]
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         if name not in self._tables:
             self.create(name, rows.schema, partition_by)

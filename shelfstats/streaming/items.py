@@ -2,6 +2,7 @@
 
 The state is a table in ``output``, with one row per item. A per-key state function would hand all of
 a promoted item's rows to one task; against a table, each micro-batch runs the sliced batch operators.
+A micro-batch writes state only for the items that it brings.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from shelfstats.functions.aggregates import from_last_row
 from shelfstats.jobs.tracking import rows_after_mark
 from shelfstats.operators.changes import detect_changes
 from shelfstats.operators.pricing import lowest_prices, price_low_alerts
-from shelfstats.operators.snapshot import apply_changes, first_row_per_item
+from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources import schemas, tables
-from shelfstats.sources.landing import stream_table
+from shelfstats.sources.layers import read_items, write_items
 from shelfstats.sources.store import Commit, Store
-from shelfstats.streaming.sink import fold_into
+from shelfstats.streaming.sink import fold_files_into
 
 CHANGES = "observed_changes"
 LATEST_LISTINGS = "latest_listings"
@@ -29,45 +30,53 @@ _LOWS = "item_lows"
 def start_changes(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Append the changes among landing observations, starting from the snapshot in ``store``.
 
-    New ``seq`` values must ascend from one delivery to the next, so lower ones are repeats.
+    New ``seq`` values must ascend from one delivery to the next, so lower ones are repeats. The snapshot
+    is copied once, for the first delivery, so that later changes to it do not disturb the stream.
     """
+    state = ("seq", "price", "itemsoldcntshow")
 
     def fold(commit: Commit, observations: DataFrame) -> None:
         fresh, last_seq = rows_after_mark(output, f"{CHANGES}_seq", observations)
-        states = output.read_if_present(_STATES)
-        if states is None:
-            states = first_row_per_item(tables.scan_products(store), "seq", "price", "itemsoldcntshow")
-        commit.append(CHANGES, detect_changes(fresh, states))
+        if not commit.has(_STATES):
+            write_items(commit, _STATES, first_row_per_item(tables.scan_products(store), *state))
+        commit.append(CHANGES, detect_changes(fresh, read_items(commit, _STATES, among=fresh)))
         if last_seq is not None:
-            commit.replace(_STATES, apply_changes(states, commit.read_added(CHANGES, output.version)))
+            changed = commit.read_added(CHANGES, output.version).groupBy("itemid")
+            write_items(commit, _STATES, changed.agg(*from_last_row("seq", *state)))
             commit.mark(f"{CHANGES}_seq", last_seq)
 
-    return fold_into(output, CHANGES, stream_table(output.spark, landing, "observations"), fold, interval)
+    return fold_files_into(output, CHANGES, landing, "observations", fold, interval)
 
 
 def start_latest_listings(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Keep each item's latest listing, by date and ``seq``, and the date that it was first seen.
 
-    Observations may land in any order and any number of times.
+    Observations may land in any order and any number of times. Read the result with :func:`read_latest_listings`.
     """
     details = [name for name in schemas.OBSERVATIONS.names if name not in ("itemid", "date")]
 
     def fold(commit: Commit, observations: DataFrame) -> None:
         rows = observations.withColumn("first_seen", F.col("date")).withColumnRenamed("date", "last_seen")
-        if commit.has(LATEST_LISTINGS):
-            rows = rows.unionByName(commit.read(LATEST_LISTINGS))
+        if (stored := read_items(commit, LATEST_LISTINGS, among=observations)) is not None:
+            rows = rows.unionByName(stored)
         latest = from_last_row(F.struct("last_seen", "seq"), "last_seen", *details)
-        commit.replace(LATEST_LISTINGS, rows.groupBy("itemid").agg(F.min("first_seen").alias("first_seen"), *latest))
+        merged = rows.groupBy("itemid").agg(F.min("first_seen").alias("first_seen"), *latest)
+        write_items(commit, LATEST_LISTINGS, merged)
 
-    return fold_into(output, LATEST_LISTINGS, stream_table(output.spark, landing, "observations"), fold, interval)
+    return fold_files_into(output, LATEST_LISTINGS, landing, "observations", fold, interval)
+
+
+def read_latest_listings(output: Store) -> DataFrame | None:
+    """Each item's latest listing as of the last delivery; ``None`` before the first."""
+    return read_items(output, LATEST_LISTINGS)
 
 
 def start_price_alerts(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Append an alert for each landing log row whose price is the lowest yet for its item."""
 
     def fold(commit: Commit, changes: DataFrame) -> None:
-        lows = output.read_if_present(_LOWS)
+        lows = read_items(commit, _LOWS, among=changes)
         commit.append(PRICE_ALERTS, price_low_alerts(changes, lows))
-        commit.replace(_LOWS, lowest_prices(changes, lows))
+        write_items(commit, _LOWS, lowest_prices(changes, lows))
 
-    return fold_into(output, PRICE_ALERTS, stream_table(output.spark, landing, tables.LOG), fold, interval)
+    return fold_files_into(output, PRICE_ALERTS, landing, tables.LOG, fold, interval)

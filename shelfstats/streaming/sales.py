@@ -17,8 +17,15 @@ from shelfstats.operators.skew import top_per_group
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources import tables
 from shelfstats.sources.landing import stream_table
+from shelfstats.sources.layers import read_items, write_items
 from shelfstats.sources.store import Commit, Store
-from shelfstats.streaming.sink import add_to_daily_totals, add_to_totals, first_arrivals, fold_into
+from shelfstats.streaming.sink import (
+    add_to_daily_totals,
+    add_to_item_totals,
+    first_arrivals,
+    fold_files_into,
+    fold_into,
+)
 
 DAILY_SALES = "category_daily_sales"
 BOARD = "best_sellers"
@@ -65,8 +72,8 @@ def start_best_sellers(
     """Keep a board of each category's ``k`` best-selling items. All items keep their totals."""
 
     def fold(commit: Commit, facts: DataFrame) -> None:
-        add_to_totals(commit, _ITEM_SALES, facts.select("itemid", F.col("diff_sales").alias("sales")), ["itemid"])
-        items = categorize(commit.read(_ITEM_SALES), tables.scan_products(store.latest()))
+        add_to_item_totals(commit, _ITEM_SALES, facts.select("itemid", F.col("diff_sales").alias("sales")))
+        items = categorize(read_items(commit, _ITEM_SALES), tables.scan_products(store.latest()))
         board = top_per_group(items, ["category"], [F.desc("sales"), "itemid"], k, "sales_rank")
         commit.replace(BOARD, board.select("category", "sales_rank", "itemid", "sales"))
 
@@ -91,17 +98,22 @@ def start_forecasts(
     def fold(commit: Commit, changes: DataFrame) -> None:
         calendar = Calendar.of(changes).union(Calendar.parse(output.mark(f"{FORECASTS}_days")))
         recent = calendar.tail(window + 2)
-        superseded = F.lead("date").over(by_date("itemid")) <= recent.first
-        logged = logged_counters(changes, output.read_if_present(_RECENT_COUNTERS))
-        needed = logged.withColumn("superseded", superseded).where("superseded IS NOT TRUE").drop("superseded")
-        commit.replace(_RECENT_COUNTERS, needed)
+        logged = logged_counters(changes, read_items(commit, _RECENT_COUNTERS, among=changes))
+        write_items(commit, _RECENT_COUNTERS, _still_needed(logged, recent))
 
         # An item's one older day is moved to the first recent day, which only feeds the days after it.
-        days = commit.read(_RECENT_COUNTERS).withColumn("date", F.greatest("date", recent.first))
+        days = _still_needed(read_items(commit, _RECENT_COUNTERS), recent)
+        days = days.withColumn("date", F.greatest("date", recent.first))
         items = series_of_counters(days, recent)
         series = forecast.category_series(items, tables.scan_products(store.latest()), ["itemsoldcntshow"])
         _, forecasts = forecast.category_forecast(series, window, horizon)
         commit.replace(FORECASTS, forecasts.drop("measure"))
         commit.mark(f"{FORECASTS}_days", calendar.as_text())
 
-    return fold_into(output, FORECASTS, stream_table(store.spark, landing, tables.LOG), fold, interval)
+    return fold_files_into(output, FORECASTS, landing, tables.LOG, fold, interval)
+
+
+def _still_needed(logged: DataFrame, recent: Calendar) -> DataFrame:
+    """Each item's logged days among the recent ones, and the one that carries into them."""
+    superseded = F.lead("date").over(by_date("itemid")) <= recent.first
+    return logged.withColumn("superseded", superseded).where("superseded IS NOT TRUE").drop("superseded")

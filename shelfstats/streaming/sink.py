@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.dates import week_start
+from shelfstats.sources.landing import paths_of, scan_table, stream_landed_files
+from shelfstats.sources.layers import read_items, write_items
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
+Fold = Callable[[Commit, DataFrame], None]
+
 
 def for_each_batch(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], interval: str | None
@@ -28,27 +32,36 @@ def for_each_batch(
     )
 
 
-def fold_into(
-    store: Store, name: str, stream: DataFrame, fold: Callable[[Commit, DataFrame], None], interval: str | None
-) -> StreamingQuery:
-    """Call ``fold`` with a commit and each micro-batch.
-
-    Spark repeats the last batch after a crash. Its number is committed along with its effects, so a
-    repeat is recognized and skipped.
-    """
-    mark = f"{name}_batch"
+def fold_into(store: Store, name: str, stream: DataFrame, fold: Fold, interval: str | None) -> StreamingQuery:
+    """Call ``fold`` with a commit and each micro-batch of a stream that has stateful operators."""
 
     def handle(batch: DataFrame, number: int) -> None:
         # Stateful operators must run exactly once per batch, even for a batch that is then skipped.
-        rows = materialize(batch, store.spark)
-        if number > store.mark(mark, -1):
-            with store.commit() as commit:
-                fold(commit, rows)
-                commit.mark(mark, number)
+        _fold_once(store, name, number, fold, materialize(batch, store.spark))
 
     return for_each_batch(stream, store, name, handle, interval)
 
 
+def fold_files_into(
+    store: Store, name: str, landing: str, table: str, fold: Fold, interval: str | None
+) -> StreamingQuery:
+    """Call ``fold`` with a commit and the rows of each micro-batch of landed files, which it reads where they lie."""
+
+    def handle(landed: DataFrame, number: int) -> None:
+        _fold_once(store, name, number, fold, scan_table(store.spark, paths_of(landed), table))
+
+    return for_each_batch(stream_landed_files(store.spark, landing), store, name, handle, interval)
+
+
+def _fold_once(store: Store, name: str, number: int, fold: Fold, rows: DataFrame) -> None:
+    """Spark repeats the last batch after a crash. Its number is committed with its effects, so a repeat is skipped."""
+    mark = f"{name}_batch"
+    if number > store.mark(mark, -1):
+        with store.commit() as commit:
+            fold(commit, rows)
+            commit.mark(mark, number)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
     """Each key once, with aggregate ``values`` over its rows in the micro-batch that first brought it.
 
@@ -60,13 +73,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: Column) -> D
     return batches.agg(*values, is_first).where("is_first").drop("is_first")
 
 
-def add_to_totals(commit: Commit, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add the rows' other columns to a stored table of sums per key."""
-    commit.replace(table, _sums(rows, commit.read_if_present(table), keys))
+def add_to_item_totals(commit: Commit, table: str, rows: DataFrame) -> None:
+    """Add the rows' other columns to a stored table of sums per item, writing only their own items."""
+    write_items(commit, table, _sums(rows, read_items(commit, table, among=rows), ["itemid"]))
 
 
 def add_to_daily_totals(commit: Commit, table: str, rows: DataFrame, date: str, key: str, weeks: list) -> None:
-    """Like :func:`add_to_totals` per date and key, but rewriting only the ``weeks`` that the rows can touch."""
+    """Add the rows' other columns to stored sums per date and key, rewriting only the ``weeks`` that they can touch."""
     stored = commit.read(table).where(F.col("week_start").isin(weeks)) if commit.has(table) else None
     dated = rows.withColumn("week_start", week_start(F.col(date)))
     commit.replace_partitions(table, _sums(dated, stored, ["week_start", date, key]), ["week_start"])

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstats.sources import schemas, tables
+from shelfstats.sources import layers, schemas, tables
 from shelfstats.sources.replay import split_into_deliveries
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import MissingTableError, Store
@@ -39,6 +39,31 @@ def test_replaced_folders_are_listed_as_unused(spark, output):
     assert all(folder in path for path in replaced.inputFiles())
 
 
+def test_a_replaced_partition_of_a_write_that_is_still_in_use_is_listed_as_unused(spark, output):
+    output.publish("log", _log(spark, 1, 2), partition_by=["date"])
+    with output.commit() as commit:
+        commit.replace_partitions("log", _log(spark, 2), partition_by=["date"])
+    (folder,) = output.unused_folders()
+    assert folder.endswith(f"date={day(2)}")
+    assert not any(folder in path for path in output.read("log").inputFiles())
+
+
+@pytest.mark.parametrize(("n_items", "is_copied"), [(3, True), (50_000, False)])
+def test_layers_are_merged_without_losing_the_newest_rows(spark, output, monkeypatch, n_items, is_copied):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 3)
+    for value, ids in enumerate([(0, n_items), (0, 2), (1, 2), (0, 1), (0, 1)]):
+        rows = spark.range(*ids, numPartitions=1).toDF("itemid").withColumn("value", F.lit(value))
+        with output.commit() as commit:
+            layers.write_items(commit, "state", rows)
+    assert values(layers.read_items(output, "state", among=spark.range(3).toDF("itemid")), "itemid value") == [
+        (0, 4),
+        (1, 2),
+        (2, 0),
+    ]
+    assert output.n_writes("state") <= 3
+    assert (2 in values(output.read_added("state", since_version=1), "itemid")) == is_copied
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, output):
     outdated = Store(spark, output.root)
     output.publish("numbers", spark.range(3))

@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfstats.jobs import tracking
 from shelfstats.plans import streams as plans
@@ -49,7 +50,7 @@ def test_an_older_listing_that_arrives_late_only_moves_first_seen(spark, output,
     rows = table(spark, "observations", "seq itemid date price", [(5, 1, day(3), None), (9, 1, day(1), 7.0)])
     for delivery in ("seq = 5", "seq = 9"):
         output = deliver(output, items.start_latest_listings, rows.where(delivery))
-    assert values(output.read(items.LATEST_LISTINGS), "first_seen last_seen price") == [(day(1), day(3), None)]
+    assert values(items.read_latest_listings(output), "first_seen last_seen price") == [(day(1), day(3), None)]
 
 
 def test_a_file_written_long_ago_still_counts_when_it_lands(spark, output, tmp_path, deliver):
@@ -58,7 +59,7 @@ def test_a_file_written_long_ago_still_counts_when_it_lands(spark, output, tmp_p
     land(rows.where("seq = 2"), str(tmp_path / "landing"), name="old")
     for path in (tmp_path / "landing" / "old").iterdir():
         os.utime(path, (10**9, 10**9))
-    assert values(deliver(output, items.start_latest_listings).read(items.LATEST_LISTINGS), "itemid") == [1, 2]
+    assert values(items.read_latest_listings(deliver(output, items.start_latest_listings)), "itemid") == [1, 2]
 
 
 def test_pages_count_once_in_any_order_of_delivery(spark, output, awkward_dir, deliver):
@@ -120,3 +121,26 @@ def test_a_running_stream_picks_up_each_delivery(spark, output, tmp_path):
     finally:
         query.stop()
     assert values(output.read(items.PRICE_ALERTS), "seq earlier_low") == [(1, 10.0), (3, 9.0)]
+
+
+@pytest.mark.parametrize(
+    ("start", "needs_snapshot", "source", "state"),
+    [
+        (items.start_changes, True, "observations", "item_states"),
+        (items.start_latest_listings, False, "observations", "latest_listings"),
+        (items.start_price_alerts, False, "product_changes", "item_lows"),
+        (sales.start_best_sellers, True, "product_changes", "item_sales"),
+        (sales.start_forecasts, True, "product_changes", "recent_counters"),
+    ],
+)
+def test_a_delivery_writes_state_for_its_own_items_only(spark, output, deliver, start, needs_snapshot, source, state):
+    def rows(name: str, n_items: int, number: int):
+        template = table(spark, name, "date itemsoldcntshow", [(day(number), number)])
+        numbered = template.withColumn("itemid", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_items))))
+        return numbered.withColumn("seq", F.col("itemid") + number * 10**6)
+
+    output.publish(tables.SNAPSHOT, rows("product", 100_000, 0))
+    start = partial(start, output) if needs_snapshot else start
+    filled = deliver(output, start, rows(source, 100_000, 1))
+    updated = deliver(filled, start, rows(source, 10, 2))
+    assert set(values(updated.read_added(state, filled.version), "itemid")) == set(range(1, 11))

@@ -1,7 +1,8 @@
 """The collector: from landed catalog pages to the change log, the snapshot and the quarantine.
 
 A run must have landed whole before it is ingested. Any number of runs is handled in one pass, with
-the same result as one by one.
+the same result as one by one. The store records the landed files that a job has read, so that its
+next call opens only new ones.
 """
 
 import logging
@@ -13,16 +14,21 @@ from shelfstats.jobs.tracking import log_changes, settle_snapshot
 from shelfstats.operators import listings
 from shelfstats.operators.changes import find_changes, new_items
 from shelfstats.operators.sequence import continue_sequence
-from shelfstats.sources import tables
-from shelfstats.sources.landing import scan_responses
+from shelfstats.sources import schemas, tables
+from shelfstats.sources.landing import landed_files, paths_of, runs_by_file, scan_responses
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
 QUARANTINE = "quarantine"
 BROKEN_LINES = "broken_lines"
 OBSERVATIONS = "observations"
+INGESTED_FILES = "ingested_files"
+COLLECTED_FILES = "collected_files"
 
-# A mark: the ids of the runs whose changes are in the log.
+# The reason under which the listings of a run that came after a newer one are quarantined.
+LATE_RUN = "late_run"
+
+# A mark: the ids of the runs that are in the log or, if they came late, in the quarantine.
 INGESTED_RUNS = "ingested_runs"
 
 _log = logging.getLogger(__name__)
@@ -30,7 +36,12 @@ _log = logging.getLogger(__name__)
 
 def ingest_landing(store: Store, landing: str, sold_mode: str = "compat", insert_new: bool = False) -> None:
     """Ingest the runs in a landing folder that the store has not seen."""
-    ingest_responses(store, scan_responses(store.spark, landing), sold_mode, insert_new)
+    new_files = _unread(store, INGESTED_FILES, landed_files(store.spark, landing))
+    if paths := paths_of(new_files):
+        ingest_responses(store, scan_responses(store.spark, paths), sold_mode, insert_new)
+        with store.commit() as commit:
+            commit.append(INGESTED_FILES, new_files)
+    settle_snapshot(store)
 
 
 def ingest_responses(
@@ -38,7 +49,8 @@ def ingest_responses(
 ) -> None:
     """Log the changes of the runs that the store has not seen, then update the snapshot.
 
-    Items that the snapshot lacks are ignored unless ``insert_new`` is set.
+    Items that the snapshot lacks are ignored unless ``insert_new`` is set. A run that is older than
+    one already ingested would move the snapshot back and invent sales, so it is quarantined instead.
     """
     log_runs(store, responses, sold_mode, insert_new)
     settle_snapshot(store)
@@ -53,6 +65,9 @@ def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", inse
     content, runs = _read_runs(store, pending, sold_mode)
     if not runs:
         return
+    if late := [run for run in runs if run < max(ingested, default=run)]:
+        _log.warning("Runs %s came after run %d; see the table %s", late, max(ingested), QUARANTINE)
+        content = _reject_runs(content, late)
     observed = listings.accepted_listings(content)
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
@@ -66,12 +81,26 @@ def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", inse
 
 
 def collect_observations(store: Store, landing: str, sold_mode: str = "compat") -> None:
-    """Store the typed listings of all landed runs by date, replacing those of runs stored before."""
-    content, runs = _read_runs(store, scan_responses(store.spark, landing), sold_mode)
+    """Store the typed listings of the newly landed runs by date, replacing what was stored of those runs.
+
+    Pages that were fetched again may land beside their run's earlier files; they then replace only themselves.
+    """
+    landed = landed_files(store.spark, landing)
+    new_files = _unread(store, COLLECTED_FILES, landed)
+    paths = paths_of(new_files)
+    if not paths and store.has(OBSERVATIONS):
+        return
+    content, runs = _read_runs(store, scan_responses(store.spark, paths), sold_mode)
+    continued = _continued_runs(store, landed, runs)
+    partitions = {OBSERVATIONS: ["date", "batch_id"], QUARANTINE: ["batch_id"]}
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
         _drop_runs(commit, OBSERVATIONS, runs)
-        commit.append(OBSERVATIONS, listings.accepted_listings(content), partition_by=["date", "batch_id"])
+        commit.append(OBSERVATIONS, listings.accepted_listings(content), partitions[OBSERVATIONS])
+        for name in partitions if continued else ():
+            stored = store.read(name).where(F.col("batch_id").isin(continued))
+            commit.append(name, stored.join(content, listings.PAGE_KEY, "left_anti"), partitions[name])
+        commit.append(COLLECTED_FILES, new_files.join(runs_by_file(store.spark, paths), "uri", "left"))
 
 
 def quarantine_responses(store: Store, responses: DataFrame, sold_mode: str = "compat") -> None:
@@ -81,6 +110,25 @@ def quarantine_responses(store: Store, responses: DataFrame, sold_mode: str = "c
         _quarantine_runs(commit, content, runs)
 
 
+def _unread(store: Store, record: str, landed: DataFrame) -> DataFrame:
+    """The landed files that the table ``record`` lacks, or has with another size or time."""
+    return landed.join(store.read(record), landed.columns, "left_anti") if store.has(record) else landed
+
+
+def _continued_runs(store: Store, landed: DataFrame, runs: list[int]) -> list[int]:
+    """Those of the runs that also have pages in a file that was collected before and is still there."""
+    if not store.has(COLLECTED_FILES):
+        return []
+    earlier = store.read(COLLECTED_FILES).join(landed, landed.columns, "left_semi")
+    return listings.list_runs(earlier.select(F.explode("runs").alias("batch_id")).where(F.col("batch_id").isin(runs)))
+
+
+def _reject_runs(content: DataFrame, runs: list[int]) -> DataFrame:
+    is_late = F.col("batch_id").isin(runs) & (F.col("pos") != listings.WHOLE_PAGE) & F.col("reject_reason").isNull()
+    rejected = {"reject_reason": F.lit(LATE_RUN), "payload": F.to_json(F.struct(*schemas.LISTING.names))}
+    return content.withColumns({name: F.when(is_late, new).otherwise(F.col(name)) for name, new in rejected.items()})
+
+
 def _read_runs(store: Store, responses: DataFrame, sold_mode: str) -> tuple[DataFrame, list[int]]:
     """Parse the responses, once, into their content and the ids of their runs."""
     content = materialize(listings.read_pages(responses, sold_mode))

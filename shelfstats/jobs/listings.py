@@ -1,5 +1,7 @@
 """Stored tables of typed listings: the strictly checked one, and the archive of all sources."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +15,30 @@ ACCEPTED_LISTINGS = "accepted_listings"
 DELIVERY_VERDICTS = "delivery_verdicts"
 ARCHIVE = "listing_archive"
 
+_DELIVERY = ["date", "category"]
+
 
 def gate_listings(store: Store, raw: DataFrame, sold_mode: str = "compat", fail_on_bad: bool = False) -> None:
     """Store the typed rows of the deliveries, by date and category, that have no unreadable value.
 
     With ``fail_on_bad``, any such value raises instead, naming its row and column, and nothing is
-    stored. Otherwise the results replace those stored for the same dates.
+    stored. Otherwise each delivery replaces what was stored for its own date and category.
     """
     typed = listings.read_values(raw, sold_mode)
     if fail_on_bad:
         listings.require_readable(typed)
     typed = materialize(typed.drop("shown").distinct())
     verdicts = materialize(listings.delivery_verdicts(typed))
-    delivery = ["date", "category"]
-    accepted = Slices(typed, delivery, ["seq"]).join(typed, verdicts.where("accepted"), "left_semi")
-    dates = verdicts.agg(F.collect_set(F.col("date").cast("string"))).first()[0]
+    accepted = Slices(typed, _DELIVERY, ["seq"]).join(typed, verdicts.where("accepted"), "left_semi")
+    accepted, dates = accepted.select(*schemas.OBSERVATIONS.names), _dates(verdicts)
+    if store.has(DELIVERY_VERDICTS):
+        stored, judged = (_on(store.read(name), dates) for name in (ACCEPTED_LISTINGS, DELIVERY_VERDICTS))
+        accepted = accepted.unionByName(Slices(stored, _DELIVERY, ["seq"]).join(stored, verdicts, "left_anti"))
+        verdicts = verdicts.unionByName(judged.join(verdicts, _DELIVERY, "left_anti"))
     with store.commit() as commit:
         commit.replace_partitions(DELIVERY_VERDICTS, verdicts, partition_by=["date"])
-        commit.drop_partitions(ACCEPTED_LISTINGS, lambda partition: partition["date"] in dates)
-        commit.append(ACCEPTED_LISTINGS, accepted.select(*schemas.OBSERVATIONS.names), partition_by=["date"])
+        commit.drop_partitions(ACCEPTED_LISTINGS, lambda partition: partition["date"] in map(str, dates))
+        commit.append(ACCEPTED_LISTINGS, accepted, partition_by=["date"])
 
 
 def archive_listings(
@@ -42,8 +49,8 @@ def archive_listings(
 ) -> None:
     """Load the readable listings of the given sources into one archive.
 
-    A load replaces what the archive held from the same source for the same dates, so repeating it
-    adds nothing.
+    Each row keeps its ``place`` in its source: its run, page and position, or its ``seq``. Only rows
+    that the archive lacks are appended, so loads may be split, overlap or be repeated.
     """
     typed = {}
     if responses is not None:
@@ -54,6 +61,22 @@ def archive_listings(
         typed["observations"] = observations.distinct()
     if not typed:
         raise ValueError("Give at least one source to archive")
-    batches = (rows.select(F.lit(source).alias("source"), *schemas.LISTING.names) for source, rows in typed.items())
+    rows = listings.union_batches(*(_as_archived(source, rows) for source, rows in typed.items()))
+    if store.has(ARCHIVE):
+        rows = materialize(rows)
+        rows = rows.subtract(_on(store.read(ARCHIVE), _dates(rows)).where(F.col("source").isin(list(typed))))
     with store.commit() as commit:
-        commit.replace_partitions(ARCHIVE, listings.union_batches(*batches), partition_by=["source", "date"])
+        commit.append(ARCHIVE, rows, partition_by=["source", "date"])
+
+
+def _as_archived(source: str, rows: DataFrame) -> DataFrame:
+    place = F.concat_ws("/", *(listings.LISTING_KEY if source == "responses" else ["seq"]))
+    return rows.select(F.lit(source).alias("source"), *schemas.LISTING.names, place.alias("place"))
+
+
+def _dates(rows: DataFrame) -> list[datetime.date]:
+    return rows.agg(F.collect_set("date")).first()[0]
+
+
+def _on(rows: DataFrame, dates: list[datetime.date]) -> DataFrame:
+    return rows.where(F.col("date").isin(dates))

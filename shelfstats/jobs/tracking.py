@@ -21,6 +21,8 @@ from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
 REJECTED_LISTINGS = "rejected_listings"
+# The items that joined the snapshot, each with the seq of the listing that it was first seen in.
+ADMITTED_ITEMS = "admitted_items"
 
 # Marks: the log's highest seq, and the store version after which the log is ahead of the snapshot.
 LAST_LOGGED_SEQ = "last_logged_seq"
@@ -78,7 +80,15 @@ def _track(store: Store, commit: Commit, observations: DataFrame, insert_new: bo
     product = tables.scan_products(store)
     log_changes(store, commit, detect_changes(observations, product, insert_new), ["seq"])
     if insert_new:
-        commit.append(tables.SNAPSHOT, new_items(observations, product))
+        _admit(commit, materialize(new_items(observations, product)), product)
+
+
+def _admit(commit: Commit, items: DataFrame, product: DataFrame) -> None:
+    """Add items to the snapshot in their order, moving their ``seq`` past its last if need be."""
+    first_new, last_stored = items.agg(F.min("seq")).first()[0], product.agg(F.max("seq")).first()[0]
+    shift = 0 if None in (first_new, last_stored) else max(last_stored + 1 - first_new, 0)
+    commit.append(tables.SNAPSHOT, items.withColumn("seq", F.col("seq") + shift))
+    commit.append(ADMITTED_ITEMS, items.select("itemid", F.col("seq").alias("listing_seq")))
 
 
 def track_observations(store: Store, observations: DataFrame, insert_new: bool = False) -> None:

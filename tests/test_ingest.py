@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,51 @@ def test_collecting_a_run_again_replaces_only_that_run(spark, output, tmp_path):
     assert output.read(ingest.QUARANTINE).isEmpty()
 
 
+def test_a_run_that_comes_after_a_newer_one_is_quarantined(spark, one_item):
+    counters = []
+    for run, sold in ((2, "30"), (1, "20"), (3, "31")):
+        ingest.ingest_responses(one_item, _runs(spark, (run, _listing(1, sold))))
+        counters += values(tables.scan_products(one_item), "itemsoldcntshow")
+    assert counters == [30, 30, 31]
+    assert values(tables.scan_changes(one_item), "previous_sold itemsoldcntshow") == [(0, 30), (30, 31)]
+    ((run, reason, payload),) = values(one_item.read(ingest.QUARANTINE), "batch_id reason payload")
+    assert (run, reason, json.loads(payload)["itemsoldcntshow"]) == (1, ingest.LATE_RUN, 20)
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_landing, ingest.collect_observations])
+def test_a_later_call_opens_only_the_new_deliveries(spark, one_item, tmp_path, monkeypatch, job):
+    landing, opened, scan = str(tmp_path / "landing"), [], ingest.scan_responses
+
+    def watched_scan(session, paths):
+        responses = scan(session, paths)
+        opened.append({unquote(Path(path).parent.name) for path in responses.inputFiles()})
+        return responses
+
+    monkeypatch.setattr(ingest, "scan_responses", watched_scan)
+    for run in (1, 2):
+        land(_runs(spark, (run, _listing(1, str(run)))), landing, "json", name=f"run [{run}]")
+        job(one_item, landing)
+    version = one_item.version
+    job(one_item, landing)
+    assert opened == [{"run [1]"}, {"run [2]"}]
+    assert one_item.version == version
+
+
+def test_a_page_that_is_fetched_again_replaces_only_itself(spark, output, tmp_path):
+    landing = str(tmp_path / "landing")
+    for pages in ([(1, body(_listing(1, "1"))), (2, "{cut off")], [(2, body(_listing(2, "2")))]):
+        land(table(spark, "responses", "page body", pages), landing, "json")
+        ingest.collect_observations(output, landing)
+    assert values(output.read(ingest.OBSERVATIONS), "page itemid") == [(1, 1), (2, 2)]
+    assert output.read(ingest.QUARANTINE).isEmpty()
+
+
+def test_new_items_never_repeat_a_stored_seq(spark, one_item):
+    tracking.track_observations(one_item, table(spark, "observations", "itemid", [(8,), (7,)]), insert_new=True)
+    assert values(tables.scan_products(one_item), "seq itemid") == [(1, 1), (2, 8), (3, 7)]
+    assert values(one_item.read(tracking.ADMITTED_ITEMS), "listing_seq itemid") == [(1, 8), (2, 7)]
+
+
 def test_raw_listings_are_merged_once(spark, one_item):
     raw = table(spark, "raw_listings", "itemid itemsoldcntshow", [("1", "3"), ("x", "1"), ("2", "4"), ("2", "6")])
     tracking.merge_raw_listings(one_item, raw)
@@ -145,6 +191,22 @@ def test_archiving_a_source_again_adds_no_rows(spark, output):
     assert values(output.read(listing_jobs.ARCHIVE), "source") == ["observations", "observations", "responses"]
 
 
+@pytest.mark.parametrize("loads", [(1, 2, 1), (2, 1, 2)])
+def test_two_runs_of_one_day_are_archived_side_by_side(spark, output, loads):
+    for run in loads:
+        listing_jobs.archive_listings(output, _runs(spark, (run, _listing(run, "1"), *2 * [_listing(9, "1")])))
+    assert values(output.read(listing_jobs.ARCHIVE), "itemid") == [1, 2, 9, 9, 9, 9]
+
+
+@pytest.mark.parametrize("loads", ["aba", "bab"])
+def test_two_terms_of_one_day_pass_the_gate_side_by_side(spark, output, loads):
+    raw = table(spark, "raw_listings", "category", [("a",), ("b",), ("b",)])
+    for term in loads:
+        listing_jobs.gate_listings(output, raw.where(F.col("category") == term))
+    assert values(output.read(listing_jobs.ACCEPTED_LISTINGS), "seq category") == [(1, "a"), (2, "b"), (3, "b")]
+    assert values(output.read(listing_jobs.DELIVERY_VERDICTS), "category n_listings") == [("a", 1), ("b", 2)]
+
+
 def test_an_old_log_is_numbered_by_the_given_columns_however_many_rows_are_alike(sliced, tmp_path):
     rows = [(day(2), 5.0)] * 60 + [(day(1), None), (day(2), None), (day(2), -1.0), (day(1), 7.0)]
     legacy = table(sliced, "product_changes", "date price", rows).drop("seq")

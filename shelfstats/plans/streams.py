@@ -72,7 +72,7 @@ STREAM_CHANGES_SQL = DETECT_CHANGES_SQL
 def stream_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each item's latest listing as observations land."""
     output = _backfill(empty_store(spark), data_dir, "observations", items.start_latest_listings)
-    return output.read(items.LATEST_LISTINGS).drop("seq")
+    return items.read_latest_listings(output).drop("seq")
 
 
 STREAM_LATEST_LISTINGS_SQL = """

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Run ``python -m shelfstats --help`` to list them."""
 
 import argparse
+import datetime
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -9,8 +10,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.functions.listing_text import SOLD_MODES
-from shelfstats.jobs import database, incremental, ingest, learning, listings, maintenance, reports, tracking
+from shelfstats.jobs import (
+    backfill,
+    database,
+    incremental,
+    ingest,
+    learning,
+    listings,
+    maintenance,
+    repair,
+    reports,
+    tracking,
+)
 from shelfstats.operators import forecast
+from shelfstats.operators.sales import category_sales_by_day, filter_category, filter_item, sales_facts
 from shelfstats.plans import catalog
 from shelfstats.session import build_session
 from shelfstats.sources import schemas, tables
@@ -31,6 +44,15 @@ _STREAMS_WITH_SNAPSHOT = {
     "forecasts": sales.start_forecasts,
 }
 
+# The tables that are stored with bookkeeping, and the functions that read them without it.
+_READERS = {
+    collection.HEALTH: collection.read_health,
+    incremental.PANEL: incremental.read_panel,
+    incremental.WEEKLY_SALES: incremental.read_weekly_sales,
+    items.LATEST_LISTINGS: items.read_latest_listings,
+    sales.DAILY_SALES: sales.read_daily_sales,
+}
+
 _OPTIONS = {
     "--store": {"required": True, "help": "folder of the store"},
     "--output": {"help": "folder of the store to publish to (default: the same store)"},
@@ -50,6 +72,11 @@ _OPTIONS = {
     "--fail-on-bad": {"action": "store_true", "help": "fail at the first unreadable value"},
     "--next-week": {"action": "store_true", "help": "predict the week after the log instead of its last"},
     "--as-of": {"help": "day to compare on, as YYYY-MM-DD (default: today)"},
+    "--term": {"required": True, "help": "the one search term to report on"},
+    "--category": {"required": True, "help": "only the rows of exactly this category"},
+    "--item": {"type": int, "help": "only the rows of this item"},
+    "--first": {"type": datetime.date.fromisoformat, "help": "first day, as YYYY-MM-DD (default: the log's first)"},
+    "--last": {"type": datetime.date.fromisoformat, "help": "last day, as YYYY-MM-DD (default: the log's last)"},
     "--window": {"type": int, "default": forecast.WINDOW, "help": "days in the moving average"},
     "--horizon": {"type": int, "default": forecast.HORIZON, "help": "days to forecast"},
     "--interval": {"help": "keep running at this interval, like '10 minutes' (default: catch up and stop)"},
@@ -191,16 +218,42 @@ def _dashboard(call: _Call) -> None:
     reports.refresh_dashboard(*call.open_store_and_output())
 
 
-@_command("--store", "--output", "--as-of")
+@_command("--store", "--output", "--as-of", optional=["--term"])
 def _tracker(call: _Call) -> None:
     """Publish every tracked term's cards, daily sales and ranked sales."""
-    reports.refresh_category_tracker(*call.open_store_and_output(), call.as_of)
+    reports.refresh_category_tracker(*call.open_store_and_output(), call.as_of, call.term)
 
 
-@_command("--store", "--output", "--window", "--horizon")
+@_command("--store", "--output", "--window", "--horizon", optional=["--term"])
 def _trends(call: _Call) -> None:
     """Publish every tracked term's moving averages, forecasts and top items."""
-    reports.refresh_future_trends(*call.open_store_and_output(), call.window, call.horizon)
+    reports.refresh_future_trends(*call.open_store_and_output(), call.window, call.horizon, call.term)
+
+
+@_command("--store", "--output", "--term", "--as-of", "--window", "--horizon")
+def _term_report(call: _Call) -> None:
+    """Publish the tracker and the trends of one term."""
+    reports.report_on_term(*call.open_store_and_output(), call.term, call.as_of, call.window, call.horizon)
+
+
+@_command("--store", "--category", "--write")
+def _daily_sales(call: _Call) -> None:
+    """Print or export one category's units per day."""
+    store = call.open_store()
+    facts = sales_facts(tables.scan_changes(store), tables.scan_products(store))
+    call.deliver(category_sales_by_day(facts, call.category).orderBy("date"))
+
+
+@_command("--store", "--output", "--first", "--last", "--window")
+def _backfill_panel(call: _Call) -> None:
+    """Build or rebuild the daily panel and the item series between two dates."""
+    backfill.backfill_panel(*call.open_store_and_output(), call.first, call.last, call.window)
+
+
+@_command("--store", "--output")
+def _repair_log(call: _Call) -> None:
+    """Publish the log in date order with unbroken previous values."""
+    repair.repair_log(*call.open_store_and_output())
 
 
 @_command("--store", "--output")
@@ -260,10 +313,14 @@ def _list_unused(call: _Call) -> None:
         print(folder)
 
 
-@_command("table", "--store", "--write")
+@_command("table", "--store", "--write", "--item", optional=["--category"])
 def _show(call: _Call) -> None:
     """Print or export a stored table."""
-    call.deliver(call.open_store().read(call.table))
+    store = call.open_store()
+    rows = _READERS[call.table](store) if call.table in _READERS and store.has(call.table) else store.read(call.table)
+    if call.category is not None:
+        rows = filter_category(rows, call.category)
+    call.deliver(rows if call.item is None else filter_item(rows, call.item))
 
 
 @_command("query", "--data", "--write")

@@ -1,34 +1,41 @@
-"""Derived tables that are kept current from the log's new rows, rewriting only the dates they touch.
+"""Derived tables that are kept current from the log's new rows, writing only what those touch.
 
 Each job remembers the highest ``seq`` that it has merged. It can be handed the whole log or any
 increment of it, and rows that it has seen count once.
 """
 
 import datetime
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import from_last_row
+from shelfstats.functions.aggregates import from_last_row, sum_or_zero
 from shelfstats.jobs.tracking import rows_after_mark
-from shelfstats.operators.calendar import Calendar, list_weeks
+from shelfstats.operators.calendar import Calendar, item_calendar, list_weeks
 from shelfstats.operators.panel import FILLED, daily_panel
 from shelfstats.operators.sales import merge_weekly_sales
 from shelfstats.operators.skew import Slices, lookup
+from shelfstats.operators.snapshot import first_row_per_item
+from shelfstats.sources.layers import read_items, write_items
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
 WEEKLY_SALES = "weekly_sales"
 PANEL = "daily_panel"
 
-# The panel job's own state: the log rows merged so far, and when each item's columns first had values.
+# The panel job's own state: the log rows merged so far, each item's category and the days on which its
+# columns first had values, and the days from which a later layer overrides an item's panel rows.
 _MERGED_LOG = "daily_panel_log"
-_FIRST_VALUES = "daily_panel_first_values"
+_ITEMS = "daily_panel_items"
+_OVERRIDES = "daily_panel_overrides"
 
-# Marks: how far each table has merged the log, and the days that the panel spans.
+# Marks: how far each table has merged the log, the days that the panel spans, and its overridden item-days.
 _WEEKLY_SEQ = "weekly_sales_seq"
 _PANEL_SEQ = "daily_panel_seq"
 _PANEL_DAYS = "daily_panel_days"
+_OVERRIDDEN_DAYS = "daily_panel_overridden_days"
 
 _ONE_DAY = datetime.timedelta(days=1)
 
@@ -52,65 +59,102 @@ def read_weekly_sales(store: Store) -> DataFrame:
 
 
 def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
-    """Bring the stored daily panel up to date with new log rows: new days, new items and late rows."""
+    """Bring the stored daily panel up to date with new days, new items, late rows and changed categories.
+
+    New days are written for all items. Days that are already stored are written again only for the items that they
+    change for, and override the old rows when the panel is read with :func:`read_panel`. The table is rewritten once
+    more than half of it has been overridden.
+    """
     fresh, last_seq = rows_after_mark(store, _PANEL_SEQ, changes)
-    if last_seq is None and store.has(PANEL):
-        return
-    added = Calendar.of(fresh)
     stored = Calendar.parse(store.mark(_PANEL_DAYS))
-    calendar = added.union(stored)
+    calendar = Calendar.of(fresh).union(stored)
+    revised = materialize(_revised_items(fresh, product, read_items(store, _ITEMS), stored, calendar))
+    stale_days = F.when(F.col("was_stored"), F.datediff(stored.last, F.greatest("since", stored.first)) + 1)
+    n_revised, n_stale = revised.agg(F.count("*"), sum_or_zero(stale_days)).first()
+    if last_seq is None and not n_revised and store.has(PANEL):
+        return
+
+    layer, n_overridden = F.lit(store.version + 1), store.mark(_OVERRIDDEN_DAYS, 0) + n_stale
     with store.commit() as commit:
         commit.append(_MERGED_LOG, fresh)
-        commit.replace(_FIRST_VALUES, _first_values(fresh, store.read_if_present(_FIRST_VALUES)))
-        if added.first_day == calendar.first_day:
-            commit.replace(PANEL, daily_panel(commit.read(_MERGED_LOG), product, calendar), ["date"])
+        write_items(commit, _ITEMS, revised.select("itemid", "category", *FILLED))
+        if stored.n_days:
+            parts = list(_added_days(read_panel(store), fresh, product, revised, stored, calendar))
+            parts += [_revised_days(commit.read(_MERGED_LOG), product, revised, calendar)] if n_revised else []
         else:
-            _revise_panel(commit, product, calendar, since=min(added.first_day, stored.last_day + _ONE_DAY))
-        commit.mark(_PANEL_SEQ, last_seq)
+            parts = [daily_panel(fresh, product)]
+        commit.append(PANEL, reduce(DataFrame.unionByName, parts).withColumn("layer", layer), ["date"])
+        if n_stale:
+            commit.append(_OVERRIDES, revised.where("was_stored").select("itemid", "since", layer.alias("layer")))
+        if n_stale and 2 * n_overridden > read_items(commit, _ITEMS).count() * calendar.n_days:
+            commit.replace(PANEL, read_panel(commit).withColumn("layer", layer), ["date"])
+            commit.drop_writes(_OVERRIDES, first=0)
+            n_overridden = 0
+        commit.mark(_OVERRIDDEN_DAYS, n_overridden)
+        commit.mark(_PANEL_SEQ, store.mark(_PANEL_SEQ) if last_seq is None else last_seq)
         commit.mark(_PANEL_DAYS, calendar.as_text())
 
 
-def _first_values(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Per item, the first date with a value in each filled column, and whether ``fresh`` moved one up."""
-    dates = (F.when(F.col(name).isNotNull(), F.col("date")).alias(name) for name in FILLED)
-    rows = fresh.select("itemid", F.lit(False).alias("was_stored"), *dates)
-    if stored is not None:
-        rows = rows.unionByName(stored.select("itemid", F.lit(True).alias("was_stored"), *FILLED))
-    now = F.struct(*(F.min(name).alias(name) for name in FILLED))
-    before = F.struct(*(F.min(F.when(F.col("was_stored"), F.col(name))).alias(name) for name in FILLED))
-    return rows.groupBy("itemid").agg(
-        *(F.min(name).alias(name) for name in FILLED),
-        F.bool_or("was_stored").alias("was_stored"),
-        (now != before).alias("starts_anew"),
-    )
+def read_panel(state: Store | Commit) -> DataFrame:
+    """The panel that :func:`update_panel` keeps, without the rows that later ones override."""
+    rows = state.read(PANEL)
+    if not state.n_writes(_OVERRIDES):
+        return rows.drop("layer")
 
+    def covers_row(override: Column) -> Column:
+        return (override["layer"] > F.col("layer")) & (override["since"] <= F.col("date"))
 
-def _revise_panel(commit: Commit, product: DataFrame, calendar: Calendar, since: datetime.date) -> None:
-    """Rebuild the days from ``since`` on, starting each item from its stored row of the day before.
+    overrides = state.read(_OVERRIDES).groupBy("itemid").agg(F.collect_list(F.struct("layer", "since")).alias("later"))
+    judged = Slices(rows, ["itemid"], ["date", "change_no"]).join(rows, overrides)
+    return judged.where(F.isnull("later") | ~F.exists("later", covers_row)).drop("layer", "later")
 
-    Earlier days change only for items that start anew, since their first values are filled backwards.
-    If those are all new items, their rows are simply added and the earlier files stay as they are.
-    """
-    log, panel, eve = commit.read(_MERGED_LOG), commit.read(PANEL), since - _ONE_DAY
-    anew = commit.read(_FIRST_VALUES).where("starts_anew")
-    restarted = materialize(anew.select("itemid"))
 
-    def without_restarted(rows: DataFrame, order: list[str]) -> DataFrame:
-        return Slices(rows, ["itemid"], order).join(rows, restarted, "left_anti")
+def _revised_items(
+    fresh: DataFrame, product: DataFrame, items: DataFrame | None, stored: Calendar, calendar: Calendar
+) -> DataFrame:
+    """The items whose rows change on days that are already stored, and ``since`` which day.
 
-    carried = (
-        panel.where(F.col("date") == eve)
-        .groupBy("itemid", "date")
-        .agg(F.max("change_no").alias("seq"), *from_last_row("change_no", *FILLED))
+    That is the day of an item's earliest late row. It is the calendar's first day if the item is new, has another
+    category, or has an earlier first value in some column, since first values are filled backwards.
+    """
+    dates = (F.when(F.col(name).isNotNull(), F.col("date")).alias(name) for name in FILLED)
+    rows = fresh.select("itemid", "date", F.lit(False).alias("was_stored"), F.lit(None).alias("category"), *dates)
+    if items is not None:
+        rows = rows.unionByName(items.withColumn("was_stored", F.lit(True)), allowMissingColumns=True)
+    before = (F.min(F.when(F.col("was_stored"), F.col(name))).alias(name) for name in (*FILLED, "category"))
+    merged = rows.groupBy("itemid").agg(
+        *(F.min(name).alias(name) for name in (*FILLED, "date")),
+        F.bool_or("was_stored").alias("was_stored"),
+        F.struct(*before).alias("before"),
     )
-    continuing = materialize(without_restarted(log.where(F.col("date") >= since).unionByName(carried), ["seq"]))
-    rows = daily_panel(continuing, product, Calendar(eve, calendar.last_day)).where(F.col("date") >= since)
-    restarted_log = materialize(lookup(log, restarted, "itemid", spread_by="seq", how="left_semi"))
-    rows = rows.unionByName(daily_panel(restarted_log, product, calendar))
-
-    if anew.where("was_stored").isEmpty():
-        commit.drop_partitions(PANEL, lambda partition: partition["date"] >= since.isoformat())
-        commit.append(PANEL, rows, ["date"])
-    else:
-        unchanged = without_restarted(panel.where(F.col("date") < since), ["date", "change_no"])
-        commit.replace(PANEL, rows.unionByName(unchanged), ["date"])
+    starts_anew = F.struct(*FILLED, "category") != F.col("before")
+    since = F.when(starts_anew, calendar.first).when(F.col("date") <= stored.last, F.col("date"))
+    described = merged.join(first_row_per_item(product, "category"), "itemid", "left").withColumn("since", since)
+    return described.where(F.col("since").isNotNull()).drop("date", "before")
+
+
+def _revised_days(log: DataFrame, product: DataFrame, revised: DataFrame, calendar: Calendar) -> DataFrame:
+    """The panel of the revised items, from the day on which it changes."""
+    own_log = materialize(lookup(log, revised.select("itemid"), "itemid", spread_by="seq", how="left_semi"))
+    rows = materialize(daily_panel(own_log, product, calendar.clip(revised.agg(F.min("since")).first()[0], None)))
+    dated = Slices(rows, ["itemid"], ["date", "change_no"]).join(rows, revised.select("itemid", "since"))
+    return dated.where(F.col("date") >= F.col("since")).drop("since")
+
+
+def _added_days(
+    panel: DataFrame, fresh: DataFrame, product: DataFrame, revised: DataFrame, stored: Calendar, calendar: Calendar
+) -> Iterator[DataFrame]:
+    """For all other items, the days before and after the stored ones, which follow from the first and the last."""
+
+    def unrevised(rows: DataFrame, spread_by: str) -> DataFrame:
+        return lookup(rows, revised.select("itemid"), "itemid", spread_by, how="left_anti")
+
+    if calendar.first_day < stored.first_day:
+        openings = panel.where((F.col("date") == stored.first) & (F.col("change_no") <= 1))
+        openings = unrevised(openings, "change_no").withColumn("change_no", F.lit(0).cast("long"))
+        yield item_calendar(openings, Calendar(calendar.first_day, stored.first_day - _ONE_DAY))
+    if calendar.last_day > stored.last_day:
+        closings = panel.where(F.col("date") == stored.last).groupBy("itemid", "date")
+        closings = closings.agg(F.max("change_no").alias("seq"), *from_last_row("change_no", *FILLED))
+        continuing = materialize(unrevised(fresh.unionByName(closings), "seq"))
+        yield daily_panel(continuing, product, Calendar(stored.last_day + _ONE_DAY, calendar.last_day))

@@ -1,9 +1,12 @@
 """The published reports.
 
 Each job reads one state of a ``store`` and replaces all of its tables in ``output`` at once. The
-output is a store too, and can be the same one.
+output is a store too, and can be the same one. A report on one term goes to tables of its own, whose
+names begin with ``term_``, and replaces only that term's rows there.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,16 @@ from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.functions.dates import Day
 from shelfstats.jobs.tracking import track_observations
 from shelfstats.operators import forecast, periods, rankings, sales
+from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.series import item_series
+from shelfstats.operators.skew import lookup
+from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.operators.watchlist import flag_tracked_items, keep_tracked
 from shelfstats.sources import tables
 from shelfstats.sources.scratch import materialize
-from shelfstats.sources.store import Store
+from shelfstats.sources.store import Commit, Store
 
+_FOR_ONE_TERM = "term_"
 _FACT_COLUMNS = ("seq", "itemid", "date", "itemsoldcntshow", "price", "diff_sales", "revenue")
 
 
@@ -38,32 +45,93 @@ def refresh_dashboard(store: Store, output: Store) -> None:
         commit.replace("top_products", rankings.top_products(facts, product))
 
 
-def refresh_category_tracker(store: Store, output: Store, as_of: Day = None) -> None:
-    """Publish ``tracker_cards``, ``tracker_daily_sales`` and ``tracker_top_sales`` for all tracked terms."""
-    changes, product, watchlist = tables.scan_changes(store), tables.scan_products(store), tables.scan_watchlist(store)
-    items = flag_tracked_items(product, watchlist)
-    facts = materialize(sales.item_facts(changes).select(*_FACT_COLUMNS).join(items, "itemid"))
-    daily = materialize(sales.category_daily_summary(facts))
-    comparison = periods.period_comparison(daily, changes, as_of)
+def refresh_category_tracker(store: Store, output: Store, as_of: Day = None, term: str | None = None) -> None:
+    """Publish ``tracker_cards``, ``tracker_daily_sales`` and ``tracker_top_sales``, for all tracked terms or one."""
     with output.commit() as commit:
-        commit.replace("tracker_cards", periods.category_kpis(sales.category_totals(facts), comparison, watchlist))
-        commit.replace("tracker_daily_sales", _by_term(keep_tracked(daily, watchlist)).select("term", "date", "sales"))
-        commit.replace("tracker_top_sales", _by_term(rankings.rank_within_categories(facts.where("tracked"))))
+        _write_tracker(commit, _Scope(store, term), as_of)
 
 
 def refresh_future_trends(
-    store: Store, output: Store, window: int = forecast.WINDOW, horizon: int = forecast.HORIZON
+    store: Store, output: Store, window: int = forecast.WINDOW, horizon: int = forecast.HORIZON, term: str | None = None
+) -> None:
+    """Publish ``trend_history``, ``trend_forecasts`` and ``trend_top_items``, for all tracked terms or one."""
+    with output.commit() as commit:
+        _write_trends(commit, _Scope(store, term), window, horizon)
+
+
+def report_on_term(
+    store: Store,
+    output: Store,
+    term: str,
+    as_of: Day = None,
+    window: int = forecast.WINDOW,
+    horizon: int = forecast.HORIZON,
 ) -> None:
-    """Publish ``trend_history``, ``trend_forecasts`` and ``trend_top_items`` for all tracked terms."""
-    product, watchlist = tables.scan_products(store), tables.scan_watchlist(store)
-    items = materialize(item_series(tables.scan_changes(store)))
-    history, _ = forecast.category_forecast(keep_tracked(forecast.category_series(items, product), watchlist), window)
-    candidates = forecast.forecast_candidates(items, product, ["price"], window, horizon)
+    """Publish both the tracker and the trends of one term, picking its rows out of the log only once."""
+    scope = _Scope(store, term)
     with output.commit() as commit:
-        commit.replace("trend_history", _by_term(history))
-        stored_history = commit.read("trend_history")
-        commit.replace("trend_forecasts", forecast.linear_forecast(stored_history, ["term", "measure"], horizon))
-        commit.replace("trend_top_items", _by_term(keep_tracked(forecast.top_forecast_items(candidates), watchlist)))
+        _write_tracker(commit, scope, as_of)
+        _write_trends(commit, scope, window, horizon)
+
+
+def read_term_reports(output: Store, name: str) -> DataFrame:
+    """The table ``name`` of all the terms that were reported on one by one."""
+    return output.read(f"{_FOR_ONE_TERM}{name}").drop("term_key")
+
+
+class _Scope:
+    """What a report covers: all tracked terms, or one term, tracked or not, with only its own items' log rows.
+
+    Dates always come from the whole log, so choosing a term changes none of its values.
+    """
+
+    def __init__(self, store: Store, term: str | None):
+        self.term = term
+        self.whole_log = self.changes = tables.scan_changes(store)
+        self.product = tables.scan_products(store)
+        if term is None:
+            self.watchlist = tables.scan_watchlist(store)
+            return
+        items = first_row_per_item(self.product, "seq", "category", "name")
+        # A card may stand for a category that differs from its term in case.
+        self.product = materialize(sales.lookup_category(items, term).union(sales.filter_category(items, term)))
+        own_items = self.product.select("itemid").distinct()
+        self.changes = materialize(lookup(self.whole_log, own_items, "itemid", spread_by="seq", how="left_semi"))
+        self.watchlist = store.spark.range(1).select(F.lit(term).alias("term"))
+
+    def publish(self, commit: Commit, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the scope's rows of a table, and return them as stored."""
+        if self.term is None:
+            commit.replace(name, rows)
+            return commit.read(name)
+        name, key = f"{_FOR_ONE_TERM}{name}", f"t{hashlib.sha256(self.term.encode()).hexdigest()[:32]}"
+        commit.drop_partitions(name, lambda partition: partition["term_key"] == key)
+        commit.append(name, rows.withColumn("term_key", F.lit(key)), partition_by=["term_key"])
+        return commit.read(name).where(F.col("term_key") == key).drop("term_key")
+
+
+def _write_tracker(commit: Commit, scope: _Scope, as_of: Day) -> None:
+    items = flag_tracked_items(scope.product, scope.watchlist)
+    facts = materialize(sales.item_facts(scope.changes).select(*_FACT_COLUMNS).join(items, "itemid"))
+    daily = materialize(sales.category_daily_summary(facts))
+    comparison = periods.period_comparison(daily, scope.whole_log, as_of)
+    results = {
+        "tracker_cards": periods.category_kpis(sales.category_totals(facts), comparison, scope.watchlist),
+        "tracker_daily_sales": _by_term(keep_tracked(daily, scope.watchlist)).select("term", "date", "sales"),
+        "tracker_top_sales": _by_term(rankings.rank_within_categories(facts.where("tracked"))),
+    }
+    for name, rows in results.items():
+        scope.publish(commit, name, rows)
+
+
+def _write_trends(commit: Commit, scope: _Scope, window: int, horizon: int) -> None:
+    tracked = flag_tracked_items(scope.product, scope.watchlist).where("tracked").select("itemid")
+    items = materialize(item_series(scope.changes, Calendar.of(scope.whole_log), only=tracked))
+    history, _ = forecast.category_forecast(forecast.category_series(items, scope.product), window)
+    history = scope.publish(commit, "trend_history", _by_term(history))
+    scope.publish(commit, "trend_forecasts", forecast.linear_forecast(history, ["term", "measure"], horizon))
+    candidates = forecast.forecast_candidates(items, scope.product, ["price"], window, horizon)
+    scope.publish(commit, "trend_top_items", _by_term(forecast.top_forecast_items(candidates)))
 
 
 def catch_up_and_report(store: Store, output: Store, observations: DataFrame) -> None:

@@ -7,6 +7,7 @@ by the calendar, however busy the key is, so plain windows are safe.
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,6 +57,19 @@ class Calendar:
             return self if self.n_days else other
         return Calendar(min(self.first_day, other.first_day), max(self.last_day, other.last_day))
 
+    def clip(self, first: datetime.date | None, last: datetime.date | None) -> "Calendar":
+        """The part of the range from ``first`` to ``last``; ``None`` leaves that end as it is."""
+        if not self.n_days:
+            return self
+        first, last = max(self.first_day, first or self.first_day), min(self.last_day, last or self.last_day)
+        return Calendar(first, last) if first <= last else Calendar(None, None)
+
+    def months(self) -> list["Calendar"]:
+        """The range, cut at the start of each calendar month."""
+        days = (self.first_day + datetime.timedelta(offset) for offset in range(self.n_days))
+        months = (list(month) for _, month in groupby(days, lambda day: day.month))
+        return [Calendar(month[0], month[-1]) for month in months]
+
     def with_eve(self) -> "Calendar":
         """The range that starts one day earlier."""
         return Calendar(self.first_day - datetime.timedelta(1), self.last_day) if self.n_days else self

@@ -7,6 +7,7 @@ from shelfstats.functions.aggregates import from_first_row, from_last_row
 from shelfstats.functions.dates import date_spine
 from shelfstats.functions.measures import units_sold
 from shelfstats.operators.calendar import Calendar, by_date, days_around, earlier_days
+from shelfstats.operators.changes import OBSERVED, compare_with_state
 from shelfstats.operators.skew import Slices, latest, scan
 from shelfstats.sources import schemas
 
@@ -82,6 +83,19 @@ def chain_breaks(changes: DataFrame) -> DataFrame:
     )
 
 
+def replay_log(changes: DataFrame) -> DataFrame:
+    """The log with the previous values that its rows would have had, had they been observed in date order.
+
+    An item starts from the previous values of its first appended row. ``changed`` says whether a row still changes
+    anything, ``logged`` holds the previous values that it had, and ``relinked`` says whether those were different.
+    """
+    previous = F.struct("previous_price", "previous_sold")
+    starts = changes.select("seq", "itemid", F.col("previous_price").alias("price"), "previous_sold")
+    starts = starts.withColumnRenamed("previous_sold", "itemsoldcntshow")
+    observed = changes.select("seq", *OBSERVED, previous.alias("logged"))
+    return compare_with_state(observed, starts, ["date", "seq"]).withColumn("relinked", previous != F.col("logged"))
+
+
 def counter_moves(changes: DataFrame) -> DataFrame:
     """Per logged item-day, its ``top`` counter, and the ``units`` and ``previous_sold`` of its first row."""
     return changes.groupBy("itemid", "date").agg(

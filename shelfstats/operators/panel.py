@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import first_known, sum_or_zero
+from shelfstats.functions.aggregates import first_known, last_known, sum_or_zero
 from shelfstats.functions.dates import date_spine
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.skew import Slices, latest, scan, total
@@ -40,6 +40,31 @@ def backward_fill(
     return forward_fill(rows, keys, reversed_order, columns)
 
 
+def fill_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`forward_fill` and then :func:`backward_fill`, in one scan; the ``order`` columns hold no nulls.
+
+    All that is left to fill backwards is a group's first known value, so that goes ahead of the group as a row.
+    """
+    firsts = rows.groupBy(*keys).agg(*(first_known(F.col(name), F.struct(*order)).alias(name) for name in columns))
+    led = rows.unionByName(materialize(firsts), allowMissingColumns=True)
+    earlier = {f"earlier_{name}": latest(F.col(name)) for name in columns}
+    filled = {name: F.coalesce(name, f"earlier_{name}") for name in columns}
+    scanned = Slices(rows, keys, order).scan(led, **earlier)
+    return scanned.where(F.col(order[0]).isNotNull()).withColumns(filled).drop(*earlier)
+
+
+def opening_values(columns: Sequence[str], calendar: Calendar | None) -> list[Column]:
+    """Aggregates for the values that an item enters the calendar with: its last known before, else its first."""
+    order = F.struct("date", "seq")
+
+    def opening(value: Column) -> Column:
+        if calendar is None:
+            return first_known(value, order)
+        return F.coalesce(last_known(F.when(F.col("date") < calendar.first, value), order), first_known(value, order))
+
+    return [opening(F.col(name)).alias(name) for name in columns]
+
+
 def align_to_calendar(grid: DataFrame, changes: DataFrame) -> DataFrame:
     """All log rows, plus an otherwise empty row for each item and date of the grid that has none."""
     gaps = grid.join(changes.select("itemid", "date").distinct(), ["itemid", "date"], "left_anti")
@@ -47,20 +72,23 @@ def align_to_calendar(grid: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """The panel over ``calendar``, which must contain the log's dates and by default spans them.
+    """The panel on the days of ``calendar``, which by default spans the log's dates.
 
-    ``change_no`` numbers an item's log rows within a day and is 0 on added rows.
+    A narrower calendar changes no value and leaves out no item. ``change_no`` numbers an item's log rows
+    within a day and is 0 on added rows.
 
     Only the sparse log is shuffled. Each item gets two extra rows, just before and just after the
     calendar, that hold its category and its first known values. After one ordered scan, every row
     then knows enough to emit itself and the missing days that lead up to it.
     """
-    calendar = calendar or Calendar.of(changes)
-    openings = materialize(
-        changes.groupBy("itemid")
-        .agg(*(first_known(F.col(name), F.struct("date", "seq")).alias(name) for name in FILLED))
-        .join(first_row_per_item(product, "category"), "itemid", "left")
-    )
+    span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    items = changes.groupBy("itemid").agg(*opening_values(FILLED, calendar), *span)
+    items = materialize(items.join(first_row_per_item(product, "category"), "itemid", "left"))
+    if calendar is None:
+        calendar = Calendar(*items.agg(F.min("first_date"), F.max("last_date")).first())
+    else:
+        changes = changes.where(F.col("date").between(calendar.first, calendar.last))
+    openings = items.drop("first_date", "last_date")
     edges = openings.withColumn("date", F.explode(F.array(F.date_sub(calendar.first, 1), F.date_add(calendar.last, 1))))
     rows = changes.select("seq", "itemid", "date", *FILLED).unionByName(edges, allowMissingColumns=True)
 
@@ -95,3 +123,20 @@ def summarize_panel(panel: DataFrame) -> DataFrame:
             sum_or_zero("price").alias("price_sum"),
         )
     )
+
+
+def summarize_months(panel: DataFrame, averages: DataFrame) -> DataFrame:
+    """Per item and calendar month of a stored panel: its days, rows, sums, and its first and last moving average."""
+    month = F.trunc("date", "month").alias("month")
+    sums = panel.groupBy("itemid", month, "category").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("n_rows"),
+        F.sum("itemsoldcntshow").alias("counter_sum"),
+        F.avg("price").alias("mean_price"),
+    )
+    ends = averages.groupBy("itemid", month).agg(
+        F.min_by("sma", "date").alias("opening_sma"), F.max_by("sma", "date").alias("closing_sma")
+    )
+    measures = "n_rows", "counter_sum", "mean_price", "opening_sma", "closing_sma"
+    return sums.join(ends, ["itemid", "month"]).select("itemid", "first_date", "last_date", "category", *measures)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import from_first_row, from_last_row, sum_or_zero
+from shelfstats.functions.aggregates import from_first_row, from_last_row, last_known, sum_or_zero
+from shelfstats.functions.dates import week_start
 from shelfstats.functions.measures import if_positive, snap_to_zero
 from shelfstats.operators.calendar import Calendar, by_date, days_around, fill_days
 from shelfstats.operators.skew import Slices, lowest
@@ -124,6 +125,69 @@ def discount_band_sales(observations: DataFrame, band_width: int = 10) -> DataFr
     )
 
 
+def weekly_revenue_bridge(facts: DataFrame, product: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per category and week after the calendar's first, what leads from the revenue of the week before to its own.
+
+    Items that sold in both weeks add a ``volume_effect``, at the earlier week's mean price, and a ``price_effect``.
+    The others' revenue is gained or lost. Only facts with units and a price count.
+    """
+    weeks = (
+        facts.where((F.col("diff_sales") > 0) & F.col("price").isNotNull())
+        .repartition("itemid")
+        .withColumn("as_prior", F.explode(F.array(F.lit(False), F.lit(True))))
+        .groupBy("itemid", F.date_add(week_start(F.col("date")), 7 * F.col("as_prior").cast("int")).alias("week_start"))
+        .agg(
+            *(
+                F.sum(F.when(F.col("as_prior") == as_prior, F.col(column))).alias(f"{prefix}{name}")
+                for prefix, as_prior in (("prior_", True), ("", False))
+                for name, column in (("units", "diff_sales"), ("revenue", "revenue"))
+            )
+        )
+        .where((F.col("week_start") > calendar.first) & (F.col("week_start") <= calendar.last))
+    )
+    units, prior_units, revenue, prior_revenue = map(F.col, ("units", "prior_units", "revenue", "prior_revenue"))
+    prior_price = prior_revenue / prior_units
+    parts = {
+        "prior_revenue": prior_revenue,
+        "revenue": revenue,
+        "volume_effect": (units - prior_units) * prior_price,
+        "price_effect": revenue - prior_price * units,
+        "gained_revenue": F.when(prior_units.isNull(), revenue),
+        "lost_revenue": F.when(units.isNull(), prior_revenue),
+    }
+    totals = (snap_to_zero(sum_or_zero(part)).alias(name) for name, part in parts.items())
+    return categorize(weeks, product).groupBy("category", "week_start").agg(*totals)
+
+
+def audit_discounts(observations: DataFrame, changes: DataFrame, days: int = 30) -> DataFrame:
+    """The items whose latest listing advertises a discount, with the prices that they really had in the days before.
+
+    Those include the price that was still in force when the days began. ``real_discount`` is measured from the highest
+    of them, and like ``overstated_by`` it is null without any.
+    """
+    price, date = F.col("price"), F.col("date")
+    latest = from_last_row(F.struct("date", "seq"), "date", "category", "price", "discount")
+    offers = observations.groupBy("itemid").agg(*latest).where((price > 0) & F.col("discount").between(1, 99))
+
+    logged, observed = (
+        rows.select("itemid", date.alias("day"), "price", F.struct(F.lit(turn).alias("turn"), "seq").alias("order"))
+        for turn, rows in enumerate([changes, observations])
+    )
+    history = logged.unionByName(observed).where(price > 0).groupBy("itemid", "day")
+    history = history.agg(F.min(price).alias("low"), F.max(price).alias("high"), F.max_by(price, "order").alias("last"))
+
+    age = F.datediff(date, "day")
+    in_force = last_known(F.when(age > days, F.col("last")), F.col("day"))
+    low, high = (F.when(age.between(1, days), F.col(name)) for name in ("low", "high"))
+    return (
+        offers.join(history, "itemid", "left")
+        .groupBy(*offers.columns)
+        .agg(F.least(F.min(low), in_force).alias("low_price"), F.greatest(F.max(high), in_force).alias("high_price"))
+        .withColumn("real_discount", snap_to_zero(100 * (F.col("high_price") - price) / F.col("high_price")))
+        .withColumn("overstated_by", snap_to_zero(F.col("discount") - F.col("real_discount")))
+    )
+
+
 def _with_lows(changes: DataFrame, lows: DataFrame | None) -> DataFrame:
     rows = changes.withColumn("low", F.least(if_positive(F.col("price")), if_positive(F.col("previous_price"))))
     return rows if lows is None else rows.unionByName(lows, allowMissingColumns=True)

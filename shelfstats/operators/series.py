@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import first_known, from_last_row, last_known, sum_or_zero
 from shelfstats.operators.calendar import Calendar, all_days, earlier_days
-from shelfstats.operators.panel import forward_fill
+from shelfstats.operators.panel import forward_fill, opening_values
 
 
 def gather_days(days: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
@@ -92,21 +92,24 @@ def series_of_counters(logged: DataFrame, calendar: Calendar) -> DataFrame:
 def counter_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The item series without prices, and with the date that each item was ``first_logged``.
 
-    ``calendar`` must contain the log's dates, and by default spans them.
+    ``calendar`` must contain the log's dates, and by default spans them. For fewer days, see :func:`series_between`.
     """
     return series_of_counters(logged_counters(changes), calendar or Calendar.of(changes))
 
 
-def item_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
-    """The item series with prices, which are null throughout for an item that never had one."""
-    return _priced_series(_fill_within_days(changes), calendar or Calendar.of(changes))
+def item_series(changes: DataFrame, calendar: Calendar | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The item series with prices, which are null throughout for an item that never had one.
+
+    With ``only``, a table of one row per ``itemid``, no arrays are built for other items.
+    """
+    return _priced_series(_fill_within_days(changes), calendar or Calendar.of(changes), only)
 
 
 def _fill_within_days(changes: DataFrame) -> DataFrame:
     return forward_fill(changes, ["itemid", "date"], ["seq"], ["price"])
 
 
-def _priced_series(filled: DataFrame, calendar: Calendar) -> DataFrame:
+def _priced_series(filled: DataFrame, calendar: Calendar, only: DataFrame | None = None) -> DataFrame:
     """Rows that are still without a price open their day, and all inherit one from the item's other days."""
     price, seq = F.col("price"), F.col("seq")
     summary = _counter_summary() | {
@@ -119,9 +122,9 @@ def _priced_series(filled: DataFrame, calendar: Calendar) -> DataFrame:
         F.last("price_closing", ignorenulls=True).over(earlier_days("itemid")),
         F.first("price_opening", ignorenulls=True).over(all_days("itemid")),
     )
+    days = filled.groupBy("itemid", "date").agg(*_named(summary | counts))
     priced = (
-        filled.groupBy("itemid", "date")
-        .agg(*_named(summary | counts))
+        (days if only is None else days.join(only, "itemid"))
         .withColumn("price_opening", inherited)
         .withColumn("price_sum", F.col("price_sum") + F.col("unpriced_rows") * F.col("price_opening"))
         .withColumn("price_closing", F.coalesce("price_closing", "price_opening"))
@@ -155,6 +158,22 @@ def recent_item_series(changes: DataFrame, n_days: int) -> DataFrame:
     return items.select("itemid", recent.first.alias("first_date"), *without_eve)
 
 
+def series_between(
+    series: Callable[[DataFrame, Calendar], DataFrame], changes: DataFrame, days: Calendar
+) -> DataFrame:
+    """Any range of ``days`` of :func:`counter_series` or :func:`item_series`, for every item and without ``n_rows``.
+
+    The log outside the range shrinks to one row per item, on the day before it.
+    """
+    measures, eve = ("itemsoldcntshow", "price"), days.with_eve()
+    carried = changes.groupBy("itemid").agg(*opening_values(measures, days))
+    carried = carried.withColumns({"date": eve.first, "seq": F.lit(0)}).where(F.col("date").isNotNull())
+    within = changes.where(F.col("date").between(days.first, days.last))
+    items = series(within.unionByName(carried, allowMissingColumns=True), eve)
+    without_eve = (F.slice(name, 2, days.n_days).alias(name) for name in measures if name in items.columns)
+    return items.select("itemid", days.first.alias("first_date"), *without_eve)
+
+
 def series_of_panel(panel: DataFrame) -> DataFrame:
     """:func:`item_series` from a stored panel instead of the log."""
     measures = ["itemsoldcntshow", "price"]

@@ -18,7 +18,7 @@ from operator import and_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DateType, IntegralType
 
 from shelfstats.functions.aggregates import last_known
 from shelfstats.sources.sizes import estimated_bytes, shuffle_tasks
@@ -98,9 +98,12 @@ class Slices:
 
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         is_small = estimated_bytes(places) < slice_rows * _STORED_BYTES_PER_ROW
-        self._cuts, groups = ([], []) if is_small else self._find_cuts(rows, slice_rows)
+        plain_keys = [key for key in keys if isinstance(types[key].dataType, (IntegralType, DateType))]
+        self._cuts, groups, *values = ([], []) if is_small else self._find_cuts(rows, slice_rows, plain_keys)
         self._cuts_per_group = Counter(groups)
-        self._is_cut = self._group.isin(list(self._cuts_per_group))
+        # Unlike a hash, the keys' own values make a filter that Parquet can skip data by.
+        by_value = (F.col(key).isin(list(set(cut))) for key, cut in zip(plain_keys, values) if None not in cut)
+        self._is_cut = reduce(and_, [*by_value, self._group.isin(list(self._cuts_per_group))])
 
     @property
     def n_cuts(self) -> int:
@@ -154,24 +157,25 @@ class Slices:
             return rows.repartition(*self._keys)
         return self._with_slice(rows).repartition(*self._keys, _SLICE).drop(_SLICE)
 
-    def _find_cuts(self, rows: DataFrame, slice_rows: int) -> tuple[list[str], list[int]]:
-        """At most ``MAX_CUTS`` sorted places at which a new slice starts, as JSON, and their groups."""
+    def _find_cuts(self, rows: DataFrame, slice_rows: int, keys: Sequence[str]) -> tuple[list, ...]:
+        """At most ``MAX_CUTS`` sorted places at which a new slice starts, as JSON, with their groups and ``keys``."""
         max_cuts = min(MAX_CUTS, MAX_CUTS_PER_TASK * shuffle_tasks(rows.sparkSession))
         # Drawing by hash, unlike DataFrame.sample, is a filter that Spark pushes down to the scan.
         draw = F.shiftrightunsigned(F.xxhash64(self._group, *self._order), 2)
         sample = (
             rows.where(draw < 2**62 * SAMPLES_PER_SLICE // max(slice_rows, SAMPLES_PER_SLICE))
             .groupBy(F.pmod(draw, F.lit(max_cuts * SAMPLES_PER_SLICE)))
-            .agg(F.min_by(self._place, draw).alias("place"))
-            .agg(F.sort_array(F.collect_list("place")).alias("places"))
+            .agg(F.min_by(F.struct(self._place.alias("_place"), *keys), draw).alias("drawn"))
+            .agg(F.sort_array(F.collect_list("drawn")).alias("places"))
         )
 
         def ends_a_full_slice(place: Column, index: Column) -> Column:
             slice_start = F.get("places", index - SAMPLES_PER_SLICE)
-            return (index % SAMPLES_PER_SLICE == 0) & (slice_start["group"] == place["group"])
+            return (index % SAMPLES_PER_SLICE == 0) & (slice_start["_place"]["group"] == place["_place"]["group"])
 
         cuts = sample.select(F.filter("places", ends_a_full_slice).alias("cuts"))
-        return tuple(cuts.select(F.transform("cuts", lambda cut: F.to_json(cut)), "cuts.group").first())
+        as_json = F.transform("cuts._place", lambda cut: F.to_json(cut))
+        return tuple(cuts.select(as_json, "cuts._place.group", *(f"cuts.{key}" for key in keys)).first())
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by the cuts at or before it; groups without cuts get 0.

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.jobs import incremental
+from shelfstats.jobs import backfill, incremental
 from shelfstats.operators import backtest, forecast, panel, sales, series
 from shelfstats.operators.calendar import Calendar, distinct_items, item_calendar
 from shelfstats.plans import common_sql as sql
-from shelfstats.plans.common import empty_store, log_and_snapshot
+from shelfstats.plans.common import empty_store, log_and_snapshot, store_over
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.replay import split_into_deliveries
 from shelfstats.sources.scratch import materialize
 
+# The days that are rebuilt after a backfill unless others are given.
+REBUILT_DAYS = Calendar.parse("2024-01-24/2024-02-14")
+
 _AVERAGES = """
 averages AS (
     SELECT *, if(count(*) OVER five = 5, sum(actual) OVER five / 5, NULL) AS sma
@@ -66,7 +69,7 @@ def incremental_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     store = empty_store(spark)
     for increment in split_into_deliveries(changes, "seq", 2):
         incremental.update_panel(store, increment, product)
-    return panel.summarize_panel(store.read(incremental.PANEL))
+    return panel.summarize_panel(incremental.read_panel(store))
 
 
 INCREMENTAL_PANEL_SQL = f"""WITH {sql.PANEL}
@@ -75,6 +78,21 @@ SELECT category, date, count(*) AS n_rows, count(DISTINCT itemid) AS n_items,
 FROM panel WHERE category IS NOT NULL GROUP BY category, date"""
 
 
+def panel_range_backfill(spark: SparkSession, data_dir: str, rebuilt: Calendar = REBUILT_DAYS) -> DataFrame:
+    """Backfill the panel and the item series month by month, rebuild some days, and sum them per item and month."""
+    store, output = store_over(spark, data_dir), empty_store(spark)
+    for days in [*reversed(Calendar.of(read_table(spark, data_dir, "product_changes")).months()), rebuilt]:
+        backfill.backfill_panel(store, output, days.first_day, days.last_day)
+    return panel.summarize_months(output.read(backfill.PANEL), output.read(backfill.SERIES))
+
+
+PANEL_RANGE_BACKFILL_SQL = f"""WITH {_ITEM_SUMS}
+SELECT itemid, min(date) AS first_date, max(date) AS last_date, category, count(*) AS n_rows,
+       sum(itemsoldcntshow)::BIGINT AS counter_sum, avg(price) AS mean_price,
+       first(five_days ORDER BY date) / 5 AS opening_sma, last(five_days ORDER BY date) / 5 AS closing_sma
+FROM panel JOIN item_sums USING (itemid, date) GROUP BY itemid, category, date_trunc('month', date)"""
+
+
 def calendar_aligned_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the log over the calendar, with an empty row for each day on which an item was not logged."""
     changes = read_table(spark, data_dir, "product_changes")
@@ -87,9 +105,7 @@ CALENDAR_ALIGNED_LOG_SQL = f"WITH {sql.PANEL} SELECT seq, {sql.CHANGE_COLUMNS} F
 def filled_log_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each log row without a price the item's last earlier price, else its first later one."""
     rows = read_table(spark, data_dir, "product_changes").select("seq", "itemid", "date", "price")
-    for fill in (panel.forward_fill, panel.backward_fill):
-        rows = fill(rows, ["itemid"], ["date", "seq"], ["price"])
-    return rows
+    return panel.fill_gaps(rows, ["itemid"], ["date", "seq"], ["price"])
 
 
 FILLED_LOG_PRICES_SQL = f"SELECT seq, itemid, date, {sql.filled('price')} FROM product_changes"
@@ -212,15 +228,18 @@ TOP_FORECAST_ITEMS_SQL = f"WITH {_CANDIDATES} {_LEADING_FIVE.format(condition='f
 
 
 def reserve_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each category's five best-scoring items that are not among its top forecast items."""
+    """List the next five items with a non-zero forecast, which would move up into each category's top list."""
     changes, product = log_and_snapshot(spark, data_dir)
     candidates = materialize(forecast.forecast_candidates(series.item_series(changes), product))
-    return forecast.rank_items(forecast.remaining_candidates(candidates, forecast.top_forecast_items(candidates)))
+    chosen = forecast.top_forecast_items(candidates)
+    return forecast.top_forecast_items(forecast.remaining_candidates(candidates, chosen))
+
 
+_NOT_CHOSEN = "forecasted_value <> 0 AND (rank_by, itemid) NOT IN (SELECT (rank_by, itemid) FROM chosen)"
 
 RESERVE_FORECAST_ITEMS_SQL = f"""WITH {_CANDIDATES},
 chosen AS ({_LEADING_FIVE.format(condition="forecasted_value <> 0")})
-{_LEADING_FIVE.format(condition="(rank_by, itemid) NOT IN (SELECT (rank_by, itemid) FROM chosen)")}"""
+{_LEADING_FIVE.format(condition=_NOT_CHOSEN)}"""
 
 
 def forecast_window_selection(spark: SparkSession, data_dir: str) -> DataFrame:

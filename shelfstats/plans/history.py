@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstats.jobs import repair
 from shelfstats.operators import history
 from shelfstats.plans import common_sql as sql
-from shelfstats.plans.common import empty_store
+from shelfstats.plans.common import empty_store, store_over
 from shelfstats.sources.folder import read_table
 
 
@@ -22,6 +23,26 @@ SELECT max(seq) AS seq, itemid, date, last(itemsoldcntshow ORDER BY seq) AS item
 FROM product_changes GROUP BY itemid, date"""
 
 
+def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log in date order with unbroken previous values, so that late and repeated runs invent no sales."""
+    output = empty_store(spark)
+    repair.repair_log(store_over(spark, data_dir), output)
+    return output.read(repair.REPAIRED_LOG)
+
+
+REPAIR_CHANGE_LOG_SQL = """
+WITH starts AS (
+    SELECT itemid, first(previous_price ORDER BY seq) AS start_price, first(previous_sold ORDER BY seq) AS start_sold
+    FROM product_changes GROUP BY itemid),
+replayed AS (
+    SELECT *, lag(price, 1, start_price) OVER w AS was_price, lag(itemsoldcntshow, 1, start_sold) OVER w AS was_sold
+    FROM product_changes JOIN starts USING (itemid) WINDOW w AS (PARTITION BY itemid ORDER BY date, seq))
+SELECT seq, itemid, row_number() OVER (PARTITION BY itemid ORDER BY date, seq) AS change_no, date, itemsoldcntshow,
+       price, was_price AS previous_price, was_sold AS previous_sold,
+       was_price IS DISTINCT FROM r.previous_price OR was_sold <> r.previous_sold AS relinked
+FROM replayed r WHERE coalesce(price <> was_price OR itemsoldcntshow <> was_sold, true)"""
+
+
 def log_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the log rows that do not follow on from the item's row before: lost or repeated writes."""
     return history.chain_breaks(read_table(spark, data_dir, "product_changes"))

@@ -7,7 +7,7 @@ from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.sales import item_facts
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import log_and_snapshot
-from shelfstats.sources.folder import read_table
+from shelfstats.sources.folder import read_table, read_tables
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,44 @@ moves AS (
 SELECT category, floor(discount / 10)::BIGINT * 10 AS band, count(*) AS item_days,
        count(DISTINCT itemid) AS n_items, sum(units)::BIGINT AS sales, avg(units) AS units_per_day
 FROM moves WHERE units >= 0 GROUP BY category, band"""
+
+
+def weekly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's weekly change in revenue by units, prices, and items that began or ceased to sell."""
+    changes, product = log_and_snapshot(spark, data_dir)
+    return pricing.weekly_revenue_bridge(item_facts(changes), product, Calendar.of(changes))
+
+
+WEEKLY_REVENUE_BRIDGE_SQL = f"""WITH {sql.FACTS}, {sql.BOUNDS},
+weeks AS (
+    SELECT category, itemid, date_trunc('week', date)::DATE AS week_start, sum(units) AS q, sum(revenue) AS r
+    FROM facts WHERE units > 0 AND price IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+before AS (SELECT category, itemid, week_start + 7 AS week_start, q AS q0, r AS r0 FROM weeks)
+SELECT category, week_start, coalesce(sum(r0), 0) AS prior_revenue, coalesce(sum(r), 0) AS revenue,
+       coalesce(sum((q - q0) * r0 / q0), 0) AS volume_effect, coalesce(sum((r / q - r0 / q0) * q), 0) AS price_effect,
+       coalesce(sum(r) FILTER (q0 IS NULL), 0) AS gained_revenue,
+       coalesce(sum(r0) FILTER (q IS NULL), 0) AS lost_revenue
+FROM weeks FULL JOIN before USING (category, itemid, week_start), bounds
+WHERE week_start BETWEEN date_trunc('week', first_date) + INTERVAL 7 DAY AND last_date GROUP BY category, week_start"""
+
+
+def advertised_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each item's advertised discount against the prices that it had in the 30 days before."""
+    return pricing.audit_discounts(*read_tables(spark, data_dir, "observations", "product_changes"))
+
+
+ADVERTISED_DISCOUNT_AUDIT_SQL = """
+WITH offers AS (
+    SELECT itemid, date, category, price, discount FROM observations
+    QUALIFY row_number() OVER (PARTITION BY itemid ORDER BY date DESC, seq DESC) = 1
+        AND price > 0 AND discount BETWEEN 1 AND 99),
+history AS (
+    SELECT itemid, date, 0 AS turn, seq, price FROM product_changes
+    UNION ALL SELECT itemid, date, 1, seq, price FROM observations),
+earlier AS (
+    SELECT itemid, h.price AS was FROM history h JOIN offers o USING (itemid) WHERE h.price > 0 AND h.date < o.date
+    QUALIFY o.date - h.date <= 30
+        OR row_number() OVER (PARTITION BY itemid, o.date - h.date <= 30 ORDER BY h.date DESC, turn DESC, seq DESC) = 1)
+SELECT *, 100 * (high_price - price) / high_price AS real_discount, discount - real_discount AS overstated_by
+FROM offers LEFT JOIN (SELECT itemid, min(was) AS low_price, max(was) AS high_price FROM earlier GROUP BY itemid)
+USING (itemid)"""

@@ -1,5 +1,7 @@
 """Queries that run the report jobs and return their main published tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,25 @@ from shelfstats.operators.listings import union_batches
 from shelfstats.operators.periods import CHANGES
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import empty_store, store_over
-from shelfstats.plans.forecasts import CATEGORY_MOVING_AVERAGE_SQL
-from shelfstats.plans.sales import CATEGORY_TOTALS_SQL, COMPARISON_ON_DAY
+from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL, CATEGORY_MOVING_AVERAGE_SQL, TOP_FORECAST_ITEMS_SQL
+from shelfstats.plans.rankings import TOP_CATEGORY_CHANGES_SQL
+from shelfstats.plans.sales import CATEGORY_TOTALS_SQL, COMPARISON_ON_DAY, TRACKED_DAILY_SALES_SQL
 from shelfstats.sources.folder import read_table
+from shelfstats.sources.store import Store
 
 # The tracker's day unless one is given; fixed, so that the result does not change from day to day.
 TRACKER_DAY = "2024-03-10"
 
+_SECTION_COLUMNS = {
+    "term": "string",
+    "section": "string",
+    "measure": "string",
+    "date": "date",
+    "itemid": "long",
+    "place": "long",
+    "value": "double",
+}
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard, and return its four tables stacked as sections."""
@@ -67,6 +81,50 @@ FUTURE_TRENDS_REFRESH_SQL = f"""
 SELECT term, measure, date, actual, sma FROM ({CATEGORY_MOVING_AVERAGE_SQL}) JOIN watchlist ON term = category"""
 
 
+def chosen_term_report(spark: SparkSession, data_dir: str, as_of: Day = TRACKER_DAY) -> DataFrame:
+    """Report on the watchlist's first term and then on its last, and return both reports stacked as sections."""
+    store, output = store_over(spark, data_dir), empty_store(spark)
+    ends = read_table(spark, data_dir, "watchlist").agg(F.min_by("term", "term_pos"), F.max_by("term", "term_pos"))
+    terms = [term for term in dict.fromkeys(ends.first()) if term is not None]
+    for term in terms:
+        reports.report_on_term(store, output, term, as_of)
+    layout = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in _SECTION_COLUMNS.items()))
+    return union_batches(layout, *(_term_sections(output) if terms else ()))
+
+
+def _term_sections(output: Store) -> list[DataFrame]:
+    def section(name: str, rows: DataFrame, *kept: str, **renamed: str) -> DataFrame:
+        columns = (F.col(old).alias(new) for new, old in renamed.items())
+        return rows.select("term", F.lit(name).alias("section"), *kept, *columns)
+
+    read = partial(reports.read_term_reports, output)
+    cards = read("tracker_cards").unpivot("term", ["sales", "revenue", "avg_price", *CHANGES], "measure", "value")
+    return [
+        section("card", cards, "measure", "value"),
+        section("daily_sales", read("tracker_daily_sales"), "date", value="sales"),
+        section("ranked_sales", read("tracker_top_sales"), "date", "itemid", place="sales_rank", value="sales"),
+        *(section(name, read("trend_history"), "measure", "date", value=name) for name in ("actual", "sma")),
+        section("forecast", read("trend_forecasts"), "measure", "date", place="step", value="forecast"),
+        section("top_items", read("trend_top_items"), "itemid", place="item_rank", value="forecasted_value"),
+    ]
+
+
+CHOSEN_TERM_REPORT_SQL = f"""
+WITH sections(term, section, measure, date, itemid, place, value) AS (
+    SELECT term, 'card', unnest(['sales', 'revenue', 'avg_price', 'sales_change', 'revenue_change', 'price_change']),
+           NULL::DATE, NULL::BIGINT, NULL::BIGINT,
+           unnest([sales::DOUBLE, revenue, avg_price, sales_change, revenue_change, price_change])
+    FROM ({CATEGORY_TRACKER_REFRESH_SQL})
+    UNION ALL SELECT category, 'daily_sales', NULL, date, NULL, NULL, sales FROM ({TRACKED_DAILY_SALES_SQL})
+    UNION ALL SELECT category, 'ranked_sales', NULL, date, itemid, sales_rank, sales FROM ({TOP_CATEGORY_CHANGES_SQL})
+    UNION ALL SELECT category, unnest(['actual', 'sma']), measure, date, NULL, NULL, unnest([actual, sma])
+    FROM ({CATEGORY_MOVING_AVERAGE_SQL})
+    UNION ALL SELECT category, 'forecast', measure, date, NULL, step, forecast FROM ({CATEGORY_FORECAST_SQL})
+    UNION ALL SELECT category, 'top_items', NULL, NULL, itemid, item_rank, forecasted_value
+    FROM ({TOP_FORECAST_ITEMS_SQL}) WHERE rank_by = 'price')
+FROM sections WHERE term IN (SELECT unnest([arg_min(term, term_pos), arg_max(term, term_pos)]) FROM watchlist)"""
+
+
 def catch_up_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the pending observations, then total each category's sales over the extended log."""
     output = empty_store(spark)

@@ -41,6 +41,11 @@ def paths(spark, tmp_path_factory) -> dict[str, str]:
         ("catch-up --observations {observations}", "category_totals", 1),
         ("tracker --as-of 2024-01-01", "tracker_cards", 1),
         ("trends --window 1 --horizon 3", "trend_forecasts", 6),
+        ("tracker --term unknown", "term_tracker_cards", 1),
+        ("trends --term lamps --horizon 2", "term_trend_forecasts", 4),
+        ("term-report --term lamps", "term_tracker_top_sales", 1),
+        ("backfill-panel --first 2023-01-01 --last 2024-01-01", "panel_history", 1),
+        ("repair-log", "repaired_changes", 1),
         ("update-weekly-sales", "weekly_sales", 1),
         ("update-panel", "daily_panel", 1),
         ("learn-demand --next-week", "demand_predictions", 1),
@@ -75,6 +80,10 @@ def test_from_landed_pages_to_a_dashboard_on_the_command_line(spark, tmp_path, c
     assert values(Store(spark, output).read("daily_sales"), "date sales") == [(day(1), 2), (day(2), 40)]
     cli.main(["show", "category_sales", "--store", output])
     assert "lamps|   42|" in capsys.readouterr().out
+    cli.main(["show", "top_products", "--store", output, "--category", "lamps", "--item", "2"])
+    assert "lamps" not in capsys.readouterr().out
+    cli.main(["daily-sales", "--store", store, "--category", "lamps"])
+    assert "2024-01-02|   40|" in capsys.readouterr().out
 
 
 def test_a_query_is_written_from_the_command_line(spark, awkward_dir, tmp_path):

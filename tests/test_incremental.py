@@ -1,12 +1,18 @@
 """Tables that are kept current in increments equal those built at once, and spare what did not change."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
-from shelfstats.jobs import incremental
+from shelfstats.jobs import backfill, incremental
+from shelfstats.operators.calendar import Calendar
+from shelfstats.operators.forecast import item_moving_average
 from shelfstats.operators.panel import daily_panel
 from shelfstats.operators.sales import item_facts
+from shelfstats.operators.series import counter_series, item_series, series_between
+from shelfstats.sources import tables
 from shelfstats.sources.folder import read_table
 from tests.compare import assert_same_rows
 from tests.rows import day, table, values
@@ -35,22 +41,57 @@ def test_a_dropped_day_stays_dropped_and_untouched_weeks_stay_in_place(spark, ou
 STORED = [(1, day(2), 1.0), (1, day(3), 2.0), (1, day(3), 3.0), (1, day(6), None), (2, day(5), 4.0), (3, day(2), None)]
 
 
+def _log(spark, rows: list[tuple]):
+    counted = [(*row, 10 * number) for number, row in enumerate(rows)]
+    return table(spark, "product_changes", "itemid date price itemsoldcntshow", counted)
+
+
 @pytest.mark.parametrize(
     ("appended", "n_rows_written"),
     [
         pytest.param([(1, day(9), None)], 3 * 3, id="new days after a gap"),
         pytest.param([(4, day(7), 9.0)], 3 + 6, id="a new item"),
-        pytest.param([(1, day(4), 9.0)], 3 * 3, id="a late row that revises a filled price"),
-        pytest.param([(2, day(4), 9.0)], 16, id="a late row before an item's first"),
-        pytest.param([(3, day(6), 9.0)], 16, id="an item's first price"),
-        pytest.param([(2, day(1), 9.0)], 19, id="a row before the first day"),
+        pytest.param([(1, day(4), 9.0)], 3, id="a late row that revises a filled price"),
+        pytest.param([(1, day(6), 9.0), (2, day(7), 1.0)], 2 + 3, id="a second run on the last day"),
+        pytest.param([(2, day(4), 9.0)], 5, id="a late row before an item's first"),
+        pytest.param([(3, day(6), 9.0)], 5, id="an item's first price"),
+        pytest.param([(2, day(1), 9.0)], 6 + 2, id="a row before the first day"),
     ],
 )
 def test_an_updated_panel_equals_a_rebuilt_one(spark, output, appended, n_rows_written):
-    rows = [(*row, 10 * number) for number, row in enumerate(STORED + appended)]
-    log = table(spark, "product_changes", "itemid date price itemsoldcntshow", rows)
-    product = table(spark, "product", "itemid", [(1,), (4,)])
+    log, product = _log(spark, STORED + appended), table(spark, "product", "itemid", [(1,), (4,)])
     for increment in (log.where(F.col("seq") <= len(STORED)), log, log):
         incremental.update_panel(output, increment, product)
-    assert_same_rows(output.read(incremental.PANEL), daily_panel(log, product))
+    assert_same_rows(incremental.read_panel(output), daily_panel(log, product))
     assert output.read_added(incremental.PANEL, since_version=1).count() == n_rows_written
+    assert output.version == 2
+
+
+def test_changed_categories_reach_all_days_and_overridden_rows_are_cleared_out(spark, output):
+    log, n_stored = _log(spark, STORED), []
+    for filed in ([(1, "a")], [(1, "a"), (2, "c")], [(2, "c")]):
+        product = table(spark, "product", "itemid category", filed)
+        incremental.update_panel(output, log, product)
+        assert_same_rows(incremental.read_panel(output), daily_panel(log, product))
+        n_stored.append(output.read(incremental.PANEL).count())
+    assert n_stored == [16, 16 + 5, 16]
+
+
+def test_a_backfill_replaces_only_its_range_and_changes_no_value(spark, store, output):
+    log, product = tables.scan_changes(store), tables.scan_products(store)
+    middle = Calendar.of(log).first_day + datetime.timedelta(20)
+    backfill.backfill_panel(store, output)
+    backfill.backfill_panel(store, output, middle, middle)
+    assert_same_rows(output.read(backfill.PANEL), daily_panel(log, product))
+    assert_same_rows(output.read(backfill.SERIES), item_moving_average(counter_series(log)))
+    for name in (backfill.PANEL, backfill.SERIES):
+        assert set(values(output.read_added(name, since_version=1), "date")) == {middle}
+
+
+def test_a_range_of_the_priced_series_is_a_slice_of_the_whole(spark):
+    part = series_between(item_series, _log(spark, STORED), Calendar(day(3), day(4)))
+    assert values(part, "itemid first_date itemsoldcntshow price") == [
+        (1, day(3), [30, 20], [5.0, 3.0]),
+        (2, day(3), [40, 40], [4.0, 4.0]),
+        (3, day(3), [50, 50], [None, None]),
+    ]

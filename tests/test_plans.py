@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfstats.operators import rankings, sales
+from shelfstats.operators.panel import daily_panel
 from shelfstats.operators.skew import SLICE_ROWS_SETTING
 from shelfstats.plans import catalog
 from shelfstats.sources.folder import read_tables
@@ -50,6 +51,8 @@ def plan_of(at_scale, awkward_dir, capsys):
         ("category_totals", 4),
         ("price_elasticity", 4),
         ("trending_items", 4),
+        ("weekly_revenue_bridge", 4),
+        ("advertised_discount_audit", 3),
     ],
 )
 def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(plan_of, name, n_shuffles):
@@ -77,6 +80,14 @@ def test_windows_over_single_rows_are_partitioned_by_slice(plan_of, name):
     assert windows and all("_slice" in window for window in windows)
 
 
+def test_filling_scans_the_log_once_and_then_only_its_large_items(at_scale, awkward_dir, capsys):
+    log, product = read_tables(at_scale, awkward_dir, "product_changes", "product")
+    for filled in (daily_panel(log, product), QUERIES["filled_log_prices"](at_scale, awkward_dir)):
+        filled.explain()
+        scans = [line for line in capsys.readouterr().out.splitlines() if "product_changes.parquet" in line]
+        assert [bool(re.search(r"PushedFilters: .*(In|EqualTo)\(itemid", scan)) for scan in scans] == [False, True]
+
+
 def test_forecast_arrays_are_computed_once_per_item(plan_of):
     assert plan_of("top_forecast_items").count("array_distinct") == 1
 

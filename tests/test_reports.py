@@ -4,7 +4,9 @@ from shelfstats.jobs import reports
 from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL, TOP_FORECAST_ITEMS_SQL
 from shelfstats.plans.rankings import TOP_CATEGORY_CHANGES_SQL
 from shelfstats.plans.sales import TRACKED_DAILY_SALES_SQL
-from tests.compare import assert_matches_sql
+from shelfstats.sources.tables import create_store
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import day, folder_of, values
 
 
 def _for_tracked_terms(sql: str) -> str:
@@ -25,3 +27,26 @@ def test_the_trends_publish_forecasts_and_top_items_with_their_history(store, ou
     by_price = _for_tracked_terms(TOP_FORECAST_ITEMS_SQL) + " AND rank_by = 'price'"
     assert_matches_sql(output.read("trend_forecasts"), _for_tracked_terms(CATEGORY_FORECAST_SQL), awkward_dir)
     assert_matches_sql(output.read("trend_top_items"), by_price, awkward_dir)
+
+
+def test_a_term_report_equals_its_rows_of_the_full_one_and_leaves_other_terms_alone(spark, tmp_path, output):
+    # The mugs alone set the calendar's ends and the two recent dates.
+    log = [(2, day(1), 1), (1, day(2), 4), (1, day(3), 9), (2, day(7), 2), (2, day(8), 3)]
+    folder = folder_of(
+        tmp_path,
+        product_changes=("itemid date itemsoldcntshow", log),
+        product=("itemid category", [(1, "lamps"), (2, "mugs"), (2, "lamps")]),
+        watchlist=("term", [("lamps",), ("mugs",)]),
+    )
+    store = create_store(spark, str(tmp_path / "store"), folder)
+    reports.refresh_category_tracker(store, output)
+    reports.refresh_future_trends(store, output)
+    reports.refresh_category_tracker(store, output, term="lamps", as_of=day(3))
+    reports.refresh_category_tracker(store, output, term="a/b = c")
+    reports.report_on_term(store, output, "lamps")
+
+    cards = reports.read_term_reports(output, "tracker_cards")
+    assert values(cards, "term sales_text") == [("a/b = c", "Not Available"), ("lamps", "13.00")]
+    assert values(cards, "sales_change") == [None, None]
+    for name in ("tracker_daily_sales", "tracker_top_sales", "trend_history", "trend_forecasts", "trend_top_items"):
+        assert_same_rows(reports.read_term_reports(output, name), output.read(name).where("term = 'lamps'"))

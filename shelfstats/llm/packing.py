@@ -1,9 +1,9 @@
 """Packing pieces of documents into as few sequences as possible, with a certificate of how close that came.
 
 Pieces are dealt into partitions of bounded size, and each partition is packed by best-fit decreasing. Dual feasible
-functions give it a lower bound: Clautiaux, Alves and Valério de Carvalho, "A survey of dual-feasible and superadditive
-functions" (2010). A partition that meets its bound is optimal and done. The others keep their full sequences, exchange
-the documents of the rest, and pack again.
+functions give it a lower bound: Fekete and Schepers, "New classes of fast lower bounds for bin packing problems"
+(2001). A partition that meets its bound is optimal and done. The others keep their full sequences, exchange the
+documents of the rest, and pack again.
 """
 
 from collections import defaultdict

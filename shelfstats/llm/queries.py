@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm import embedding_dedup, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
 from shelfstats.llm.capture_index import capture_histories
+from shelfstats.llm.fingerprints import with_trees
 from shelfstats.llm.secret_examples import starter_findings
 from shelfstats.llm.tokens import token_pieces
 from shelfstats.sources.folder import table_path
@@ -33,6 +34,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle tree, to compare later versions with."""
+    return with_trees(read_corpus_table(spark, data_dir, "documents"), tree="text").select("doc_id", "tree")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being worth keeping."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -83,9 +89,9 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages, and index the captures that are read back from the archive."""
-    folder = scratch_path(spark, "archive")
+    folder = folder or scratch_path(spark, "archive")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     index = capture_histories(warc.resolve_revisits(warc.read_archives(spark, folder, with_payloads=False)))
     described = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from shelfstats.llm.__main__ import main
 from shelfstats.llm.capture_index import capture_histories, merge_runs, url_key
 from shelfstats.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import documents, with_clashes
@@ -85,6 +86,13 @@ def test_no_pages_make_an_empty_archive_and_index(spark, tmp_path):
     assert capture_histories(read_archives(spark, str(tmp_path / "empty"), with_payloads=False)).count() == 0
 
 
+def test_pages_are_archived_and_indexed_from_the_command_line(spark, tmp_path):
+    _pages(spark, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    main(["archive", "--data", str(tmp_path), "--folder", str(tmp_path / "warc"), "--write", str(tmp_path / "index")])
+    index = spark.read.parquet(str(tmp_path / "index"))
+    assert values(index, "position") == list(range(len(PAGES))) and any((tmp_path / "warc").glob("*.warc.gz"))
+
+
 def test_spellings_of_a_url_share_a_key(spark):
     cases = {
         "https://www.Example.org:443/a/?y=2&x=1#top": "org,example)/a?x=1&y=2",

@@ -17,10 +17,10 @@ LISTING_KEYS = {
 
 _LISTING = "struct<" + ", ".join(f"{key}: {kind}" for key, kind in LISTING_KEYS.items()) + ">"
 _TEXT_KEYS = "|".join(key for key, kind in LISTING_KEYS.items() if kind == "string")
-_UNQUOTED_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+_UNQUOTED_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
 _REFORMATTABLE_NUMBER = r":\s*+(?:-|[0-9]++[.eE])"
 _NESTED_VALUE = rf'"(?:{_TEXT_KEYS})"\s*+:\s*+[\[{{]'
-_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
+_QUOTING_ESCAPE = r'\\(?:["\\]|u0022)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -35,33 +35,55 @@ def is_complete_json(body: Column) -> Column:
     return as_member["end"].isNotNull() & as_element.eqNullSafe(1)
 
 
-def page_listings(body: Column) -> Column:
-    """The listings in a body of complete JSON, or null if it has no array at ``mods.listItems``."""
-    # Spark would reformat an unquoted 1299.50 as "1299.5"; quoting keeps the text as it was sent.
-    requoted = F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
-    at_once = F.when(~body.rlike(_REFORMATTABLE_NUMBER), body).when(~body.rlike(_NESTED_VALUE), requoted)
-    return F.coalesce(_elements(at_once, _LISTING), _one_by_one(body, requoted))
+def flawless_listings(body: Column) -> Column:
+    """The listings of an ordinary page, checked and read in a single parse; null if anything at all is unusual.
+
+    The body is parsed as the first of two array elements. The second holds the body's hash, which the body cannot
+    itself contain, and so shows that the body was exactly one value.
+    """
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit('{"parts":['), _readable_at_once(body), F.lit(',{"seal":'), seal, F.lit("}]}"))
+    schema = f"parts array<struct<mods: struct<listItems: array<{_LISTING}>>, seal: long>>, flaw string"
+    parsed = F.from_json(sealed, schema, _STRICT | {"columnNameOfCorruptRecord": "flaw"})
 
+    def if_flawless(page: Column) -> Column:
+        is_whole = page["flaw"].isNull() & (F.get(page["parts"], 1)["seal"] == seal) & ~body.contains('"parts"')
+        return F.when(is_whole, page["parts"][0]["mods"]["listItems"])
 
-def _elements(body: Column, element_type: str) -> Column:
-    return F.from_json(body, f"mods struct<listItems: array<{element_type}>>", _STRICT)["mods"]["listItems"]
+    # As a lambda's argument, the parse is done once however often it is referred to.
+    return F.transform(F.array(parsed), if_flawless)[0]
 
 
-def _one_by_one(body: Column, requoted: Column) -> Column:
-    """The listings of the rare pages that cannot be read at once.
+def page_listings(body: Column) -> Column:
+    """The listings in any body of complete JSON, or null if it has no array at ``mods.listItems``.
 
-    An element that is no object voids a typed array, and quoting would reach into a value that is an object or array.
+    They are read one by one: an element that is no object would void a typed array, and quoting numbers would reach
+    into a value that is an object or array.
     """
 
-    def read(element: Column) -> Column:
+    def parse(element: Column) -> Column:
         is_object = element["unescaped"].startswith('{"')
-        sent, quoted = (F.from_json(F.when(is_object, element[form]), _LISTING) for form in ("sent", "quoted"))
-
-        def value(key: str) -> Column:
-            return F.when(sent[key].cast("string").rlike(r"^[\[{]"), sent[key]).otherwise(quoted[key])
+        return F.array(*(F.from_json(F.when(is_object, element[form]), _LISTING) for form in ("sent", "quoted")))
 
-        return F.struct(*(value(key).alias(key) for key in LISTING_KEYS))
+    def choose(parsed: Column) -> Column:
+        sent, quoted = parsed[0], parsed[1]
+        is_nested = {key: sent[key].cast("string").rlike(r"^[\[{]") for key in LISTING_KEYS}
+        return F.struct(*(F.when(is_nested[key], sent[key]).otherwise(quoted[key]).alias(key) for key in LISTING_KEYS))
 
     # Read as text, an object and a string that spells one look alike, unless strings have lost their inner quotes.
-    forms = {"sent": body, "quoted": requoted, "unescaped": F.regexp_replace(body, _ESCAPED_QUOTE_OR_BACKSLASH, "_")}
-    return F.transform(F.arrays_zip(*(_elements(text, "string").alias(form) for form, text in forms.items())), read)
+    forms = {"sent": body, "quoted": _requoted(body), "unescaped": F.regexp_replace(body, _QUOTING_ESCAPE, "_")}
+    elements = F.arrays_zip(*(_element_texts(text).alias(form) for form, text in forms.items()))
+    return F.transform(F.transform(elements, parse), choose)
+
+
+def _requoted(body: Column) -> Column:
+    """Spark would reformat an unquoted 1299.50 as "1299.5"; quoting keeps the text as it was sent."""
+    return F.regexp_replace(body, _UNQUOTED_NUMBER, '$1"$2"')
+
+
+def _readable_at_once(body: Column) -> Column:
+    return F.when(~body.rlike(_REFORMATTABLE_NUMBER), body).when(~body.rlike(_NESTED_VALUE), _requoted(body))
+
+
+def _element_texts(body: Column) -> Column:
+    return F.from_json(body, "mods struct<listItems: array<string>>", _STRICT)["mods"]["listItems"]

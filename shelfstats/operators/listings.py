@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions import listing_text
-from shelfstats.functions.page_json import LISTING_KEYS, is_complete_json, page_listings
+from shelfstats.functions.page_json import LISTING_KEYS, flawless_listings, is_complete_json, page_listings
 from shelfstats.sources import schemas
 from shelfstats.sources.sizes import spread_if_small
 
@@ -38,13 +38,16 @@ def _parse_pages(responses: DataFrame) -> DataFrame:
         .when(F.col("status").isNull(), "request_error")
         .when(F.col("status") != 200, "http_error")
         .when(F.col("content_type").startswith("text/html"), "html")
-        .when(~is_complete_json(F.col("body")), "bad_json")
     )
+    body, is_open = F.col("body"), F.col("outcome").isNull()
+    is_unusual = is_open & F.col("listings").isNull()
     found = F.when(F.col("listings").isNull(), "missing_items").otherwise("ok")
     return (
         spread_if_small(responses)
         .withColumn("outcome", failure)
-        .withColumn("listings", F.when(F.col("outcome").isNull(), page_listings(F.col("body"))))
+        .withColumn("listings", F.when(is_open, flawless_listings(body)))
+        .withColumn("outcome", F.when(is_unusual & ~is_complete_json(body), "bad_json").otherwise(F.col("outcome")))
+        .withColumn("listings", F.when(is_unusual, page_listings(body)).otherwise(F.col("listings")))
         .withColumn("outcome", F.coalesce("outcome", found))
     )
 

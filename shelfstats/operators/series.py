@@ -124,7 +124,7 @@ def _priced_series(filled: DataFrame, calendar: Calendar, only: DataFrame | None
     )
     days = filled.groupBy("itemid", "date").agg(*_named(summary | counts))
     priced = (
-        (days if only is None else days.join(only, "itemid"))
+        (days if only is None else days.join(only, "itemid", "left_semi"))
         .withColumn("price_opening", inherited)
         .withColumn("price_sum", F.col("price_sum") + F.col("unpriced_rows") * F.col("price_opening"))
         .withColumn("price_closing", F.coalesce("price_closing", "price_opening"))

@@ -79,7 +79,7 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
         commit.append(_MERGED_LOG, fresh)
         write_items(commit, _ITEMS, revised.select("itemid", "category", *FILLED))
         if stored.n_days:
-            parts = list(_added_days(read_panel(store), fresh, product, revised, stored, calendar))
+            parts = list(_added_days(store, fresh, product, revised, stored, calendar))
             parts += [_revised_days(commit.read(_MERGED_LOG), product, revised, calendar)] if n_revised else []
         else:
             parts = [daily_panel(fresh, product)]
@@ -95,9 +95,11 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
         commit.mark(_PANEL_DAYS, calendar.as_text())
 
 
-def read_panel(state: Store | Commit) -> DataFrame:
-    """The panel that :func:`update_panel` keeps, without the rows that later ones override."""
+def read_panel(state: Store | Commit, days: Calendar | None = None) -> DataFrame:
+    """The panel that :func:`update_panel` keeps, or some of its ``days``, without the rows that later ones override."""
     rows = state.read(PANEL)
+    if days is not None:
+        rows = rows.where(F.col("date").between(days.first, days.last))
     if not state.n_writes(_OVERRIDES):
         return rows.drop("layer")
 
@@ -142,7 +144,7 @@ def _revised_days(log: DataFrame, product: DataFrame, revised: DataFrame, calend
 
 
 def _added_days(
-    panel: DataFrame, fresh: DataFrame, product: DataFrame, revised: DataFrame, stored: Calendar, calendar: Calendar
+    store: Store, fresh: DataFrame, product: DataFrame, revised: DataFrame, stored: Calendar, calendar: Calendar
 ) -> Iterator[DataFrame]:
     """For all other items, the days before and after the stored ones, which follow from the first and the last."""
 
@@ -150,11 +152,11 @@ def _added_days(
         return lookup(rows, revised.select("itemid"), "itemid", spread_by, how="left_anti")
 
     if calendar.first_day < stored.first_day:
-        openings = panel.where((F.col("date") == stored.first) & (F.col("change_no") <= 1))
+        openings = read_panel(store, stored.clip(None, stored.first_day)).where(F.col("change_no") <= 1)
         openings = unrevised(openings, "change_no").withColumn("change_no", F.lit(0).cast("long"))
         yield item_calendar(openings, Calendar(calendar.first_day, stored.first_day - _ONE_DAY))
     if calendar.last_day > stored.last_day:
-        closings = panel.where(F.col("date") == stored.last).groupBy("itemid", "date")
+        closings = read_panel(store, stored.tail(1)).groupBy("itemid", "date")
         closings = closings.agg(F.max("change_no").alias("seq"), *from_last_row("change_no", *FILLED))
         continuing = materialize(unrevised(fresh.unionByName(closings), "seq"))
         yield daily_panel(continuing, product, Calendar(stored.last_day + _ONE_DAY, calendar.last_day))

@@ -13,7 +13,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.components import LINK_SCHEMA, least_reachable, star_links, with_components
@@ -86,10 +86,15 @@ def drop_near_copies(
     This holds even where ids repeat or are null; a null id stays only if its group has no other.
     """
     groups = _groups(docs, shingle_words, max_distance, block_rows)
-    identity = F.struct("doc_id", "text_hash")
-    kept = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), identity.alias("identity"))).alias("first"))
-    rows = docs.select(wrapped(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity"))
-    return unwrap(rows.dropDuplicates(["identity"]).join(kept.select("first.identity"), "identity", "left_semi"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(_identity("first.doc_id", "first.text_hash"))
+    rows = docs.select(wrapped(), _identity("doc_id", F.xxhash64("text")))
+    return unwrap(rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi"))
+
+
+def _identity(doc_id: str, text_hash: Column | str) -> Column:
+    """One plain key for dropping repeated rows and for the join, so that the texts are shuffled once for both."""
+    return F.concat_ws("/", doc_id, text_hash).alias("identity")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:

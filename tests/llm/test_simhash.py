@@ -62,5 +62,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter({row[2] for row in _expected(_corpus(), 3, 2)})
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, data_dir, capsys):
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_copies(at_scale.read.parquet(f"{data_dir}/documents.parquet")).explain()
+    sides = re.findall(r"Exchange hashpartitioning\((?:cast\()?identity#(\d+)", capsys.readouterr().out)
+    assert len(sides) == len(set(sides)) == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).count() == 0

@@ -83,9 +83,10 @@ class Slices:
     ``order`` is ascending with nulls first; negate a number to descend. Without ``keys`` the whole
     table is one group. The cuts apply to any table with the same key and order columns, so the
     sample can be drawn from a cheaper table than the one that is scanned or joined.
+    The session's setting, if there is one, overrides ``slice_rows``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, slice_rows: int = DEFAULT_SLICE_ROWS):
         self._keys = list(keys)
         self._order = [F.col(each) if isinstance(each, str) else each for each in order]
         # A hash depends on the type, and a key must hash alike in every table that the cuts are applied to.
@@ -96,7 +97,7 @@ class Slices:
         places = rows.select(self._place)
         self._place_type = places.schema.toNullable()[0].dataType
 
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(slice_rows)))
         is_small = estimated_bytes(places) < slice_rows * _STORED_BYTES_PER_ROW
         plain_keys = [key for key in keys if isinstance(types[key].dataType, (IntegralType, DateType))]
         self._cuts, groups, *values = ([], []) if is_small else self._find_cuts(rows, slice_rows, plain_keys)

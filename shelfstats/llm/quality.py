@@ -62,8 +62,8 @@ def train_quality(
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     for step, example in enumerate(random.permutation(steps) % len(bags) if bags else ()):
-        buckets, shares = bags[example]
-        rows = vectors.take(buckets, axis=0)
+        buckets, counts = bags[example]
+        rows, shares = vectors.take(buckets, axis=0), (counts / counts.sum()).astype(np.float32)
         mean = shares @ rows
         error = (_softmax(mean @ output + bias) - truth[example]) * (learning_rate * (1 - step / steps))
         vectors[buckets] = rows - np.outer(shares, _VECTOR_GAIN * (output @ error))
@@ -105,7 +105,7 @@ def _scores(texts: pa.Array, margins: np.ndarray, bias: float) -> pa.Array:
 
 
 def _bags(texts: pa.Array) -> Iterator[Bag]:
-    """For each text, its distinct buckets and the share that each has in the mean."""
+    """For each text, its distinct buckets and how often each occurs."""
     words = Words.of(texts, visible_characters())
     ngrams, pairs = np.stack(words.ngram_buckets(_NGRAM_SIZES, _BITS), axis=1), _pair_buckets(words)
     for start, stop in zip(words.bounds, words.bounds[1:]):
@@ -113,7 +113,7 @@ def _bags(texts: pa.Array) -> Iterator[Bag]:
         spelled = ngrams.take(ranges(words.edges[ids], words.lengths[ids] + 1), axis=0)
         features = [spelled[spelled != _SPARE], _bucket(words.hashes[ids]), pairs[start:stop]]
         buckets, counts = np.unique(np.concatenate(features).astype(np.int32), return_counts=True)
-        yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+        yield buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _pair_buckets(words: Words) -> np.ndarray:

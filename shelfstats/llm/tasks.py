@@ -16,7 +16,7 @@ from shelfstats.sources import files
 from shelfstats.sources.scratch import scratch_path
 
 # Working arrays take some tens of bytes for each byte of text.
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 
 _supplied_applications: set[str] = set()
 

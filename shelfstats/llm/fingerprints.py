@@ -1,21 +1,24 @@
 """Document fingerprints as Merkle trees: paragraphs hash into sections, and sections into a root.
 
 Equal roots mean equal texts. Where two roots differ, only the sections that differ are opened, and the paragraphs that
-differ within them are the edits. Trees can be stored and compared later without their texts.
+differ within them hold the edits. A paragraph also keeps a checksum of each of its phrases, which narrows an edit down
+even in a text that is one long paragraph. Trees can be stored and compared later without their texts.
 
 A paragraph is a line with the line breaks after it. A section ends at a blank line or before a ``#`` heading. So that
 text without either has sections too, one also ends after about every eighth paragraph, chosen by its hash: unlike a
-fixed count, that leaves the other sections as they were when a paragraph is inserted.
+fixed count, that leaves the other sections as they were when a paragraph is inserted. A phrase is a sentence; a long
+sentence is cut after the word that takes it past 64 code points, and so on.
 """
 
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -23,8 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shelfstats.llm.tasks import ship_library, text_function
 
 _DIGEST_BYTES = 16
+_CHECKSUM_BYTES = 8
 _PARAGRAPHS_PER_SECTION = 8
 _PARAGRAPH = re.compile(rb"[^\n]*\n[\r\n]*")
+_PHRASE = re.compile(r"(?!\Z)[^.!?。！？]{0,64}+[^\s。！？]{0,64}+[。！？]*+\s*+")
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"is_equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
@@ -34,6 +39,8 @@ _TREE = pa.struct(
         "sections": pa.binary(),
         "section_ends": pa.list_(pa.int32()),
         "paragraphs": pa.binary(),
+        "paragraph_ends": pa.list_(pa.int32()),
+        "phrases": pa.binary(),
         "lengths": pa.list_(pa.int32()),
     }
 )
@@ -42,9 +49,10 @@ _TREE = pa.struct(
 def with_trees(docs: DataFrame, **texts: str) -> DataFrame:
     """Add the tree of each named text column, as in ``with_trees(docs, tree="text")``.
 
-    A tree is a struct of the ``root`` in hex, the digests of its ``sections`` and ``paragraphs``, the number of
-    paragraphs at the ``section_ends``, and the paragraphs' ``lengths`` in code points. A null text has the tree of the
-    empty text. Rows are hashed on their own, without a shuffle, and columns that have the given names are replaced.
+    A tree is a struct of the ``root`` in hex, the digests of its ``sections``, ``paragraphs`` and ``phrases``, the
+    number of paragraphs at the ``section_ends`` and of phrases at the ``paragraph_ends``, and the phrases' ``lengths``
+    in code points. A null text has the tree of the empty text. Rows are hashed on their own, without a shuffle, and
+    columns that have the given names are replaced.
     """
 
     def trees(chunk: pa.Array) -> pa.Array:
@@ -58,15 +66,14 @@ def compare_trees(rows: DataFrame, old: str, **new: str) -> DataFrame:
     """Add a comparison of the tree ``old`` with each named one, as in ``compare_trees(rows, "before", diff="after")``.
 
     A comparison is a struct. ``is_equal`` tells whether the texts are equal, and ``likeness`` is the share of both
-    texts' code points that lie in paragraphs which they have in common and in the same order; two empty texts have 1.
+    texts' code points that lie in phrases which they have in common and in the same order; two empty texts have 1.
     ``removed`` and ``added`` list the code points ``start:end`` of all else, in the old and in the new text. A null
     tree stands for the empty text.
     """
     ship_library(rows.sparkSession)
 
     def comparisons(olds: pa.Array, news: pa.Array) -> pa.Array:
-        pairs = zip(olds.to_pylist(), news.to_pylist())
-        return pa.array([_compare(one or _tree(b""), other or _tree(b"")) for one, other in pairs], _COMPARISON)
+        return pa.array([_compare(_unpack(one), _unpack(other)) for one, other in zip(olds, news)], _COMPARISON)
 
     compare = F.arrow_udf(comparisons, from_arrow_type(_COMPARISON))
     return rows.withColumns({name: compare(old, tree) for name, tree in new.items()})
@@ -87,49 +94,80 @@ def _tree(text: bytes) -> dict:
         if paragraph.endswith((b"\n\n", b"\n\r\n")) or following[:1] == b"#" or leaf[0] % _PARAGRAPHS_PER_SECTION == 0
     ]
     sections = b"".join(_digest(b"".join(leaves[start:end]), b"section") for start, end in pairwise([0, *ends]))
-    lengths = [len(paragraph.decode(errors="replace")) for paragraph in paragraphs]
+    phrases, paragraph_ends = [], []
+    for paragraph in paragraphs:
+        phrases += _PHRASE.findall(paragraph.decode(errors="replace"))
+        paragraph_ends.append(len(phrases))
+    lengths = list(map(len, phrases))
     return {
         "root": _digest(sections, b"document").hex(),
         "sections": sections,
         "section_ends": ends,
         "paragraphs": b"".join(leaves),
+        "paragraph_ends": paragraph_ends,
+        "phrases": b"".join(map(xxhash.xxh3_64_digest, map(str.encode, phrases))),
         "lengths": [*lengths[:-1], lengths[-1] - 1] if lengths else [],
     }
 
 
+def _unpack(tree: pa.StructScalar) -> dict:
+    """A stored tree as :func:`_tree` made it. Its lists are read through NumPy, which is many times faster."""
+    if not tree.is_valid:
+        return _tree(b"")
+    return {
+        name: value.values.to_numpy().tolist() if isinstance(value, pa.ListScalar) else value.as_py()
+        for name, value in tree.items()
+    }
+
+
 def _compare(old: dict, new: dict) -> tuple:
     if old["root"] == new["root"]:
         return True, 1.0, [], []
+    removed, added = [], []
+    for old_paragraphs, new_paragraphs in _differing_paragraphs(old, new):
+        olds, news = _children(old["paragraph_ends"], old_paragraphs), _children(new["paragraph_ends"], new_paragraphs)
+        for gone, come in _gaps(_match(old["phrases"], olds, new["phrases"], news, _CHECKSUM_BYTES), olds, news):
+            removed.append(gone)
+            added.append(come)
+    removed, added = _spans(old, removed, added), _spans(new, added, removed)
+    changed = sum(end - start for start, end in removed + added)
+    return False, 1 - changed / (sum(old["lengths"]) + sum(new["lengths"])), removed, added
+
+
+def _differing_paragraphs(old: dict, new: dict) -> Iterator[tuple[range, range]]:
+    """Each run of old paragraphs with the new ones that took its place. Equal sections are not opened."""
     old_sections, new_sections = _sections(old), _sections(new)
     same_sections = _match(old["sections"], range(len(old_sections)), new["sections"], range(len(new_sections)))
     same = {i: j for one, other in same_sections.items() for i, j in zip(old_sections[one], new_sections[other])}
-    same |= _match(old["paragraphs"], _others(old, same), new["paragraphs"], _others(new, same.values()))
-
-    kept = _in_order(same)
-    old_kept, new_kept = [i for i, _ in kept], [j for _, j in kept]
-    shared = sum(old["lengths"][i] + new["lengths"][j] for i, j in kept)
-    return False, shared / (sum(old["lengths"]) + sum(new["lengths"])), _edits(old, old_kept), _edits(new, new_kept)
+    olds, news = range(len(old["paragraph_ends"])), range(len(new["paragraph_ends"]))
+    same |= _match(old["paragraphs"], _others(olds, same), new["paragraphs"], _others(news, same.values()))
+    return _gaps(same, olds, news)
 
 
 def _sections(tree: dict) -> list[range]:
     return [range(start, end) for start, end in pairwise([0, *tree["section_ends"]])]
 
 
-def _match(old_digests: bytes, olds: Iterable[int], new_digests: bytes, news: list[int] | range) -> dict[int, int]:
+def _children(ends: list[int], parents: range) -> range:
+    return range(*(ends[edge - 1] if edge else 0 for edge in (parents.start, parents.stop)))
+
+
+def _match(
+    old_digests: bytes, olds: Iterable[int], new_digests: bytes, news: list[int] | range, width: int = _DIGEST_BYTES
+) -> dict[int, int]:
     """Pair old and new branches with equal digests, first with first, second with second."""
     waiting = defaultdict(list)
     for j in reversed(news):
-        waiting[new_digests[j * _DIGEST_BYTES : (j + 1) * _DIGEST_BYTES]].append(j)
-    equals = ((i, waiting.get(old_digests[i * _DIGEST_BYTES : (i + 1) * _DIGEST_BYTES])) for i in olds)
-    return {i: candidates.pop() for i, candidates in equals if candidates}
+        waiting[new_digests[j * width : (j + 1) * width]].append(j)
+    return {i: equals.pop() for i in olds if (equals := waiting.get(old_digests[i * width : (i + 1) * width]))}
 
 
-def _others(tree: dict, paragraphs: Iterable[int]) -> list[int]:
-    return sorted(set(range(len(tree["lengths"]))).difference(paragraphs))
+def _others(branches: range, taken: Iterable[int]) -> list[int]:
+    return sorted(set(branches).difference(taken))
 
 
 def _in_order(pairs: dict[int, int]) -> list[tuple[int, int]]:
-    """The most pairs that rise on both sides. The rest are paragraphs that moved."""
+    """The most pairs that rise on both sides. The rest are branches that moved."""
     ends, chains = [], [None]
     for i, j in sorted(pairs.items()):
         size = bisect_left(ends, j)
@@ -138,12 +176,22 @@ def _in_order(pairs: dict[int, int]) -> list[tuple[int, int]]:
     while link:
         pair, link = link
         kept.append(pair)
-    return kept
+    return kept[::-1]
+
+
+def _gaps(same: dict[int, int], olds: range, news: range) -> Iterator[tuple[range, range]]:
+    """The old and the new branches between those that stayed in order. Either side of a gap may be empty."""
+    stayed = [(olds.start - 1, news.start - 1), *_in_order(same), (olds.stop, news.stop)]
+    for (i, j), (next_i, next_j) in pairwise(stayed):
+        if next_i > i + 1 or next_j > j + 1:
+            yield range(i + 1, next_i), range(j + 1, next_j)
 
 
-def _edits(tree: dict, kept: list[int]) -> list[tuple[int, int]]:
+def _spans(tree: dict, runs: list[range], opposite: list[range]) -> list[tuple[int, int]]:
+    """The code points of runs of phrases. Lines beyond the other text's end begin with the line break before them."""
     starts, spans = [0, *accumulate(tree["lengths"])], []
-    for i in _others(tree, kept):
-        start = spans.pop()[0] if spans and spans[-1][1] == starts[i] else starts[i]
-        spans.append((start, starts[i + 1]))
+    for own, other in zip(runs, opposite):
+        if own:
+            is_appended = not other and own.start > 0 and own.stop == len(tree["lengths"])
+            spans.append((starts[own.start] - is_appended, starts[own.stop]))
     return spans

@@ -2,6 +2,7 @@ import random
 from itertools import batched
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfstats.llm.fingerprints import compare_trees, with_trees
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -36,6 +37,47 @@ def test_differing_branches_locate_the_edits(spark):
     assert len(sections[0]) > 20 and len(sections[0] - sections[1]) <= 7
 
 
+def test_an_edit_is_narrowed_down_within_a_single_paragraph(spark):
+    sentences = [f"Sentence number {number} costs é1.50. " for number in range(200)]
+    unpunctuated = " ".join(f"word{number}" for number in range(500))
+    pairs = [
+        ("".join(sentences), "".join([*sentences[:70], "Something else! ", *sentences[71:]])),
+        ("第一句。第二句。第三句。", "第一句。别的。第三句。"),
+        (unpunctuated, unpunctuated + " more"),
+    ]
+    rows = _compare(spark, pairs)
+    edits = [
+        ([old[start:end] for start, end in row.removed], [new[start:end] for start, end in row.added])
+        for (old, new), row in zip(pairs, rows)
+    ]
+    assert edits[:2] == [([sentences[70]], ["Something else! "]), (["第二句。"], ["别的。"])]
+    assert 0.98 < rows[0].likeness < 1 and 0.97 < rows[2].likeness < 1
+
+
+def test_both_texts_are_equal_outside_their_edits(spark):
+    def outside(text: str, spans: list) -> str:
+        edges = [0, *(edge for span in spans for edge in span), len(text)]
+        assert edges == sorted(edges)
+        return "".join(text[start:end] for start, end in batched(edges, 2))
+
+    rng, parts = random.Random(2), ["a. ", "b! ", "é😀", "。", " ", "\n", "\n\n", "\r\n", "# c\n", "d" * 70]
+    pairs = []
+    for _ in range(500):
+        old = rng.choices(parts, k=rng.randrange(40))
+        new = [part if rng.random() < 0.9 else rng.choice(["", *parts]) for part in old]
+        pairs.append(("".join(old), "".join(new)))
+    for (old, new), row in zip(pairs, _compare(spark, pairs), strict=True):
+        assert outside(old, row.removed) == outside(new, row.added)
+        assert (row.likeness == 1) == (old == new)
+
+
+def test_a_null_tree_stands_for_the_empty_text(spark):
+    trees = with_trees(documents(spark, [(1, ""), (2, "some text")]), tree="text")
+    compared = compare_trees(trees.withColumn("absent", F.when(F.lit(False), F.col("tree"))), "absent", diff="tree")
+    found = [(row.diff.likeness, [tuple(span) for span in row.diff.added]) for row in sorted(compared.collect())]
+    assert found == [(1, []), (0, [(0, 9)])]
+
+
 def test_odd_rows_and_empty_tables(spark):
     texts = [text for _, text in odd_rows()]
     for text, row in zip(texts, _compare(spark, [(text, text or "") for text in texts]), strict=True):

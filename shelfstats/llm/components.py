@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.llm.tasks import ship_library
+from shelfstats.llm.tasks import fair_share, ship_library
 from shelfstats.operators.graph import connected_components
-from shelfstats.operators.skew import lookup
+from shelfstats.operators.skew import Slices
 from shelfstats.sources.scratch import materialize
 
 LINK_SCHEMA = "node long, other long"
@@ -40,14 +40,16 @@ def with_components(
     """Add ``root``, the least ``node`` that a member's node is linked to, and ``component_id``, the least id there.
 
     Tasks first replace about ``links_per_task`` links at a time by stars, which spares the distributed search passes.
+    ``members`` should be a written table. A group with more of them than a task's share is joined in several tasks.
     """
     ship_library(members.sparkSession)
     links = materialize(links)
     stars = links.repartition(links.count() // links_per_task + 1).mapInArrow(_contract, LINK_SCHEMA)
-    rooted = lookup(members, connected_components(stars, "node", "other"), "node", spread_by=member_id)
+    share = fair_share(members)
+    rooted = Slices(members, ["node"], [member_id], share).join(members, connected_components(stars, "node", "other"))
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
     least = rooted.groupBy("root").agg(F.min(member_id).alias("component_id"))
-    return lookup(rooted, least, "root", spread_by=member_id)
+    return Slices(rooted, ["root"], [member_id], share).join(rooted, least)
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

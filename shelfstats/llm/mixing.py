@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.payload import PAYLOAD, unwrap, wrapped
-from shelfstats.llm.tasks import flat_bytes, text_function
 from shelfstats.llm.sampling import uniform
+from shelfstats.llm.tasks import fair_share, flat_bytes, text_function
 from shelfstats.operators.skew import Slices, lookup, number_rows, scan, total
 from shelfstats.sources.scratch import materialize
-from shelfstats.sources.sizes import shuffle_tasks
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
 
 _LEAST_QUALITY = 1e-9
-_LEAST_SLICE_ROWS = 256
 
 
 def plan_mix(
@@ -118,8 +116,7 @@ def _mix(
     )
 
     ranked = lookup(rows.select("origin", "rank", "size"), budgets, "origin", spread_by="rank")
-    fair_share = max(rows.count() // shuffle_tasks(docs.sparkSession), _LEAST_SLICE_ROWS)
-    ranked = Slices(rows, ["origin"], ["rank"], fair_share).scan(ranked, before=total(F.col("size")))
+    ranked = Slices(rows, ["origin"], ["rank"], fair_share(rows)).scan(ranked, before=total(F.col("size")))
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
     last_drawn = F.max(F.when(F.col("before") + F.col("size") / 2 < rest, F.col("rank"))).alias("last_drawn")
     cutoffs = materialize(ranked.groupBy(*budgets.columns).agg(last_drawn))

@@ -8,16 +8,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfstats.sources import files
 from shelfstats.sources.scratch import scratch_path
+from shelfstats.sources.sizes import shuffle_tasks
 
 # Working arrays take some tens of bytes for each byte of text.
 CHUNK_BYTES = 2**20
 
+_LEAST_SHARE_ROWS = 256
+
 _supplied_applications: set[str] = set()
 
 
@@ -55,6 +58,11 @@ def text_function(
     return F.arrow_udf(over_texts, returns)
 
 
+def fair_share(stored: DataFrame) -> int:
+    """The rows that a task gets if a written table is shuffled evenly. A group with more is worth splitting."""
+    return max(stored.count() // shuffle_tasks(stored.sparkSession), _LEAST_SHARE_ROWS)
+
+
 def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes fit the budget; an item that exceeds it alone gets a slice of its own."""
     bounds, start = bounds_of(sizes), 0

@@ -306,6 +306,12 @@ def _stream(call: _Call) -> None:
     query.awaitTermination()
 
 
+@_command("--store")
+def _compact_store(call: _Call) -> None:
+    """Merge the small writes that the log and the other append-only tables have gained."""
+    maintenance.compact_store(call.open_store())
+
+
 @_command("--store")
 def _list_unused(call: _Call) -> None:
     """List the folders that the store's latest version does not read."""

@@ -1,4 +1,4 @@
-"""Housekeeping for a store: editing the watchlist and taking over tables that have no order column."""
+"""Housekeeping for a store: editing the watchlist, merging small writes and taking over tables without ``seq``."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfstats.jobs.tracking import LAST_LOGGED_SEQ, rows_after_mark
+from shelfstats.jobs.ingest import BROKEN_LINES, COLLECTED_FILES, INGESTED_FILES
+from shelfstats.jobs.tracking import (
+    ADMITTED_ITEMS,
+    LAST_LOGGED_SEQ,
+    REJECTED_LISTINGS,
+    rows_after_mark,
+    settle_snapshot,
+)
 from shelfstats.operators.sequence import add_sequence
 from shelfstats.operators.watchlist import apply_edits
 from shelfstats.sources import schemas, tables
@@ -15,6 +22,10 @@ from shelfstats.sources.store import Commit, Store
 
 # A mark: the highest edit_id applied.
 _LAST_EDIT = "last_edit_id"
+# A mark: for each table, how many of its leading writes need no more merging.
+_COMPACTED_WRITES = "compacted_writes"
+
+_APPEND_ONLY_TABLES = (tables.LOG, INGESTED_FILES, COLLECTED_FILES, BROKEN_LINES, REJECTED_LISTINGS, ADMITTED_ITEMS)
 
 
 def edit_watchlist(store: Store, edits: DataFrame) -> None:
@@ -27,6 +38,25 @@ def edit_watchlist(store: Store, edits: DataFrame) -> None:
         commit.mark(_LAST_EDIT, last_edit)
 
 
+def compact_store(store: Store) -> None:
+    """Merge into one write what the log and the other append-only tables have gained since the last compaction.
+
+    Every job adds a folder to these tables, and every reader lists them all. No row changes, and none is copied more
+    than once. A table's first write, which may be a whole imported history, stays as it is. The merged folders are
+    left for :meth:`Store.unused_folders` to name.
+    """
+    settle_snapshot(store)
+    compacted = {name: 1 for name in _APPEND_ONLY_TABLES} | store.mark(_COMPACTED_WRITES, {})
+    due = {name: first for name, first in compacted.items() if store.n_writes(name) > first + 1}
+    if not due:
+        return
+    with store.commit() as commit:
+        for name, first in due.items():
+            commit.drop_writes(name, first)
+            commit.append(name, store.read_writes(name, first))
+        commit.mark(_COMPACTED_WRITES, compacted | {name: commit.n_writes(name) for name in due})
+
+
 def import_legacy_log(store: Store, legacy: DataFrame, order_by: Sequence[str]) -> None:
     """Make a change log without ``seq`` the store's log, numbering its rows from 1 by ``order_by``.
 

@@ -138,5 +138,8 @@ def forward_log(store: Store, landing: str) -> None:
     names = (name for name in files.children(store.spark, landing) if name.startswith(_FORWARDED))
     forwarded = max((int(name.removeprefix(_FORWARDED)) for name in names), default=0)
     added = store.read_added(tables.LOG, forwarded).select(*schemas.PRODUCT_CHANGES.names)
+    # After a compaction, a new write can also hold rows that were forwarded before.
+    if (last_forwarded := Store(store.spark, store.root, forwarded).mark(LAST_LOGGED_SEQ)) is not None:
+        added = added.where(F.col("seq") > last_forwarded)
     if not added.isEmpty():
         land(added, landing, name=f"{_FORWARDED}{store.version}")

@@ -1,14 +1,16 @@
 """Near-duplicate embeddings, found through product quantization and confirmed by exact cosine.
 
-Exact copies are first merged into one weighted vector. Every vector then joins one inverted list and probes the lists
-around it. Table lookups on the members' codes pick the candidates, and their cosine in double precision decides.
+Exact copies are first merged into one weighted vector. Every vector then joins one inverted list of one region, and is
+sent as a query to the regions around it: once to each, however many lists it probes there. Table lookups on the
+members' codes pick the candidates, and their cosine in double precision decides.
 
-Both filters are safe. Two unit vectors within the threshold are at most a radius r apart, so if they lie in different
-lists, one is within r/2 of the border between those and probes across it. And a member's code is off by a known error,
-so a candidate is anything within r plus that error.
+All filters are safe. Two unit vectors within the threshold are at most a radius r apart, so if they lie in different
+regions, one is within r/2 of the border between those and is sent across it. There it probes every list within r. And
+a member's code is off by a known error, so a candidate is anything within r plus that error.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.components import least_reachable, with_components
-from shelfstats.llm.quantization import ProductQuantizer
+from shelfstats.llm.quantization import VectorIndex
 from shelfstats.llm.sampling import draw
 from shelfstats.llm.tasks import binaries, bounds_of, flat_bytes, ship_library
 from shelfstats.operators.skew import lookup
@@ -24,10 +26,10 @@ from shelfstats.sources.scratch import materialize
 
 THRESHOLD = 0.98
 
-_CELL = ["label", "dimension", "list"]
-_ENCODING = "home int, codes binary, error double, probes array<int>"
+_CELL = ["label", "dimension", "region"]
+_ENCODING = "home int, list int, codes binary, error double, probes array<int>"
 _VECTORS_PER_PASS = 1_024
-_SAMPLES_PER_LIST = 8
+_SAMPLES_PER_CENTROID = 8
 # Covers the rounding of distances that are looked up in single precision.
 _SLACK = 1e-4
 
@@ -37,11 +39,12 @@ def embedding_groups(
     threshold: float = THRESHOLD,
     *,
     sample_rows: int = 16_384,
+    region_rows: int = 4_096,
     list_rows: int = 256,
     subspace_width: int = 4,
     n_codes: int = 64,
     reach: float = 1.0,
-    block_rows: int = 2_048,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``vec_id, n_links, component_id, kept``.
 
@@ -51,9 +54,9 @@ def embedding_groups(
     rows link with each other. A row with a null id links too, but names no component and is not kept. Other columns
     are ignored.
 
-    The index is fitted on at most ``sample_rows`` vectors and holds all of them. It aims at ``list_rows`` vectors of
-    the largest label per list, as far as the sample allows. A ``reach`` below 1 probes fewer lists and may miss
-    links. Lists of any size are compared in tiles of about ``block_rows`` members by as many queries.
+    The index is fitted on at most ``sample_rows`` vectors and holds all of them. It aims at ``region_rows`` vectors of
+    the largest label per region and ``list_rows`` per list, as far as the sample allows. A ``reach`` below 1 probes
+    less and may miss links. A region is compared in tiles of about ``block_rows`` members by as many queries.
     """
     ship_library(embeddings.sparkSession)
     is_usable = _is_usable(F.col("embedding")) & F.col("label").isNotNull()
@@ -67,8 +70,8 @@ def embedding_groups(
 
     result = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"))
     result = result.withColumn("component_id", F.col("vec_id"))
-    if quantizer := _fit_index(vectors, sample_rows, list_rows, subspace_width, n_codes):
-        found = materialize(_search(vectors, quantizer, threshold, reach, block_rows))
+    if index := _fit_index(vectors, sample_rows, region_rows, list_rows, subspace_width, n_codes):
+        found = materialize(_search(vectors, index, threshold, reach, block_rows))
         degrees = vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         degrees = degrees.select("content", "node", n_links.alias("n_links"))
@@ -84,16 +87,18 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _fit_index(
-    vectors: DataFrame, sample_rows: int, list_rows: int, subspace_width: int, n_codes: int
-) -> ProductQuantizer | None:
+    vectors: DataFrame, sample_rows: int, region_rows: int, list_rows: int, subspace_width: int, n_codes: int
+) -> VectorIndex | None:
     n_vectors, largest = vectors.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if not n_vectors:
         return None
     sample = draw(vectors.select("content", "embedding"), n_vectors, sample_rows, "content").toArrow()
     sample = sample["embedding"].combine_chunks()
     dimension = subspace_width * math.ceil(np.median(sample.value_lengths()) / subspace_width)
-    n_lists = max(1, min(math.ceil(largest / list_rows), len(sample) // _SAMPLES_PER_LIST))
-    return ProductQuantizer.fit(_unit_vectors(sample, dimension), n_lists, subspace_width, n_codes)
+    max_centroids = max(1, len(sample) // _SAMPLES_PER_CENTROID)
+    n_regions = min(math.ceil(largest / region_rows), max_centroids)
+    n_lists = min(math.ceil(largest / n_regions / list_rows), max_centroids)
+    return VectorIndex.fit(_unit_vectors(sample, dimension), n_regions, n_lists, subspace_width, n_codes)
 
 
 def _unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
@@ -106,20 +111,21 @@ def _unit_vectors(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     return result
 
 
-def _search(
-    vectors: DataFrame, quantizer: ProductQuantizer, threshold: float, reach: float, block_rows: int
-) -> DataFrame:
+def _passes(values: np.ndarray | pa.Array) -> Iterator[np.ndarray | pa.Array]:
+    return (values[start : start + _VECTORS_PER_PASS] for start in range(0, len(values), _VECTORS_PER_PASS))
+
+
+def _search(vectors: DataFrame, index: VectorIndex, threshold: float, reach: float, block_rows: int) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``other`` node of its component."""
     radius = math.sqrt(max(2 - 2 * threshold, 0))
 
     def encode(batch: pa.Array) -> pa.Array:
-        passes = (batch[start : start + _VECTORS_PER_PASS] for start in range(0, len(batch), _VECTORS_PER_PASS))
-        return pa.concat_arrays([_encode(some, quantizer, reach * radius / 2) for some in passes])
+        return pa.concat_arrays([_encode(some, index, reach * radius / 2) for some in _passes(batch)])
 
     indexed = vectors.withColumn("encoding", F.arrow_udf(encode, _ENCODING)("embedding"))
     indexed = materialize(indexed.select("label", "dimension", "node", "copies", "embedding", "encoding.*"))
-    entries = indexed.withColumn("list", F.explode("probes")).withColumn("cell", F.struct(*_CELL))
-    at_home = F.col("list") == F.col("home")
+    entries = indexed.withColumn("region", F.explode("probes")).withColumn("cell", F.struct(*_CELL))
+    at_home = F.col("region") == F.col("home")
     cells = entries.groupBy("cell").agg(F.count_if(at_home).alias("members"), F.count("*").alias("queries"))
     entries = lookup(entries, materialize(cells.where("members > 0 AND queries > 1")), "cell", "node", how="inner")
 
@@ -130,53 +136,67 @@ def _search(
     as_member = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
     own_tiles = F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)
     tiles = entries.withColumn("tile", F.explode(own_tiles)).select(
-        *("cell", "tile", "list", "node", "copies", "embedding", "home", "codes", "error", "probes"),
+        *("cell", "tile", "region", "node", "copies", "embedding", "home", "list", "codes", "error", "probes"),
         (at_home & (F.floor(F.col("tile") / n_columns) == row)).alias("is_member"),
         (F.col("tile") % n_columns == column).alias("is_query"),
     )
     return tiles.groupBy("cell", "tile").applyInArrow(
-        lambda tile: _link_tile(tile, quantizer, threshold, radius), "node long, other long, links long"
+        lambda tile: _link_tile(tile, index, threshold, radius, reach), "node long, other long, links long"
     )
 
 
-def _encode(vectors: pa.ListArray, quantizer: ProductQuantizer, reach: float) -> pa.Array:
-    units = _unit_vectors(vectors, quantizer.dimension)
-    homes, codes, errors = quantizer.encode(units)
-    is_probed = quantizer.probes(units, homes, reach)
+def _encode(vectors: pa.ListArray, index: VectorIndex, reach: float) -> pa.Array:
+    units = _unit_vectors(vectors, index.regions.dimension)
+    homes, residuals = index.regions.assign(units)
+    lists, codes, errors = index.lists.encode(residuals)
+    is_probed = index.regions.probes(units, homes, reach)
     probes = pa.ListArray.from_arrays(bounds_of(is_probed.sum(axis=1)), np.nonzero(is_probed)[1].astype(np.int32))
     codes = binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
-    columns = [homes.astype(np.int32), codes, errors, probes]
-    return pa.StructArray.from_arrays(columns, ["home", "codes", "error", "probes"])
+    columns = [homes.astype(np.int32), lists.astype(np.int32), codes, errors, probes]
+    return pa.StructArray.from_arrays(columns, ["home", "list", "codes", "error", "probes"])
 
 
-def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float, radius: float) -> pa.Table:
+def _link_tile(tile: pa.Table, index: VectorIndex, threshold: float, radius: float, reach: float) -> pa.Table:
     """Link a tile's members with its queries. Its result has a row per linked vector, however many pairs there are."""
-    nodes, copies, errors = (tile[name].to_numpy() for name in ("node", "copies", "error"))
-    members, queries = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_member", "is_query"))
+    (tile,) = tile.combine_chunks().to_batches()
+    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), tile["embedding"]
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    if len(members) and len(queries):
-        vectors = tile["embedding"].combine_chunks()
-        codes = flat_bytes(tile["codes"].combine_chunks())[0].reshape(len(nodes), -1)
-        asking = _unit_vectors(vectors.take(queries), quantizer.dimension)
-        distances = quantizer.squared_distances(asking, tile["list"][0].as_py(), codes[members])
-        is_candidate = (distances <= (radius + errors[members, None]) ** 2 + _SLACK) & _owned(tile, members, queries)
-
-        has_partner = is_candidate.any(axis=1), is_candidate.any(axis=0)
-        members, queries = members[has_partner[0]], queries[has_partner[1]]
+    for members, queries, is_candidate in _candidates(tile, index, radius, reach):
         left, right = (_unit_vectors(vectors.take(side), len(vectors[0])) for side in (members, queries))
-        is_link = is_candidate[np.ix_(*has_partner)] & (left @ right.T >= threshold)
+        is_link = is_candidate & _owned(tile, members, queries) & (left @ right.T >= threshold)
         links[members] += is_link @ copies[queries]
         links[queries] += copies[members] @ is_link
-        for rows in np.array_split(np.arange(len(members)), is_link.size // 2**19 + 1):
-            member, query = np.nonzero(is_link[rows])
-            root = least_reachable(root[members[rows[member]]], root[queries[query]], len(nodes))[root]
+        member, query = np.nonzero(is_link & (root[members, None] != root[queries]))
+        root = least_reachable(root[members[member]], root[queries[query]], len(nodes))[root]
     return pa.table({"node": nodes, "other": nodes[root], "links": links}).filter(links > 0)
 
 
-def _owned(tile: pa.Table, members: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """A pair that probes each other's lists meets twice. It counts where the query has the lesser node."""
-    nodes, probes = tile["node"].to_numpy(), tile["probes"].combine_chunks().take(members)
+def _candidates(
+    tile: pa.RecordBatch, index: VectorIndex, radius: float, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some members of one list at a time, some queries that probe it, and which of their pairs the codes let pass."""
+    all_members, all_queries = (np.flatnonzero(tile[name]) for name in ("is_member", "is_query"))
+    lists, errors = tile["list"].to_numpy()[all_members], tile["error"].to_numpy()
+    codes = flat_bytes(tile["codes"])[0].reshape(len(tile), -1)
+    blocks = [(number, members) for number in np.unique(lists) for members in _passes(all_members[lists == number])]
+    centroid = index.regions.centroids[tile["region"][0].as_py()]
+    for queries in _passes(all_queries):
+        residuals = _unit_vectors(tile["embedding"].take(queries), len(centroid)) - centroid
+        is_probed = index.lists.probes(residuals, index.lists.assign(residuals)[0], reach * radius)
+        for number, members in blocks:
+            if not (asking := is_probed[:, number]).any():
+                continue
+            distances = index.lists.squared_distances(residuals[asking], number, codes[members])
+            is_close = distances <= (radius + errors[members, None]) ** 2 + _SLACK
+            rows, columns = is_close.any(axis=1), is_close.any(axis=0)
+            if rows.any():
+                yield members[rows], queries[asking][columns], is_close[np.ix_(rows, columns)]
+
+
+def _owned(tile: pa.RecordBatch, members: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """A pair that probes each other's regions meets twice. It counts where the query has the lesser node."""
+    nodes, probes = tile["node"].to_numpy(), tile["probes"].take(members)
     homes, probed = tile["home"].to_numpy()[queries], probes.flatten().to_numpy()
-    probes_list = np.zeros((len(members), max(homes.max(), probed.max()) + 1), bool)
-    probes_list[probes.value_parent_indices().to_numpy(), probed] = True
-    return ~probes_list[:, homes] | (nodes[queries] < nodes[members, None])
+    probes_region = np.zeros((len(members), max(homes.max(), probed.max()) + 1), bool)
+    probes_region[probes.value_parent_indices().to_numpy(), probed] = True
+    return ~probes_region[:, homes] | (nodes[queries] < nodes[members, None])

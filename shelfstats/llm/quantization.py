@@ -3,6 +3,9 @@
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A vector belongs to the list
 of its nearest coarse centroid. What is left of it is cut into subspaces, and each part is stored as one byte that
 names the nearest word of that subspace's codebook.
+
+Above the lists lie regions, which all divide into lists in the same way around their own centroid: Babenko and
+Lempitsky, "Efficient Indexing of Billion-Scale Datasets of Deep Descriptors" (2016). So few samples give many lists.
 """
 
 from dataclasses import dataclass
@@ -15,10 +18,33 @@ _SCORES_PER_PASS = 2**22
 
 
 @dataclass(frozen=True)
-class ProductQuantizer:
-    """Coarse ``centroids`` (list, dimension) and residual ``codebooks`` (subspace, code, dimension in the subspace)."""
+class Cells:
+    """Space divided by the nearest of the ``centroids`` (cell, dimension)."""
 
     centroids: np.ndarray
+
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors that it takes."""
+        return self.centroids.shape[1]
+
+    def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell, and its residual from that cell's centroid."""
+        cells = _nearest(vectors, self.centroids)
+        return cells, vectors - self.centroids[cells]
+
+    def probes(self, vectors: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """For each (vector, cell), whether its border with the vector's ``own`` cell is within reach of the vector."""
+        distances = _squared_distances(vectors, self.centroids)
+        excess = distances - np.take_along_axis(distances, own[:, None], axis=1)
+        between = np.sqrt(np.maximum(_squared_distances(self.centroids[own], self.centroids), 0))
+        return excess <= 2 * reach * between + 1e-9
+
+
+@dataclass(frozen=True)
+class ProductQuantizer(Cells):
+    """Coarse ``centroids`` (list, dimension) and residual ``codebooks`` (subspace, code, dimension in the subspace)."""
+
     codebooks: np.ndarray
 
     @classmethod
@@ -31,26 +57,14 @@ class ProductQuantizer:
         parts = _subspaces(sample - centroids[_nearest(sample, centroids)], subspace_width)
         return cls(centroids, np.stack([_k_means(part, n_codes, random) for part in parts]))
 
-    @property
-    def dimension(self) -> int:
-        """The length of the vectors that it takes."""
-        return self.centroids.shape[1]
-
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's list, its codes (vector, subspace), and its distance from what those stand for."""
-        lists = _nearest(vectors, self.centroids)
-        parts = _subspaces(vectors - self.centroids[lists], self.codebooks.shape[2])
+        lists, residuals = self.assign(vectors)
+        parts = _subspaces(residuals, self.codebooks.shape[2])
         codes = np.stack([_nearest(part, codebook) for part, codebook in zip(parts, self.codebooks)])
         errors = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T.astype(np.uint8, order="C"), np.sqrt((errors**2).sum(axis=(0, 2)))
 
-    def probes(self, vectors: np.ndarray, lists: np.ndarray, reach: float) -> np.ndarray:
-        """For each (vector, list), whether the border between the vector's own list and that one is within reach."""
-        distances = _squared_distances(vectors, self.centroids)
-        excess = distances - np.take_along_axis(distances, lists[:, None], axis=1)
-        between = np.sqrt(np.maximum(_squared_distances(self.centroids[lists], self.centroids), 0))
-        return excess <= 2 * reach * between + 1e-9
-
     def squared_distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """Asymmetric distances over (member, query), from exact queries to the coded members of one list.
 
@@ -63,6 +77,23 @@ class ProductQuantizer:
         return total
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """The ``regions`` of the vectors, and the ``lists`` of their residuals from a region's centroid."""
+
+    regions: Cells
+    lists: ProductQuantizer
+
+    @classmethod
+    def fit(
+        cls, sample: np.ndarray, n_regions: int, n_lists: int, subspace_width: int, n_codes: int, seed: int = 0
+    ) -> Self:
+        """Learn ``n_regions`` regions of ``n_lists`` lists each."""
+        regions = Cells(_k_means(sample, n_regions, np.random.default_rng(seed)))
+        _, residuals = regions.assign(sample)
+        return cls(regions, ProductQuantizer.fit(residuals, n_lists, subspace_width, n_codes, seed))
+
+
 def _subspaces(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.ascontiguousarray(vectors.reshape(len(vectors), -1, width).swapaxes(0, 1))
 

@@ -60,7 +60,9 @@ def embedding_groups(
     """
     ship_library(embeddings.sparkSession)
     is_usable = _is_usable(F.col("embedding")) & F.col("label").isNotNull()
-    content = F.when(is_usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))).alias("content")
+    # Among billions of vectors, one 64-bit hash would collide.
+    hashes = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    content = F.when(is_usable, F.struct(*hashes)).alias("content")
     rows = materialize(embeddings.select("vec_id", "label", "embedding", content))
     usable = rows.where(F.col("content").isNotNull())
     merged = usable.groupBy("content", "label", "embedding").agg(F.count("*").alias("copies"))

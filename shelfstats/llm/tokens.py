@@ -23,7 +23,7 @@ END_ID = 2
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 250_000, 32
+_REMEMBERED_FRAGMENTS, _REMEMBERED_BYTES = 340_000, 32
 
 _encoders: dict[bytes, "Encoder"] = {}
 

@@ -19,6 +19,10 @@ JOBS = {
     "mix": queries.source_mix,
     "pack": queries.packing_plan,
     "archive": queries.archived_pages,
+    "contamination": queries.benchmark_overlap,
+    "decontaminate": queries.decontaminated_texts,
+    "fill-in-middle": queries.infilling_examples,
+    "conversation-trie": queries.shared_openings,
 }
 
 

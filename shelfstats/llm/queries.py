@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs of ``(spark, data_dir)``, over ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Ready-made corpus jobs of ``(spark, data_dir)``, over ``documents`` and the other corpus tables of a folder.
 
 The classifiers learn from two thirds of the documents and score all. ``held_out`` marks the other third, on which their
 accuracy can be measured.
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm import embedding_dedup, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
 from shelfstats.llm.capture_index import capture_histories
+from shelfstats.llm.conversation_trie import prefix_trie, with_ending_digests, with_last_turns
+from shelfstats.llm.decontamination import find_contamination, without_spans
+from shelfstats.llm.fill_in_middle import fill_in_middle, restore
 from shelfstats.llm.fingerprints import with_trees
 from shelfstats.llm.secret_examples import starter_findings
 from shelfstats.llm.tokens import token_pieces
@@ -96,3 +99,45 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     index = capture_histories(warc.resolve_revisits(warc.read_archives(spark, folder, with_payloads=False)))
     described = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     return index.select(*described, "url_key", "date", "position", "capture_number")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in passages of the benchmark, and the items that those come from."""
+    return _searched_documents(spark, data_dir).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def decontaminated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with the passages of the benchmark cut out."""
+    text = without_spans(F.col("text"), F.col("spans")).alias("text")
+    return _searched_documents(spark, data_dir).select("doc_id", text, "item_ids")
+
+
+def _searched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a training example; in half of them, a random span is moved to the end."""
+    return fill_in_middle(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def infilling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cuts, with digests of its training example and of the text that is restored from it."""
+    texts = {"output_sha256": F.col("output"), "restored_sha256": restore(F.col("output"), F.col("form"))}
+    digests = {name: F.sha2(text, 256) for name, text in texts.items()}
+    return infilling_examples(spark, data_dir).withColumns(digests).drop("output")
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' prefix trie: each distinct opening, its last turn, and the text that sharing it saves."""
+    conversations = read_corpus_table(spark, data_dir, "conversations")
+    return with_last_turns(with_ending_digests(prefix_trie(conversations)), conversations).drop("prefix")

@@ -21,6 +21,7 @@ from shelfstats.sources.scratch import materialize
 _NODE = ["node", "depth"]
 _PARENT = ["parent", "parent_depth"]
 _HEIR = ["heir", "heir_depth"]
+_FEWEST_ROWS_PER_TASK = 4_096
 
 
 def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -29,47 +30,36 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     ``forest`` has one row per node: ``node``, an id that is unique within its ``depth``; ``parent``, the id of a node
     that is one less deep, or null for a root; ``n_children``; and the measures, in which null counts as 0.
     """
-    numbers = range(len(measures))
-    totals = expand(contract(forest, measures), numbers)
-    return totals.withColumnsRenamed({f"own_{i}": name for i, name in enumerate(measures)})
-
-
-def contract(forest: DataFrame, measures: Sequence[str]) -> list[DataFrame]:
-    """The forest at the start and after each pass. A pass also lists the nodes it spliced out, with an ``heir``."""
     numbers, depth = range(len(measures)), F.col("depth").cast("long")
-    start = forest.select(
+    nodes = forest.select(
         "node",
         depth,
         "parent",
         (depth - 1).alias("parent_depth"),
         "n_children",
-        *(F.lit(None).cast("long").alias(name) for name in _HEIR),
         *(F.coalesce(name, F.lit(0)).cast("long").alias(f"own_{i}") for i, name in enumerate(measures)),
         *(F.lit(0).cast("long").alias(f"above_{i}") for i in numbers),
     )
-    passes = [start]
-    while not _standing(passes[-1]).where("n_children > 0").isEmpty():
-        passes.append(materialize(_compress(_rake(_standing(passes[-1]), numbers), numbers)))
-    return passes
-
-
-def expand(passes: list[DataFrame], numbers: range) -> DataFrame:
-    """Undo the passes of :func:`contract`, leaving each node's totals in its ``own`` columns."""
-    sums = [f"own_{i}" for i in numbers]
+    passes = []
+    while n_inner := nodes.where("n_children > 0").count():
+        raked = _written(_rake(nodes, numbers).withColumn("goes", _is_spliced()), n_inner)
+        passes.append((_leaves(nodes, numbers), raked.where("goes"), n_inner))
+        nodes = _written(_compress(raked, numbers), n_inner)
+
+    totals = _leaves(nodes, numbers)
+    for leaves, spliced, n_inner in reversed(passes):
+        totals = _written(totals.union(_expand(spliced, totals, numbers)), n_inner).union(leaves)
+    return totals.withColumnsRenamed({f"own_{i}": name for i, name in enumerate(measures)})
 
-    def leaves(nodes: DataFrame) -> DataFrame:
-        return _standing(nodes).where("n_children = 0").select(*_NODE, *sums)
 
-    totals = leaves(passes[-1])
-    for before, after in reversed(list(zip(passes, passes[1:]))):
-        heirs = totals.toDF(*_HEIR, *(f"heir_{name}" for name in sums))
-        spliced = after.join(heirs, _HEIR).select(*_NODE, *(F.col(name) + F.col(f"heir_{name}") for name in sums))
-        totals = materialize(totals.union(spliced)).union(leaves(before))
-    return totals
+def _written(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The passes shrink fast, and the number of tasks and files that they take shrinks with them."""
+    return materialize(rows.coalesce(n_rows // _FEWEST_ROWS_PER_TASK + 1))
 
 
-def _standing(nodes: DataFrame) -> DataFrame:
-    return nodes.where(F.col("heir").isNull()).drop(*_HEIR)
+def _leaves(nodes: DataFrame, numbers: range) -> DataFrame:
+    """The nodes without children, whose own sums are their totals."""
+    return nodes.where("n_children = 0").select(*_NODE, *(f"own_{i}" for i in numbers))
 
 
 def _rake(nodes: DataFrame, numbers: range) -> DataFrame:
@@ -86,23 +76,32 @@ def _rake(nodes: DataFrame, numbers: range) -> DataFrame:
     return raked.drop(*(f"raked_{i}" for i in numbers))
 
 
-def _compress(nodes: DataFrame, numbers: range) -> DataFrame:
-    """Splice out each node with one child that ranks below both of its neighbours; so no two neighbours go at once."""
+def _is_spliced() -> Column:
+    """Whether a node has a parent and one child, and ranks below both; so no two neighbours go at once."""
     is_lowest = (_rank(*_NODE) < _rank(*_PARENT)) & (_rank(*_NODE) < _rank(*_HEIR))
-    goes = F.col("goes")
-    nodes = nodes.withColumn("goes", (F.col("n_children") == 1) & F.col("parent").isNotNull() & is_lowest)
+    return (F.col("n_children") == 1) & F.col("parent").isNotNull() & is_lowest
+
+
+def _compress(nodes: DataFrame, numbers: range) -> DataFrame:
+    """The nodes that stay, with each heir hung under the parent of the node that ``goes``."""
     bypass = F.struct(*_PARENT, *(_whole(i).alias(f"passed_{i}") for i in numbers))
-    bypasses = nodes.where(goes).select(*_HEIR, bypass).toDF(*_NODE, "bypass")
-    return nodes.join(bypasses, _NODE, "left").select(
+    bypasses, staying = nodes.where("goes").select(*_HEIR, bypass).toDF(*_NODE, "bypass"), nodes.where("NOT goes")
+    return staying.join(bypasses, _NODE, "left").select(
         *_NODE,
         *(F.coalesce(f"bypass.{name}", name).alias(name) for name in _PARENT),
         "n_children",
-        *(F.when(goes, F.col(name)).alias(name) for name in _HEIR),
-        *((F.col(f"own_{i}") + F.when(goes, F.col(f"below_{i}")).otherwise(0)).alias(f"own_{i}") for i in numbers),
+        *(f"own_{i}" for i in numbers),
         *((F.col(f"above_{i}") + F.coalesce(f"bypass.passed_{i}", F.lit(0))).alias(f"above_{i}") for i in numbers),
     )
 
 
+def _expand(spliced: DataFrame, totals: DataFrame, numbers: range) -> DataFrame:
+    """The totals of spliced nodes: their own sums, their heirs' totals, and all that lay between the two."""
+    heirs = totals.toDF(*_HEIR, *(f"heir_{i}" for i in numbers))
+    sums = (F.col(f"own_{i}") + F.col(f"below_{i}") + F.col(f"heir_{i}") for i in numbers)
+    return spliced.join(heirs, _HEIR).select(*_NODE, *sums)
+
+
 def _whole(measure: int) -> Column:
     """What a node's parent gains when the node is taken out."""
     return F.col(f"own_{measure}") + F.col(f"above_{measure}")

@@ -88,7 +88,7 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
             commit.append(_OVERRIDES, revised.where("was_stored").select("itemid", "since", layer.alias("layer")))
         if n_stale and 2 * n_overridden > read_items(commit, _ITEMS).count() * calendar.n_days:
             commit.replace(PANEL, read_panel(commit).withColumn("layer", layer), ["date"])
-            commit.drop_writes(_OVERRIDES, first=0)
+            commit.drop_writes(_OVERRIDES, commit.writes(_OVERRIDES))
             n_overridden = 0
         commit.mark(_OVERRIDDEN_DAYS, n_overridden)
         commit.mark(_PANEL_SEQ, store.mark(_PANEL_SEQ) if last_seq is None else last_seq)

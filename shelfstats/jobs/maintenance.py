@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstats.jobs.ingest import BROKEN_LINES, COLLECTED_FILES, INGESTED_FILES
+from shelfstats.jobs.log_upkeep import cluster_writes, unclustered_writes
 from shelfstats.jobs.tracking import (
     ADMITTED_ITEMS,
     LAST_LOGGED_SEQ,
@@ -25,7 +26,7 @@ _LAST_EDIT = "last_edit_id"
 # A mark: for each table, how many of its leading writes need no more merging.
 _COMPACTED_WRITES = "compacted_writes"
 
-_APPEND_ONLY_TABLES = (tables.LOG, INGESTED_FILES, COLLECTED_FILES, BROKEN_LINES, REJECTED_LISTINGS, ADMITTED_ITEMS)
+_APPEND_ONLY_TABLES = (INGESTED_FILES, COLLECTED_FILES, BROKEN_LINES, REJECTED_LISTINGS, ADMITTED_ITEMS)
 
 
 def edit_watchlist(store: Store, edits: DataFrame) -> None:
@@ -42,18 +43,21 @@ def compact_store(store: Store) -> None:
     """Merge into one write what the log and the other append-only tables have gained since the last compaction.
 
     Every job adds a folder to these tables, and every reader lists them all. No row changes, and none is copied more
-    than once. A table's first write, which may be a whole imported history, stays as it is. The merged folders are
-    left for :meth:`Store.unused_folders` to name.
+    than once. The log's rows are clustered by week and item on the way. A table's first write, which may be a whole
+    imported history, stays as it is. The merged folders are left for :meth:`Store.unused_folders` to name.
     """
     settle_snapshot(store)
     compacted = {name: 1 for name in _APPEND_ONLY_TABLES} | store.mark(_COMPACTED_WRITES, {})
-    due = {name: first for name, first in compacted.items() if store.n_writes(name) > first + 1}
-    if not due:
+    due = {name: store.writes(name)[first:] for name, first in compacted.items() if store.n_writes(name) > first + 1}
+    appends = sorted({*unclustered_writes(store)} - {store.writes(tables.LOG)[0]}) if store.n_writes(tables.LOG) else []
+    if not due and len(appends) < 2:
         return
     with store.commit() as commit:
-        for name, first in due.items():
-            commit.drop_writes(name, first)
-            commit.append(name, store.read_writes(name, first))
+        if len(appends) > 1:
+            cluster_writes(store, commit, appends)
+        for name, writes in due.items():
+            commit.drop_writes(name, writes)
+            commit.append(name, store.read_writes(name, writes))
         commit.mark(_COMPACTED_WRITES, compacted | {name: commit.n_writes(name) for name in due})
 
 

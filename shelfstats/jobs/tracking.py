@@ -36,6 +36,12 @@ _FORWARDED = "log-until-version-"
 _log = logging.getLogger(__name__)
 
 
+def last_logged_seq(store: Store) -> int | None:
+    """The highest ``seq`` that the log has ever held. Only a log that was adopted and never extended is read for it."""
+    marked = store.mark(LAST_LOGGED_SEQ)
+    return tables.scan_changes(store).agg(F.max("seq")).first()[0] if marked is None else marked
+
+
 def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequence[str]) -> None:
     """Append changes to the log, in ``order``, for :func:`settle_snapshot` to apply."""
     changes = materialize(changes)
@@ -43,9 +49,7 @@ def log_changes(store: Store, commit: Commit, changes: DataFrame, order: Sequenc
     _log.info("Found %d changes", n_changes)
     if not n_changes:
         return
-    last_seq = store.mark(LAST_LOGGED_SEQ)
-    if last_seq is None:
-        last_seq = tables.scan_changes(store).agg(F.max("seq")).first()[0] or 0
+    last_seq = last_logged_seq(store) or 0
     tables.append_changes(commit, continue_sequence(changes, order, last_seq))
     commit.mark(LAST_LOGGED_SEQ, last_seq + n_changes)
     commit.mark(UNAPPLIED_SINCE, store.version)
@@ -65,7 +69,7 @@ def recover_snapshot(store: Store) -> None:
 
 def _replace_snapshot(store: Store, changes: DataFrame) -> None:
     with store.commit() as commit:
-        tables.replace_products(commit, apply_changes(tables.scan_products(store), changes))
+        tables.update_states(commit, apply_changes(tables.scan_products(store), changes))
         commit.mark(UNAPPLIED_SINCE, None)
 
 
@@ -139,7 +143,7 @@ def forward_log(store: Store, landing: str) -> None:
     forwarded = max((int(name.removeprefix(_FORWARDED)) for name in names), default=0)
     added = store.read_added(tables.LOG, forwarded).select(*schemas.PRODUCT_CHANGES.names)
     # After a compaction, a new write can also hold rows that were forwarded before.
-    if (last_forwarded := Store(store.spark, store.root, forwarded).mark(LAST_LOGGED_SEQ)) is not None:
+    if forwarded and (last_forwarded := last_logged_seq(Store(store.spark, store.root, forwarded))) is not None:
         added = added.where(F.col("seq") > last_forwarded)
     if not added.isEmpty():
         land(added, landing, name=f"{_FORWARDED}{store.version}")

@@ -52,6 +52,12 @@ def apply_changes(product: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.select(*product.columns)
 
 
+def revert_changes(product: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give every snapshot row of a changed item the price, even null, and the counter from before its first change."""
+    before = F.col("previous_price").alias("price"), F.col("previous_sold").alias("itemsoldcntshow")
+    return apply_changes(product, changes.select("itemid", F.bitwise_not("seq").alias("seq"), *before))
+
+
 def flag_repairs(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later snapshot, with ``repaired`` true where a row's price or counter is not what it was."""
     state = F.struct("price", "itemsoldcntshow")

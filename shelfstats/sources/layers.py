@@ -1,40 +1,110 @@
-"""State per item that is updated by appending, so that an update writes in proportion to the items that it touches."""
+"""State per item or category that is read and written in proportion to the keys that an update touches.
 
-from pyspark.sql import DataFrame, Window
+A table is partitioned into *buckets* by a hash of its key, and a reader opens only the buckets of the keys that it asks
+for. An update appends a *layer* to those buckets, whose rows override older ones. A bucket with too many layers is
+merged on its own. The number of buckets follows the square root of the number of keys, in steps of four.
+"""
+
+from collections import Counter
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.sources.sizes import estimated_bytes
 from shelfstats.sources.store import Commit, Store
 
-MAX_LAYERS = 32
+# The number of buckets that a new table starts with.
+BUCKETS_SETTING = "spark.shelfstats.stateBuckets"
+MAX_BUCKETS = 4_096
+MAX_LAYERS = 8
+
+_FEWEST_KEYS_TO_SPLIT = 16_384
+
+
+class _Layout(NamedTuple):
+    key: str
+    n_buckets: int
+    n_layers_written: int = 0
+
+    @classmethod
+    def of(cls, state: Store | Commit, name: str, key: str = "itemid") -> "_Layout":
+        return cls(*state.marks.get(f"{name}_layout") or (key, int(state.spark.conf.get(BUCKETS_SETTING, "1"))))
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.n_buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame | None) -> Collection[int]:
+        if rows is None or self.n_buckets == 1:
+            return range(self.n_buckets)
+        return set(rows.agg(F.collect_set(self.bucket)).first()[0])
 
 
 def read_items(state: Store | Commit, name: str, among: DataFrame | None = None) -> DataFrame | None:
-    """The rows last written for each item, or for the items ``among`` some rows; ``None`` before the first write."""
+    """The rows last written for each key, or for the keys ``among`` some rows; ``None`` before the first write."""
     if not state.has(name):
         return None
-    rows = state.read(name)
-    if among is not None:
-        rows = rows.join(among.select("itemid").distinct(), "itemid", "left_semi")
-    return _newest(rows) if state.n_writes(name) > 1 else rows.drop("layer")
+    return _read_buckets(state, name, _Layout.of(state, name).buckets_of(among), among)
 
 
 def write_items(commit: Commit, name: str, rows: DataFrame) -> None:
-    """Let the rows, of which an item has only a few, override all that their items had.
+    """Let the rows, of which an item has only a few, override all that their items had."""
+    layout = _Layout.of(commit, name)
+    _add_layer(commit, name, layout, rows)
+    if crowded := {bucket for bucket, count in layers_per_bucket(commit, name).items() if count > MAX_LAYERS}:
+        _add_layer(commit, name, layout, _read_buckets(commit, name, crowded), instead_of=crowded)
+    _grow(commit, name)
+
 
-    The layers are merged once they outweigh the first write, so a row is copied only a few times on average.
-    Until then, many small layers are merged among themselves.
+def replace_groups(commit: Commit, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    """Make the rows all that the ``keys``, a table of one column, have; a key without rows is removed.
+
+    This rewrites the keys' buckets, so the table has no layers and can be published as it is.
     """
-    if commit.n_writes(name) > 2:
-        layers = commit.read_writes(name, first=1)
-        if 2 * estimated_bytes(layers) > estimated_bytes(commit.read(name)):
-            commit.replace(name, _newest(commit.read(name)).withColumn("layer", F.lit(0)))
-        elif commit.n_writes(name) >= MAX_LAYERS:
-            commit.drop_writes(name, first=1)
-            commit.append(name, _newest(layers).withColumn("layer", F.lit(1)))
-    commit.append(name, rows.withColumn("layer", F.lit(commit.n_writes(name))))
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    newest = F.max("layer").over(Window.partitionBy("itemid"))
-    return rows.withColumn("newest", newest).where("layer = newest").drop("layer", "newest")
+    layout = _Layout.of(commit, name, *keys.columns)
+    buckets = layout.buckets_of(keys) if commit.has(name) else ()
+    if buckets:
+        rows = rows.unionByName(_read_buckets(commit, name, buckets).join(keys, layout.key, "left_anti"))
+    _add_layer(commit, name, layout, rows, instead_of=buckets)
+    _grow(commit, name)
+
+
+def layers_per_bucket(state: Store | Commit, name: str) -> Counter[int]:
+    """How many folders each bucket of the table consists of."""
+    return Counter(int(partition["bucket"]) for partition in state.partitions(name))
+
+
+def _read_buckets(
+    state: Store | Commit, name: str, buckets: Collection[int], among: DataFrame | None = None
+) -> DataFrame:
+    key, n_layers = _Layout.of(state, name).key, layers_per_bucket(state, name)
+    rows = state.read_partitions(name, lambda partition: int(partition["bucket"]) in buckets)
+    columns = [column for column in rows.columns if column not in ("bucket", "layer")]
+    if among is not None:
+        rows = rows.join(among.select(key).distinct(), key, "left_semi")
+    if any(n_layers[bucket] > 1 for bucket in buckets):
+        rows = rows.withColumn("newest", F.max("layer").over(Window.partitionBy(key))).where("layer = newest")
+    return rows.select(*columns)
+
+
+def _add_layer(commit: Commit, name: str, layout: _Layout, rows: DataFrame, instead_of: Collection[int] = ()) -> None:
+    commit.drop_partitions(name, lambda partition: int(partition["bucket"]) in instead_of)
+    placed = rows.withColumns({"layer": F.lit(layout.n_layers_written), "bucket": layout.bucket})
+    commit.append(name, placed, partition_by=["bucket"])
+    commit.mark(f"{name}_layout", layout._replace(n_layers_written=layout.n_layers_written + 1))
+
+
+def _grow(commit: Commit, name: str) -> None:
+    """Spread the table over more buckets if it has outgrown them, judging by the bucket that was written last."""
+    layout, latest = _Layout.of(commit, name), commit.partitions(name)[-1:]
+    sample = commit.read_partitions(name, latest.__contains__)
+    if layout.n_buckets >= MAX_BUCKETS or estimated_bytes(sample) * layout.n_buckets < _FEWEST_KEYS_TO_SPLIT:
+        return
+    n_keys, n_buckets = sample.agg(F.approx_count_distinct(layout.key)).first()[0] * layout.n_buckets, layout.n_buckets
+    while n_buckets < MAX_BUCKETS and n_keys > max(_FEWEST_KEYS_TO_SPLIT, (16 * n_buckets) ** 2):
+        n_buckets = min(4 * n_buckets, MAX_BUCKETS)
+    if n_buckets > layout.n_buckets:
+        wider = layout._replace(n_buckets=n_buckets)
+        _add_layer(commit, name, wider, read_items(commit, name), instead_of=range(layout.n_buckets))

@@ -15,12 +15,13 @@ dies leaves the last published state intact. A store has one writer at a time.
 import copy
 import json
 import logging
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,9 @@ from shelfstats.sources import files
 
 _log = logging.getLogger(__name__)
 
+# The last write that a path names; empty for most adopted data.
+_WRITE_OF_PATH = "(?:.*/write=([^/]+))?"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that the store does not hold."""
@@ -45,13 +49,18 @@ class _State:
     def _tables(self) -> dict[str, dict]:
         return self._manifest["tables"]
 
+    @property
+    def marks(self) -> Mapping[str, Any]:
+        """All marks by name."""
+        return self._manifest["marks"]
+
     def has(self, name: str) -> bool:
         """Whether there is such a table."""
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
         """A whole table, with the schema that it was created with."""
-        return self._scan(name, self._paths(name))
+        return self.read_writes(name, self.writes(name))
 
     def read_if_present(self, name: str) -> DataFrame | None:
         """A table that a job builds up over time, or ``None`` before its first run."""
@@ -60,24 +69,37 @@ class _State:
     def read_added(self, name: str, since_version: int) -> DataFrame:
         """The rows written to a table after the given version, without opening its older files."""
         earlier = Store(self.spark, self.root, since_version)
-        known = set(earlier._paths(name)) if earlier.has(name) else set()
-        return self._scan(name, [path for path in self._paths(name) if path not in known])
+        known = set(earlier.writes(name)) if earlier.has(name) else set()
+        return self.read_writes(name, [path for path in self.writes(name) if path not in known])
 
     def n_writes(self, name: str) -> int:
         """How many writes an unpartitioned table consists of; 0 if there is no such table."""
-        return len(self._paths(name)) if self.has(name) else 0
+        return len(self.writes(name)) if self.has(name) else 0
 
-    def read_writes(self, name: str, first: int) -> DataFrame:
-        """The rows of an unpartitioned table's writes from number ``first`` on, counting from 0."""
-        return self._scan(name, self._paths(name)[first:])
-
-    def _paths(self, name: str) -> list[str]:
+    def writes(self, name: str) -> list[str]:
+        """The paths that a table consists of, oldest first."""
         if not self.has(name):
             raise MissingTableError(f"The store at {self.root} has no table {name!r}")
         table = self._tables[name]
         return [*table["adopted"], *(f"{self.root}/{name}/{folder}" for folder in table["folders"])]
 
-    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+    def writes_with(self, name: str, condition: Column) -> list[str]:
+        """Those of the :meth:`writes` that hold a row for which the condition is true, found by one job."""
+        write = F.regexp_extract(F.input_file_name(), _WRITE_OF_PATH, 1).alias("write")
+        found = self.read(name).where(condition).select(write).agg(F.collect_set("write")).first()[0]
+        return [path for path in self.writes(name) if (re.match(_WRITE_OF_PATH, path)[1] or "") in found]
+
+    def partitions(self, name: str) -> list[dict[str, str]]:
+        """The values, as text, of each folder of a partitioned table, oldest first."""
+        return [_partition_values(folder) for folder in self._tables[name]["folders"]]
+
+    def read_partitions(self, name: str, matches: Callable[[dict[str, str]], bool]) -> DataFrame:
+        """The rows of the :meth:`partitions` that match. Unlike with a filter, the others are not even listed."""
+        folders = zip(self.writes(name), self.partitions(name), strict=True)
+        return self.read_writes(name, [path for path, values in folders if matches(values)])
+
+    def read_writes(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`writes`."""
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         if not paths:
@@ -103,7 +125,7 @@ class Store(_State):
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last committed under the name."""
-        return self._manifest["marks"].get(name, default)
+        return self.marks.get(name, default)
 
     def latest(self) -> "Store":
         """The same store as it is now."""
@@ -168,9 +190,11 @@ class Commit(_State):
         self.create(name, rows.schema, partition_by)
         self.append(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows to the table, creating it if need be."""
-        written = self._write(name, rows, partition_by)
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+    ) -> None:
+        """Add the rows to the table, creating it if need be. ``options`` go to the Parquet writer."""
+        written = self._write(name, rows, partition_by, **(options or {}))
         self._tables[name]["folders"] += written
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -185,12 +209,13 @@ class Commit(_State):
         if table := self._tables.get(name):
             table["folders"] = [each for each in table["folders"] if not matches(_partition_values(each))]
 
-    def drop_writes(self, name: str, first: int) -> None:
+    def drop_writes(self, name: str, paths: Sequence[str]) -> None:
         """Take out of the table what :meth:`read_writes` reads."""
-        table = self._tables[name]
-        del table["folders"][first - len(table["adopted"]) :]
+        table, dropped = self._tables[name], set(paths)
+        table["adopted"] = [path for path in table["adopted"] if path not in dropped]
+        table["folders"] = [each for each in table["folders"] if f"{self.root}/{name}/{each}" not in dropped]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **options: Any) -> list[str]:
         if name not in self._tables:
             self.create(name, rows.schema, partition_by)
         table = self._tables[name]
@@ -201,7 +226,7 @@ class Commit(_State):
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         base, folders = f"{self.root}/{name}", [f"write={uuid.uuid4()}"]
-        rows.write.partitionBy(*partition_by).parquet(f"{base}/{folders[0]}")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{base}/{folders[0]}")
         for _ in partition_by:
             folders = [
                 f"{folder}/{child}"

@@ -1,5 +1,7 @@
 """The three tables that make up a tracker's state: the watchlist, the snapshot and the change log."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.sources import files, schemas
@@ -10,6 +12,9 @@ WATCHLIST = "watchlist"
 SNAPSHOT = "product"
 LOG = "product_changes"
 
+# A mark: a digest of the folders that update_states last wrote, and the stamp that they inherited.
+_INHERITED_STAMP = "catalog_stamp"
+
 
 def create_store(spark: SparkSession, root: str, data_dir: str | None = None) -> Store:
     """Create a store with three empty tables, or with those of them that lie in ``data_dir``.
@@ -53,6 +58,20 @@ def replace_products(commit: Commit, product: DataFrame) -> None:
     commit.replace(SNAPSHOT, product.to(schemas.PRODUCT))
 
 
+def update_states(commit: Commit, product: DataFrame) -> None:
+    """Replace the snapshot by one that differs only in prices and counters."""
+    stamp = catalog_stamp(commit)
+    replace_products(commit, product)
+    commit.mark(_INHERITED_STAMP, (catalog_stamp(commit), stamp))
+
+
+def catalog_stamp(state: Store | Commit) -> str:
+    """A text that changes whenever the snapshot's items or their categories may have changed."""
+    digest = hashlib.sha256(repr(state.writes(SNAPSHOT)).encode()).hexdigest()
+    updated, inherited = state.marks.get(_INHERITED_STAMP, (None, None))
+    return inherited if updated == digest else digest
+
+
 def append_changes(commit: Commit, changes: DataFrame) -> None:
     """Add rows to the change log; their ``seq`` must continue it."""
     commit.append(LOG, changes)

@@ -1,11 +1,13 @@
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfstats.operators.skew import SLICE_ROWS_SETTING
 from shelfstats.session import build_session
-from shelfstats.sources.store import Store
+from shelfstats.sources.layers import BUCKETS_SETTING
+from shelfstats.sources.store import Commit, Store
 from shelfstats.sources.tables import create_store
 from tests.awkward import awkward_tables, write_tables
 
@@ -31,9 +33,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sliced(spark) -> SparkSession:
-    """A session in which groups of more than a few rows already count as large."""
+    """A session in which groups of more than a few rows already count as large, and all state has buckets."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "8")
+    session.conf.set(BUCKETS_SETTING, "4")
     return session
 
 
@@ -59,3 +62,17 @@ def output(spark, tmp_path) -> Store:
 def store(spark, tmp_path, awkward_dir) -> Store:
     """A store that starts from the awkward tables."""
     return create_store(spark, str(tmp_path / "store"), awkward_dir)
+
+
+@pytest.fixture
+def opened(monkeypatch) -> dict[str, set[str]]:
+    """By table, the folders of any store that were handed to a reader since this was last cleared."""
+    folders, read_writes = defaultdict(set), Store.read_writes
+
+    def watched(state, name, paths):
+        folders[name].update(paths)
+        return read_writes(state, name, paths)
+
+    for kind in (Store, Commit):
+        monkeypatch.setattr(kind, "read_writes", watched)
+    return folders

@@ -60,10 +60,32 @@ def test_layers_are_merged_without_losing_the_newest_rows(spark, output, monkeyp
         (1, 2),
         (2, 0),
     ]
-    assert output.n_writes("state") <= 3
+    assert max(layers.layers_per_bucket(output, "state").values()) <= 3
     assert (2 in values(output.read_added("state", since_version=1), "itemid")) == is_copied
 
 
+def test_a_growing_state_gets_more_buckets_and_keeps_its_rows(spark, output):
+    n_buckets = []
+    for value, ids in enumerate([(0, 1_000), (500, 30_000)]):
+        with output.commit() as commit:
+            layers.write_items(commit, "state", spark.range(*ids).toDF("itemid").withColumn("value", F.lit(value)))
+        n_buckets.append(len(layers.layers_per_bucket(output, "state")))
+    assert n_buckets == [1, 16]
+    assert values(layers.read_items(output, "state").groupBy("value").count(), "value count") == [(0, 500), (1, 29_500)]
+    among = spark.range(499, 501).select(F.col("id").cast("int").alias("itemid"))
+    assert values(layers.read_items(output.latest(), "state", among), "itemid value") == [(499, 0), (500, 1)]
+
+
+def test_replacing_groups_removes_those_without_rows_and_spares_other_buckets(sliced, tmp_path):
+    output, rows = Store(sliced, str(tmp_path)), sliced.range(40).select((F.col("id") % 20).alias("key"), "id")
+    for keys, kept in (("true", "true"), ("key = 3", "id = 23"), ("key = 3 OR key = 4", "id = 4")):
+        with output.commit() as commit:
+            layers.replace_groups(commit, "groups", rows.where(keys).select("key"), rows.where(kept))
+    assert values(layers.read_items(output, "groups"), "id") == sorted({*range(40)} - {3, 23, 24})
+    assert output.read("groups").count() == 37
+    assert len(set(values(output.read_added("groups", since_version=1), "bucket"))) <= 2
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, output):
     outdated = Store(spark, output.root)
     output.publish("numbers", spark.range(3))

@@ -1,83 +1,106 @@
-"""The collector: from landed catalog pages to the change log, the snapshot and the quarantine.
+"""The collector: from landed catalog pages to the change log, the snapshot, the quarantine and the page ledger.
 
-A run must have landed whole before it is ingested. Any number of runs is handled in one pass, with
-the same result as one by one. The store records the landed files that a job has read, so that its
-next call opens only new ones.
+All that one call finds counts as one delivery. Any number of runs is handled in one pass, with the same result as one
+by one. A run is closed once a delivery has brought it or a newer one: a page that comes after that would move the
+snapshot back and invent sales, so it is quarantined whole. The ledger says what became of every page.
 """
 
 import logging
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.jobs.tracking import log_changes, settle_snapshot
-from shelfstats.operators import listings
+from shelfstats.operators import ledger, listings
 from shelfstats.operators.changes import find_changes, new_items
 from shelfstats.operators.sequence import continue_sequence
-from shelfstats.sources import schemas, tables
-from shelfstats.sources.landing import landed_files, paths_of, runs_by_file, scan_responses
+from shelfstats.sources import files, tables
+from shelfstats.sources.deliveries import new_deliveries
+from shelfstats.sources.landing import as_literal, landed_files, runs_by_file, scan_responses
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
 QUARANTINE = "quarantine"
 BROKEN_LINES = "broken_lines"
+LEDGER = "page_ledger"
 OBSERVATIONS = "observations"
 INGESTED_FILES = "ingested_files"
 COLLECTED_FILES = "collected_files"
 
-# The reason under which the listings of a run that came after a newer one are quarantined.
-LATE_RUN = "late_run"
+# Marks: the highest batch_id that any delivery has brought, and the number of deliveries.
+LAST_RUN = "last_run"
+_N_DELIVERIES = "n_deliveries"
 
-# A mark: the ids of the runs that are in the log or, if they came late, in the quarantine.
-INGESTED_RUNS = "ingested_runs"
+Receipt = Callable[[Commit], None]
 
 _log = logging.getLogger(__name__)
 
 
 def ingest_landing(store: Store, landing: str, sold_mode: str = "compat", insert_new: bool = False) -> None:
-    """Ingest the runs in a landing folder that the store has not seen."""
-    new_files = _unread(store, INGESTED_FILES, landed_files(store.spark, landing))
-    if paths := paths_of(new_files):
-        ingest_responses(store, scan_responses(store.spark, paths), sold_mode, insert_new)
-        with store.commit() as commit:
-            commit.append(INGESTED_FILES, new_files)
+    """Ingest what has landed in a folder since the last call, without listing or opening older deliveries."""
+    arrived = new_deliveries(store, INGESTED_FILES, landing)
+    if arrived.paths:
+        log_runs(store, scan_responses(store.spark, arrived.paths), sold_mode, insert_new, arrived.acknowledge)
     settle_snapshot(store)
 
 
 def ingest_responses(
     store: Store, responses: DataFrame, sold_mode: str = "compat", insert_new: bool = False
 ) -> None:
-    """Log the changes of the runs that the store has not seen, then update the snapshot.
+    """Log the changes of the new runs among the responses, account for all their pages, and update the snapshot.
 
-    Items that the snapshot lacks are ignored unless ``insert_new`` is set. A run that is older than
-    one already ingested would move the snapshot back and invent sales, so it is quarantined instead.
+    Items that the snapshot lacks are ignored unless ``insert_new`` is set.
     """
     log_runs(store, responses, sold_mode, insert_new)
     settle_snapshot(store)
 
 
-def log_runs(store: Store, responses: DataFrame, sold_mode: str = "compat", insert_new: bool = False) -> None:
-    """The first half of :func:`ingest_responses`: afterwards the log is ahead of the snapshot."""
+def log_runs(
+    store: Store,
+    responses: DataFrame,
+    sold_mode: str = "compat",
+    insert_new: bool = False,
+    receipt: Receipt | None = None,
+) -> None:
+    """The first half of :func:`ingest_responses`: afterwards the log is ahead of the snapshot.
+
+    ``receipt`` notes in the same commit that the delivery was handled, so that it is never offered again. Without one,
+    a call that brings only known pages cannot be told from a retry, and is not even counted in the ledger.
+    Nothing is published unless the ingested, quarantined and repeated pages add up to those that landed.
+    """
     settle_snapshot(store)
-    product = tables.scan_products(store)
-    ingested = store.mark(INGESTED_RUNS, [])
-    pending = responses.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(ingested))
-    content, runs = _read_runs(store, pending, sold_mode)
-    if not runs:
+    product, last_run = tables.scan_products(store), store.mark(LAST_RUN)
+    content, runs, n_broken = _read_runs(store, responses, sold_mode, last_run)
+    closed = [run for run in runs if last_run is not None and run <= last_run]
+    arrivals = ledger.page_arrivals(content, store.read_partitions(LEDGER, _of_runs(closed)) if closed else None)
+    has_late_pages = bool(closed) and not arrivals.where(F.col("reason") == listings.LATE).isEmpty()
+    if runs == closed and not has_late_pages and receipt is None:
         return
-    if late := [run for run in runs if run < max(ingested, default=run)]:
-        _log.warning("Runs %s came after run %d; see the table %s", late, max(ingested), QUARANTINE)
-        content = _reject_runs(content, late)
-    observed = listings.accepted_listings(content)
+
+    number = store.mark(_N_DELIVERIES, 0) + 1
     with store.commit() as commit:
-        _quarantine_runs(commit, content, runs)
-        changes = find_changes(observed, product, listings.LISTING_KEY, insert_new)
-        log_changes(store, commit, changes, listings.LISTING_KEY)
-        if insert_new:
-            last_row = product.agg(F.max("seq")).first()[0] or 0
-            in_order = continue_sequence(observed, listings.LISTING_KEY, last_row)
-            commit.append(tables.SNAPSHOT, new_items(in_order, product))
-        commit.mark(INGESTED_RUNS, [*ingested, *runs])
+        _quarantine_runs(commit, content, runs[len(closed) :])
+        if has_late_pages:
+            _log.warning("Pages of runs %s came after run %d; see the table %s", closed, last_run, QUARANTINE)
+            late = ledger.late_pages(responses.where(F.col("batch_id") <= last_run), arrivals)
+            commit.append(QUARANTINE, late, partition_by=["batch_id"])
+        if runs != closed:
+            _log_listings(store, commit, listings.accepted_listings(content), product, insert_new)
+            commit.mark(LAST_RUN, runs[-1])
+        entries = ledger.with_change_counts(arrivals, commit.read_added(tables.LOG, store.version))
+        commit.append(LEDGER, entries.withColumn("delivery", F.lit(number)), partition_by=["batch_id"])
+        _require_balance(store, commit, n_landed=responses.count() - n_broken)
+        commit.mark(_N_DELIVERIES, number)
+        if receipt:
+            receipt(commit)
+
+
+def read_ledger(store: Store) -> DataFrame:
+    """One row per page that ever landed, with what became of it and the log rows that it added."""
+    return ledger.page_ledger(store.read(LEDGER))
 
 
 def collect_observations(store: Store, landing: str, sold_mode: str = "compat") -> None:
@@ -85,68 +108,88 @@ def collect_observations(store: Store, landing: str, sold_mode: str = "compat")
 
     Pages that were fetched again may land beside their run's earlier files; they then replace only themselves.
     """
-    landed = landed_files(store.spark, landing)
-    new_files = _unread(store, COLLECTED_FILES, landed)
-    paths = paths_of(new_files)
-    if not paths and store.has(OBSERVATIONS):
+    arrived = new_deliveries(store, COLLECTED_FILES, landing)
+    if not arrived.paths and store.has(OBSERVATIONS):
         return
-    content, runs = _read_runs(store, scan_responses(store.spark, paths), sold_mode)
-    continued = _continued_runs(store, landed, runs)
-    partitions = {OBSERVATIONS: ["date", "batch_id"], QUARANTINE: ["batch_id"]}
+    content, runs, _ = _read_runs(store, scan_responses(store.spark, arrived.paths), sold_mode)
+    continued = _continued_runs(store, landing, runs)
+
+    def of_other_pages(name: str) -> DataFrame:
+        pages = content.select(*listings.PAGE_KEY).distinct()
+        return store.read_partitions(name, _of_runs(continued)).join(pages, listings.PAGE_KEY, "left_anti")
+
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
-        _drop_runs(commit, OBSERVATIONS, runs)
-        commit.append(OBSERVATIONS, listings.accepted_listings(content), partitions[OBSERVATIONS])
-        for name in partitions if continued else ():
-            stored = store.read(name).where(F.col("batch_id").isin(continued))
-            commit.append(name, stored.join(content, listings.PAGE_KEY, "left_anti"), partitions[name])
-        commit.append(COLLECTED_FILES, new_files.join(runs_by_file(store.spark, paths), "uri", "left"))
+        commit.drop_partitions(OBSERVATIONS, _of_runs(runs))
+        commit.append(OBSERVATIONS, listings.accepted_listings(content), ["date", "batch_id"])
+        if continued:
+            commit.append(OBSERVATIONS, of_other_pages(OBSERVATIONS), ["date", "batch_id"])
+            commit.append(QUARANTINE, of_other_pages(QUARANTINE).where(F.col("reason") != listings.LATE), ["batch_id"])
+        with_runs = arrived.files.join(runs_by_file(store.spark, arrived.paths), "uri", "left")
+        replace(arrived, files=with_runs).acknowledge(commit)
 
 
 def quarantine_responses(store: Store, responses: DataFrame, sold_mode: str = "compat") -> None:
     """Store only the failed pages and unreadable listings of the responses, by run."""
-    content, runs = _read_runs(store, responses, sold_mode)
+    content, runs, _ = _read_runs(store, responses, sold_mode)
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
 
 
-def _unread(store: Store, record: str, landed: DataFrame) -> DataFrame:
-    """The landed files that the table ``record`` lacks, or has with another size or time."""
-    return landed.join(store.read(record), landed.columns, "left_anti") if store.has(record) else landed
-
+def _log_listings(store: Store, commit: Commit, observed: DataFrame, product: DataFrame, insert_new: bool) -> None:
+    log_changes(store, commit, find_changes(observed, product, listings.LISTING_KEY, insert_new), listings.LISTING_KEY)
+    if insert_new:
+        last_row = product.agg(F.max("seq")).first()[0] or 0
+        in_order = continue_sequence(observed, listings.LISTING_KEY, last_row)
+        commit.append(tables.SNAPSHOT, new_items(in_order, product))
 
-def _continued_runs(store: Store, landed: DataFrame, runs: list[int]) -> list[int]:
-    """Those of the runs that also have pages in a file that was collected before and is still there."""
-    if not store.has(COLLECTED_FILES):
-        return []
-    earlier = store.read(COLLECTED_FILES).join(landed, landed.columns, "left_semi")
-    return listings.list_runs(earlier.select(F.explode("runs").alias("batch_id")).where(F.col("batch_id").isin(runs)))
 
+def _require_balance(store: Store, commit: Commit, n_landed: int) -> None:
+    balance = ledger.delivery_balance(*(commit.read_added(name, store.version) for name in (LEDGER, QUARANTINE)))
+    counts = balance.first().asDict()
+    if sum(counts.values()) != n_landed:
+        raise RuntimeError(f"{n_landed} responses landed, but what was written accounts for {counts}")
+    _log.info("Pages: %s", counts)
 
-def _reject_runs(content: DataFrame, runs: list[int]) -> DataFrame:
-    is_late = F.col("batch_id").isin(runs) & (F.col("pos") != listings.WHOLE_PAGE) & F.col("reject_reason").isNull()
-    rejected = {"reject_reason": F.lit(LATE_RUN), "payload": F.to_json(F.struct(*schemas.LISTING.names))}
-    return content.withColumns({name: F.when(is_late, new).otherwise(F.col(name)) for name, new in rejected.items()})
 
-
-def _read_runs(store: Store, responses: DataFrame, sold_mode: str) -> tuple[DataFrame, list[int]]:
-    """Parse the responses, once, into their content and the ids of their runs."""
-    content = materialize(listings.read_pages(responses, sold_mode))
-    runs, n_broken = content.agg(F.collect_set("batch_id"), F.count_if(F.col("batch_id").isNull())).first()
-    _log.info("Read runs %s", sorted(runs))
+def _continued_runs(store: Store, landing: str, runs: list[int]) -> list[int]:
+    """Those of the runs that also have pages in a file that was collected before and is still in the landing folder."""
+    if not store.has(COLLECTED_FILES):
+        return []
+    spark, root = store.spark, files.qualified(store.spark, landing)
+    earlier = store.read(COLLECTED_FILES).withColumn("batch_id", F.explode("runs")).where(F.col("batch_id").isin(runs))
+    folders = earlier.agg(F.collect_set(F.regexp_replace("path", "[^/]*$", ""))).first()[0]
+    folders = [folder for folder in folders if folder.startswith(f"{root}/") and files.exists(spark, folder)]
+    present = landed_files(spark, list(map(as_literal, folders)))
+    return listings.list_runs(earlier.join(present, present.columns, "left_semi")) if folders else []
+
+
+def _read_runs(
+    store: Store, responses: DataFrame, sold_mode: str, last_run: int | None = None
+) -> tuple[DataFrame, list[int], int]:
+    """Parse the responses, once, into their content, their runs' ascending ids and the number of broken lines."""
+    content = materialize(listings.read_delivery(responses, sold_mode, last_run))
+    broken = F.when(F.col("batch_id").isNull(), F.col("n_copies"))
+    runs, n_broken = content.agg(F.sort_array(F.collect_set("batch_id")), sum_or_zero(broken)).first()
+    _log.info("Read runs %s", runs)
     if n_broken:
         _log.warning("%d landed lines are no responses; see the table %s", n_broken, BROKEN_LINES)
         _keep_broken_lines(store, content)
-    return content, sorted(runs)
+    return content, runs, n_broken
 
 
-def _drop_runs(commit: Commit, table: str, runs: list[int]) -> None:
-    commit.drop_partitions(table, lambda partition: int(partition["batch_id"]) in runs)
+def _of_runs(runs: list[int]) -> Callable[[dict[str, str]], bool]:
+    wanted = set(runs)
+    return lambda partition: int(partition["batch_id"]) in wanted
 
 
 def _quarantine_runs(commit: Commit, content: DataFrame, runs: list[int]) -> None:
-    rejects = listings.rejected_content(content).where(F.col("batch_id").isNotNull())
-    _drop_runs(commit, QUARANTINE, runs)
+    """Replace the runs' failed pages and unreadable listings. Late pages stay, as nothing else holds their content."""
+    rejects = listings.rejected_content(content).where(F.col("batch_id").isin(runs))
+    if commit.has(QUARANTINE):
+        stored = commit.read_partitions(QUARANTINE, _of_runs(runs))
+        rejects = rejects.unionByName(stored.where(F.col("reason") == listings.LATE))
+    commit.drop_partitions(QUARANTINE, _of_runs(runs))
     commit.append(QUARANTINE, rejects, partition_by=["batch_id"])
 
 

@@ -18,6 +18,8 @@ LISTING_KEY = schemas.PAGE_POSITION.names
 PAGE_KEY = LISTING_KEY[:-1]
 # The ``pos`` of a row that stands for a whole page.
 WHOLE_PAGE = -1
+# The reason for which a page is rejected if its run is closed.
+LATE = "late"
 # The fields that hold numbers, in the order in which they are checked.
 NUMERIC_FIELDS = ("itemid", "price", "itemsoldcntshow", "discount", "ratingscore", "review")
 
@@ -73,14 +75,23 @@ def tag_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumnsRenamed({"run_date": "date", "term": "category"})
 
 
-def _unpack_pages(responses: DataFrame) -> DataFrame:
+def original_response() -> Column:
+    """What the marketplace answered, as JSON."""
+    return F.to_json(F.struct("status", "content_type", "body"), _WITH_NULLS)
+
+
+def response_checksum() -> Column:
+    """A number by which two answers for the same page are told apart."""
+    return F.xxhash64("run_date", "term", F.col("status").cast("int"), "content_type", "body")
+
+
+def _unpack_pages(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per listing, and one ``WHOLE_PAGE`` row for each page that yields none."""
-    page = [*PAGE_KEY, "run_date", "term", "outcome", "failed_response"]
-    response = F.to_json(F.struct("status", "content_type", "body"), _WITH_NULLS)
+    page = [*PAGE_KEY, "run_date", "term", "outcome", "failed_response", *carried]
     fields = [F.col("listing")[key].alias(key.lower()) for key in LISTING_KEYS]
     return (
         _parse_pages(responses)
-        .withColumn("failed_response", F.when(F.col("outcome") != "ok", response))
+        .withColumn("failed_response", F.when(F.col("outcome") != "ok", original_response()))
         .select(*page, F.posexplode_outer("listings").alias("pos", "listing"))
         .select(*page, F.coalesce("pos", F.lit(WHOLE_PAGE)).alias("pos"), *fields)
         .transform(tag_listings)
@@ -159,10 +170,32 @@ def read_pages(responses: DataFrame, sold_mode: str = "compat") -> DataFrame:
     There is one typed row per listing, and one ``WHOLE_PAGE`` row for each page that failed or is
     empty. :func:`accepted_listings` and :func:`rejected_content` take the result apart.
     """
+    return _page_content(responses, sold_mode).distinct()
+
+
+def read_delivery(responses: DataFrame, sold_mode: str = "compat", last_run: int | None = None) -> DataFrame:
+    """:func:`read_pages` with each page's ``checksum`` and the ``n_copies`` of it that were delivered.
+
+    Pages of the runs up to ``last_run`` are not parsed. Each is rejected as ``late``, without its content.
+    """
+    is_closed = F.col("batch_id") <= F.lit(last_run)
+
+    def unless_closed(name: str, instead: str | None = None) -> Column:
+        return F.when(is_closed, instead).otherwise(F.col(name))
+
+    summed = responses.withColumns({"checksum": response_checksum(), "body": unless_closed("body")})
+    content = _page_content(summed, sold_mode, "checksum")
+    content = content.withColumns(
+        {"reject_reason": unless_closed("reject_reason", LATE), "payload": unless_closed("payload")}
+    )
+    return content.groupBy(*content.columns).agg(F.count("*").alias("n_copies"))
+
+
+def _page_content(responses: DataFrame, sold_mode: str, *carried: str) -> DataFrame:
     is_listing = F.col("pos") != WHOLE_PAGE
     failure = F.nullif(F.col("outcome"), F.lit("ok"))
     return (
-        _unpack_pages(responses)
+        _unpack_pages(responses, *carried)
         .transform(read_values, sold_mode)
         .transform(with_reject_details)
         .select(
@@ -170,8 +203,8 @@ def read_pages(responses: DataFrame, sold_mode: str = "compat") -> DataFrame:
             *schemas.LISTING.names,
             F.when(is_listing, F.col("reject_reason")).otherwise(failure).alias("reject_reason"),
             F.when(is_listing, F.col("payload")).otherwise(F.col("failed_response")).alias("payload"),
+            *carried,
         )
-        .distinct()
     )
 
 

@@ -2,10 +2,20 @@
 
 import posixpath
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder as a listing shows it; ``modified`` is in milliseconds."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -32,6 +42,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """Like :func:`children`, with each one's absolute path, kind, size and time. The folder must exist."""
+    file_system, location = _open(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    listed = (
+        Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+    )
+    return sorted(entry for entry in listed if not posixpath.basename(entry.path).startswith(("_", ".")))
+
+
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds other folders, even hidden ones."""
+    file_system, location = _open(spark, folder)
+    return file_system.getContentSummary(location).getDirectoryCount() > 1
+
+
 def draft_path(path: str) -> str:
     """A new hidden path beside ``path``, to write to before :func:`reveal`."""
     return posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")

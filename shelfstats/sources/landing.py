@@ -3,6 +3,7 @@
 Catalog pages land as JSON lines, one response per line. All other tables land as Parquet.
 """
 
+import datetime
 import re
 import uuid
 
@@ -16,9 +17,9 @@ from shelfstats.sources import files, schemas
 _BROKEN_LINE = "broken_line"
 
 
-def landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The ``path``, ``uri``, ``size`` and ``modified`` time of every landed file, without opening any."""
-    listed = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+def landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``uri``, ``size`` and ``modified`` time of every file under the paths, without opening any."""
+    listed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     columns = {"path": "path", "uri": "_metadata.file_path", "size": "length", "modified": "modificationTime"}
     return listed.select(*(F.col(column).alias(name) for name, column in columns.items()))
 
@@ -30,9 +31,14 @@ def stream_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     return reader.load(landing, recursiveFileLookup=True).select("path")
 
 
+def as_literal(path: str) -> str:
+    """A path for a reader, which must not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def paths_of(landed: DataFrame) -> list[str]:
-    """The files' paths for a reader, which must not take them for patterns."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in landed.select("path").collect()]
+    """The files' paths for a reader."""
+    return [as_literal(row.path) for row in landed.select("path").collect()]
 
 
 def runs_by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -80,8 +86,12 @@ def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 
 def land(rows: DataFrame, landing: str, file_format: str = "parquet", name: str | None = None) -> None:
-    """Deliver the rows as a new subfolder that appears at once, so no reader sees half of it."""
-    delivery = f"{landing.rstrip('/')}/{name or uuid.uuid4().hex}"
+    """Deliver the rows as a new subfolder that appears at once, so no reader sees half of it.
+
+    By default its name sorts after those of earlier deliveries, where a job finds it most cheaply.
+    """
+    name = name or f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    delivery = f"{landing.rstrip('/')}/{name}"
     draft = files.draft_path(delivery)
     rows.write.format(file_format).save(draft)
     files.reveal(rows.sparkSession, draft, delivery)

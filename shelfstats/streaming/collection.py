@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfstats.jobs.ingest import ingest_responses
+from shelfstats.jobs.ingest import log_runs
+from shelfstats.jobs.tracking import settle_snapshot
 from shelfstats.operators.calendar import list_weeks
 from shelfstats.operators.listings import PAGE_KEY, page_outcomes
 from shelfstats.sources.landing import stream_responses
@@ -13,17 +14,23 @@ from shelfstats.streaming.sink import add_to_daily_totals, first_arrivals, fold_
 
 HEALTH = "collection_health"
 
+# A mark: the number of the last micro-batch that was ingested.
+_INGESTED_BATCH = "ingest_batch"
+
 
 def start_ingest(
     store: Store, landing: str, interval: str | None = None, sold_mode: str = "compat", insert_new: bool = False
 ) -> StreamingQuery:
-    """Ingest runs as they land, each of which must appear whole.
+    """Ingest runs as they land, each of which must appear whole; pages that follow later are quarantined.
 
-    The store knows which runs it has logged, so a repeated micro-batch changes nothing.
+    A micro-batch is one delivery in the page ledger. Its number is committed with it, so a repeat changes nothing.
     """
 
-    def handle(responses: DataFrame, _: int) -> None:
-        ingest_responses(store.latest(), responses, sold_mode, insert_new)
+    def handle(responses: DataFrame, number: int) -> None:
+        current = store.latest()
+        if number > current.mark(_INGESTED_BATCH, -1):
+            log_runs(current, responses, sold_mode, insert_new, lambda commit: commit.mark(_INGESTED_BATCH, number))
+        settle_snapshot(current)
 
     return for_each_batch(stream_responses(store.spark, landing), store, "ingest", handle, interval)
 

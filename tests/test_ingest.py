@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.jobs import ingest, maintenance, tracking
 from shelfstats.jobs import listings as listing_jobs
+from shelfstats.operators import ledger
 from shelfstats.operators.listings import LISTING_KEY, UnreadableListingError, list_runs
 from shelfstats.plans.tracking import INGEST_RUNS_SQL
 from shelfstats.sources import schemas, tables
@@ -100,7 +101,7 @@ def test_bad_input_is_kept_with_its_content_and_fails_nothing(spark, one_item, t
     assert (reason, json.loads(payload)["itemsoldcntshow"]) == ("itemsoldcntshow", "lots sold")
     (line,) = values(one_item.read(ingest.BROKEN_LINES), "payload")
     assert json.loads(line)["body"] == '{"batch_id": 2, "run_da'
-    assert one_item.mark(ingest.INGESTED_RUNS) == [1]
+    assert values(ingest.read_ledger(one_item), "batch_id disposition n_repeats") == [(1, "ingested", 0)]
 
 
 def test_collecting_a_run_again_replaces_only_that_run(spark, output, tmp_path):
@@ -120,7 +121,55 @@ def test_a_run_that_comes_after_a_newer_one_is_quarantined(spark, one_item):
     assert counters == [30, 30, 31]
     assert values(tables.scan_changes(one_item), "previous_sold itemsoldcntshow") == [(0, 30), (30, 31)]
     ((run, reason, payload),) = values(one_item.read(ingest.QUARANTINE), "batch_id reason payload")
-    assert (run, reason, json.loads(payload)["itemsoldcntshow"]) == (1, ingest.LATE_RUN, 20)
+    assert (run, reason, json.loads(payload)["body"]) == (1, "late", body(_listing(1, "20")))
+
+
+def test_every_landed_page_is_ingested_quarantined_or_a_known_repeat(spark, one_item, tmp_path):
+    first, failed = (1, 1, body(_listing(1, "5"))), (1, 2, "{cut off")
+    late, refetched, next_run = (1, 3, body(_listing(1, "9"))), (1, 2, body(_listing(1, "7"))), (2, 1, body())
+    deliveries = [[first, first, failed], [late, late, first, next_run], [], [late, refetched, failed], [refetched]]
+    landing = str(tmp_path / "landing")
+    for pages in deliveries:
+        land(table(spark, "responses", "batch_id page body", pages), landing, "json")
+        ingest.ingest_landing(one_item, landing)
+
+    columns = "batch_id page first_delivery n_repeats disposition reason n_changes"
+    entries = values(ingest.read_ledger(one_item), columns)
+    assert entries == [
+        (1, 1, 1, 2, "ingested", None, 1),
+        (1, 2, 1, 3, "quarantined", "bad_json", 0),
+        (1, 3, 2, 2, "quarantined", "late", 0),
+        (2, 1, 2, 0, "ingested", None, 0),
+    ]
+    assert sum(1 + entry[3] for entry in entries) == sum(map(len, deliveries))
+    quarantined = values(one_item.read(ingest.QUARANTINE), "page reason payload")
+    assert [(reason, json.loads(payload)["body"]) for _, reason, payload in quarantined] == [
+        ("bad_json", failed[2]),
+        ("late", refetched[2]),
+        ("late", late[2]),
+    ]
+    for stored in (tables.scan_changes(one_item), tables.scan_products(one_item)):
+        assert values(stored, "itemsoldcntshow") == [5]
+
+    ingest.collect_observations(one_item, landing)
+    assert values(one_item.read(ingest.QUARANTINE), "page reason payload") == quarantined
+
+
+def test_a_delivery_that_does_not_add_up_is_not_published(spark, one_item, monkeypatch):
+    pages = table(spark, "responses", "batch_id body", [(1, body()), (1, body()), (2, body(_listing(1, "5")))])
+    ingest.ingest_responses(one_item, pages.where("page = 1"))
+    version, late_pages = one_item.version, ledger.late_pages
+    monkeypatch.setattr(ledger, "late_pages", lambda *arguments: late_pages(*arguments).limit(0))
+    with pytest.raises(RuntimeError, match="3 responses landed.*'ingested': 1, 'quarantined': 0, 'repeated': 1"):
+        ingest.ingest_responses(one_item, pages)
+    assert one_item.latest().version == version
+
+
+def test_the_ledger_is_read_only_for_the_runs_that_come_again(spark, one_item, opened):
+    ingest.ingest_responses(one_item, _runs(spark, (1,), (2,), (3,)))
+    opened.clear()
+    ingest.ingest_responses(one_item, _runs(spark, (2,), (4,)))
+    assert {path.rpartition("=")[2] for path in opened[ingest.LEDGER]} == {"2", "4"}
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_landing, ingest.collect_observations])

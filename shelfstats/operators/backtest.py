@@ -12,7 +12,8 @@ from shelfstats.functions.measures import extrapolate, snap_to_zero
 from shelfstats.operators import forecast
 from shelfstats.operators.calendar import Calendar, by_date
 from shelfstats.operators.forecast import HORIZON, SERIES_KEY, WINDOW
-from shelfstats.operators.series import counter_series, daily_values, gather_days, pad_to_start
+from shelfstats.operators.runs import counter_runs, counters_for_windows
+from shelfstats.operators.series import daily_values, gather_days, pad_to_start
 
 
 def category_backtest(series: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
@@ -46,13 +47,13 @@ def item_backtest(changes: DataFrame, window: int = WINDOW, horizon: int = HORIZ
     Items first logged within those days had no forecast and are left out.
     """
     calendar = Calendar.of(changes)
-    sold = F.col("itemsoldcntshow")
+    items, sold = counter_runs(changes, calendar), F.col("sold")
     known = (
-        counter_series(changes, calendar)
-        .where(F.col("first_logged") <= F.date_sub(calendar.last, horizon))
+        items.where(F.col("first_logged") <= F.date_sub(calendar.last, horizon))
+        .withColumn("sold", counters_for_windows(items, window + horizon))
         .select(
             "itemid",
-            F.slice(sold, 1, max(calendar.n_days - horizon, 0)).alias("itemsoldcntshow"),
+            F.slice(sold, 1, F.size(sold) - horizon).alias("itemsoldcntshow"),
             array_sum(last_elements(sold, horizon), "long").alias("actual_value"),
         )
     )

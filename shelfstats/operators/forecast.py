@@ -2,7 +2,8 @@
 
 A forecast continues a straight line from the last moving average (the *level*), rising by its last
 step (the *trend*). Categories have one row per day and measure. Items, of which there are far more,
-come as ``items``: a table of arrays from the ``series`` module, worked on without any shuffle.
+come as ``items``: a table of arrays from the ``series`` module, worked on without any shuffle. Item
+forecasts and totals also take the sparse tables of the ``runs`` module.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_last_row, sum_or_zero
-from shelfstats.functions.arrays import array_sum, last_elements, window_sum, window_sums
+from shelfstats.functions.arrays import last_elements, window_sum, window_sums
 from shelfstats.functions.dates import forecast_date
 from shelfstats.functions.measures import extrapolate, forecast_total, snap_to_zero
 from shelfstats.operators.calendar import Calendar, by_date, fill_days
+from shelfstats.operators.runs import counters_for_windows, series_total
 from shelfstats.operators.series import daily_values, gather_days, with_days
 from shelfstats.operators.skew import Slices, number_rows, top_per_group
 from shelfstats.operators.snapshot import categorize
@@ -67,7 +69,8 @@ def linear_forecast(averages: DataFrame, keys: Sequence[str], horizon: int = HOR
     )
 
 
-def _as_series(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
+def as_series(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """From a column per measure to a row per category, date and ``measure``, with its value in ``actual``."""
     values = [F.col(name).cast("double").alias(name) for name in measures]
     return daily.unpivot(["category", "date"], values, "measure", "actual")
 
@@ -77,14 +80,14 @@ def category_series(items: DataFrame, product: DataFrame, measures: Sequence[str
     # Items travel to their category as compact arrays, and are unpacked into days only there.
     by_category = Slices(product, ["category"], ["itemid"]).cluster(categorize(items, product))
     sums = [sum_or_zero(F.get(name, "day")).alias(name) for name in measures]
-    return _as_series(with_days(by_category).groupBy("category", "date").agg(*sums), measures)
+    return as_series(with_days(by_category).groupBy("category", "date").agg(*sums), measures)
 
 
 def demand_series(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Each category's units and revenue on every day of the calendar, 0 on days without facts."""
     measures = ["sales", "revenue"]
     filled = fill_days(daily.select("category", "date", *measures), ["category"], calendar, filler=0)
-    return _as_series(filled, measures)
+    return as_series(filled, measures)
 
 
 def category_forecast(series: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +114,7 @@ def distinct_sma_tail(items: DataFrame, window: int = WINDOW, n: int = 5) -> Dat
     Integer sums stand in for the averages so that equality is exact.
     """
     _require_positive(window=window)
-    distinct = F.array_distinct(window_sums(F.col("itemsoldcntshow"), window))
+    distinct = F.array_distinct(window_sums(counters_for_windows(items, window), window))
     return items.withColumn("tail", last_elements(distinct, n))
 
 
@@ -143,16 +146,16 @@ def item_totals(items: DataFrame) -> DataFrame:
     """Replace the arrays by their sums, ``sold_score`` and ``price_score``, and by the ``mean_price``."""
     prices = F.col("prices")
     return (
-        items.withColumn("prices", array_sum(F.col("price"), "double"))
+        items.withColumn("prices", series_total(items, "price", "double"))
         .withColumns(
             {
-                "sold_score": array_sum(F.col("itemsoldcntshow"), "long"),
+                "sold_score": series_total(items, "itemsoldcntshow", "long"),
                 # Rounding keeps the order of additions from deciding ties.
                 "price_score": F.coalesce(F.round(prices, 2), F.lit(0.0)),
                 "mean_price": prices / F.col("n_rows"),
             }
         )
-        .drop("first_date", "n_rows", "prices", *MEASURES)
+        .drop("first_date", "n_rows", "prices", "runs", *MEASURES)
     )
 
 

@@ -5,7 +5,8 @@ element), the array ``itemsoldcntshow`` and, where prices are asked for, the arr
 item's number of panel rows, ``n_rows``.
 
 The log is reduced to one row per item and day before an item's rows meet, so a row is bounded by
-the calendar however busy its item is. The filled days are never sorted or shuffled.
+the calendar however busy its item is. The filled days are never sorted or shuffled. Results that need no
+value per day are better served by the ``runs`` module.
 """
 
 from collections.abc import Callable, Sequence
@@ -79,14 +80,9 @@ def logged_counters(changes: DataFrame, earlier: DataFrame | None = None) -> Dat
     )
 
 
-def series_of_counters(logged: DataFrame, calendar: Calendar) -> DataFrame:
-    """:func:`counter_series` from the rows of :func:`logged_counters`."""
-    return gather_days(logged.repartition("itemid"), list(_counter_summary())).select(
-        "itemid",
-        calendar.first.alias("first_date"),
-        F.col("days")[0]["date"].alias("first_logged"),
-        _panel_sums(calendar, "sold").alias("itemsoldcntshow"),
-    )
+def counter_days(logged: DataFrame) -> DataFrame:
+    """The rows of :func:`logged_counters`, gathered into each item's ``days``."""
+    return gather_days(logged.repartition("itemid"), list(_counter_summary()))
 
 
 def counter_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
@@ -94,7 +90,18 @@ def counter_series(changes: DataFrame, calendar: Calendar | None = None) -> Data
 
     ``calendar`` must contain the log's dates, and by default spans them. For fewer days, see :func:`series_between`.
     """
-    return series_of_counters(logged_counters(changes), calendar or Calendar.of(changes))
+    calendar = calendar or Calendar.of(changes)
+    return counter_days(logged_counters(changes)).select(
+        "itemid",
+        calendar.first.alias("first_date"),
+        F.col("days")[0]["date"].alias("first_logged"),
+        _panel_sums(calendar, "sold").alias("itemsoldcntshow"),
+    )
+
+
+def priced_days(changes: DataFrame, calendar: Calendar, only: DataFrame | None = None) -> DataFrame:
+    """Each item's ``n_rows`` in the panel, and its logged ``days`` with each measure's sum, opening and closing."""
+    return _gather_priced(_fill_within_days(changes), calendar, only)
 
 
 def item_series(changes: DataFrame, calendar: Calendar | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -102,14 +109,15 @@ def item_series(changes: DataFrame, calendar: Calendar | None = None, only: Data
 
     With ``only``, a table of one row per ``itemid``, no arrays are built for other items.
     """
-    return _priced_series(_fill_within_days(changes), calendar or Calendar.of(changes), only)
+    calendar = calendar or Calendar.of(changes)
+    return _priced_series(priced_days(changes, calendar, only), calendar)
 
 
 def _fill_within_days(changes: DataFrame) -> DataFrame:
     return forward_fill(changes, ["itemid", "date"], ["seq"], ["price"])
 
 
-def _priced_series(filled: DataFrame, calendar: Calendar, only: DataFrame | None = None) -> DataFrame:
+def _gather_priced(filled: DataFrame, calendar: Calendar, only: DataFrame | None = None) -> DataFrame:
     """Rows that are still without a price open their day, and all inherit one from the item's other days."""
     price, seq = F.col("price"), F.col("seq")
     summary = _counter_summary() | {
@@ -130,7 +138,11 @@ def _priced_series(filled: DataFrame, calendar: Calendar, only: DataFrame | None
         .withColumn("price_closing", F.coalesce("price_closing", "price_opening"))
     )
     n_rows = (F.sum("extra_rows") + calendar.n_days).alias("n_rows")
-    return gather_days(priced, list(summary), n_rows).select(
+    return gather_days(priced, list(summary), n_rows)
+
+
+def _priced_series(gathered: DataFrame, calendar: Calendar) -> DataFrame:
+    return gathered.select(
         "itemid",
         calendar.first.alias("first_date"),
         "n_rows",
@@ -153,7 +165,7 @@ def recent_item_series(changes: DataFrame, n_days: int) -> DataFrame:
         .withColumns({"date": eve.first, "seq": F.lit(0)})
     )
     filled = _fill_within_days(changes.where(F.col("date") >= recent.first))
-    items = _priced_series(filled.unionByName(carried, allowMissingColumns=True), eve)
+    items = _priced_series(_gather_priced(filled.unionByName(carried, allowMissingColumns=True), eve), eve)
     without_eve = (F.slice(name, 2, recent.n_days).alias(name) for name in ("itemsoldcntshow", "price"))
     return items.select("itemid", recent.first.alias("first_date"), *without_eve)
 

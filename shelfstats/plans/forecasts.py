@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.jobs import backfill, incremental
-from shelfstats.operators import backtest, forecast, panel, sales, series
+from shelfstats.operators import backtest, forecast, panel, runs, sales, series
 from shelfstats.operators.calendar import Calendar, distinct_items, item_calendar
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import empty_store, log_and_snapshot, store_over
@@ -173,7 +173,7 @@ ITEM_MOVING_AVERAGE_SQL = f"WITH {_ITEM_SUMS} SELECT itemid, date, sold, five_da
 
 def item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every item's sold counter, totalled over five days."""
-    return forecast.item_forecast(series.counter_series(read_table(spark, data_dir, "product_changes")))
+    return forecast.item_forecast(runs.counter_runs(read_table(spark, data_dir, "product_changes")))
 
 
 ITEM_FORECAST_SQL = f"""WITH {_ITEM_SUMS}, {_item_forecasts("item_sums")}
@@ -198,7 +198,7 @@ GROUP BY itemid, forecasted_value"""
 def item_panel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each category's items by their counter and by their price, both summed over the panel."""
     changes, product = log_and_snapshot(spark, data_dir)
-    return forecast.rank_all_items(forecast.item_totals(series.item_series(changes)), product)
+    return forecast.rank_all_items(forecast.item_totals(runs.item_runs(changes)), product)
 
 
 ITEM_PANEL_RANKING_SQL = f"""WITH {sql.PANEL}, {_ITEM_SCORES}
@@ -210,7 +210,7 @@ FROM scores"""
 def top_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's five leading items with a non-zero forecast, by price and by counter."""
     changes, product = log_and_snapshot(spark, data_dir)
-    return forecast.top_forecast_items(forecast.forecast_candidates(series.item_series(changes), product))
+    return forecast.top_forecast_items(forecast.forecast_candidates(runs.item_runs(changes), product))
 
 
 _CANDIDATES = f"""{_ITEM_SUMS}, {_item_forecasts("item_sums")}, {_ITEM_SCORES},
@@ -230,7 +230,7 @@ TOP_FORECAST_ITEMS_SQL = f"WITH {_CANDIDATES} {_LEADING_FIVE.format(condition='f
 def reserve_forecast_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the next five items with a non-zero forecast, which would move up into each category's top list."""
     changes, product = log_and_snapshot(spark, data_dir)
-    candidates = materialize(forecast.forecast_candidates(series.item_series(changes), product))
+    candidates = materialize(forecast.forecast_candidates(runs.item_runs(changes), product))
     chosen = forecast.top_forecast_items(candidates)
     return forecast.top_forecast_items(forecast.remaining_candidates(candidates, chosen))
 

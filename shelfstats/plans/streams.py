@@ -107,7 +107,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each category's five best sellers as log rows land."""
     start = partial(sales.start_best_sellers, store_over(spark, data_dir))
     output = _backfill(empty_store(spark), data_dir, tables.LOG, start)
-    return output.read(sales.BOARD)
+    return sales.read_board(output)
 
 
 STREAM_TOP_PRODUCTS_SQL = f"""WITH {sql.FACTS}
@@ -120,7 +120,7 @@ def stream_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each category's five-day counter forecast fresh as log rows land."""
     start = partial(sales.start_forecasts, store_over(spark, data_dir))
     output = _backfill(empty_store(spark), data_dir, tables.LOG, start)
-    return output.read(sales.FORECASTS)
+    return sales.read_forecasts(output)
 
 
 STREAM_CATEGORY_FORECAST_SQL = f"""

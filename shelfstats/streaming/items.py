@@ -2,7 +2,7 @@
 
 The state is a table in ``output``, with one row per item. A per-key state function would hand all of
 a promoted item's rows to one task; against a table, each micro-batch runs the sliced batch operators.
-A micro-batch writes state only for the items that it brings.
+A micro-batch opens only the buckets of the items that it brings, and writes state only for those items.
 """
 
 from pyspark.sql import DataFrame

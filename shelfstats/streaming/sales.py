@@ -1,24 +1,27 @@
 """Streams that keep sales figures and forecasts current as change-log rows land.
 
 ``seq`` must ascend from one delivery to the next; dates may be late by any amount. Each micro-batch
-takes its categories from the latest snapshot in ``store``, and publishes to ``output``.
+takes its categories from the latest snapshot in ``store``, and publishes to ``output``. The board and
+the forecasts are updated from the items that a delivery brings or that changed their category.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.aggregates import from_first_row
-from shelfstats.operators import forecast
-from shelfstats.operators.calendar import Calendar, by_date, list_weeks
+from shelfstats.operators import forecast, runs
+from shelfstats.operators.calendar import Calendar, list_weeks
+from shelfstats.operators.rankings import merge_board
 from shelfstats.operators.sales import as_facts
-from shelfstats.operators.series import logged_counters, series_of_counters
-from shelfstats.operators.skew import top_per_group
+from shelfstats.operators.series import logged_counters
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources import tables
 from shelfstats.sources.landing import stream_table
-from shelfstats.sources.layers import read_items, write_items
+from shelfstats.sources.layers import read_items, replace_groups, write_items
+from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
+from shelfstats.streaming.categories import categories_of, follow_categories, has_moved, items_of
 from shelfstats.streaming.sink import (
     add_to_daily_totals,
     add_to_item_totals,
@@ -32,7 +35,10 @@ BOARD = "best_sellers"
 FORECASTS = "category_forecasts"
 
 _ITEM_SALES = "item_sales"
+_BOARD_DIRECTORY = "best_sellers_directory"
 _RECENT_COUNTERS = "recent_counters"
+_CATEGORY_STEPS = "category_steps"
+_FORECAST_DIRECTORY = "category_forecasts_directory"
 
 
 def stream_facts(changes: DataFrame) -> DataFrame:
@@ -69,18 +75,43 @@ def read_daily_sales(output: Store) -> DataFrame:
 def start_best_sellers(
     store: Store, output: Store, landing: str, interval: str | None = None, k: int = 5
 ) -> StreamingQuery:
-    """Keep a board of each category's ``k`` best-selling items. All items keep their totals."""
+    """Keep a board of each category's ``k`` best-selling items; read it with :func:`read_board`.
+
+    All items keep their totals. A delivery's items compete with the old board of their categories. A category is
+    ranked anew only if an item on its board has moved to another, or if ``k`` is not what it was.
+    """
 
     def fold(commit: Commit, facts: DataFrame) -> None:
         add_to_item_totals(commit, _ITEM_SALES, facts.select("itemid", F.col("diff_sales").alias("sales")))
-        items = categorize(read_items(commit, _ITEM_SALES), tables.scan_products(store.latest()))
-        board = top_per_group(items, ["category"], [F.desc("sales"), "itemid"], k, "sales_rank")
-        commit.replace(BOARD, board.select("category", "sales_rank", "itemid", "sales"))
+        filed = follow_categories(commit, _BOARD_DIRECTORY, store.latest(), facts)
+        categories, contenders = categories_of(filed), filed.select("category", "itemid")
+        board = read_items(commit, BOARD, among=categories)
+        if (reopened := _to_rank_anew(commit, board, filed, k)) is not None:
+            categories = categories.union(reopened).distinct()
+            contenders = materialize(contenders.unionByName(items_of(commit, _BOARD_DIRECTORY, reopened)).distinct())
+        contenders = contenders.join(read_items(commit, _ITEM_SALES, among=contenders), "itemid")
+        replace_groups(commit, BOARD, categories, merge_board(board, contenders, k))
+        commit.mark(f"{BOARD}_size", k)
 
     facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
     return fold_into(output, BOARD, facts, fold, interval)
 
 
+def read_board(output: Store) -> DataFrame | None:
+    """Each category's best sellers as of the last delivery; ``None`` before the first."""
+    return read_items(output, BOARD)
+
+
+def _to_rank_anew(commit: Commit, board: DataFrame | None, filed: DataFrame, k: int) -> DataFrame | None:
+    """The categories on whose board a place may have come free, if there are any."""
+    if board is None:
+        return None
+    if commit.marks[f"{BOARD}_size"] != k:
+        return read_items(commit, BOARD).select("category").distinct()
+    vacated = board.join(filed.where(has_moved()), "itemid", "left_semi").select("category").distinct()
+    return None if vacated.isEmpty() else vacated
+
+
 def start_forecasts(
     store: Store,
     output: Store,
@@ -89,31 +120,51 @@ def start_forecasts(
     window: int = forecast.WINDOW,
     horizon: int = forecast.HORIZON,
 ) -> StreamingQuery:
-    """Keep each category's counter forecast fresh. ``window`` must not grow across restarts.
+    """Keep each category's counter forecast fresh; read it with :func:`read_forecasts`.
 
-    A forecast reads only the panel's last ``window + 1`` days. So an item's state is its logged days
-    among those and the one that carries into them, and does not grow with the length of the log.
+    A forecast reads only the panel's last ``window + 1`` days. So an item's state is its logged days among those and
+    the one that carries into them, and ``window`` cannot grow across restarts. A category's state is the sum of its
+    items' steps (see ``runs``). A delivery retracts the old steps of its own items and adds their new ones. The sums
+    stay right as days pass, so no other item is ever read.
     """
 
     def fold(commit: Commit, changes: DataFrame) -> None:
-        calendar = Calendar.of(changes).union(Calendar.parse(output.mark(f"{FORECASTS}_days")))
-        recent = calendar.tail(window + 2)
-        logged = logged_counters(changes, read_items(commit, _RECENT_COUNTERS, among=changes))
-        write_items(commit, _RECENT_COUNTERS, _still_needed(logged, recent))
-
-        # An item's one older day is moved to the first recent day, which only feeds the days after it.
-        days = _still_needed(read_items(commit, _RECENT_COUNTERS), recent)
-        days = days.withColumn("date", F.greatest("date", recent.first))
-        items = series_of_counters(days, recent)
-        series = forecast.category_series(items, tables.scan_products(store.latest()), ["itemsoldcntshow"])
-        _, forecasts = forecast.category_forecast(series, window, horizon)
-        commit.replace(FORECASTS, forecasts.drop("measure"))
-        commit.mark(f"{FORECASTS}_days", calendar.as_text())
+        days, *sizes = output.mark(f"{FORECASTS}_published", (None, window, horizon))
+        if window > sizes[0]:
+            raise ValueError(f"The state was kept for a window of {sizes[0]} days")
+        calendar = Calendar.of(changes).union(Calendar.parse(days))
+        recent = calendar.tail(window + 1)
+        filed = follow_categories(commit, _FORECAST_DIRECTORY, store.latest(), changes)
+        _update_category_steps(commit, changes, filed, floor=F.date_sub(calendar.last, window))
+
+        stale = categories_of(filed)
+        if (recent, [window, horizon]) != (Calendar.parse(days).tail(window + 1), sizes):
+            stale = stale.union(read_items(commit, _CATEGORY_STEPS).select("category")).distinct()
+        daily = runs.series_of_steps(read_items(commit, _CATEGORY_STEPS, among=stale), "category", recent)
+        _, forecasts = forecast.category_forecast(forecast.as_series(daily, ["itemsoldcntshow"]), window, horizon)
+        replace_groups(commit, FORECASTS, stale, forecasts.drop("measure"))
+        commit.mark(f"{FORECASTS}_published", (calendar.as_text(), window, horizon))
 
     return fold_files_into(output, FORECASTS, landing, tables.LOG, fold, interval)
 
 
-def _still_needed(logged: DataFrame, recent: Calendar) -> DataFrame:
-    """Each item's logged days among the recent ones, and the one that carries into them."""
-    superseded = F.lead("date").over(by_date("itemid")) <= recent.first
-    return logged.withColumn("superseded", superseded).where("superseded IS NOT TRUE").drop("superseded")
+def read_forecasts(output: Store) -> DataFrame | None:
+    """Each category's forecasts as of the last delivery; ``None`` before the first."""
+    return read_items(output, FORECASTS)
+
+
+def _update_category_steps(commit: Commit, changes: DataFrame, filed: DataFrame, floor: Column) -> None:
+    """Merge the changes into their items' days, and exchange the ``filed`` items' part in the categories' sums."""
+
+    def part_of(days: DataFrame, category: str) -> DataFrame:
+        items = filed.select("itemid", F.col(category).alias("category")).dropna()
+        return runs.counter_steps(days, floor).join(items, "itemid").drop("itemid")
+
+    old_days, categories = read_items(commit, _RECENT_COUNTERS, among=filed), categories_of(filed)
+    logged = logged_counters(changes, read_items(commit, _RECENT_COUNTERS, among=changes))
+    write_items(commit, _RECENT_COUNTERS, runs.days_since(logged, floor))
+    steps = part_of(read_items(commit, _RECENT_COUNTERS, among=filed), "category")
+    if old_days is not None:
+        old_sums = read_items(commit, _CATEGORY_STEPS, among=categories)
+        steps = steps.unionByName(runs.retracted(part_of(old_days, "old_category"))).unionByName(old_sums)
+    replace_groups(commit, _CATEGORY_STEPS, categories, runs.sum_steps(steps, "category", floor))

@@ -1,8 +1,11 @@
 """The panel and the forecasts, on series that are worked out by hand."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
-from shelfstats.operators import forecast, panel, series
+from shelfstats.operators import forecast, panel, runs, series
 from shelfstats.sources.folder import read_tables
 from tests.compare import assert_same_rows
 from tests.rows import day, table, values
@@ -57,8 +60,28 @@ def test_forecasts_continue_the_moving_average(spark, counters, window, category
     _, forecasts = forecast.category_forecast(daily, window)
     dates = [day(len(counters) + step) for step in range(1, 6)]
     assert values(forecasts, "date forecast") == list(zip(dates, category_steps))
-    item = forecast.item_forecast(items, window).first()
-    assert (item.distinct_sma_values, item.forecasted_value) == (item_tail, item_total)
+    for form in (items, runs.counter_runs(_log_of(spark, counters))):
+        item = forecast.item_forecast(form, window).first()
+        assert (item.distinct_sma_values, item.forecasted_value) == (item_tail, item_total)
+
+
+def test_runs_hold_each_logged_day_and_the_stretch_after_it(spark):
+    rows = [(1, day(3), 5), (1, day(3), 7), (1, day(4), 8), (2, day(1), 3), (2, day(30), 9)]
+    log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)
+    assert values(runs.counter_runs(log), "runs", "itemid") == [
+        [(2, 5), (1, 12), (1, 8), (26, 8)],
+        [(1, 3), (28, 3), (1, 9)],
+    ]
+
+
+@pytest.mark.parametrize("window", [1, 5, 40])
+def test_a_stray_date_lengthens_no_array_and_changes_no_result(spark, awkward_dir, window):
+    log, product = read_tables(spark, awkward_dir, "product_changes", "product")
+    log = log.union(table(spark, "product_changes", "seq date", [(10**6, datetime.date(1970, 1, 1))]))
+    sparse, dense = runs.item_runs(log), series.item_series(log)
+    assert min(values(dense.select(F.size("itemsoldcntshow").alias("n")), "n")) > 19_000
+    assert max(values(sparse.select(F.size(runs.counters_for_windows(sparse, window)).alias("n")), "n")) < 100
+    assert_same_rows(*(forecast.forecast_candidates(form, product, window=window) for form in (sparse, dense)))
 
 
 def test_an_item_that_forecasts_zero_makes_way_for_the_next(spark):

@@ -8,13 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfstats.jobs import tracking
+from shelfstats.operators import forecast, series
+from shelfstats.operators.sales import item_facts, item_summary
+from shelfstats.operators.skew import top_per_group
+from shelfstats.operators.snapshot import categorize
 from shelfstats.plans import streams as plans
 from shelfstats.sources import files, tables
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.landing import land
 from shelfstats.sources.store import Store
 from shelfstats.streaming import collection, items, sales
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import day, table, values
 
 
@@ -98,6 +102,49 @@ def test_an_item_that_left_the_board_keeps_its_total(spark, two_items, output, d
     assert boards == [[(1, 5)], [(2, 7)], [(1, 8)]]
 
 
+def _refiled(product, step: int):
+    """The snapshot as edited by hand: items swap categories or lose theirs, and at step 2 the largest one is gone."""
+    category, kind = F.col("category"), F.pmod("itemid", F.lit(5))
+    edits = [category, F.when(kind == 0, "fresh").when(kind == 1, None).when(kind == 2, "lamps").otherwise(category)]
+    edits.append(F.when(category == "lamps", "p").otherwise(category))
+    return product.withColumn("category", edits[step])
+
+
+def test_the_board_equals_the_batch_result_also_when_categories_or_its_size_change(sliced, store, tmp_path, deliver):
+    store, output = Store(sliced, store.root), Store(sliced, str(tmp_path / "board"))
+    log, product, done = tables.scan_changes(store), tables.scan_products(store), -(10**6)
+    for up_to, edit, k in [(3_000, 0, 2), (3_030, None, 2), (3_060, 1, 2), (6_000, 2, 2), (6_030, None, 3)]:
+        if edit is not None:
+            store.publish(tables.SNAPSHOT, _refiled(product, edit))
+        delivery, done = log.where(F.col("seq").between(done + 1, up_to)), up_to
+        output = deliver(output, partial(sales.start_best_sellers, store), delivery, k=k)
+        totals = categorize(item_summary(item_facts(log.where(F.col("seq") <= done))), tables.scan_products(store))
+        board = sales.read_board(output)
+        expected = top_per_group(totals, ["category"], [F.desc("sales"), "itemid"], k, "sales_rank")
+        assert_same_rows(board, expected.select(*board.columns))
+
+
+def test_forecasts_equal_the_batch_result_after_late_rows_and_changed_categories(sliced, store, tmp_path, deliver):
+    rows = [(1, 20, 5), (2, 21, 7), (2, 21, 9), (3, 21, 4), (5, 21, 0)]
+    rows += [(2, 10, 1), (6, 19, 2)]
+    rows += [(1, 30, 8), (1, 30, 6), (7, 28, 3)]
+    rows += [(2, 21, 50), (2, 15, 99), (3, 29, 11), (7, 12, 1)]
+    rows += [(6, 31, 20)]
+    log = table(sliced, "product_changes", "itemid date itemsoldcntshow", [(i, day(n), sold) for i, n, sold in rows])
+    store, output = Store(sliced, store.root), Store(sliced, str(tmp_path / "forecasts"))
+    product = table(sliced, "product", "itemid category", [(n, "lamps" if n % 3 else "q") for n in range(1, 8)])
+    start, done = partial(sales.start_forecasts, store), 0
+    for up_to, edit in [(5, 0), (7, None), (10, 1), (14, None), (15, 2)]:
+        if edit is not None:
+            store.publish(tables.SNAPSHOT, _refiled(product, edit))
+        output, done = deliver(output, start, log.where(F.col("seq").between(done + 1, up_to)), window=3), up_to
+        items_so_far = series.counter_series(log.where(F.col("seq") <= done))
+        daily = forecast.category_series(items_so_far, tables.scan_products(store), ["itemsoldcntshow"])
+        assert_same_rows(sales.read_forecasts(output), forecast.category_forecast(daily, 3)[1].drop("measure"))
+    with pytest.raises(StreamingQueryException, match="kept for a window of 3 days"):
+        deliver(output, start, log, window=4)
+
+
 def test_a_stream_follows_the_log_that_tracking_extends(spark, two_items, output, tmp_path):
     landing = str(tmp_path / "forwarded")
     observations = table(spark, "observations", "itemid date itemsoldcntshow", [(1, day(1), 5), (1, day(9), 8)])
@@ -133,7 +180,9 @@ def test_a_running_stream_picks_up_each_delivery(spark, output, tmp_path):
         (sales.start_forecasts, True, "product_changes", "recent_counters"),
     ],
 )
-def test_a_delivery_writes_state_for_its_own_items_only(spark, output, deliver, start, needs_snapshot, source, state):
+def test_a_delivery_reads_and_writes_state_for_its_own_items_only(
+    spark, output, deliver, opened, start, needs_snapshot, source, state
+):
     def rows(name: str, n_items: int, number: int):
         template = table(spark, name, "date itemsoldcntshow", [(day(number), number)])
         numbered = template.withColumn("itemid", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_items))))
@@ -142,5 +191,12 @@ def test_a_delivery_writes_state_for_its_own_items_only(spark, output, deliver,
     output.publish(tables.SNAPSHOT, rows("product", 100_000, 0))
     start = partial(start, output) if needs_snapshot else start
     filled = deliver(output, start, rows(source, 100_000, 1))
+    with filled.commit() as commit:
+        tables.update_states(commit, tables.scan_products(filled).withColumn("price", F.lit(1.0)))
+    opened.clear()
     updated = deliver(filled, start, rows(source, 10, 2))
+
+    assert len({partition["bucket"] for partition in updated.partitions(state)}) == 64
+    assert state in opened and tables.SNAPSHOT not in opened
+    assert all(len({path.rpartition("/")[2] for path in paths}) <= 10 for paths in opened.values())
     assert set(values(updated.read_added(state, filled.version), "itemid")) == set(range(1, 11))

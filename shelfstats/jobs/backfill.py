@@ -1,18 +1,30 @@
-"""Building or rebuilding a long history of the daily panel, one range of dates at a time."""
+"""Building or rebuilding a long history of the daily panel, one range of dates at a time.
+
+The first range reads the whole log once, to store each item's weekly closing values. After that, a range reads only
+the log rows of its own weeks and two weeks of closings. When the log grows, the closings are renewed from the week of
+its earliest new row on.
+"""
 
 import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.operators import forecast
 from shelfstats.operators.calendar import Calendar
+from shelfstats.operators.closings import opening_rows, week_summaries, weekly_closings
 from shelfstats.operators.panel import daily_panel
 from shelfstats.operators.series import counter_series, series_between
 from shelfstats.sources import tables
-from shelfstats.sources.store import Store
+from shelfstats.sources.scratch import materialize
+from shelfstats.sources.store import Commit, Store
 
 PANEL = "panel_history"
 SERIES = "series_history"
+CLOSINGS = "weekly_closings"
+
+# A mark: the root and version of the store whose log the closings describe, and the days that it spans.
+_CLOSED_LOG = "weekly_closings_of"
 
 
 def backfill_panel(
@@ -27,20 +39,63 @@ def backfill_panel(
     Bounds change no value: gaps and averages still draw on the log outside them. So ranges may be run in any order,
     and may overlap. No day before the log's first or after its last is stored.
     """
-    changes = tables.scan_changes(store)
-    logged = Calendar.of(changes)
-    days = logged.clip(first, last)
-    with_lead_in = logged.clip(first and first - datetime.timedelta(window - 1), last)
-    averages = forecast.item_moving_average(series_between(counter_series, changes, with_lead_in), window)
-    rebuilt = {
-        PANEL: daily_panel(changes, tables.scan_products(store), days),
-        SERIES: averages.where(F.col("date") >= days.first),
-    }
 
     def in_range(partition: dict[str, str]) -> bool:
         return str(first or datetime.date.min) <= partition["date"] <= str(last or datetime.date.max)
 
     with output.commit() as commit:
+        logged = _update_closings(store, commit)
+        days = logged.clip(first, last)
+        with_lead_in = logged.clip(first and first - datetime.timedelta(window - 1), last)
+        changes = materialize(_excerpt(store, commit, with_lead_in))
+        averages = forecast.item_moving_average(series_between(counter_series, changes, with_lead_in), window)
+        rebuilt = {
+            PANEL: daily_panel(changes, tables.scan_products(store), days),
+            SERIES: averages.where(F.col("date") >= days.first),
+        }
         for name, rows in rebuilt.items():
             commit.drop_partitions(name, in_range)
             commit.append(name, rows, partition_by=["date"])
+
+
+def _update_closings(store: Store, commit: Commit) -> Calendar:
+    """Bring the closings up to date with the store's log, and return the days that it spans."""
+    root, version, days = commit.marks.get(_CLOSED_LOG, (None, 0, None))
+    writes = set(store.writes(tables.LOG))
+    closed = set(Store(store.spark, root, version).writes(tables.LOG)) if root == store.root else None
+    if closed == writes:
+        return Calendar.parse(days)
+
+    changes, since, earlier = tables.scan_changes(store), datetime.date.min, None
+    if closed is None or not closed < writes:
+        days = None
+    elif (added := Calendar.of(store.read_added(tables.LOG, version))).n_days:
+        since = added.from_monday().first_day
+        changes, earlier = changes.where(F.col("date") >= since), _closings_before(commit, since)
+    else:
+        return Calendar.parse(days)
+
+    summaries = materialize(week_summaries(changes))
+    weeks, *bounds = summaries.agg(F.collect_set("week_start"), F.min("first_date"), F.max("last_date")).first()
+    commit.drop_partitions(CLOSINGS, lambda partition: partition["week_start"] >= str(since))
+    commit.append(CLOSINGS, weekly_closings(summaries, weeks, earlier), partition_by=["week_start"])
+    logged = Calendar(*bounds).union(Calendar.parse(days))
+    commit.mark(_CLOSED_LOG, (store.root, store.version, logged.as_text()))
+    return logged
+
+
+def _closings_before(commit: Commit, monday: datetime.date) -> DataFrame:
+    """The closings of the last logged week before the given one; no rows if there is none."""
+    weeks = (partition["week_start"] for partition in commit.partitions(CLOSINGS))
+    week = max((week for week in weeks if week < str(monday)), default=None)
+    return commit.read_partitions(CLOSINGS, lambda partition: partition["week_start"] == week)
+
+
+def _excerpt(store: Store, commit: Commit, days: Calendar) -> DataFrame:
+    """A log with the same panel on these days as the whole one: their weeks' rows, and one before for each item."""
+    weeks, changes = days.from_monday(), tables.scan_changes(store)
+    if not weeks.n_days:
+        return changes.limit(0)
+    before, latest = (_closings_before(commit, monday) for monday in (weeks.first_day, datetime.date.max))
+    openings = opening_rows(before, latest, weeks.with_eve().first_day)
+    return changes.where(F.col("date").between(weeks.first, weeks.last)).unionByName(openings)

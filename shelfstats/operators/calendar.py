@@ -74,6 +74,12 @@ class Calendar:
         """The range that starts one day earlier."""
         return Calendar(self.first_day - datetime.timedelta(1), self.last_day) if self.n_days else self
 
+    def from_monday(self) -> "Calendar":
+        """The range that starts with the week of the first day."""
+        if not self.n_days:
+            return self
+        return Calendar(self.first_day - datetime.timedelta(self.first_day.weekday()), self.last_day)
+
     def tail(self, n_days: int) -> "Calendar":
         """The last ``n_days`` days, or all if there are fewer."""
         if self.n_days <= n_days:

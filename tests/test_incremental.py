@@ -1,12 +1,14 @@
 """Tables that are kept current in increments equal those built at once, and spare what did not change."""
 
 import datetime
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
-from shelfstats.jobs import backfill, incremental
+from shelfstats.jobs import backfill, incremental, log_upkeep
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.forecast import item_moving_average
 from shelfstats.operators.panel import daily_panel
@@ -88,6 +90,56 @@ def test_a_backfill_replaces_only_its_range_and_changes_no_value(spark, store, o
         assert set(values(output.read_added(name, since_version=1), "date")) == {middle}
 
 
+@pytest.fixture
+def log_scans(spark, monkeypatch) -> list[list[str]]:
+    """For each scan of the adopted log by any job, the dates in the filters that reach its files."""
+    scans = []
+
+    def watch(owner: type, action: str, rows_of) -> None:
+        run = getattr(owner, action)
+
+        def watched(self, *arguments, **options):
+            plan = spark._jvm.PythonSQLUtils.explainString(rows_of(self)._jdf.queryExecution(), "formatted")
+            nodes = (node for node in plan.split("\n\n") if "product_changes.parquet" in node)
+            scans.extend(re.findall(r"\(date,([0-9-]+)\)", node) for node in nodes)
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    watch(type(spark.range(0)), "collect", lambda rows: rows)
+    return scans
+
+
+def test_only_the_first_range_of_a_backfill_reads_the_whole_log(store, output, log_scans):
+    backfill.backfill_panel(store, output, day(61), day(62))
+    assert log_scans == [[], [str(day(57)), str(day(62))]]
+    log_scans.clear()
+    backfill.backfill_panel(store, output.latest(), day(38), day(44))
+    assert log_scans == [[str(day(29)), str(day(44))]]
+
+
+def test_a_backfill_follows_appended_and_withdrawn_rows(spark, output, tmp_path):
+    weeks_apart = [(item, day(7 * date.day), price) for item, date, price in STORED]
+    log = _log(spark, [*weeks_apart, (1, day(29), 9.0), (3, day(60), 8.0), (4, day(61), 7.0)])
+    store = tables.create_store(spark, str(tmp_path / "store"))
+
+    def assert_backfilled(days: Calendar) -> None:
+        backfill.backfill_panel(store, output, days.first_day, days.last_day)
+        whole, in_range = tables.scan_changes(store), F.col("date").between(days.first, days.last)
+        panel, averages = daily_panel(whole, tables.scan_products(store)), item_moving_average(counter_series(whole))
+        assert_same_rows(output.read(backfill.PANEL).where(in_range), panel.where(in_range))
+        assert_same_rows(output.read(backfill.SERIES).where(in_range), averages.where(in_range))
+
+    log_upkeep.append_to_log(store, log.where("seq <= 6"))
+    assert_backfilled(Calendar(day(27), day(28)))
+    log_upkeep.append_to_log(store, log)
+    assert_backfilled(Calendar(day(54), day(55)))
+    assert set(values(output.read_added(backfill.CLOSINGS, 1), "week_start")) == {day(29), day(36), day(57)}
+    log_upkeep.undo_changes(store, 7)
+    assert_backfilled(Calendar(day(41), day(55)))
+
+
 def test_a_range_of_the_priced_series_is_a_slice_of_the_whole(spark):
     part = series_between(item_series, _log(spark, STORED), Calendar(day(3), day(4)))
     assert values(part, "itemid first_date itemsoldcntshow price") == [

@@ -17,6 +17,7 @@ from shelfstats.jobs import (
     ingest,
     learning,
     listings,
+    log_upkeep,
     maintenance,
     repair,
     reports,
@@ -49,8 +50,11 @@ _READERS = {
     collection.HEALTH: collection.read_health,
     incremental.PANEL: incremental.read_panel,
     incremental.WEEKLY_SALES: incremental.read_weekly_sales,
+    ingest.LEDGER: ingest.read_ledger,
     items.LATEST_LISTINGS: items.read_latest_listings,
+    sales.BOARD: sales.read_board,
     sales.DAILY_SALES: sales.read_daily_sales,
+    sales.FORECASTS: sales.read_forecasts,
 }
 
 _OPTIONS = {
@@ -62,6 +66,9 @@ _OPTIONS = {
     "--raw-listings": {"required": True, "help": "Parquet path of listings as display text"},
     "--edits": {"required": True, "help": "Parquet path of watchlist edits"},
     "--log": {"required": True, "help": "Parquet path of a change log without seq"},
+    "--changes": {"required": True, "help": "Parquet path of log rows with their seq"},
+    "--from-seq": {"required": True, "type": int, "help": "seq of the first log row to take back"},
+    "--whole": {"action": "store_true", "help": "also rewrite what was reorganized before"},
     "--order-by": {"required": True, "nargs": "+", "help": "columns that put the log's rows in order"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
@@ -312,6 +319,24 @@ def _compact_store(call: _Call) -> None:
     maintenance.compact_store(call.open_store())
 
 
+@_command("--store", "--changes")
+def _append_log(call: _Call) -> None:
+    """Append log rows that have their seq; those that are stored already add nothing."""
+    log_upkeep.append_to_log(call.open_store(), call.read(tables.LOG, call.changes))
+
+
+@_command("--store", "--whole")
+def _reorganize_log(call: _Call) -> None:
+    """Cluster the log by week and item, so that reading one item or some dates skips the rest."""
+    log_upkeep.reorganize_log(call.open_store(), call.whole)
+
+
+@_command("--store", "--from-seq")
+def _undo(call: _Call) -> None:
+    """Withdraw the log rows from a seq on, and restore the snapshot values that they overwrote."""
+    log_upkeep.undo_changes(call.open_store(), call.from_seq)
+
+
 @_command("--store")
 def _list_unused(call: _Call) -> None:
     """List the folders that the store's latest version does not read."""
@@ -319,13 +344,17 @@ def _list_unused(call: _Call) -> None:
         print(folder)
 
 
-@_command("table", "--store", "--write", "--item", optional=["--category"])
+@_command("table", "--store", "--write", "--item", "--first", "--last", optional=["--category"])
 def _show(call: _Call) -> None:
     """Print or export a stored table."""
     store = call.open_store()
     rows = _READERS[call.table](store) if call.table in _READERS and store.has(call.table) else store.read(call.table)
     if call.category is not None:
         rows = filter_category(rows, call.category)
+    if call.first:
+        rows = rows.where(rows["date"] >= call.first)
+    if call.last:
+        rows = rows.where(rows["date"] <= call.last)
     call.deliver(rows if call.item is None else filter_item(rows, call.item))
 
 
@@ -357,5 +386,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfstats").setLevel(logging.INFO)
     try:
         call.run(call)
-    except (MissingTableError, FileExistsError, ValueError) as error:
+    except (MissingTableError, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"shelfstats: {error}\n")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from shelfstats import cli
@@ -45,6 +47,10 @@ def paths(spark, tmp_path_factory) -> dict[str, str]:
         ("trends --term lamps --horizon 2", "term_trend_forecasts", 4),
         ("term-report --term lamps", "term_tracker_top_sales", 1),
         ("backfill-panel --first 2023-01-01 --last 2024-01-01", "panel_history", 1),
+        ("ingest --landing {pages}", "page_ledger", 1),
+        ("append-log --changes {product_changes}", "product_changes", 0),
+        ("reorganize-log --whole", "product_changes", 1),
+        ("undo --from-seq 1", "withdrawn_changes", 1),
         ("repair-log", "repaired_changes", 1),
         ("update-weekly-sales", "weekly_sales", 1),
         ("update-panel", "daily_panel", 1),
@@ -82,6 +88,8 @@ def test_from_landed_pages_to_a_dashboard_on_the_command_line(spark, tmp_path, c
     assert "lamps|   42|" in capsys.readouterr().out
     cli.main(["show", "top_products", "--store", output, "--category", "lamps", "--item", "2"])
     assert "lamps" not in capsys.readouterr().out
+    cli.main(["show", "product_changes", "--store", store, "--first", "2024-01-02", "--last", "2024-01-02"])
+    assert re.findall("2024-01-0.", capsys.readouterr().out) == ["2024-01-02"]
     cli.main(["daily-sales", "--store", store, "--category", "lamps"])
     assert "2024-01-02|   40|" in capsys.readouterr().out
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfstats.llm.secret_scan import DICTIONARY
 
 _KEYS = ("hex", "base64", "capitals", "issued")
-_HARMLESS = ("identifier", "placeholder", "word", "number", "file")
+_PASSWORDS = ("password", "password", "passphrase", "symbols")
+_HARMLESS = ("identifier", "placeholder", "number", "file", "sentence", "literal")
 _ANY_CONTEXT = ("credential", "told", "setting", "checksum", "prose")
 _ANY_PATH = ("plain", "plain", "settings", "test")
 
@@ -21,12 +22,16 @@ _CASES = (
     ((*_KEYS, "uuid"), ("credential", "told", "url"), _ANY_PATH, True),
     (_KEYS, ("setting",), _ANY_PATH, True),
     (("issued", "issued", "pem"), _ANY_CONTEXT, _ANY_PATH, True),
-    (("password",), ("credential", "url"), ("plain", "settings"), True),
+    (_PASSWORDS, ("credential",), ("plain", "settings"), True),
+    (("password", "symbols"), ("credential", "url"), ("plain", "settings"), True),
+    (("word", "words", "short"), ("quoted password",), ("plain", "settings"), True),
     (("password",), ("credential", "url"), ("test",), False),
     (("password", "hex", "base64"), ("example",), _ANY_PATH, False),
     (("hex", "base64", "capitals", "uuid"), ("checksum", "prose"), _ANY_PATH, False),
     (_HARMLESS, (*_ANY_CONTEXT, "credential", "url"), _ANY_PATH, False),
-    ((*_HARMLESS, "uuid", "password"), ("setting", "prose"), _ANY_PATH, False),
+    (_HARMLESS, ("credential", "credential", "quoted password"), _ANY_PATH, False),
+    (("word",), ("heading", "heading", "told", "checksum"), _ANY_PATH, False),
+    ((*_HARMLESS, "word", "short", "uuid", "password", "symbols"), ("setting", "prose"), _ANY_PATH, False),
 )
 _PATHS = {
     "plain": ["", "web", "forum", "src/client.py", "lib/upload.js", "notes.txt"],
@@ -42,7 +47,7 @@ _ASSIGNMENTS = [' = "', '="', "=", ": ", "': '", '": "', " = '"]
 _SYLLABLES = "an ber con de eau ing ke lich ment ou sch st th tion ung ve".split()
 
 
-def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 8_000) -> DataFrame:
     """Findings with ``value``, ``before``, ``after``, ``path`` and ``is_secret``, the same on every call."""
     numbers = spark.range(rows, numPartitions=2)
 
@@ -63,6 +68,7 @@ def _values() -> dict[str, Column]:
     noise = F.sha2(F.col("id").cast("string"), 512)
     encoded = F.regexp_replace(F.base64(F.unhex(noise)), r"[\s=]", "")
     alphanumeric = F.translate(encoded, "+/", "")
+    tail = F.right(alphanumeric, 5 + _below(6, "tail"))
     serial = _one_of("case", alphanumeric, F.upper(alphanumeric))
     hexadecimal = F.left(noise, _pick(["24", "32", "40", "64"], "size").cast("int"))
     words = [_pick(DICTIONARY, f"word {index}") for index in range(4)]
@@ -82,6 +88,12 @@ def _values() -> dict[str, Column]:
             F.concat(_word("password"), _below(99, "digits")),
             F.concat(F.left(encoded, 7 + _below(8, "size")), _below(9, "digits")),
         ),
+        "passphrase": F.concat_ws(" ", *(F.concat(F.initcap(_word(salt)), _below(10, salt)) for salt in "abc")),
+        "symbols": F.concat(F.left(alphanumeric, 2 + _below(8, "size")), _pick("&:;=<!%^*(", "sign"), tail),
+        "short": F.concat(F.left(alphanumeric, 2 + _below(3, "size")), _below(9, "digits")),
+        "words": F.concat_ws(" ", *map(_word, "abc")),
+        "sentence": F.concat_ws(" ", _one_of("case", words[0], F.initcap(words[0])), *words[1:]),
+        "literal": _pick(["true", "False", "null", "None", "0", "42", "a", "no", "The", "str", "{", "[]"], "literal"),
         "uuid": F.regexp_replace(noise, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "number": F.left(F.translate(noise, "abcdef", "012345"), 6 + _below(14, "size")),
         "identifier": _one_of("case", identifier, F.upper(identifier), F.concat(*map(F.initcap, words))),
@@ -96,6 +108,8 @@ def _contexts() -> dict[str, Column]:
     return assigned | {
         "checksum": F.concat(_pick(_NAMES["checksum"], "name"), _pick([*_ASSIGNMENTS, " ", ","], "sign")),
         "example": F.concat(_pick(["example ", "sample ", "dummy ", "a fake "], "marker"), assigned["credential"]),
+        "quoted password": F.concat(_pick(["password", "DB_PASS", "pwd"], "name"), _pick([' = "', "': '"], "sign")),
+        "heading": F.concat(_pick(_NAMES["credential"], "name"), _pick([": ", " = "], "sign")),
         "told": _pick(["Authorization: Bearer ", "my key is ", "with the token ", "the secret was "], "phrase"),
         "url": F.concat(_pick(["postgres://", "https://", "amqp://"], "scheme"), _word("user"), F.lit(":")),
         "prose": F.concat(_word("near"), _pick([" ", ", ", ". ", " (", ' "'], "gap")),

@@ -32,7 +32,8 @@ DICTIONARY = """
     version view with word write xxx your
 """.split()
 
-_CREDENTIAL_WORDS = "(?i)pass(?!ag|en)|pwd|secret|token|key(?![a-z])|credential|auth(?!or\\b)|bearer"
+_PASSWORD_WORDS = "(?i)pass(?!ag|en)|pwd"
+_CREDENTIAL_WORDS = f"{_PASSWORD_WORDS}|secret|token|key(?![a-z])|credential|auth(?!or\\b)|bearer"
 _CHECKSUM_WORDS = (
     r"(?i)commit|sha\d*\b|md5|hash|checksum|digest|etag|revision|uuid|(?<![a-z])id\b|integrity|public|base64"
 )
@@ -42,19 +43,38 @@ _SETTINGS_PATHS = "(?i)\\.(?:env|pem|ini|cfg|conf|properties|tfvars|ya?ml)$|conf
 # How the keys of widely used services, JSON web tokens and PEM blocks begin.
 _ISSUER_PREFIXES = "^(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|eyJ|-----BEGIN)"
 
+# A private key reaches to its end line. Without one, it takes all the header lines and encoded lines that follow.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BREAK = r"""(?:\\[rn]|[\s"',+>#])*+"""
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:(?!-----(?:BEGIN|END) )[\s\S])*+-----END {_KEY_LABEL}"
+    rf"""|(?:{_KEY_BREAK}(?:[A-Za-z-]++: [^\n\\]*+|[\w+/=]{{16,}}+))*+(?:{_KEY_BREAK}[\w+/=]++(?![^\r\n\\"']))?)"""
+)
+_URL_LEAD = r"://[^\s:/@]*+:"
+_ASSIGNMENT_LEAD = r"[:=]=?>?[ \t]*+"
+_NAME_END = r"""["']?[ \t]*+"""
+_CREDENTIAL_NAME = r"(?i:pass|pwd|secret|token|key|credential|auth)[\w-]{0,24}"
+_NO_URL_OR_KEY = r"""(?!//|["'`]?(?:[\w+]++://|-----BEGIN ))"""
+_PADDING = rf"""(?:(?==)(?<!{_CREDENTIAL_NAME})={{1,2}}+(?! ?["']?[^\s"',;)]))?"""
+# A value under a credential's name is taken whole: up to its closing quote, or else to a blank or the next field.
+_WHOLE_VALUE = (
+    r"""(?:"(?:\\.|[^"\\\n])++(?=")|'(?:\\.|[^'\\\n])++(?=')"""
+    r"""|["']?(?:(?![&;,][\w-]++=|[;,](?![^\s"']))[^\s"'])++)"""
+)
 # A candidate is a private key, the password in a URL, an assigned value, or a long token that is not a plain word.
-_URL_LEAD = r"://[^\s:/@]++:"
-_ASSIGNMENT_LEAD = r"[:=][ \t]{0,8}+"
+# Values under other names end at the first separator, so that a credential inside them is a candidate of its own.
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
-        _URL_LEAD + r"[^\s/@]++(?=@)",
-        _ASSIGNMENT_LEAD + r"""(?:["'][^\s"':]{6,}+|(?!//)[^\s"'`,;:&<>=]{6,}+=*+)""",
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,2}"
-        r"""(?:={1,2}+(?! ?["']?[^\s"',;)]))?""",
+        _PRIVATE_KEY,
+        _URL_LEAD + r"""[^\s/"']+(?=@)""",
+        rf"""(?<=\w)(?={_NAME_END}[:=])(?<={_CREDENTIAL_NAME}){_NAME_END}{_ASSIGNMENT_LEAD}"""
+        + _NO_URL_OR_KEY
+        + _WHOLE_VALUE,
+        _ASSIGNMENT_LEAD + _NO_URL_OR_KEY + r"""(?:["'][^\s"':=]++|[^\s"'`,;:&<>=]++)""" + _PADDING,
+        r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]*+(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,2}" + _PADDING,
     ]
 )
-_LEAD = f"""^(?:{_URL_LEAD}|{_ASSIGNMENT_LEAD}["']?)?"""
+_LEAD = f"""^(?:{_URL_LEAD}|{_NAME_END}{_ASSIGNMENT_LEAD}["']?)?"""
 _CONTEXT_CHARACTERS = 40
 
 
@@ -86,25 +106,25 @@ def train_secret_filter(
     return SecretModel(f"({' + '.join(votes)}) / {trees}", tuple(dictionary))
 
 
-def find_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
+def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """One row per candidate: ``doc_id``, ``start``, ``end``, ``value``, ``before``, ``after`` and ``path``."""
     return _with_candidates(docs, path).select("payload.doc_id", F.inline("candidates"), "path")
 
 
 def scan_secrets(
-    docs: DataFrame, model: SecretModel, path: str | None = "source", threshold: float = 0.5, mask: str = MASK
+    docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """Add ``n_candidates``, the ``secrets`` among them (code points ``start:end`` and ``score``), and ``masked_text``.
 
-    ``path`` names the column that says where a text came from; None and null are the empty path. A null text stays
-    null and, like an empty one, has no candidates. Every row is scanned whole and on its own. Columns that already
-    have these names are replaced.
+    ``path`` names a column with each text's file path, by which weak passwords in tests and examples are let pass;
+    None and null are the empty path. A null text stays null and, like an empty one, has no candidates. Every row is
+    scanned whole and on its own. Columns that already have these names are replaced.
     """
     return unwrap(_scan(docs, model, path, threshold, mask), "n_candidates", "secrets", "masked_text")
 
 
 def mask_secrets(
-    docs: DataFrame, model: SecretModel, path: str | None = "source", threshold: float = 0.5, mask: str = MASK
+    docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5, mask: str = MASK
 ) -> DataFrame:
     """The same rows and columns, with ``text`` masked as by :func:`scan_secrets` and any ``n_chars`` recounted."""
     masked = F.col(PAYLOAD).withField("text", F.col("masked_text"))
@@ -146,11 +166,12 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     def describe(part: Column) -> Column:
         lead = F.regexp_extract(part["match"], _LEAD, 0)
         value = F.substr(part["match"], F.length(lead) + 1)
+        before = F.concat(part["last_match"], part["gap"], F.regexp_replace(lead, r"[ \t]+", " "))
         return F.struct(
             (part["end"] - F.length(value)).alias("start"),
             part["end"].alias("end"),
             value.alias("value"),
-            F.right(F.concat(part["last_match"], part["gap"], lead), F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+            F.right(before, F.lit(_CONTEXT_CHARACTERS)).alias("before"),
             F.left(part["next_gap"], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
         )
 
@@ -201,11 +222,13 @@ def _features(value: Column, before: Column, after: Column, path: Column, dictio
         share(ascii_uppercase),
         share(ascii_lowercase + ascii_uppercase + digits),
         share(digits + "abcdefABCDEF"),
+        share(" "),
         value.rlike(_ISSUER_PREFIXES),
         1 - F.length(F.regexp_replace(lowered, known_words, "")) / length,
         path.rlike(_TEST_PATHS),
         path.rlike(_SETTINGS_PATHS),
         nearest_word.rlike(_CREDENTIAL_WORDS) | before.rlike(f"{_URL_LEAD}$"),
+        nearest_word.rlike(_PASSWORD_WORDS) & before.rlike("""["']$"""),
         nearest_word.rlike(_CHECKSUM_WORDS),
         before.rlike(_CREDENTIAL_WORDS),
         before.rlike(f"""{_ASSIGNMENT_LEAD}["']?$"""),

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfstats.llm import queries
 from shelfstats.llm.secret_examples import starter_findings
 from shelfstats.llm.secret_scan import MASK, find_candidates, mask_secrets, scan_secrets, train_secret_filter
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -14,6 +15,8 @@ from tests.rows import values
 
 HEX = hashlib.sha1(b"made up").hexdigest()
 BASE64 = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()
+KEY_LINES = "\n".join([BASE64[:40]] * 3 + [BASE64[-8:]])
+KEY_HEADERS = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{HEX[:32].upper()}\n"
 SECRETS = [
     ('é😀 token = "{}" and more', HEX),
     ("AWS_SECRET_ACCESS_KEY={}\nREGION=eu", BASE64[:40]),
@@ -23,11 +26,33 @@ SECRETS = [
     ("password: {}", "Winterfell2031!"),
     ("it was {} all along", "ghp_" + re.sub(r"\W", "", BASE64)[:36]),
     ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\n{BASE64}\n{BASE64}\n-----END RSA PRIVATE KEY-----"),
+    ("a\n{}\nb", f"-----BEGIN RSA PRIVATE KEY-----\n{KEY_HEADERS}\n{KEY_LINES}\n-----END RSA PRIVATE KEY-----"),
+    ("{}", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{KEY_LINES}\n=aB3d\n-----END PGP PRIVATE KEY BLOCK-----"),
+    ("{}\nThe paste ended there.", f"-----BEGIN RSA PRIVATE KEY-----\n{KEY_HEADERS}\n{KEY_LINES}"),
+    ("{}", f"-----BEGIN OPENSSH PRIVATE KEY-----\n{KEY_LINES}"),
+    ("private_key: {}\nport", f"-----BEGIN EC PRIVATE KEY-----\n{KEY_LINES}\n-----END EC PRIVATE KEY-----"),
+    ('pem = "{}"', f"-----BEGIN PRIVATE KEY-----\n{KEY_LINES}\n-----END PRIVATE KEY-----"),
+    ('password = "{}" # rotate', "Corr3ct9 Horse7 Battery2"),
+    ("'pwd' => '{}',", "lurid quokka banjo"),
+    ("DB_PASSWORD={}\n", "Xk9f2Lq7&Zp41mWv8"),
+    ('password = "{}"', "ab3:Zp41mWv8"),
+    ('password = "{}"', r"ab3\"Zp41mWv8"),
+    ('password = "{}"', "x7Qp2"),
+    ("password:" + " " * 10 + "{}", "Tr0ub4dor93"),
+    ("PRODUCTION_DB_PASSWORD" + " " * 50 + "=" + "\t" * 50 + "{};", "Tr0ub4dor93"),
+    ("PRODUCTION_DB_PASSWORD=  {}", "Tr0ub4dor93"),
+    ("https://db.invalid/?user=me&password={}&ssl=true", "Tr0ub4dor93"),
+    ("config: password={}", "Tr0ub4dor93"),
+    ('auth_url = "redis://:{}@cache.invalid"', "Tr0ub@4dor93"),
+    ('note = "use {} for now"', "ghp_" + HEX[:36]),
 ]
 FALSE_ALARMS = [
     f"fixed in commit {HEX}",
     f"sha256: {HEX}",
     'api_key = "your_api_key_here"',
+    'password = "Enter your password here"',
+    '{"token":null,"auth":true}',
+    "The key: nothing is certain.",
     "token = get_session_token_from_request()",
     "see src/main/java/service/handler for details",
     "order 9807915762804490 was shipped",
@@ -51,15 +76,27 @@ def test_secrets_are_located_and_masked_and_look_alikes_stay(spark, model):
 
 def test_the_path_decides_about_a_weak_password(spark, model):
     rows = [(1, "password = 'Hunter42'", "config/prod.yml"), (2, "password = 'Hunter42'", "tests/login.py")]
-    masked = mask_secrets(documents(spark, rows, "source").withColumn("n_chars", F.lit(-1).cast("long")), model)
+    docs = documents(spark, rows, "file").withColumn("n_chars", F.lit(-1).cast("long"))
+    masked = mask_secrets(docs, model, "file")
     assert values(masked, "text n_chars", "doc_id") == [(f"password = '{MASK}'", 21), (rows[1][1], -1)]
 
 
+def test_the_query_masks_a_password_whatever_its_source_is_called(spark, tmp_path):
+    rows = [(number, "password: Tr0ub4dor93", source) for number, source in enumerate(["web", "web-sample", "docs"])]
+    documents(spark, rows, "source").write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(queries.secret_findings(spark, str(tmp_path)), "masked_text") == 3 * [f"password: {MASK}"]
+
+
 def test_findings_that_were_not_trained_on_are_judged_right(spark, model):
-    findings = starter_findings(spark, 7_000).exceptAll(starter_findings(spark))
-    docs = findings.select(F.concat("before", "value", "after").alias("text"), "path", "is_secret")
-    judged = scan_secrets(docs, model, "path").where("n_candidates = 1").toPandas()
-    assert ((judged.secrets.map(len) > 0) == judged.is_secret).groupby(judged.is_secret).mean().min() >= 0.93
+    """A secret counts only if it is found at all and masked whole."""
+    findings = starter_findings(spark, 9_000).exceptAll(starter_findings(spark))
+    closed = F.regexp_extract("before", """["']?$""", 0)
+    judged = scan_secrets(findings.withColumn("text", F.concat("before", "value", closed, "after")), model, "path")
+    outcomes = {True: [], False: []}
+    for row in judged.collect():
+        covering = [span for span in row.secrets if span.start <= len(row.before) <= span.end - len(row.value)]
+        outcomes[row.is_secret].append(bool(covering) if row.is_secret else not row.secrets)
+    assert all(sum(right) >= 0.93 * len(right) for right in outcomes.values())
 
 
 def test_a_team_can_teach_the_filter_with_its_own_findings(spark):
@@ -77,6 +114,13 @@ def test_a_text_with_thousands_of_secrets_is_scanned_to_its_end(spark, model):
     assert row.masked_text == text.replace(HEX, MASK)
 
 
+def test_very_long_keys_values_and_blanks_are_taken_in_one_piece(spark, model):
+    key = "-----BEGIN PRIVATE KEY-----" + f"\n{BASE64[:40]}" * 5_000
+    texts = [key, f"{key}\n-----END PRIVATE KEY-----", f'token{" " * 100_000}= "{BASE64[:40] * 5_000}"']
+    masked = values(mask_secrets(documents(spark, enumerate(texts)), model), "text", "doc_id")
+    assert masked == [MASK, MASK, f'token{" " * 100_000}= "{MASK}"']
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = with_clashes(documents(spark, odd_rows(), "source"))
     assert mask_secrets(docs, model).collect() == docs.collect()

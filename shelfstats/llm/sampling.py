@@ -1,5 +1,7 @@
 """Bounded, repeatable samples, to fit a classifier or an index on."""
 
+import logging
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfstats.llm.tasks import CHUNK_BYTES, chunks
 from shelfstats.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -40,8 +44,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """Fetch at most ``max_rows`` documents and ``max_bytes`` of text, about equally many of each class.
 
     ``labels`` holds ``doc_id`` and the column ``label``; it may be ``docs`` itself. Null ids and labels are left out,
-    a null text is empty, and a repeated id counts once, with its greatest label and text. A text is taken whole or,
-    if it no longer fits, not at all. The sample does not depend on how the tables are ordered or partitioned.
+    a null text is empty, and a repeated id counts once, with its greatest label and text. A text is taken whole or not
+    at all: while the texts are too many bytes, the class with the most gives up its longest one. The sample does not
+    depend on how the tables are ordered or partitioned.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().groupBy("doc_id")
     present = docs.select("doc_id").distinct()
@@ -68,13 +73,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 
 def _within_budget(texts: DataFrame, max_bytes: int) -> DataFrame:
-    """Take the drawn texts in turn, passing over those that no longer fit."""
-    passed_over = []
-    for _, doc_id, size in sorted(texts.select("turn", "doc_id", F.octet_length("text")).collect()):
-        if size <= max_bytes:
-            max_bytes -= size
-        else:
-            passed_over.append(doc_id)
+    """Leave out the longest texts of the largest classes, so that no text or class crowds the others out."""
+    drawn, spent, passed_over = defaultdict(list), Counter(), []
+    for size, doc_id, target in sorted(texts.select(F.octet_length("text"), "doc_id", "target").collect()):
+        drawn[target].append((size, doc_id))
+        spent[target] += size
+    while spent.total() > max_bytes:
+        ((target, _),) = spent.most_common(1)
+        size, doc_id = drawn[target].pop()
+        spent[target] -= size
+        passed_over.append(doc_id)
+    if not all(drawn.values()):
+        _log.warning("No text of some class fits its share of %d bytes, so that class is not learned", max_bytes)
     if not passed_over:
         return texts
     ids = texts.sparkSession.createDataFrame(pa.table({"doc_id": passed_over}))

@@ -64,3 +64,17 @@ def test_a_sample_is_balanced_bounded_and_of_whole_texts(spark):
     assert (sample.classes, sample.class_sizes.tolist()) == ([0, 1], [290, 10])
     assert len(set(texts)) == len(texts) == 39
     assert sorted(np.array(texts)[sample.has_label(1)]) == [f"text {number:03}" for number in range(1, 10)]
+
+
+def test_texts_as_large_as_the_budget_crowd_no_other_out(spark):
+    rows = [(number, "x" * 9_990 if number < 300 else f"text {number}") for number in range(400)]
+    marked = labels(spark, "mark", [(number, number % 2) for number in range(400)])
+    sample = labelled_sample(documents(spark, rows), marked, "mark", max_rows=400, max_bytes=10_000)
+    assert np.bincount(sample.targets).tolist() == [50, 50]
+
+
+def test_a_class_of_long_texts_keeps_its_share_of_the_bytes(spark):
+    rows = [(number, "x" * (1_000 if number % 2 else 100)) for number in range(200)]
+    marked = labels(spark, "mark", [(number, number % 2) for number in range(200)])
+    sample = labelled_sample(documents(spark, rows), marked, "mark", max_rows=200, max_bytes=10_000)
+    assert np.bincount(sample.targets).tolist() == [50, 5]

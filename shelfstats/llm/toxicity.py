@@ -1,11 +1,12 @@
 """Toxicity scores from a bidirectional gated recurrent network that reads every window of a text.
 
-Each token enters the network as a word input and a character input: a learned vector for the hashed word, the mean
-of learned vectors for its character n-grams, and for both a number for how strongly the labels point at them. The
-network scores overlapping windows that cover the whole text, and a document is as toxic as its worst window.
+Each token enters the network as a word input and a character input: a learned vector for the hashed word, and the sum
+of learned vectors for its character n-grams. The network scores overlapping windows that cover the whole text, and a
+document is as toxic as its worst window.
 
-Labels say that a document is toxic, not where. Training therefore alternates between finding each document's worst
-window and fitting those windows to the labels.
+Labels say that a document is toxic, not where, and a few words among thousands decide. From a blank start the network
+hardly finds them, so the vectors are first pretrained under a sparse noisy-or of each document's words. Training then
+alternates between finding each document's worst window and fitting the network and the vectors to those windows.
 """
 
 from dataclasses import dataclass
@@ -17,34 +18,36 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm import recurrent
 from shelfstats.llm.payload import unwrap, wrapped
-from shelfstats.llm.tasks import bounds_of, ranges, text_function
 from shelfstats.llm.sampling import labelled_sample
+from shelfstats.llm.tasks import bounds_of, ranges, text_function
 from shelfstats.llm.words import Words, folded_letters, scramble
 from shelfstats.sources.sizes import spread_if_small
 
 THRESHOLD = 0.7
 
 _NGRAM_SIZES = (3, 5)
-# Evidence has a bucket for nearly every word. Vectors share theirs more widely, which keeps them from memorizing texts.
-_EVIDENCE_BITS, _VECTOR_BITS = 21, 15
-_COARSER = _EVIDENCE_BITS - _VECTOR_BITS
+# There is a bucket for nearly every word and n-gram. Those that pretraining finds telling get a vector of their own.
+# The others share far fewer vectors, which keeps them from memorizing texts.
+_BUCKET_BITS, _SHARED_BITS = 21, 15
+_BLANK = 2**_SHARED_BITS
 _VECTOR_SIZE = 4
-_FEATURES = 2 * _VECTOR_SIZE + 2
+_FEATURES = 2 * _VECTOR_SIZE
 _VERDICT = "score double, worst_start long, worst_end long"
-_FOLDS = 6
 _WINDOWS_PER_PASS = 512
 _WINDOWS_PER_UPDATE = 96
-# One in a thousand words or n-grams is taken to mark toxic text, and to occur in toxic documents 19 times in 20.
-_MARKER_SHARE, _MARKER_PURITY = 1e-3, 0.95
+# Each component of the strongest word's input starts at this value.
+_STRONGEST_INPUT = 8
+# Pretraining: its steps, its linear and quadratic penalties, and the strength that no word needs to account for.
+_PRETRAINING_STEPS, _LASSO, _RIDGE, _LEAK = 60, 5.0, 200.0, 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, its input tables (first for words, then for character n-grams) and its windows, in words."""
+    """The network, its input vectors as columns, the column of each hash bucket, and its windows, in words."""
 
     network: recurrent.Weights
     vectors: np.ndarray
-    evidence: np.ndarray
+    columns: np.ndarray
     window: int
     stride: int
 
@@ -54,31 +57,28 @@ class _Inputs:
 
     def __init__(self, words: Words):
         self.words = words
-        self.word_buckets = (words.hashes >> (32 - _EVIDENCE_BITS)).astype(np.intp)
-        self.ngram_buckets = words.ngram_buckets(_NGRAM_SIZES, _EVIDENCE_BITS)
-
-    def evidence(self, tables: np.ndarray) -> np.ndarray:
-        """The evidence against each word, and against the worst of its n-grams."""
-        worst = np.maximum.reduce([tables[1].take(buckets) for buckets in self.ngram_buckets])
-        return np.stack([tables[0].take(self.word_buckets), self.words.by_word(np.maximum, worst)], axis=1)
-
-    def vectors(self, tables: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The vector of each of these words, and the mean vector of its character trigrams."""
-        trigrams, sizes = self._trigrams(ids)
-        starts = bounds_of(sizes)[:-1]
-        spelled = [np.add.reduceat(row.take(trigrams), starts) / sizes.astype(np.float32) for row in tables[1]]
-        return np.stack([*tables[0].take(self.word_buckets[ids] >> _COARSER, axis=1), *spelled], axis=1)
-
-    def move_vectors(self, tables: np.ndarray, ids: np.ndarray, change: np.ndarray) -> None:
-        """Pass a change to the result of :meth:`vectors` on to the tables."""
-        trigrams, sizes = self._trigrams(ids)
-        for row in range(_VECTOR_SIZE):
-            np.add.at(tables[0, row], self.word_buckets[ids] >> _COARSER, change[:, row])
-            np.add.at(tables[1, row], trigrams, np.repeat(change[:, _VECTOR_SIZE + row] / np.float32(sizes), sizes))
-
-    def _trigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.word_buckets = (words.hashes >> (32 - _BUCKET_BITS)).astype(np.int32)
+        self.ngram_buckets = np.array(words.ngram_buckets(_NGRAM_SIZES, _BUCKET_BITS), np.int32)
+
+    def features(self, model: ToxicityModel, ids: np.ndarray) -> np.ndarray:
+        """The vector of each of these words, followed by the sum of its n-grams' vectors."""
+        own, spelled, sizes = self._columns(model, ids)
+        sums = (np.add.reduceat(row.take(spelled).sum(axis=0), bounds_of(sizes)[:-1]) for row in model.vectors)
+        return np.stack([*model.vectors.take(own, axis=1), *sums], axis=1)
+
+    def move_vectors(self, model: ToxicityModel, ids: np.ndarray, change: np.ndarray) -> None:
+        """Pass a change to the result of :meth:`features` on to the vectors; a word's n-grams divide theirs."""
+        own, spelled, sizes = self._columns(model, ids)
+        for row, of_word, of_ngrams in zip(model.vectors, *np.split(change.T, 2)):
+            np.add.at(row, own, of_word)
+            for columns in spelled:
+                np.add.at(row, columns, np.repeat(of_ngrams / np.float32(len(spelled) * sizes) ** 2, sizes))
+        model.vectors[:, _BLANK] = 0
+
+    def _columns(self, model: ToxicityModel, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         sizes = self.words.lengths[ids]
-        return self.ngram_buckets[0].take(ranges(self.words.edges[ids], sizes)) >> _COARSER, sizes
+        spelled = self.ngram_buckets.take(ranges(self.words.edges[ids], sizes), axis=1)
+        return model.columns.take(self.word_buckets[ids]), model.columns.take(spelled), sizes
 
 
 class _Windows:
@@ -138,20 +138,19 @@ def train_toxicity(
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
     is_toxic, words = sample.has_label(1), Words.of(sample.texts, folded_letters())
     inputs, windows = _Inputs(words), _Windows(words, window, stride)
-    evidence, token_evidence = _fit_evidence(inputs, is_toxic)
-
     random = np.random.default_rng(seed)
     network = recurrent.initial_weights(_FEATURES, hidden, random)
-    vectors = np.zeros((2, _VECTOR_SIZE, 2**_VECTOR_BITS), np.float32)
+    model = ToxicityModel(network, *_initial_vectors(_pretrain(inputs, is_toxic)), window, stride)
     if not words.n_words:
-        return ToxicityModel(network | {"output": 0 * network["output"]}, vectors, evidence, window, stride)
+        network["output"][:] = 0
+        return model
 
     def suspicion(phase: int) -> np.ndarray:
-        if not phase:
-            so_far = np.concatenate([[0], np.cumsum(token_evidence.max(axis=1), dtype=np.float64)])
-            return so_far[windows.start + windows.size] - so_far[windows.start]
-        learned = inputs.vectors(vectors, np.arange(words.n_words))
-        return windows.logits(network, lambda tokens: np.dstack([learned[words.ids[tokens]], token_evidence[tokens]]))
+        features = inputs.features(model, np.arange(words.n_words))
+        if phase:
+            return windows.logits(network, lambda tokens: features[words.ids[tokens]])
+        so_far = np.concatenate([[0], np.cumsum(features.sum(axis=1)[words.ids], dtype=np.float64)])
+        return so_far[windows.start + windows.size] - so_far[windows.start]
 
     optimizer = recurrent.Adam(network)
     for phase in range(phases):
@@ -160,14 +159,13 @@ def train_toxicity(
             chosen = random.choice(worst, _WINDOWS_PER_UPDATE)
             tokens, filled = windows.tokens(chosen)
             ids = words.ids[tokens.ravel()]
-            features = np.dstack([inputs.vectors(vectors, ids).reshape(*tokens.shape, -1), token_evidence[tokens]])
-            run = recurrent.forward(network, features.mT, filled, remember=True)
+            run = recurrent.forward(network, inputs.features(model, ids).reshape(*tokens.shape, -1).mT, filled, True)
             errors = (recurrent.sigmoid(run.logits) - is_toxic[windows.text[chosen]]) / len(chosen)
             gradients, d_features = recurrent.backward(network, run, errors)
             rate = learning_rate * (1 - (phase * updates + update) / (phases * updates))
             optimizer.step(gradients, rate)
-            inputs.move_vectors(vectors, ids, d_features.mT.reshape(-1, _FEATURES) * (-rate * len(chosen)))
-    return ToxicityModel(network, vectors, evidence, window, stride)
+            inputs.move_vectors(model, ids, d_features.mT.reshape(-1, _FEATURES) * (-rate * len(chosen)))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -185,7 +183,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 def _verdicts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     words = Words.of(texts, folded_letters())
     inputs, windows = _Inputs(words), _Windows(words, model.window, model.stride)
-    features = np.hstack([inputs.vectors(model.vectors, np.arange(words.n_words)), inputs.evidence(model.evidence)])
+    features = inputs.features(model, np.arange(words.n_words))
     logits = windows.logits(model.network, lambda tokens: features.take(words.ids.take(tokens), axis=0))
     worst = windows.worst(logits)
     text, first, last = windows.text[worst], windows.start[worst], windows.start[worst] + windows.size[worst] - 1
@@ -195,38 +193,42 @@ def _verdicts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     return pa.StructArray.from_arrays([scores, *span], ["score", "worst_start", "worst_end"])
 
 
-def _fit_evidence(inputs: _Inputs, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence tables of the whole sample, and each token's evidence from the other folds of the sample.
+def _pretrain(inputs: _Inputs, is_toxic: np.ndarray) -> np.ndarray:
+    """A strength for each bucket, under which a text is clean with probability ``exp(-sum)`` over its distinct words.
 
-    Trained on the latter, the network meets evidence that is as fallible as it will be on new texts.
+    The penalized likelihood is concave, and is climbed by multiplicative gradient steps. A word that only accompanies
+    insults gains nothing, since they explain its texts already. The strongest word is scaled to 1.
     """
-    words = inputs.words
-    counts = np.zeros((_FOLDS, 2, words.n_words), np.int32)
-    for text in _originals(words, is_toxic):
-        counts[text % _FOLDS, int(is_toxic[text]), words.ids[words.bounds[text] : words.bounds[text + 1]]] += 1
-    total, fold_of_token = counts.sum(axis=0), words.text_of_token % _FOLDS
-    token_evidence = np.empty((len(words.ids), 2), np.float32)
-    for fold in range(_FOLDS):
-        own = fold_of_token == fold
-        token_evidence[own] = inputs.evidence(_evidence_tables(inputs, total - counts[fold]))[words.ids[own]]
-    return _evidence_tables(inputs, total), token_evidence
-
-
-def _evidence_tables(inputs: _Inputs, counts: np.ndarray) -> np.ndarray:
-    """From the clean and toxic documents of each word: a bucket's log odds ratio, times the chance that it is real."""
-    tables = np.zeros((2, 2**_EVIDENCE_BITS + 1), np.float32)
-    base = (counts[1].sum() + 1) / (counts.sum() + 2)
-    sources = ([inputs.word_buckets], 1), (inputs.ngram_buckets, inputs.words.lengths + 1)
-    for table, (bucket_lists, repeats) in zip(tables, sources):
-        clean, toxic = (
-            sum(np.bincount(buckets, np.repeat(row, repeats), len(table)) for buckets in bucket_lists) for row in counts
-        )
-        seen = np.flatnonzero(toxic[:-1])
-        clean, toxic = clean[seen], toxic[seen]
-        support = toxic * np.log(_MARKER_PURITY / base) + clean * np.log((1 - _MARKER_PURITY) / (1 - base))
-        odds_ratio = np.log((toxic / base + 1) / (clean / (1 - base) + 1))
-        table[seen] = np.round(recurrent.sigmoid(support + np.log(_MARKER_SHARE)) * np.maximum(odds_ratio, 0), 3)
-    return tables
+    words, n_buckets = inputs.words, 2**_BUCKET_BITS
+    originals = np.array(_originals(words, is_toxic), np.int32)
+    distinct = [np.unique(words.ids[words.bounds[text] : words.bounds[text + 1]]) for text in originals]
+    texts, held = np.repeat(originals, list(map(len, distinct))), np.concatenate([originals[:0], *distinct])
+    n_clean = np.bincount(held[~is_toxic[texts]], minlength=words.n_words)
+    texts, held = texts[is_toxic[texts]], held[is_toxic[texts]]
+
+    numbers = np.arange(words.n_words, dtype=np.int32)
+    buckets = np.concatenate([inputs.word_buckets, *inputs.ngram_buckets])
+    owners = np.concatenate([numbers, *len(_NGRAM_SIZES) * [np.repeat(numbers, words.lengths + 1)]])
+    buckets, owners = buckets[buckets < n_buckets], owners[buckets < n_buckets]
+    cost, strengths = np.bincount(buckets, n_clean[owners], n_buckets) + _LASSO, np.full(n_buckets, 1e-5)
+    for _ in range(_PRETRAINING_STEPS):
+        of_words = np.bincount(owners, strengths[buckets], words.n_words)
+        chance_clean = np.exp(-_LEAK - np.bincount(texts, of_words[held]))
+        surprise = np.bincount(held, (chance_clean / (1 - chance_clean))[texts], words.n_words)
+        gain = np.bincount(buckets, surprise[owners], n_buckets)
+        strengths *= np.sqrt(np.minimum(gain / (cost + _RIDGE * strengths), 4))
+        strengths[strengths < 1e-6] = 0
+        buckets, owners = buckets[alive := strengths[buckets] > 0], owners[alive]
+    return strengths / max(of_words.max(initial=0), 1e-3)
+
+
+def _initial_vectors(strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and each bucket's column. Shared vectors start at zero, and the spare bucket's stays there."""
+    telling = np.flatnonzero(strengths)
+    columns = np.arange(len(strengths) + 1, dtype=np.int32) >> (_BUCKET_BITS - _SHARED_BITS)
+    columns[telling] = _BLANK + 1 + np.arange(len(telling))
+    first_row = np.concatenate([np.zeros(_BLANK + 1), _STRONGEST_INPUT * strengths[telling]], dtype=np.float32)
+    return np.tile(first_row, (_VECTOR_SIZE, 1)), columns
 
 
 def _originals(words: Words, is_toxic: np.ndarray) -> list[int]:

@@ -1,12 +1,16 @@
 """The insults here are mild stand-ins, made up for the tests."""
 
 import random
+import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfstats.llm import queries, recurrent
 from shelfstats.llm.toxicity import score_toxicity, train_toxicity
+from shelfstats.llm.words import Words, folded_letters
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_clashes
 from tests.rows import values
 
@@ -57,6 +61,42 @@ def test_unseen_texts_and_unseen_forms_of_an_insult(spark, model):
     assert values(score_toxicity(documents(spark, enumerate(texts)), model), "predicted", "doc_id") == [0, 1] * 21
 
 
+def test_without_its_learned_vectors_the_network_finds_nothing(spark, model):
+    rng = random.Random(9)
+    docs = documents(spark, [(number, _text(rng, True)) for number in range(20)])
+    assert values(score_toxicity(docs, model), "predicted") == [1] * 20
+    assert values(score_toxicity(docs, replace(model, vectors=0 * model.vectors)), "predicted") == [0] * 20
+
+
+def _plain_score(model, window: list[str]) -> float:
+    """The network's equations, for one word and one direction at a time."""
+    weights, inputs, states = model.network, [], [[], []]
+    for word in (Words.of(pa.array([word]), folded_letters()) for word in window):
+        spelled = model.vectors[:, model.columns[np.concatenate(word.ngram_buckets((3, 5), 21))]]
+        inputs.append([*model.vectors[:, model.columns[word.hashes[0] >> 11]], *spelled.sum(axis=1)])
+    for direction, ordered in enumerate([inputs, inputs[::-1]]):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for features in ordered:
+            drive = np.split(weights["input"][direction] @ features + weights["gate_bias"][direction, :, 0], 3)
+            echo = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-drive[gate] - echo[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * echo[2])
+            states[direction].append(state)
+    both = np.hstack([states[0], states[1][::-1]])
+    pooled = np.average(both, axis=0, weights=np.exp(both @ weights["attention"]))
+    return 1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+
+def test_a_score_is_the_worst_of_all_windows_by_a_plain_loop(spark, model):
+    rng = random.Random(10)
+    docs = documents(spark, [(number, _text(rng, number % 2)) for number in range(6)] + [(6, "Blockheads, a")])
+    for row in score_toxicity(docs, model).collect():
+        words = re.findall("[a-zA-Z]+", row.text)
+        starts = [*range(0, len(words) - 32, 24), max(len(words) - 32, 0)]
+        expected = max(_plain_score(model, words[start : start + 32]) for start in starts)
+        assert (row.score, 1 - row.score) == pytest.approx((expected, 1 - expected), rel=1e-3)
+
+
 def test_one_passage_is_found_anywhere_in_a_long_text(spark, model):
     words, passage = prose(random.Random(7), 30_000).split(), "dunderhead and nincompoop"
     places = [0, 23, 31, 15_000, len(words)]

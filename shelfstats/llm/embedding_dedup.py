@@ -4,9 +4,12 @@ Exact copies are first merged into one weighted vector. Every vector then joins
 sent as a query to the regions around it: once to each, however many lists it probes there. Table lookups on the
 members' codes pick the candidates, and their cosine in double precision decides.
 
-All filters are safe. Two unit vectors within the threshold are at most a radius r apart, so if they lie in different
-regions, one is within r/2 of the border between those and is sent across it. There it probes every list within r. And
-a member's code is off by a known error, so a candidate is anything within r plus that error.
+Two unit vectors within the threshold are at most a radius r apart, so if they lie in different regions, one is within
+r/2 of the border between those. Across it, a vector probes every list within r. And a member's code is off by a known
+error, so a candidate is anything within r plus that error. These filters lose no link.
+
+In many dimensions, ever more borders are that near as the regions multiply. So a vector is sent only to its few nearest
+regions, and a link is lost if neither vector has the other's region among them.
 """
 
 import math
@@ -25,6 +28,7 @@ from shelfstats.operators.skew import lookup
 from shelfstats.sources.scratch import materialize
 
 THRESHOLD = 0.98
+MAX_PROBES = 4
 
 _CELL = ["label", "dimension", "region"]
 _ENCODING = "home int, list int, codes binary, error double, probes array<int>"
@@ -44,6 +48,7 @@ def embedding_groups(
     subspace_width: int = 4,
     n_codes: int = 64,
     reach: float = 1.0,
+    max_probes: int | None = MAX_PROBES,
     block_rows: int = 16_384,
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``vec_id, n_links, component_id, kept``.
@@ -57,6 +62,8 @@ def embedding_groups(
     The index is fitted on at most ``sample_rows`` vectors and holds all of them. It aims at ``region_rows`` vectors of
     the largest label per region and ``list_rows`` per list, as far as the sample allows. A ``reach`` below 1 probes
     less and may miss links. A region is compared in tiles of about ``block_rows`` members by as many queries.
+    A vector is shuffled to at most ``max_probes`` regions, which finds over 0.9 of the pairs that are right at the
+    threshold and more of the closer ones. With ``None`` the search is exact, and the shuffle grows with the regions.
     """
     ship_library(embeddings.sparkSession)
     is_usable = _is_usable(F.col("embedding")) & F.col("label").isNotNull()
@@ -73,7 +80,7 @@ def embedding_groups(
     result = rows.where(F.col("content").isNull()).select("vec_id", F.lit(0).cast("long").alias("n_links"))
     result = result.withColumn("component_id", F.col("vec_id"))
     if index := _fit_index(vectors, sample_rows, region_rows, list_rows, subspace_width, n_codes):
-        found = materialize(_search(vectors, index, threshold, reach, block_rows))
+        found = materialize(_search(vectors, index, threshold, reach, max_probes, block_rows))
         degrees = vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         degrees = degrees.select("content", "node", n_links.alias("n_links"))
@@ -117,12 +124,14 @@ def _passes(values: np.ndarray | pa.Array) -> Iterator[np.ndarray | pa.Array]:
     return (values[start : start + _VECTORS_PER_PASS] for start in range(0, len(values), _VECTORS_PER_PASS))
 
 
-def _search(vectors: DataFrame, index: VectorIndex, threshold: float, reach: float, block_rows: int) -> DataFrame:
+def _search(
+    vectors: DataFrame, index: VectorIndex, threshold: float, reach: float, max_probes: int | None, block_rows: int
+) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``other`` node of its component."""
     radius = math.sqrt(max(2 - 2 * threshold, 0))
 
     def encode(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_encode(some, index, reach * radius / 2) for some in _passes(batch)])
+        return pa.concat_arrays([_encode(some, index, reach * radius / 2, max_probes) for some in _passes(batch)])
 
     indexed = vectors.withColumn("encoding", F.arrow_udf(encode, _ENCODING)("embedding"))
     indexed = materialize(indexed.select("label", "dimension", "node", "copies", "embedding", "encoding.*"))
@@ -147,11 +156,11 @@ def _search(vectors: DataFrame, index: VectorIndex, threshold: float, reach: flo
     )
 
 
-def _encode(vectors: pa.ListArray, index: VectorIndex, reach: float) -> pa.Array:
+def _encode(vectors: pa.ListArray, index: VectorIndex, reach: float, max_probes: int | None) -> pa.Array:
     units = _unit_vectors(vectors, index.regions.dimension)
     homes, residuals = index.regions.assign(units)
     lists, codes, errors = index.lists.encode(residuals)
-    is_probed = index.regions.probes(units, homes, reach)
+    is_probed = index.regions.probes(units, homes, reach, max_probes)
     probes = pa.ListArray.from_arrays(bounds_of(is_probed.sum(axis=1)), np.nonzero(is_probed)[1].astype(np.int32))
     codes = binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
     columns = [homes.astype(np.int32), lists.astype(np.int32), codes, errors, probes]

@@ -33,12 +33,20 @@ class Cells:
         cells = _nearest(vectors, self.centroids)
         return cells, vectors - self.centroids[cells]
 
-    def probes(self, vectors: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
-        """For each (vector, cell), whether its border with the vector's ``own`` cell is within reach of the vector."""
+    def probes(self, vectors: np.ndarray, own: np.ndarray, reach: float, most: int | None = None) -> np.ndarray:
+        """For each (vector, cell), whether its border with the vector's ``own`` cell is within reach of the vector.
+
+        With ``most``, only that many are kept: the own cell, and those with the nearest centroids.
+        """
         distances = _squared_distances(vectors, self.centroids)
         excess = distances - np.take_along_axis(distances, own[:, None], axis=1)
         between = np.sqrt(np.maximum(_squared_distances(self.centroids[own], self.centroids), 0))
-        return excess <= 2 * reach * between + 1e-9
+        is_probed = excess <= 2 * reach * between + 1e-9
+        if most is not None and most < len(self.centroids):
+            excess[~is_probed] = np.inf
+            np.put_along_axis(excess, own[:, None], -np.inf, axis=1)
+            np.put_along_axis(is_probed, np.argpartition(excess, most, axis=1)[:, most:], False, axis=1)
+        return is_probed
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,7 @@ _NGRAM_SIZES = (1, 3, 4)
 _SCRIPT_SHARE = 0.02
 # The score of a language for a word in a script that is not its own. It outweighs any penalty for switching.
 _EXCLUDED = -1e4
+_BLOCK_TOKENS = 512
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -110,28 +111,14 @@ def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[
 
     ``scores`` runs over (language, token), and text ``i`` has the tokens ``bounds[i]:bounds[i + 1]``.
     """
-    sizes = np.diff(bounds)
-    longest_first = np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]
-    # Lay the tokens out by their place in the text, so that each step of the recursion serves all texts at once.
-    still_running = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max(initial=0)))
-    tokens = bounds[longest_first][ranges(0, still_running)] + np.repeat(np.arange(len(still_running)), still_running)
-    lattice = scores.take(tokens, axis=1)
-    behind = np.zeros((len(scores), len(longest_first)), scores.dtype)
-    for start, width in zip(bounds_of(still_running).tolist(), still_running.tolist()):
-        step = lattice[:, start : start + width]
-        step += np.maximum(behind[:, :width], -penalty)
-        step -= np.maximum.reduce(step)
-        behind = step
-
-    place = np.empty_like(tokens)
-    place[tokens] = np.arange(len(tokens))
+    lattice, has_tokens = _lattice(scores, bounds, penalty), np.diff(bounds) > 0
     # A path switches into a language right after the token at which that language last trailed by over the penalty.
-    trailing = np.concatenate([[-1], np.flatnonzero((lattice < -penalty).take(place, axis=1))])
+    trailing = np.concatenate([[-1], np.flatnonzero(lattice < -penalty)])
     firsts, languages = [np.zeros(0, int)], [np.zeros(0, int)]
-    opening, end = bounds[longest_first], bounds[longest_first + 1]
+    opening, end = bounds[:-1][has_tokens], bounds[1:][has_tokens]
     while len(end):
-        language = lattice[:, place[end - 1]].argmax(axis=0)
-        row = language * len(tokens)
+        language = lattice[:, end - 1].argmax(axis=0)
+        row = language * lattice.shape[1]
         first = np.maximum(trailing[np.searchsorted(trailing, row + end - 1) - 1] + 1 - row, opening)
         firsts.append(first)
         languages.append(language)
@@ -140,6 +127,36 @@ def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[
     return np.concatenate(firsts)[in_order], np.concatenate(languages)[in_order]
 
 
+def _lattice(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
+    """How far the best path to each (language, token) trails the best path to that token.
+
+    A text's blocks run side by side, at first as if each opened the text. No language trails by more than the penalty
+    for long, so a block soon forgets how it began. It runs again until it begins as the block before it ended.
+    """
+    n_blocks = -(-np.diff(bounds) // _BLOCK_TOKENS)
+    number = ranges(0, n_blocks)
+    starts = np.repeat(bounds[:-1], n_blocks) + number * _BLOCK_TOKENS
+    sizes, following = np.diff(np.append(starts, bounds[-1])), np.flatnonzero(number)
+    lattice, entries = np.empty_like(scores), np.zeros((len(scores), len(starts)), scores.dtype)
+    stale = np.arange(len(starts))
+    while len(stale):
+        longest_first = stale[np.argsort(-sizes[stale])]
+        # Lay the tokens out by their place in the block, so that each step of the recursion serves all blocks at once.
+        running = np.searchsorted(-sizes[longest_first], -np.arange(sizes[longest_first[0]]))
+        tokens = starts[longest_first][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
+        steps, behind = scores.take(tokens, axis=1), entries[:, longest_first]
+        for start, width in zip(bounds_of(running).tolist(), running.tolist()):
+            step = steps[:, start : start + width]
+            step += np.maximum(behind[:, :width], -penalty)
+            step -= np.maximum.reduce(step)
+            behind = step
+        lattice[:, tokens] = steps
+        ended = np.maximum(lattice[:, starts[following] - 1], -penalty)
+        stale = following[(ended != entries[:, following]).any(axis=0)]
+        entries[:, following] = ended
+    return lattice
+
+
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> pa.Array:
     words = Words.of(texts, folded_letters())
     is_letter = np.strings.isalpha(words.spelling[:-1].view("U1"))

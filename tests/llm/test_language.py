@@ -22,7 +22,9 @@ def model(spark):
 
 
 @pytest.mark.parametrize("penalty", [0, 0.7, 2, 50])
-def test_viterbi_finds_the_best_of_all_labellings(penalty):
+@pytest.mark.parametrize("block_tokens", [1, 2, 512])
+def test_viterbi_finds_the_best_of_all_labellings(penalty, block_tokens, monkeypatch):
+    monkeypatch.setattr("shelfstats.llm.language._BLOCK_TOKENS", block_tokens)
     rng = np.random.default_rng(2)
     bounds = np.cumsum([0, *rng.integers(0, 7, 40)])
     scores = rng.normal(size=(3, bounds[-1])) * 2

@@ -7,7 +7,8 @@ even in a text that is one long paragraph. Trees can be stored and compared late
 A paragraph is a line with the line breaks after it. A section ends at a blank line or before a ``#`` heading. So that
 text without either has sections too, one also ends after about every eighth paragraph, chosen by its hash: unlike a
 fixed count, that leaves the other sections as they were when a paragraph is inserted. A phrase is a sentence; a long
-sentence is cut after the word that takes it past 64 code points, and so on.
+sentence is cut after the word that takes it past 64 code points, and so on. Where no sentence ends for long, that count
+starts anew at places that are chosen by the text before them, so an insertion shifts only the cuts up to the next one.
 """
 
 import re
@@ -17,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfstats.llm.tasks import ship_library, text_function
+from shelfstats.llm.words import scramble
 
 _DIGEST_BYTES = 16
 _CHECKSUM_BYTES = 8
 _PARAGRAPHS_PER_SECTION = 8
 _PARAGRAPH = re.compile(rb"[^\n]*\n[\r\n]*")
 _PHRASE = re.compile(r"(?!\Z)[^.!?。！？]{0,64}+[^\s。！？]{0,64}+[。！？]*+\s*+")
+_RUN_ON = re.compile(r"(?<![^.!?。！？])[^.!?。！？]{256,}+")
+_ANCHOR_WINDOW, _ANCHOR_SPACING = 16, 32
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"is_equal": pa.bool_(), "likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
@@ -96,7 +101,7 @@ def _tree(text: bytes) -> dict:
     sections = b"".join(_digest(b"".join(leaves[start:end]), b"section") for start, end in pairwise([0, *ends]))
     phrases, paragraph_ends = [], []
     for paragraph in paragraphs:
-        phrases += _PHRASE.findall(paragraph.decode(errors="replace"))
+        phrases += _phrases(paragraph.decode(errors="replace"))
         paragraph_ends.append(len(phrases))
     lengths = list(map(len, phrases))
     return {
@@ -110,6 +115,19 @@ def _tree(text: bytes) -> dict:
     }
 
 
+def _phrases(paragraph: str) -> list[str]:
+    anchors = (run.start() + place for run in _RUN_ON.finditer(paragraph) for place in _anchors(run[0]))
+    stretches = pairwise([0, *anchors, len(paragraph)])
+    return [phrase for start, end in stretches for phrase in _PHRASE.findall(paragraph, start, end)]
+
+
+def _anchors(text: str) -> list[int]:
+    """The places whose last few code points hash to a rare value, unless another such place lies among those."""
+    sums = np.cumsum(scramble(np.frombuffer(text.encode("utf-32-le"), np.uint32)), dtype=np.uint32)
+    rare = np.flatnonzero(scramble(sums[_ANCHOR_WINDOW:] - sums[:-_ANCHOR_WINDOW]) % _ANCHOR_SPACING == 0)
+    return (rare[np.diff(rare, prepend=-_ANCHOR_WINDOW) >= _ANCHOR_WINDOW] + _ANCHOR_WINDOW + 1).tolist()
+
+
 def _unpack(tree: pa.StructScalar) -> dict:
     """A stored tree as :func:`_tree` made it. Its lists are read through NumPy, which is many times faster."""
     if not tree.is_valid:

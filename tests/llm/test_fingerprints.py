@@ -54,6 +54,14 @@ def test_an_edit_is_narrowed_down_within_a_single_paragraph(spark):
     assert 0.98 < rows[0].likeness < 1 and 0.97 < rows[2].likeness < 1
 
 
+def test_an_insertion_into_text_without_punctuation_stays_local(spark):
+    rng = random.Random(3)
+    words = " ".join(f"word{number:03}" for number in range(500))
+    han = "".join(chr(0x4E00 + rng.randrange(3_000)) for _ in range(2_000))
+    pairs = [(words, f"another {words}"), (han, f"x{han}"), (han, f"{han[:999]}x{han[999:]}")]
+    assert all(0.9 < row.likeness < 1 for row in _compare(spark, pairs))
+
+
 def test_both_texts_are_equal_outside_their_edits(spark):
     def outside(text: str, spans: list) -> str:
         edges = [0, *(edge for span in spans for edge in span), len(text)]

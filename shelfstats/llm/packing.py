@@ -21,13 +21,17 @@ from shelfstats.sources.scratch import materialize
 
 PARTITION_ROWS = 16_384
 
-_PLACED = ("row", "length", "sequence_id", "offset", "partition", "partition_sequences", "partition_bound")
+_PLACED = ("row", "length", "lane", "sequence_id", "offset", "partition", "partition_sequences", "partition_bound")
 _STAIRCASE_STEPS = 20
 _MAX_THRESHOLDS = 512
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, partition_rows: int = PARTITION_ROWS, max_exchanges: int = 2
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    partition_rows: int = PARTITION_ROWS,
+    max_exchanges: int = 2,
+    apart: str | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that sequences are gapless and within capacity.
 
@@ -36,19 +40,21 @@ def pack_pieces(
 
     Every row is placed once, repeated rows included. A null length counts as 0, and one that is negative or over the
     capacity is an error. Other columns are carried along, unless they have the name of an added one.
+    Rows that differ in the integer column ``apart`` (null is 0), such as a document's copies, never share a sequence.
     """
     ship_library(pieces.sparkSession)
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
     checked = F.when(length.between(0, capacity), length).otherwise(F.raise_error(F.lit("A piece fits no sequence")))
+    columns = checked.alias("length"), F.coalesce(apart or F.lit(0), F.lit(0)).cast("long").alias("lane")
     # The row number is stable because it is written before it is used. Sequences and partitions are named after a row.
-    rows = materialize(pieces.select(wrapped(), checked.alias("length"), F.monotonically_increasing_id().alias("row")))
+    rows = materialize(pieces.select(wrapped(), *columns, F.monotonically_increasing_id().alias("row")))
 
     short = rows.where(F.col("length") < capacity)
-    placed = _place(short.select("row", "length"), capacity, partition_rows, max_exchanges)
+    placed = _place(short.select("row", "length", "lane"), capacity, partition_rows, max_exchanges)
     alone = {"sequence_id": F.col("row"), "offset": F.lit(0), "partition": F.col("row")}
     alone |= {"partition_sequences": F.lit(1), "partition_bound": F.lit(1)}
     full = rows.where(F.col("length") == capacity).withColumns(alone)
-    return unwrap(short.join(placed.drop("length"), "row").unionByName(full), *alone)
+    return unwrap(short.join(placed.drop("length", "lane"), "row").unionByName(full), *alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def _place(items: DataFrame, capacity: int, partition_rows: int, max_exchanges:
     n_pending, settled = items.count(), []
     for attempt in range(max_exchanges + 1):
         hand = F.pmod(F.xxhash64(F.lit(attempt), "sequence_id"), n_pending // partition_rows + 1)
-        hands = pending.withColumn("hand", hand).groupBy("hand")
+        hands = pending.withColumn("hand", hand).groupBy("lane", "hand")
         repacked = materialize(hands.applyInArrow(lambda dealt: _repack(dealt, capacity), schema))
         settled.append(repacked.where(~has_gap))
         pending, n_before = repacked.where(has_gap), n_pending
@@ -138,4 +144,4 @@ def _repack(hand: pa.Table, capacity: int) -> pa.Table:
     for part in filter(np.any, [np.ones(len(rows), bool)] if is_optimal else [is_full, ~is_full]):
         certificate = rows[part].min(), len(np.unique(sequences[part])), lower_bound(lengths[part], capacity)
         certificates[:, part] = np.array(certificate)[:, None]
-    return pa.table([rows, lengths, sequences, offsets, *certificates], _PLACED)
+    return pa.table([rows, lengths, hand["lane"], sequences, offsets, *certificates], _PLACED)

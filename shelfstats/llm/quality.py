@@ -4,12 +4,12 @@ A document is the mean of learned vectors for its hashed words, word pairs and c
 layer reads the class from that mean. See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.tasks import ranges, text_function
@@ -78,16 +78,17 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     Every row is scored on its own, without a shuffle. Null, empty and blank texts get the score of the model's bias.
     Columns that already have these names are replaced.
     """
-    scored = spread_if_small(docs).withColumn("score", _scorer(docs, model)("text"))
+    scored = spread_if_small(docs).withColumn("score", quality_function(docs, model)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score_quality` predicts as 1, with their columns unchanged."""
-    return docs.where(_scorer(docs, model)("text") >= threshold)
+    return docs.where(quality_function(docs, model)("text") >= threshold)
 
 
-def _scorer(docs: DataFrame, model: QualityModel):
+def quality_function(docs: DataFrame, model: QualityModel) -> Callable[[Column | str], Column]:
+    """The function from a text column of ``docs`` to its score."""
     # Both the mean and the output layer are linear, so each bucket's vector can pass through the layer beforehand.
     margins = model.vectors @ (model.output[:, 1] - model.output[:, 0])
     bias = float(model.bias[1] - model.bias[0])

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and works on all that
-the stage before it kept. All but the last return the columns of ``documents``.
+the stage before it kept. All but the last return the columns of ``documents``, and any others unchanged, whatever
+their names. Every stage reads texts whole, however long, and turns an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///packed
 """
@@ -15,32 +16,60 @@ from shelfstats.llm import mixing, packing, quality, queries, secret_scan, simha
 from shelfstats.llm.secret_examples import starter_findings
 from shelfstats.llm.tokens import token_pieces
 from shelfstats.session import build_session
+from shelfstats.sources import files
+from shelfstats.sources.folder import table_path
 from shelfstats.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's ``labels`` rejects. Without labels, all stay."""
-    return quality.keep_quality(docs, quality.train_quality(docs, queries.training_labels(spark, sf_dir)))
+    """Drop the documents that a classifier trained on the folder's ``labels`` rejects.
+
+    Without that table, or without labels in it, all stay. A null text is judged as empty, and repeated rows alike.
+    """
+    return quality.keep_quality(docs, _quality_model(spark, docs, sf_dir))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies. Null and blank texts are one group."""
+    """Keep one row of each group of near copies: that of the least id, null last. Null and blank texts are a group."""
     return simhash.drop_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask, and recount ``n_chars`` where that changed a text. No document is dropped."""
+    """Replace credentials by a mask, and recount ``n_chars`` where that changed a text.
+
+    No row is dropped, not even a repeated one, and a null text stays null.
+    """
     return secret_scan.mask_secrets(docs, secret_scan.train_secret_filter(starter_findings(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or appears up to three times under its id."""
-    return mixing.mix_documents(docs, queries.SOURCE_WEIGHTS)
+    """Bring the sources to their weights: a document is left out, or appears up to three times under its id.
+
+    Documents are drawn by the classifier's score. It is trained on the folder's ``documents``, as ``docs`` has no
+    junk left to learn from. A null source is a source, a null text has no words, and repeated rows are drawn singly.
+    """
+    has_corpus = files.exists(spark, table_path(sf_dir, "documents"))
+    model = _quality_model(spark, queries.read_corpus_table(spark, sf_dir, "documents") if has_corpus else docs, sf_dir)
+    return mixing.mix_documents(docs, queries.SOURCE_WEIGHTS, quality=quality.quality_function(docs, model)("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row of ``docs``, with its token ``ids`` and its place in a sequence."""
-    return packing.pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    """One row per piece of each row of ``docs``, with its token ``ids`` and its place in a sequence.
+
+    Rows of equal id and text are tokenized once and numbered from 0 by ``copy``; no two of them share a sequence.
+    A null text is just the end token, and other columns are ignored.
+    """
+    counted = docs.groupBy("doc_id", "text").agg(F.count("*").cast("int").alias("copies"))
+    pieces = token_pieces(counted.select(F.struct("doc_id", "copies").alias("doc_id"), "text"))
+    copy = F.explode(F.sequence(F.lit(0), F.col("doc_id.copies") - 1)).alias("copy")
+    pieces = pieces.select("doc_id.doc_id", copy, "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(pieces, apart="copy")
+
+
+def _quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityModel:
+    if files.exists(spark, table_path(sf_dir, "labels")):
+        return quality.train_quality(docs, queries.training_labels(spark, sf_dir))
+    return quality.train_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")).limit(0))
 
 
 STAGES = [

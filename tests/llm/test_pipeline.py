@@ -26,6 +26,7 @@ def stages(spark, tmp_path_factory) -> dict[str, list]:
     labels(spark, "quality", marks).write.parquet(str(folder / "labels.parquet"))
 
     docs = with_clashes(documents(spark, rows, "source"))
+    docs.write.parquet(str(folder / "documents.parquet"))
     results = {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, str(folder)))
@@ -61,6 +62,23 @@ def test_the_mix_takes_effect_and_every_copy_is_packed(stages):
     assert _ids([row for row in stages["packing"] if row.piece == 0]) == mixed
 
 
+def test_copies_are_numbered_and_never_share_a_sequence(stages):
+    packed = [row for row in stages["packing"] if row.doc_id is not None]
+    assert len({(row.doc_id, row["copy"], row.piece) for row in packed}) == len(packed)
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed)
+    assert {row["copy"] for row in packed} == {0, 1, 2}
+
+
+def test_each_stage_takes_odd_rows_directly_and_needs_no_labels(spark, tmp_path):
+    docs = with_clashes(documents(spark, odd_rows(20_000), "source"))
+    given = docs.collect()
+    results = {name: stage(spark, docs, str(tmp_path)).collect() for name, stage in corpus_pipeline.STAGES}
+    for name in ("quality", "secrets", "mixing"):
+        assert Counter(results[name]) == Counter(given)
+    assert _ids(results["near_duplicates"]) == Counter([-3, 0, 1, 2, 3, 4, 7, None])
+    assert _ids([row for row in results["packing"] if row.piece == 0]) == _ids(given)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, [], "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
     labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))

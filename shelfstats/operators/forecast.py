@@ -114,8 +114,10 @@ def distinct_sma_tail(items: DataFrame, window: int = WINDOW, n: int = 5) -> Dat
     Integer sums stand in for the averages so that equality is exact.
     """
     _require_positive(window=window)
-    distinct = F.array_distinct(window_sums(counters_for_windows(items, window), window))
-    return items.withColumn("tail", last_elements(distinct, n))
+    # As a column, the array is built once. As an expression, it would be built for every element that is read.
+    counted = items.withColumn("counters", counters_for_windows(items, window))
+    distinct = F.array_distinct(window_sums(F.col("counters"), window))
+    return counted.withColumn("tail", last_elements(distinct, n)).drop("counters")
 
 
 def distinct_sma_trend(tails: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:

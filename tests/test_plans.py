@@ -89,7 +89,8 @@ def test_filling_scans_the_log_once_and_then_only_its_large_items(at_scale, awkw
 
 
 def test_forecast_arrays_are_computed_once_per_item(plan_of):
-    assert plan_of("top_forecast_items").count("array_distinct") == 1
+    plan = plan_of("top_forecast_items")
+    assert plan.count("array_distinct") == plan.count("array_repeat") == 1
 
 
 def test_limited_rankings_are_the_heads_of_the_full_ones(spark, awkward_dir):

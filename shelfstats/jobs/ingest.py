@@ -12,7 +12,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.jobs.tracking import log_changes, settle_snapshot
 from shelfstats.operators import ledger, listings
 from shelfstats.operators.changes import find_changes, new_items
@@ -169,9 +168,11 @@ def _read_runs(
 ) -> tuple[DataFrame, list[int], int]:
     """Parse the responses, once, into their content, their runs' ascending ids and the number of broken lines."""
     content = materialize(listings.read_delivery(responses, sold_mode, last_run))
-    broken = F.when(F.col("batch_id").isNull(), F.col("n_copies"))
-    runs, n_broken = content.agg(F.sort_array(F.collect_set("batch_id")), sum_or_zero(broken)).first()
+    runs, n_broken, has_conflicts = ledger.delivery_outline(content).first()
     _log.info("Read runs %s", runs)
+    if has_conflicts:
+        _log.warning("Some pages came with several usable answers; see the table %s", QUARANTINE)
+        content = materialize(ledger.reject_conflicts(content, responses))
     if n_broken:
         _log.warning("%d landed lines are no responses; see the table %s", n_broken, BROKEN_LINES)
         _keep_broken_lines(store, content)

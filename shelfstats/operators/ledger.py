@@ -5,25 +5,71 @@ brought the same, ``quarantined`` if there is a ``reason`` not to use it, and ot
 fetched again with a different answer is no repeat, and is kept.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_first_row, sum_or_zero
-from shelfstats.operators.listings import LATE, PAGE_KEY, WHOLE_PAGE, original_response, response_checksum
+from shelfstats.operators.listings import LATE, PAGE_KEY, WHOLE_PAGE, original_response, response_checksum, tag_listings
 
 INGESTED, QUARANTINED, REPEATED = "ingested", "quarantined", "repeated"
 
+# The reason for which a usable page is rejected if its delivery holds another usable answer for it.
+CONFLICT = "conflict"
+
 
 def _version() -> Column:
     """As one struct, so that pages whose envelope lacks a part of their key still match."""
     return F.struct(*PAGE_KEY, "checksum").alias("version")
 
 
+def _pages(content: DataFrame) -> DataFrame:
+    """From the rows of ``read_delivery``, one for each answer that was delivered."""
+    reason = F.when(F.col("pos") == WHOLE_PAGE, F.col("reject_reason")).alias("reason")
+    pages = content.where(F.col("pos").isin(WHOLE_PAGE, 0))
+    return pages.select(*PAGE_KEY, "checksum", F.col("category").alias("term"), "n_copies", reason)
+
+
+def _whole_pages(responses: DataFrame, pages: DataFrame, reason: str) -> DataFrame:
+    """Quarantine rows for some answers, each with the whole response, so that it can still be used by hand."""
+    found = responses.withColumn("checksum", response_checksum()).distinct()
+    return found.join(pages.select(_version(), "n_copies"), _version() == F.col("version")).select(
+        *PAGE_KEY,
+        F.lit(WHOLE_PAGE).alias("pos"),
+        "run_date",
+        "term",
+        F.lit(reason).alias("reason"),
+        original_response().alias("payload"),
+        "checksum",
+        "n_copies",
+    )
+
+
+def delivery_outline(content: DataFrame) -> DataFrame:
+    """One row: a delivery's ascending ``runs``, its ``n_broken`` lines, and whether it ``has_conflicts``."""
+    n_usable = F.count_if(F.col("reason").isNull()).alias("n_usable")
+    return _pages(content).groupBy(*PAGE_KEY).agg(n_usable, F.sum("n_copies").alias("n_lines")).agg(
+        F.sort_array(F.collect_set("batch_id")).alias("runs"),
+        sum_or_zero(F.when(F.col("batch_id").isNull(), F.col("n_lines"))).alias("n_broken"),
+        (F.count_if(F.col("n_usable") > 1) > 0).alias("has_conflicts"),
+    )
+
+
+def reject_conflicts(content: DataFrame, responses: DataFrame) -> DataFrame:
+    """Keep one usable answer per page, and reject the others whole.
+
+    Nothing tells which was fetched last, and taking both would log the way from one to the other as sales. The least
+    checksum wins, so that a repeated job chooses alike.
+    """
+    usable = _pages(content).where(F.col("reason").isNull())
+    rivals = usable.withColumn("least", F.min("checksum").over(Window.partitionBy(*PAGE_KEY))).where("checksum > least")
+    kept = content.join(rivals.select(_version()), _version() == F.col("version"), "left_anti")
+    rejected = tag_listings(_whole_pages(responses, rivals, CONFLICT)).withColumnRenamed("reason", "reject_reason")
+    return kept.unionByName(rejected, allowMissingColumns=True)
+
+
 def page_arrivals(content: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The arrivals among the rows of ``read_delivery``, given the ``earlier`` arrivals of the same runs."""
-    reason = F.when(F.col("pos") == WHOLE_PAGE, F.col("reject_reason")).alias("reason")
-    pages = content.where(F.col("batch_id").isNotNull() & F.col("pos").isin(WHOLE_PAGE, 0))
-    pages = pages.select(*PAGE_KEY, "checksum", F.col("category").alias("term"), "n_copies", reason)
+    pages = _pages(content).where(F.col("batch_id").isNotNull())
     disposition = F.when(F.col("reason").isNull(), INGESTED).otherwise(QUARANTINED)
     if earlier is None:
         return pages.withColumn("disposition", disposition)
@@ -40,17 +86,8 @@ def with_change_counts(arrivals: DataFrame, logged: DataFrame) -> DataFrame:
 
 
 def late_pages(responses: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Quarantine rows for the late arrivals, each with the whole response, so that it can still be used by hand."""
-    late = arrivals.where(F.col("reason") == LATE).select(_version())
-    found = responses.withColumn("checksum", response_checksum()).distinct()
-    return found.join(late, _version() == F.col("version"), "left_semi").select(
-        *PAGE_KEY,
-        F.lit(WHOLE_PAGE).alias("pos"),
-        "run_date",
-        "term",
-        F.lit(LATE).alias("reason"),
-        original_response().alias("payload"),
-    )
+    """Quarantine rows for the late arrivals."""
+    return _whole_pages(responses, arrivals.where(F.col("reason") == LATE), LATE).drop("checksum", "n_copies")
 
 
 def delivery_balance(arrivals: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -125,6 +125,7 @@ def test_a_run_that_comes_after_a_newer_one_is_quarantined(spark, one_item):
 
 
 def test_every_landed_page_is_ingested_quarantined_or_a_known_repeat(spark, one_item, tmp_path):
+    # The body that is cut off is made up for the test.
     first, failed = (1, 1, body(_listing(1, "5"))), (1, 2, "{cut off")
     late, refetched, next_run = (1, 3, body(_listing(1, "9"))), (1, 2, body(_listing(1, "7"))), (2, 1, body())
     deliveries = [[first, first, failed], [late, late, first, next_run], [], [late, refetched, failed], [refetched]]
@@ -155,6 +156,19 @@ def test_every_landed_page_is_ingested_quarantined_or_a_known_repeat(spark, one_
     assert values(one_item.read(ingest.QUARANTINE), "page reason payload") == quarantined
 
 
+def test_of_several_answers_for_a_page_in_one_delivery_one_usable_one_is_ingested(spark, one_item):
+    answers = {sold: body(_listing(1, str(sold))) for sold in (5, 8)}
+    pages = [(1, 503, None), *((1, 200, answer) for answer in 2 * [*answers.values()])]
+    ingest.ingest_responses(one_item, table(spark, "responses", "page status body", pages))
+    (sold,) = values(tables.scan_changes(one_item), "itemsoldcntshow")
+    quarantined = values(one_item.read(ingest.QUARANTINE), "reason payload")
+    assert {reason: json.loads(payload)["body"] for reason, payload in quarantined} == {
+        "conflict": answers[5 + 8 - sold],
+        "http_error": None,
+    }
+    assert values(ingest.read_ledger(one_item), "disposition n_repeats n_changes") == [("ingested", 4, 1)]
+
+
 def test_a_delivery_that_does_not_add_up_is_not_published(spark, one_item, monkeypatch):
     pages = table(spark, "responses", "batch_id body", [(1, body()), (1, body()), (2, body(_listing(1, "5")))])
     ingest.ingest_responses(one_item, pages.where("page = 1"))

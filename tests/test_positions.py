@@ -1,4 +1,4 @@
-"""Moves in the search results, worked out by hand."""
+"""Moves in the search results, worked out by hand. The broken pages are made up for the test."""
 
 from shelfstats.operators.listings import read_pages
 from shelfstats.operators.positions import position_moves

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfstats.jobs import tracking
+from shelfstats.jobs.ingest import read_ledger
 from shelfstats.operators import forecast, series
 from shelfstats.operators.sales import item_facts, item_summary
 from shelfstats.operators.skew import top_per_group
@@ -19,7 +20,7 @@ from shelfstats.sources.landing import land
 from shelfstats.sources.store import Store
 from shelfstats.streaming import collection, items, sales
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import day, table, values
+from tests.rows import body, day, table, values
 
 
 @pytest.fixture
@@ -92,6 +93,21 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, two_items, ou
     assert values(sales.read_daily_sales(deliver(output, start)), "n_items sales") == [(2, 7)]
 
 
+def test_pages_of_a_batch_that_is_repeated_after_a_crash_are_no_repeats(spark, two_items, deliver, monkeypatch):
+    pages = table(spark, "responses", "body", 2 * [(body({"itemId": "1", "itemSoldCntShow": "5", "review": ""}),)])
+
+    def crash(_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(collection, "settle_snapshot", crash)
+        deliver(two_items, collection.start_ingest, pages.where("page = 1"), "json")
+    deliver(two_items, collection.start_ingest)
+    store = deliver(two_items, collection.start_ingest, pages.where("page = 2"), "json")
+    assert values(read_ledger(store), "first_delivery n_repeats reason") == [(1, 0, None), (2, 0, "late")]
+    assert values(tables.scan_products(store), "itemsoldcntshow", "itemid") == [5, 0]
+
+
 def test_an_item_that_left_the_board_keeps_its_total(spark, two_items, output, deliver):
     rows = [(1, day(1), 5), (2, day(1), 7), (1, day(2), 3)]
     log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)

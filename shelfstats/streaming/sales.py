@@ -15,7 +15,6 @@ from shelfstats.operators.calendar import Calendar, list_weeks
 from shelfstats.operators.rankings import merge_board
 from shelfstats.operators.sales import as_facts
 from shelfstats.operators.series import logged_counters
-from shelfstats.operators.snapshot import categorize
 from shelfstats.sources import tables
 from shelfstats.sources.landing import stream_table
 from shelfstats.sources.layers import read_items, replace_groups, write_items
@@ -34,6 +33,7 @@ DAILY_SALES = "category_daily_sales"
 BOARD = "best_sellers"
 FORECASTS = "category_forecasts"
 
+_DAILY_DIRECTORY = "category_daily_sales_directory"
 _ITEM_SALES = "item_sales"
 _BOARD_DIRECTORY = "best_sellers_directory"
 _RECENT_COUNTERS = "recent_counters"
@@ -48,10 +48,14 @@ def stream_facts(changes: DataFrame) -> DataFrame:
 
 
 def start_daily_sales(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Keep running totals per date and category; read them with :func:`read_daily_sales`."""
+    """Keep running totals per date and category; read them with :func:`read_daily_sales`.
+
+    A sale stays with the category that its item had when it was delivered.
+    """
 
     def fold(commit: Commit, facts: DataFrame) -> None:
-        amounts = categorize(facts, tables.scan_products(store.latest())).select(
+        filed = follow_categories(commit, _DAILY_DIRECTORY, store.latest(), facts).dropna(subset="category")
+        amounts = facts.join(filed, "itemid").select(
             "date",
             "category",
             F.lit(1).alias("n_items"),

@@ -44,7 +44,7 @@ class Trie:
 
 
 def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) -> Trie:
-    """The trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
+    """The trie of a table of the integer ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Turns are ordered by ``turn``, null first, and ties by their digests. A repeated row is a repeated turn. A null role
     or text is empty, and a row without a ``conv_id`` is left out. ``conv_ids`` may list further conversations; those
@@ -113,7 +113,9 @@ def _steps(conversations: DataFrame) -> DataFrame:
     """Each turn's ``depth``, ``n_chars`` and two-part hash, and the ``earlier`` turns' hashes combined."""
     n_chars = F.length("text").cast("long").alias("n_chars")
     turns = materialize(_digested(conversations).select("conv_id", "turn", "digest", n_chars))
-    slices = Slices(turns, ["conv_id"], ["turn", "digest"], fair_share(turns))
+    # Once repeated rows have their depths, the second scan has to meet them in that order.
+    turns = turns.withColumn("depth", F.lit(0).cast("long"))
+    slices = Slices(turns, ["conv_id"], ["turn", "digest", "depth"], fair_share(turns))
     halves = {half: F.xxhash64(F.lit(half), "depth", "digest") for half in _HALVES}
     hashed = _with_depth(slices, turns).withColumns(halves)
     return slices.scan(hashed, **{f"earlier_{half}": _exclusive_or(F.col(half)) for half in _HALVES})

@@ -267,14 +267,15 @@ def _repair_log(call: _Call) -> None:
 def _update_weekly_sales(call: _Call) -> None:
     """Merge the log's new rows into the weekly sales per item."""
     store, output = call.open_store_and_output()
-    incremental.update_weekly_sales(output, tables.scan_changes(store))
+    incremental.update_weekly_sales(output, tables.scan_changes(store), log_upkeep.log_edition(store))
 
 
 @_command("--store", "--output")
 def _update_panel(call: _Call) -> None:
     """Merge the log's new rows into the daily panel."""
     store, output = call.open_store_and_output()
-    incremental.update_panel(output, tables.scan_changes(store), tables.scan_products(store))
+    changes, product = tables.scan_changes(store), tables.scan_products(store)
+    incremental.update_panel(output, changes, product, log_upkeep.log_edition(store))
 
 
 @_command("--store", "--output", "--next-week")

@@ -1,7 +1,8 @@
 """Derived tables that are kept current from the log's new rows, writing only what those touch.
 
 Each job remembers the highest ``seq`` that it has merged. It can be handed the whole log or any
-increment of it, and rows that it has seen count once.
+increment of it, and rows that it has seen count once. It also remembers the log's ``edition``, which changes when rows
+are withdrawn. Given another edition, and the whole log, it builds its table anew.
 """
 
 import datetime
@@ -40,15 +41,17 @@ _OVERRIDDEN_DAYS = "daily_panel_overridden_days"
 _ONE_DAY = datetime.timedelta(days=1)
 
 
-def update_weekly_sales(store: Store, changes: DataFrame) -> None:
+def update_weekly_sales(output: Store, changes: DataFrame, edition: int = 0) -> None:
     """Merge new log rows into the weeks that they are dated in."""
+    store = _starting_point(output, WEEKLY_SALES, edition)
     fresh, last_seq = rows_after_mark(store, _WEEKLY_SEQ, changes)
     if last_seq is None and store.has(WEEKLY_SALES):
         return
     weeks = store.read_if_present(WEEKLY_SALES)
     if weeks is not None:
         weeks = weeks.where(F.col("week_start").isin(list_weeks(fresh)))
-    with store.commit() as commit:
+    with output.commit() as commit:
+        _switch_edition(commit, edition, WEEKLY_SALES)
         commit.replace_partitions(WEEKLY_SALES, merge_weekly_sales(fresh, weeks), partition_by=["week_start"])
         commit.mark(_WEEKLY_SEQ, last_seq)
 
@@ -58,13 +61,14 @@ def read_weekly_sales(store: Store) -> DataFrame:
     return store.read(WEEKLY_SALES).where(F.col("n_days") > 0).drop("seen_days")
 
 
-def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
+def update_panel(output: Store, changes: DataFrame, product: DataFrame, edition: int = 0) -> None:
     """Bring the stored daily panel up to date with new days, new items, late rows and changed categories.
 
     New days are written for all items. Days that are already stored are written again only for the items that they
     change for, and override the old rows when the panel is read with :func:`read_panel`. The table is rewritten once
     more than half of it has been overridden.
     """
+    store = _starting_point(output, PANEL, edition)
     fresh, last_seq = rows_after_mark(store, _PANEL_SEQ, changes)
     stored = Calendar.parse(store.mark(_PANEL_DAYS))
     calendar = Calendar.of(fresh).union(stored)
@@ -74,8 +78,9 @@ def update_panel(store: Store, changes: DataFrame, product: DataFrame) -> None:
     if last_seq is None and not n_revised and store.has(PANEL):
         return
 
-    layer, n_overridden = F.lit(store.version + 1), store.mark(_OVERRIDDEN_DAYS, 0) + n_stale
-    with store.commit() as commit:
+    layer, n_overridden = F.lit(output.version + 1), store.mark(_OVERRIDDEN_DAYS, 0) + n_stale
+    with output.commit() as commit:
+        _switch_edition(commit, edition, PANEL, _MERGED_LOG, _ITEMS, _OVERRIDES)
         commit.append(_MERGED_LOG, fresh)
         write_items(commit, _ITEMS, revised.select("itemid", "category", *FILLED))
         if stored.n_days:
@@ -111,6 +116,18 @@ def read_panel(state: Store | Commit, days: Calendar | None = None) -> DataFrame
     return judged.where(F.isnull("later") | ~F.exists("later", covers_row)).drop("layer", "later")
 
 
+def _starting_point(output: Store, table: str, edition: int) -> Store:
+    """The store as it is, or as it was before its first version if the table is of another edition."""
+    return output if output.mark(f"{table}_edition", 0) == edition else Store(output.spark, output.root, version=0)
+
+
+def _switch_edition(commit: Commit, edition: int, table: str, *helpers: str) -> None:
+    if commit.marks.get(f"{table}_edition", 0) != edition:
+        for name in filter(commit.has, (table, *helpers)):
+            commit.drop_writes(name, commit.writes(name))
+        commit.mark(f"{table}_edition", edition)
+
+
 def _revised_items(
     fresh: DataFrame, product: DataFrame, items: DataFrame | None, stored: Calendar, calendar: Calendar
 ) -> DataFrame:

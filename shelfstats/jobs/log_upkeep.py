@@ -82,7 +82,7 @@ def undo_changes(store: Store, first_seq: int) -> None:
     """Take back every log row from ``first_seq`` on, and give its item's snapshot rows the values before it.
 
     The rows move, unchanged, to the table ``withdrawn_changes``, and their ``seq`` values are not used again. Only the
-    log's folders that hold such rows are rewritten. Tables that follow the log by ``seq`` have to be built anew.
+    log's folders that hold such rows are rewritten. Jobs that follow the log learn of it by :func:`log_edition`.
     """
     settle_snapshot(store)
     is_withdrawn = F.col("seq") >= first_seq
@@ -98,6 +98,11 @@ def undo_changes(store: Store, first_seq: int) -> None:
         tables.update_states(commit, revert_changes(tables.scan_products(store), withdrawn))
 
 
+def log_edition(store: Store) -> int:
+    """How often rows were withdrawn from the log. Within one edition, the log only grows."""
+    return store.n_writes(WITHDRAWN)
+
+
 def _replace_writes(commit: Commit, writes: Sequence[str], rows: DataFrame) -> None:
     order = week_start(F.col("date")), "itemid", "seq"
     n_rows, n_weeks = rows.agg(F.count("*"), F.count_distinct(order[0])).first()

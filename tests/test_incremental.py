@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfstats import cli
 from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.jobs import backfill, incremental, log_upkeep
 from shelfstats.operators.calendar import Calendar
@@ -79,6 +80,18 @@ def test_changed_categories_reach_all_days_and_overridden_rows_are_cleared_out(s
     assert n_stored == [16, 16 + 5, 16]
 
 
+def test_withdrawn_rows_leave_the_weekly_sales_and_the_panel(spark, tmp_path):
+    store, log = tables.create_store(spark, str(tmp_path)), _log(spark, [*STORED, (4, day(9), 9.0), (1, day(4), 9.0)])
+    log_upkeep.append_to_log(store, log)
+    for command in ("update-weekly-sales", "update-panel", "undo --from-seq 7", "update-weekly-sales", "update-panel"):
+        cli.main([*command.split(), "--store", store.root])
+    store = store.latest()
+    assert_same_rows(incremental.read_panel(store), daily_panel(log.where("seq < 7"), tables.scan_products(store)))
+    assert values(incremental.read_weekly_sales(store), "itemid sales") == [(1, 40), (2, 40), (3, 50)]
+    cli.main(["update-weekly-sales", "--store", store.root])
+    assert store.latest().version == store.version
+
+
 def test_a_backfill_replaces_only_its_range_and_changes_no_value(spark, store, output):
     log, product = tables.scan_changes(store), tables.scan_products(store)
     middle = Calendar.of(log).first_day + datetime.timedelta(20)

@@ -14,7 +14,8 @@ from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.functions.dates import Day
 from shelfstats.jobs.tracking import track_observations
 from shelfstats.operators import forecast, periods, rankings, sales
-from shelfstats.operators.calendar import Calendar
+from shelfstats.operators.calendar import Gaps
+from shelfstats.operators.runs import item_runs
 from shelfstats.operators.series import item_series
 from shelfstats.operators.skew import lookup
 from shelfstats.operators.snapshot import first_row_per_item
@@ -126,10 +127,13 @@ def _write_tracker(commit: Commit, scope: _Scope, as_of: Day) -> None:
 
 def _write_trends(commit: Commit, scope: _Scope, window: int, horizon: int) -> None:
     tracked = flag_tracked_items(scope.product, scope.watchlist).where("tracked").select("itemid")
-    items = materialize(item_series(scope.changes, Calendar.of(scope.whole_log), only=tracked))
-    history, _ = forecast.category_forecast(forecast.category_series(items, scope.product), window)
+    gaps = Gaps.of(scope.whole_log)
+    items = materialize(item_series(gaps.close(scope.changes), gaps.closed_calendar, only=tracked))
+    history, _ = forecast.category_forecast(gaps.reopen(forecast.category_series(items, scope.product)), window)
     history = scope.publish(commit, "trend_history", _by_term(history))
     scope.publish(commit, "trend_forecasts", forecast.linear_forecast(history, ["term", "measure"], horizon))
+    if gaps.stretches:
+        items = item_runs(scope.changes, gaps.calendar, only=tracked)
     candidates = forecast.forecast_candidates(items, scope.product, ["price"], window, horizon)
     scope.publish(commit, "trend_top_items", _by_term(forecast.top_forecast_items(candidates)))
 

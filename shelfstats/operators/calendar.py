@@ -7,13 +7,17 @@ by the calendar, however busy the key is, so plain windows are safe.
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfstats.functions.dates import date_spine, week_start
 
+# Shorter gaps, and any beyond this many, are not worth a term in every date's expression. No result depends on this.
+_SHORTEST_GAP_DAYS = 14
+_MOST_GAPS = 32
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -87,6 +91,52 @@ class Calendar:
         return Calendar(self.last_day - datetime.timedelta(n_days - 1), self.last_day)
 
 
+@dataclass(frozen=True)
+class Gaps:
+    """The long ``stretches`` of a ``calendar`` in which nothing at all was logged, such as those after a stray date.
+
+    All days of a gap are alike. So daily sums can be made with each gap closed up to a single day, and reopened after.
+    """
+
+    calendar: Calendar
+    stretches: list[Calendar]
+
+    @classmethod
+    def of(cls, changes: DataFrame) -> "Gaps":
+        """The gaps of a log, found by one job."""
+        dates, one_day = sorted(changes.agg(F.collect_set("date")).first()[0]), datetime.timedelta(1)
+        between = (Calendar(before + one_day, after - one_day) for before, after in pairwise(dates))
+        longest = sorted((gap for gap in between if gap.n_days >= _SHORTEST_GAP_DAYS), key=lambda gap: -gap.n_days)
+        return cls(Calendar(min(dates, default=None), max(dates, default=None)), longest[:_MOST_GAPS])
+
+    @property
+    def closed_calendar(self) -> Calendar:
+        """The days that are left when the gaps are closed."""
+        first, last = self.calendar.first_day, self.calendar.last_day
+        return Calendar(first, last and self._when_closed(last))
+
+    def close(self, changes: DataFrame) -> DataFrame:
+        """The log with its dates moved back over the gaps before them."""
+        skipped = self._skipped(F.col("date"), [gap.first_day for gap in self.stretches])
+        return changes.withColumn("date", F.date_sub("date", skipped)) if self.stretches else changes
+
+    def reopen(self, daily: DataFrame) -> DataFrame:
+        """Rows on the :attr:`closed_calendar` under their true dates; that of a gap is repeated on all its days."""
+
+        def true_date(date: Column) -> Column:
+            return F.date_add(date, self._skipped(date, [self._when_closed(gap.first_day) for gap in self.stretches]))
+
+        days = date_spine(true_date(F.col("date")), F.date_sub(true_date(F.date_add("date", 1)), 1))
+        return daily.withColumn("date", F.explode(days)) if self.stretches else daily
+
+    def _when_closed(self, day: datetime.date) -> datetime.date:
+        return day - datetime.timedelta(sum(gap.n_days - 1 for gap in self.stretches if day > gap.first_day))
+
+    def _skipped(self, date: Column, starts: list[datetime.date]) -> Column:
+        cuts = (F.when(date > start, gap.n_days - 1).otherwise(0) for start, gap in zip(starts, self.stretches))
+        return sum(cuts, F.lit(0))
+
+
 def date_bounds(changes: DataFrame) -> DataFrame:
     """One row with the log's ``first_date`` and ``last_date``."""
     return changes.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))

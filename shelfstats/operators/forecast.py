@@ -16,9 +16,9 @@ from shelfstats.functions.aggregates import from_last_row, sum_or_zero
 from shelfstats.functions.arrays import last_elements, window_sum, window_sums
 from shelfstats.functions.dates import forecast_date
 from shelfstats.functions.measures import extrapolate, forecast_total, snap_to_zero
-from shelfstats.operators.calendar import Calendar, by_date, fill_days
+from shelfstats.operators.calendar import Calendar, Gaps, by_date, fill_days
 from shelfstats.operators.runs import counters_for_windows, series_total
-from shelfstats.operators.series import daily_values, gather_days, with_days
+from shelfstats.operators.series import counter_series, daily_values, gather_days, item_series, with_days
 from shelfstats.operators.skew import Slices, number_rows, top_per_group
 from shelfstats.operators.snapshot import categorize
 from shelfstats.sources.scratch import materialize
@@ -83,6 +83,12 @@ def category_series(items: DataFrame, product: DataFrame, measures: Sequence[str
     return as_series(with_days(by_category).groupBy("category", "date").agg(*sums), measures)
 
 
+def category_history(changes: DataFrame, product: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """:func:`category_series` of a whole log. Its long gaps are filled once per category, not once per item."""
+    gaps, series = Gaps.of(changes), item_series if "price" in measures else counter_series
+    return gaps.reopen(category_series(series(gaps.close(changes), gaps.closed_calendar), product, measures))
+
+
 def demand_series(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Each category's units and revenue on every day of the calendar, 0 on days without facts."""
     measures = ["sales", "revenue"]

@@ -22,10 +22,10 @@ def counter_runs(changes: DataFrame, calendar: Calendar | None = None) -> DataFr
     return counter_days(logged_counters(changes)).select("itemid", first_logged, _runs(calendar, "itemsoldcntshow"))
 
 
-def item_runs(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def item_runs(changes: DataFrame, calendar: Calendar | None = None, only: DataFrame | None = None) -> DataFrame:
     """``series.item_series`` as runs."""
     calendar = calendar or Calendar.of(changes)
-    return priced_days(changes, calendar).select("itemid", "n_rows", _runs(calendar, *_STORED_AS))
+    return priced_days(changes, calendar, only).select("itemid", "n_rows", _runs(calendar, *_STORED_AS))
 
 
 def _runs(calendar: Calendar, *measures: str) -> Column:

@@ -113,8 +113,7 @@ FILLED_LOG_PRICES_SQL = f"SELECT seq, itemid, date, {sql.filled('price')} FROM p
 
 def category_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every category's daily summed counter and price with their five-day moving averages."""
-    changes, product = log_and_snapshot(spark, data_dir)
-    history, _ = forecast.category_forecast(forecast.category_series(series.item_series(changes), product))
+    history, _ = forecast.category_forecast(forecast.category_history(*log_and_snapshot(spark, data_dir)))
     return history
 
 
@@ -150,8 +149,7 @@ series AS (
 
 def category_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the errors that the category counter forecast would have made on every past day."""
-    changes, product = log_and_snapshot(spark, data_dir)
-    counters = forecast.category_series(series.counter_series(changes), product, ["itemsoldcntshow"])
+    counters = forecast.category_history(*log_and_snapshot(spark, data_dir), ["itemsoldcntshow"])
     return backtest.category_backtest(counters).drop("measure")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfstats.operators import forecast, panel, runs, series
+from shelfstats.operators.calendar import Gaps
 from shelfstats.sources.folder import read_tables
 from tests.compare import assert_same_rows
 from tests.rows import day, table, values
@@ -81,6 +82,7 @@ def test_a_stray_date_lengthens_no_array_and_changes_no_result(spark, awkward_di
     sparse, dense = runs.item_runs(log), series.item_series(log)
     assert min(values(dense.select(F.size("itemsoldcntshow").alias("n")), "n")) > 19_000
     assert max(values(sparse.select(F.size(runs.counters_for_windows(sparse, window)).alias("n")), "n")) < 100
+    assert Gaps.of(log).closed_calendar.n_days == 2 + 45
     assert_same_rows(*(forecast.forecast_candidates(form, product, window=window) for form in (sparse, dense)))
 
 

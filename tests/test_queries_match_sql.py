@@ -1,5 +1,6 @@
 """Every query that has an equivalent in SQL gives its result, on ordinary and on awkward tables."""
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,22 +12,32 @@ from tests.compare import assert_same_table, run_sql
 QUERIES = catalog.queries()
 WITH_SQL = [name for name, query in QUERIES.items() if catalog.equivalent_sql(query)]
 OVER_THE_CALENDAR = {module.__name__ for module in (forecasts, history, pricing, sales)}
+SPARSE = ["category_moving_average", "category_forecast_backtest", "future_trends_refresh", "item_forecast_backtest"]
 
 CASES = [
     *(("ordinary", name) for name in WITH_SQL),
     *(("awkward", name) for name in WITH_SQL),
     *(("five_days", name) for name in WITH_SQL if QUERIES[name].__module__ in OVER_THE_CALENDAR),
     ("five_days", "stream_category_forecast"),
+    *(("long_gaps", name) for name in SPARSE),
     *(("empty", name) for name in QUERIES),
 ]
 
 
+def _with_stray_dates(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    strays = [datetime.date(2023, 1, 5), datetime.date(2023, 11, 1), datetime.date(2024, 6, 1)]
+    log = tables["product_changes"]
+    log[: len(strays)] = [(*row[:2], date, *row[3:]) for row, date in zip(log, strays)]
+    return tables
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "ordinary": data_dir,
         "awkward": awkward_dir,
         "five_days": write_tables(tmp_path_factory.mktemp("five_days"), awkward_tables(seed=3, n_days=5)),
+        "long_gaps": write_tables(tmp_path_factory.mktemp("gaps"), _with_stray_dates(awkward_tables(seed=4, n_days=9))),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

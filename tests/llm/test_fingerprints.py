@@ -1,4 +1,5 @@
 import random
+from hashlib import blake2b
 from itertools import batched
 
 import pytest
@@ -14,6 +15,29 @@ def _compare(spark, pairs: list[tuple]) -> list:
     return sorted(compare_trees(trees, "root", score="node").select("doc_id", "root", "node", "score.*").collect())
 
 
+def _plain_root(text: str) -> str:
+    def digest(content: bytes, level: bytes) -> bytes:
+        return blake2b(content, digest_size=16, person=level).digest()
+
+    paragraphs, sections, leaves = [], b"", b""
+    for line in text.split("\n") if text else []:
+        if line or not paragraphs:
+            paragraphs.append(line)
+        paragraphs[-1] += "\n"
+    for paragraph, following in zip(paragraphs, [*paragraphs[1:], None]):
+        leaves += (leaf := digest(paragraph.encode(), b"paragraph"))
+        if following is None or following.startswith("#") or paragraph.endswith("\n\n") or leaf[0] % 8 == 0:
+            sections, leaves = sections + digest(leaves, b"section"), b""
+    return digest(sections, b"document").hex()
+
+
+def test_roots_equal_those_of_a_plain_loop(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(["a", "é😀 b.", "# c", "\n"], k=size)) for size in range(200)]
+    trees = sorted(with_trees(documents(spark, enumerate(texts)), tree="text").collect())
+    assert [row.tree.root for row in trees] == list(map(_plain_root, texts))
+
+
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     texts = ["", "\n", "\n\n", "a", "a\n", "a\n\n", "\na", "a\nb", "a\n\nb", "a\r\nb", "b\na", "a\na", "a b", "#a\n#b"]
     pairs = [(one, other) for one in texts for other in texts]

@@ -2,10 +2,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfstats.llm import queries
 from shelfstats.llm.language import best_spans, identify_languages, train_languages
+from shelfstats.llm.words import Words, folded_letters
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.rows import values
 
@@ -45,6 +47,24 @@ def test_mixed_text_is_cut_into_spans_and_a_stray_word_opens_none(spark, model):
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(letters[1] / sum(letters)))
 
 
+def test_scores_equal_those_of_trying_every_labelling(spark, model):
+    rng, syllables = random.Random(9), f"{SYLLABLES['aa']} {SYLLABLES['bb']}".split()
+    texts = [" ".join("".join(rng.choices(syllables, k=2)) for _ in range(1 + number % 7)) for number in range(30)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model, switch_penalty=3).collect():
+        words, scores, support = row.text.split(), [], np.zeros(2)
+        for word in words:
+            buckets = np.concatenate(Words.of(pa.array([word]), folded_letters()).ngram_buckets((1, 3, 4), 17))
+            scores.append(model.ngram_scores[:2, buckets].sum(axis=1, dtype=float) / 3)
+        scores[0] += model.priors[:2]
+        paths = itertools.product(range(2), repeat=len(words))
+        best = max(paths, key=lambda path: sum(map(np.take, scores, path)) - 3 * np.count_nonzero(np.diff(path)))
+        for language, span in itertools.groupby(zip(best, words, scores), lambda token: token[0]):
+            _, spelled, evidence = zip(*span)
+            support[language] += len("".join(spelled)) / np.exp(sum(evidence) - sum(evidence)[language]).sum()
+        assert row.lang_pred == model.languages[support.argmax()]
+        assert row.score == pytest.approx(support.max() / len("".join(words)), rel=1e-3)
+
+
 def test_the_script_decides_even_for_letters_that_were_never_seen(spark, model):
     found = values(identify_languages(documents(spark, [(1, "щёж"), (2, "λόγος")]), model), "lang_pred score", "doc_id")
     assert found[0] == ("cc", 1)

@@ -1,7 +1,10 @@
+import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfstats.llm.mixing import mix_documents, plan_mix
@@ -62,6 +65,21 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert kinds[2] == 0 and 3 < kinds[1] / kinds[0] < 5
 
 
+def test_the_drawn_documents_are_those_with_the_least_keys(spark):
+    def key(doc_id: int) -> float:
+        hashed = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), xxhash.xxh64_intdigest(struct.pack("<i", 7), 42))
+        return -math.log(((hashed >> 12) + 0.5) / 2**52) / (1 + doc_id % 4)
+
+    sizes, expected = {doc_id: 1 + doc_id % 9 for doc_id in range(300)}, []
+    budget = 0.4 * sum(sizes.values())
+    for doc_id in sorted(sizes, key=key):
+        expected += [doc_id] if sizes[doc_id] / 2 < budget else []
+        budget -= sizes[doc_id]
+    docs = documents(spark, [(doc_id, "word " * size, "web") for doc_id, size in sizes.items()], "source")
+    mixed = mix_documents(docs, {"web": 1}, share=0.4, quality=1 + F.col("doc_id") % 4, seed=7)
+    assert values(mixed, "doc_id") == sorted(expected)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert plan_mix(documents(spark, [], "source"), (5, 2, 1)).count() == 0
     with pytest.raises(ValueError, match="no negative"):

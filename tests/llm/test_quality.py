@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfstats.llm import queries
+from shelfstats.llm import quality, queries
 from shelfstats.llm.quality import keep_quality, score_quality, train_quality
+from shelfstats.llm.words import Words, scramble, visible_characters
 from tests.llm.corpus import documents, labels, odd_rows, prose, with_clashes
 from tests.rows import values
 
@@ -31,6 +34,25 @@ def test_unseen_junk_is_rejected_even_if_it_repeats_an_unseen_word(spark, model)
     assert values(kept, "doc_id score") == [(number, "mine") for number in range(0, 41, 2)]
 
 
+def _plain_buckets(text: str) -> list[int]:
+    buckets, before = [], np.ones(1, np.uint32)
+    for word in (Words.of(pa.array([word]), visible_characters()) for word in text.split()):
+        buckets += [bucket for bucket in np.concatenate(word.ngram_buckets((2, 3, 4), 18)) if bucket < 2**18]
+        buckets += [word.hashes[0] >> 14, scramble(word.hashes - before)[0] >> 14]
+        before = word.hashes
+    return sorted(buckets)
+
+
+def test_training_and_scoring_both_see_the_features_of_a_plain_loop(spark, model):
+    rng = random.Random(5)
+    texts = [*(_text(rng, number) for number in range(8)), "a", "é😀 é😀 KA!! lo"]
+    scores = values(score_quality(documents(spark, enumerate(texts)), model), "score", "doc_id")
+    for text, score, bag in zip(texts, scores, quality._bags(pa.array(texts)), strict=True):
+        assert np.repeat(*bag).tolist() == _plain_buckets(text)
+        odds = np.exp(model.vectors[_plain_buckets(text)].mean(axis=0, dtype=float) @ model.output + model.bias)
+        assert (1 - score, score) == pytest.approx(odds / odds.sum(), rel=1e-3)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     rng = random.Random(4)
     start = prose(rng, 30_000)

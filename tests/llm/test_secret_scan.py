@@ -5,6 +5,8 @@ import hashlib
 import re
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shelfstats.llm import queries
@@ -99,6 +101,22 @@ def test_findings_that_were_not_trained_on_are_judged_right(spark, model):
     assert all(sum(right) >= 0.93 * len(right) for right in outcomes.values())
 
 
+def test_the_compiled_forest_votes_like_its_trees_one_by_one(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def watched(learner, examples):
+        fitted.extend([examples, fit(learner, examples)])
+        return fitted[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    compiled = train_secret_filter(starter_findings(spark, 300), trees=5)
+    examples, forest = fitted
+    vectors = examples.select(F.col("features").alias("vector"), vector_to_array("features").alias("features"))
+    votes, trees = vectors.select("vector", F.expr(compiled.votes_sql)).collect(), forest.trees
+    assert all(share == sum(tree.predict(vector) for tree in trees) / 5 for vector, share in votes)
+    assert len({share for _, share in votes}) > 2
+
+
 def test_a_team_can_teach_the_filter_with_its_own_findings(spark):
     texts = [f"{word} {hashlib.md5(bytes([n])).hexdigest()}" for n in range(40) for word in ("commit", "token")]
     docs = documents(spark, enumerate(texts), "source")

@@ -2,7 +2,7 @@
 
 A table is partitioned into *buckets* by a hash of its key, and a reader opens only the buckets of the keys that it asks
 for. An update appends a *layer* to those buckets, whose rows override older ones. A bucket with too many layers is
-merged on its own. The number of buckets follows the square root of the number of keys, in steps of four.
+merged on its own. The number of buckets follows the square root of the number of rows, in steps of four.
 """
 
 from collections import Counter
@@ -20,7 +20,7 @@ BUCKETS_SETTING = "spark.shelfstats.stateBuckets"
 MAX_BUCKETS = 4_096
 MAX_LAYERS = 8
 
-_FEWEST_KEYS_TO_SPLIT = 16_384
+_FEWEST_ROWS_TO_SPLIT = 16_384
 
 
 class _Layout(NamedTuple):
@@ -99,11 +99,13 @@ def _add_layer(commit: Commit, name: str, layout: _Layout, rows: DataFrame, inst
 def _grow(commit: Commit, name: str) -> None:
     """Spread the table over more buckets if it has outgrown them, judging by the bucket that was written last."""
     layout, latest = _Layout.of(commit, name), commit.partitions(name)[-1:]
-    sample = commit.read_partitions(name, latest.__contains__)
-    if layout.n_buckets >= MAX_BUCKETS or estimated_bytes(sample) * layout.n_buckets < _FEWEST_KEYS_TO_SPLIT:
+    n_buckets = layout.n_buckets
+    # A row takes at least a byte, so the size of its files shows without a job that a table is far too small.
+    n_bytes = estimated_bytes(commit.read_partitions(name, latest.__contains__)) * n_buckets
+    if n_buckets >= MAX_BUCKETS or n_bytes < _FEWEST_ROWS_TO_SPLIT:
         return
-    n_keys, n_buckets = sample.agg(F.approx_count_distinct(layout.key)).first()[0] * layout.n_buckets, layout.n_buckets
-    while n_buckets < MAX_BUCKETS and n_keys > max(_FEWEST_KEYS_TO_SPLIT, (16 * n_buckets) ** 2):
+    n_rows = _read_buckets(commit, name, [int(partition["bucket"]) for partition in latest]).count() * n_buckets
+    while n_buckets < MAX_BUCKETS and n_rows > max(_FEWEST_ROWS_TO_SPLIT, (16 * n_buckets) ** 2):
         n_buckets = min(4 * n_buckets, MAX_BUCKETS)
     if n_buckets > layout.n_buckets:
         wider = layout._replace(n_buckets=n_buckets)

@@ -33,7 +33,8 @@ _CHECKSUM_BYTES = 8
 _PARAGRAPHS_PER_SECTION = 8
 _PARAGRAPH = re.compile(rb"[^\n]*\n[\r\n]*")
 _PHRASE = re.compile(r"(?!\Z)[^.!?。！？]{0,64}+[^\s。！？]{0,64}+[。！？]*+\s*+")
-_RUN_ON = re.compile(r"(?<![^.!?。！？])[^.!?。！？]{256,}+")
+_SHORTEST_RUN_ON = 512
+_RUN_ON = re.compile(rf"(?<![^.!?。！？])[^.!?。！？]{{{_SHORTEST_RUN_ON},}}+")
 _ANCHOR_WINDOW, _ANCHOR_SPACING = 16, 32
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -116,6 +117,8 @@ def _tree(text: bytes) -> dict:
 
 
 def _phrases(paragraph: str) -> list[str]:
+    if len(paragraph) < _SHORTEST_RUN_ON or max(map(len, paragraph.split("."))) < _SHORTEST_RUN_ON:
+        return _PHRASE.findall(paragraph)
     anchors = (run.start() + place for run in _RUN_ON.finditer(paragraph) for place in _anchors(run[0]))
     stretches = pairwise([0, *anchors, len(paragraph)])
     return [phrase for start, end in stretches for phrase in _PHRASE.findall(paragraph, start, end)]

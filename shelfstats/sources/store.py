@@ -15,7 +15,6 @@ dies leaves the last published state intact. A store has one writer at a time.
 import copy
 import json
 import logging
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,9 +28,6 @@ from shelfstats.sources import files
 
 _log = logging.getLogger(__name__)
 
-# The last write that a path names; empty for most adopted data.
-_WRITE_OF_PATH = "(?:.*/write=([^/]+))?"
-
 
 class MissingTableError(LookupError):
     """A job needs a table that the store does not hold."""
@@ -84,10 +80,12 @@ class _State:
         return [*table["adopted"], *(f"{self.root}/{name}/{folder}" for folder in table["folders"])]
 
     def writes_with(self, name: str, condition: Column) -> list[str]:
-        """Those of the :meth:`writes` that hold a row for which the condition is true, found by one job."""
-        write = F.regexp_extract(F.input_file_name(), _WRITE_OF_PATH, 1).alias("write")
-        found = self.read(name).where(condition).select(write).agg(F.collect_set("write")).first()[0]
-        return [path for path in self.writes(name) if (re.match(_WRITE_OF_PATH, path)[1] or "") in found]
+        """Those :meth:`writes` of an unpartitioned table that hold a row for which the condition is true."""
+        parent = F.regexp_extract(F.input_file_name(), "([^/]*)/[^/]*$", 1).alias("folder")
+        found = set(self.read(name).where(condition).select(parent).agg(F.collect_set("folder")).first()[0])
+        table = self._tables[name]
+        adopted = table["adopted"] if found.difference(table["folders"]) else []
+        return [*adopted, *(f"{self.root}/{name}/{folder}" for folder in table["folders"] if folder in found)]
 
     def partitions(self, name: str) -> list[dict[str, str]]:
         """The values, as text, of each folder of a partitioned table, oldest first."""

@@ -53,6 +53,7 @@ _PRIVATE_KEY = (
 _URL_LEAD = r"://[^\s:/@]*+:"
 _ASSIGNMENT_LEAD = r"[:=]=?>?[ \t]*+"
 _NAME_END = r"""["']?[ \t]*+"""
+# A look-behind must have a greatest length. Values under longer names are still candidates, like any assigned value.
 _CREDENTIAL_NAME = r"(?i:pass|pwd|secret|token|key|credential|auth)[\w-]{0,24}"
 _NO_URL_OR_KEY = r"""(?!//|["'`]?(?:[\w+]++://|-----BEGIN ))"""
 _PADDING = rf"""(?:(?==)(?<!{_CREDENTIAL_NAME})={{1,2}}+(?! ?["']?[^\s"',;)]))?"""

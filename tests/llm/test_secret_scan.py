@@ -46,6 +46,8 @@ SECRETS = [
     ("https://db.invalid/?user=me&password={}&ssl=true", "Tr0ub4dor93"),
     ("config: password={}", "Tr0ub4dor93"),
     ('auth_url = "redis://:{}@cache.invalid"', "Tr0ub@4dor93"),
+    ('{{"Authorization": "{}"}}', f"Bearer {BASE64[3:35]}"),
+    ('auth_note = "{}"', f"please use ghp_{HEX[:36]} for the server and the client"),
     ('note = "use {} for now"', "ghp_" + HEX[:36]),
 ]
 FALSE_ALARMS = [

@@ -15,6 +15,7 @@ from shelfstats.jobs import (
     database,
     incremental,
     ingest,
+    late_pages,
     learning,
     listings,
     log_upkeep,
@@ -68,6 +69,7 @@ _OPTIONS = {
     "--log": {"required": True, "help": "Parquet path of a change log without seq"},
     "--changes": {"required": True, "help": "Parquet path of log rows with their seq"},
     "--from-seq": {"required": True, "type": int, "help": "seq of the first log row to take back"},
+    "--from-run": {"type": int, "help": "batch_id of the oldest run to take late pages of (default: all runs)"},
     "--whole": {"action": "store_true", "help": "also rewrite what was reorganized before"},
     "--order-by": {"required": True, "nargs": "+", "help": "columns that put the log's rows in order"},
     "--url": {"required": True, "help": "JDBC URL"},
@@ -164,6 +166,13 @@ def _ingest(call: _Call) -> None:
     ingest.ingest_landing(call.open_store(), call.landing, call.sold_mode, call.insert_new)
 
 
+@_command("--store", "--from-run", optional=["--landing"])
+def _replay_late_pages(call: _Call) -> None:
+    """Take quarantined late pages into the log, as if they had landed with their runs."""
+    responses = scan_responses(call.spark, call.landing) if call.landing else None
+    late_pages.replay_late_pages(call.open_store(), call.from_run, responses)
+
+
 @_command("--store", "--landing", "--sold-mode")
 def _collect(call: _Call) -> None:
     """Store the listings of landed catalog pages as typed observations."""

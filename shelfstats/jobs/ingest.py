@@ -2,7 +2,8 @@
 
 All that one call finds counts as one delivery. Any number of runs is handled in one pass, with the same result as one
 by one. A run is closed once a delivery has brought it or a newer one: a page that comes after that would move the
-snapshot back and invent sales, so it is quarantined whole. The ledger says what became of every page.
+snapshot back and invent sales, so it is quarantined whole, until the job in ``late_pages`` puts it in its place.
+The ledger says what became of every page.
 """
 
 import logging
@@ -28,6 +29,8 @@ LEDGER = "page_ledger"
 OBSERVATIONS = "observations"
 INGESTED_FILES = "ingested_files"
 COLLECTED_FILES = "collected_files"
+# The items that joined the snapshot from pages, each with the run that first listed it.
+ADMISSIONS = "page_admissions"
 
 # Marks: the highest batch_id that any delivery has brought, and the number of deliveries.
 LAST_RUN = "last_run"
@@ -74,7 +77,7 @@ def log_runs(
     product, last_run = tables.scan_products(store), store.mark(LAST_RUN)
     content, runs, n_broken = _read_runs(store, responses, sold_mode, last_run)
     closed = [run for run in runs if last_run is not None and run <= last_run]
-    arrivals = ledger.page_arrivals(content, store.read_partitions(LEDGER, _of_runs(closed)) if closed else None)
+    arrivals = ledger.page_arrivals(content, store.read_partitions(LEDGER, of_runs(closed)) if closed else None)
     has_late_pages = bool(closed) and not arrivals.where(F.col("reason") == listings.LATE).isEmpty()
     if runs == closed and not has_late_pages and receipt is None:
         return
@@ -87,10 +90,12 @@ def log_runs(
             late = ledger.late_pages(responses.where(F.col("batch_id") <= last_run), arrivals)
             commit.append(QUARANTINE, late, partition_by=["batch_id"])
         if runs != closed:
-            _log_listings(store, commit, listings.accepted_listings(content), product, insert_new)
+            log_listings(store, commit, listings.accepted_listings(content), product, insert_new)
             commit.mark(LAST_RUN, runs[-1])
         entries = ledger.with_change_counts(arrivals, commit.read_added(tables.LOG, store.version))
-        commit.append(LEDGER, entries.withColumn("delivery", F.lit(number)), partition_by=["batch_id"])
+        context = {"delivery": number, "store_version": store.version, "sold_mode": sold_mode, "insert_new": insert_new}
+        entries = entries.withColumns({name: F.lit(value) for name, value in context.items()})
+        commit.append(LEDGER, entries, partition_by=["batch_id"])
         _require_balance(store, commit, n_landed=responses.count() - n_broken)
         commit.mark(_N_DELIVERIES, number)
         if receipt:
@@ -115,11 +120,11 @@ def collect_observations(store: Store, landing: str, sold_mode: str = "compat")
 
     def of_other_pages(name: str) -> DataFrame:
         pages = content.select(*listings.PAGE_KEY).distinct()
-        return store.read_partitions(name, _of_runs(continued)).join(pages, listings.PAGE_KEY, "left_anti")
+        return store.read_partitions(name, of_runs(continued)).join(pages, listings.PAGE_KEY, "left_anti")
 
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs)
-        commit.drop_partitions(OBSERVATIONS, _of_runs(runs))
+        commit.drop_partitions(OBSERVATIONS, of_runs(runs))
         commit.append(OBSERVATIONS, listings.accepted_listings(content), ["date", "batch_id"])
         if continued:
             commit.append(OBSERVATIONS, of_other_pages(OBSERVATIONS), ["date", "batch_id"])
@@ -135,12 +140,16 @@ def quarantine_responses(store: Store, responses: DataFrame, sold_mode: str = "c
         _quarantine_runs(commit, content, runs)
 
 
-def _log_listings(store: Store, commit: Commit, observed: DataFrame, product: DataFrame, insert_new: bool) -> None:
+def log_listings(store: Store, commit: Commit, observed: DataFrame, product: DataFrame, insert_new: bool) -> None:
+    """Log the changes that the listings of pages make to ``product``, and with ``insert_new`` admit unknown items."""
     log_changes(store, commit, find_changes(observed, product, listings.LISTING_KEY, insert_new), listings.LISTING_KEY)
     if insert_new:
         last_row = product.agg(F.max("seq")).first()[0] or 0
         in_order = continue_sequence(observed, listings.LISTING_KEY, last_row)
         commit.append(tables.SNAPSHOT, new_items(in_order, product))
+        admitted = commit.read_writes(tables.SNAPSHOT, commit.writes(tables.SNAPSHOT)[-1:])
+        first_runs = observed.groupBy("itemid").agg(F.min("batch_id").alias("batch_id"))
+        commit.append(ADMISSIONS, first_runs.join(admitted, "itemid", "left_semi"), partition_by=["batch_id"])
 
 
 def _require_balance(store: Store, commit: Commit, n_landed: int) -> None:
@@ -179,7 +188,8 @@ def _read_runs(
     return content, runs, n_broken
 
 
-def _of_runs(runs: list[int]) -> Callable[[dict[str, str]], bool]:
+def of_runs(runs: list[int]) -> Callable[[dict[str, str]], bool]:
+    """Picks the partitions of these runs from a table that is stored by run."""
     wanted = set(runs)
     return lambda partition: int(partition["batch_id"]) in wanted
 
@@ -188,9 +198,9 @@ def _quarantine_runs(commit: Commit, content: DataFrame, runs: list[int]) -> Non
     """Replace the runs' failed pages and unreadable listings. Late pages stay, as nothing else holds their content."""
     rejects = listings.rejected_content(content).where(F.col("batch_id").isin(runs))
     if commit.has(QUARANTINE):
-        stored = commit.read_partitions(QUARANTINE, _of_runs(runs))
+        stored = commit.read_partitions(QUARANTINE, of_runs(runs))
         rejects = rejects.unionByName(stored.where(F.col("reason") == listings.LATE))
-    commit.drop_partitions(QUARANTINE, _of_runs(runs))
+    commit.drop_partitions(QUARANTINE, of_runs(runs))
     commit.append(QUARANTINE, rejects, partition_by=["batch_id"])
 
 

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.dates import week_start
-from shelfstats.jobs.tracking import LAST_LOGGED_SEQ, last_logged_seq, settle_snapshot
+from shelfstats.jobs.tracking import LAST_LOGGED_SEQ, WITHDRAWN, last_logged_seq, settle_snapshot
 from shelfstats.operators.snapshot import revert_changes
 from shelfstats.sources import schemas, tables
 from shelfstats.sources.store import Commit, Store
 
-WITHDRAWN = "withdrawn_changes"
-
 ROWS_PER_FILE = 8_000_000
 # A week is cut into this many row groups, of which a typical item lies in one, within these bounds on their rows.
 GROUPS_PER_WEEK = 16
@@ -85,17 +83,22 @@ def undo_changes(store: Store, first_seq: int) -> None:
     log's folders that hold such rows are rewritten. Jobs that follow the log learn of it by :func:`log_edition`.
     """
     settle_snapshot(store)
+    if not tables.scan_changes(store).where(F.col("seq") >= first_seq).isEmpty():
+        with store.commit() as commit:
+            withdraw_changes(store, commit, first_seq)
+
+
+def withdraw_changes(store: Store, commit: Commit, first_seq: int) -> None:
+    """The work of :func:`undo_changes`, as the first step of a commit on a store whose snapshot is settled."""
     is_withdrawn = F.col("seq") >= first_seq
-    if not (writes := store.writes_with(tables.LOG, is_withdrawn)):
-        return
+    writes = store.writes_with(tables.LOG, is_withdrawn)
     rows = store.read_writes(tables.LOG, writes)
-    with store.commit() as commit:
-        commit.mark(LAST_LOGGED_SEQ, last_logged_seq(store))
-        commit.append(WITHDRAWN, rows.where(is_withdrawn))
-        _replace_writes(commit, writes, rows.where(~is_withdrawn))
-        kept, withdrawn = (commit.read_added(name, store.version) for name in (tables.LOG, WITHDRAWN))
-        _require_same_rows(rows, kept.unionByName(withdrawn))
-        tables.update_states(commit, revert_changes(tables.scan_products(store), withdrawn))
+    commit.mark(LAST_LOGGED_SEQ, last_logged_seq(store))
+    commit.append(WITHDRAWN, rows.where(is_withdrawn))
+    _replace_writes(commit, writes, rows.where(~is_withdrawn))
+    kept, withdrawn = (commit.read_added(name, store.version) for name in (tables.LOG, WITHDRAWN))
+    _require_same_rows(rows, kept.unionByName(withdrawn))
+    tables.update_states(commit, revert_changes(tables.scan_products(store), withdrawn))
 
 
 def log_edition(store: Store) -> int:

@@ -21,6 +21,7 @@ from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
 REJECTED_LISTINGS = "rejected_listings"
+WITHDRAWN = "withdrawn_changes"
 # The items that joined the snapshot, each with the seq of the listing that it was first seen in.
 ADMITTED_ITEMS = "admitted_items"
 
@@ -138,6 +139,8 @@ def forward_log(store: Store, landing: str) -> None:
     """Deliver the log rows that a landing folder has not had yet, for the streams that follow the log.
 
     Each delivery is named after the store version that it reaches, so the folder itself is the record.
+    A stream cannot take rows back. Once some that the folder has had are withdrawn, it is refused any more, since
+    those would repeat the withdrawn sales.
     """
     names = (name for name in files.children(store.spark, landing) if name.startswith(_FORWARDED))
     forwarded = max((int(name.removeprefix(_FORWARDED)) for name in names), default=0)
@@ -145,5 +148,8 @@ def forward_log(store: Store, landing: str) -> None:
     # After a compaction, a new write can also hold rows that were forwarded before.
     if forwarded and (last_forwarded := last_logged_seq(Store(store.spark, store.root, forwarded))) is not None:
         added = added.where(F.col("seq") > last_forwarded)
+        was_forwarded = F.col("seq") <= last_forwarded
+        if store.has(WITHDRAWN) and not store.read_added(WITHDRAWN, forwarded).where(was_forwarded).isEmpty():
+            raise ValueError(f"Rows in {landing} were withdrawn; restart its streams with a new landing folder")
     if not added.isEmpty():
         land(added, landing, name=f"{_FORWARDED}{store.version}")

@@ -2,14 +2,26 @@
 
 An *arrival* is a page, with one content, in one delivery. Its ``disposition`` is ``repeated`` if an earlier delivery
 brought the same, ``quarantined`` if there is a ``reason`` not to use it, and otherwise ``ingested``. So a page that was
-fetched again with a different answer is no repeat, and is kept.
+fetched again with a different answer is no repeat, and is kept. A late page that is *recovered* from the quarantine
+becomes ``ingested``, and keeps its reason.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import from_first_row, sum_or_zero
-from shelfstats.operators.listings import LATE, PAGE_KEY, WHOLE_PAGE, original_response, response_checksum, tag_listings
+from shelfstats.operators.listings import (
+    LATE,
+    PAGE_KEY,
+    WHOLE_PAGE,
+    original_response,
+    rejected_content,
+    response_checksum,
+    tag_listings,
+    usable_responses,
+    with_original_response,
+)
+from shelfstats.sources import schemas
 
 INGESTED, QUARANTINED, REPEATED = "ingested", "quarantined", "repeated"
 
@@ -30,7 +42,7 @@ def _pages(content: DataFrame) -> DataFrame:
 
 
 def _whole_pages(responses: DataFrame, pages: DataFrame, reason: str) -> DataFrame:
-    """Quarantine rows for some answers, each with the whole response, so that it can still be used by hand."""
+    """Quarantine rows for some answers, each with the whole response, so that it can still be used."""
     found = responses.withColumn("checksum", response_checksum()).distinct()
     return found.join(pages.select(_version(), "n_copies"), _version() == F.col("version")).select(
         *PAGE_KEY,
@@ -90,6 +102,45 @@ def late_pages(responses: DataFrame, arrivals: DataFrame) -> DataFrame:
     return _whole_pages(responses, arrivals.where(F.col("reason") == LATE), LATE).drop("checksum", "n_copies")
 
 
+def answers_among(responses: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The responses that are, to the letter, one of the arrivals."""
+    summed = responses.withColumn("checksum", response_checksum())
+    return summed.join(arrivals.select(_version()), _version() == F.col("version"), "left_semi").drop("checksum")
+
+
+def recoverable_pages(quarantine: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For each page of which nothing was ingested, the first usable late answer, as the response that it was."""
+    is_late, disposition = F.col("reason") == LATE, F.col("disposition")
+    open_pages = arrivals.where(is_late).join(arrivals.where(disposition == INGESTED), PAGE_KEY, "left_anti")
+    usable = usable_responses(_as_answers(quarantine.where(is_late)))
+    waiting = usable.join(open_pages.select(_version(), "delivery"), _version() == F.col("version"))
+    details = [name for name in schemas.RESPONSES.names if name not in PAGE_KEY]
+    return waiting.groupBy(*PAGE_KEY).agg(*from_first_row(F.struct("delivery", "checksum"), *details))
+
+
+def with_recovered(arrivals: DataFrame, recovered: DataFrame) -> DataFrame:
+    """The arrivals, with those of the :func:`recoverable_pages` marked as ingested."""
+    is_recovered = F.col("version").isNotNull() & (F.col("disposition") == QUARANTINED)
+    matched = arrivals.join(_versions_of(recovered), _version() == F.col("version"), "left")
+    marked = matched.withColumn("disposition", F.when(is_recovered, INGESTED).otherwise(F.col("disposition")))
+    return marked.drop("version")
+
+
+def release_pages(quarantine: DataFrame, recovered: DataFrame, content: DataFrame) -> DataFrame:
+    """The quarantine without the ``recovered`` pages, but with the listings of theirs that ``content`` rejects."""
+    is_released = (_version() == F.col("version")) & (F.col("reason") == LATE)
+    kept = _as_answers(quarantine).join(_versions_of(recovered), is_released, "left_anti").select(*quarantine.columns)
+    return kept.unionByName(rejected_content(content).join(recovered, PAGE_KEY, "left_semi"))
+
+
+def _as_answers(quarantine: DataFrame) -> DataFrame:
+    return with_original_response(quarantine).withColumn("checksum", response_checksum())
+
+
+def _versions_of(responses: DataFrame) -> DataFrame:
+    return responses.withColumn("checksum", response_checksum()).select(_version())
+
+
 def delivery_balance(arrivals: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row with a delivery's ``ingested``, ``quarantined`` and ``repeated`` responses.
 
@@ -106,8 +157,8 @@ def delivery_balance(arrivals: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def page_ledger(arrivals: DataFrame) -> DataFrame:
-    """One row per page: what became of it in the delivery that first brought it, and how often it came again."""
-    ingested_first = F.struct("delivery", "reason", "checksum")
+    """One row per page: what became of its ingested answer, or else of its first, and how often it came again."""
+    ingested_first = F.struct(F.col("disposition") != INGESTED, "delivery", "reason", "checksum")
     pages = arrivals.groupBy(*PAGE_KEY).agg(
         *from_first_row(ingested_first, "term", "disposition", "reason"),
         F.min("delivery").alias("first_delivery"),

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfstats.functions import listing_text
 from shelfstats.functions.page_json import LISTING_KEYS, flawless_listings, is_complete_json, page_listings
@@ -24,6 +25,7 @@ LATE = "late"
 NUMERIC_FIELDS = ("itemid", "price", "itemsoldcntshow", "discount", "ratingscore", "review")
 
 _FIELDS = [key.lower() for key in LISTING_KEYS]
+_ANSWER = StructType([schemas.RESPONSES[name] for name in ("status", "content_type", "body")])
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -70,6 +72,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return page_outcomes(responses).distinct()
 
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The responses whose outcome is ``ok``, unchanged."""
+    return _parse_pages(responses).where(F.col("outcome") == "ok").select(*responses.columns)
+
+
 def tag_listings(listings: DataFrame) -> DataFrame:
     """Date listings by their run, and let the term that found them be their category."""
     return listings.withColumnsRenamed({"run_date": "date", "term": "category"})
@@ -77,7 +84,12 @@ def tag_listings(listings: DataFrame) -> DataFrame:
 
 def original_response() -> Column:
     """What the marketplace answered, as JSON."""
-    return F.to_json(F.struct("status", "content_type", "body"), _WITH_NULLS)
+    return F.to_json(F.struct(*_ANSWER.names), _WITH_NULLS)
+
+
+def with_original_response(rejected: DataFrame) -> DataFrame:
+    """Unpack a ``payload`` that holds an :func:`original_response` into the response's own columns."""
+    return rejected.withColumn("answer", F.from_json("payload", _ANSWER)).select(*rejected.columns, "answer.*")
 
 
 def response_checksum() -> Column:

@@ -59,6 +59,7 @@ def with_trees(docs: DataFrame, **texts: str) -> DataFrame:
     number of paragraphs at the ``section_ends`` and of phrases at the ``paragraph_ends``, and the phrases' ``lengths``
     in code points. A null text has the tree of the empty text. Rows are hashed on their own, without a shuffle, and
     columns that have the given names are replaced.
+    A text reaches its task in one piece, so the task's memory grows with its longest text.
     """
 
     def trees(chunk: pa.Array) -> pa.Array:

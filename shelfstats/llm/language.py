@@ -98,6 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     and ``score`` is that count as a share of all letters. A tie goes to the language that sorts first. A text that
     is null or has no letter is ``und`` with score 0 and no spans, as is every text if the model knows no language.
     Rows are labelled on their own, without a shuffle, and columns that already have these names are replaced.
+    A text reaches its task in one piece, so the task's memory grows with its longest text.
     """
     # A chunk needs a score for each of its tokens in each language.
     chunk_bytes = CHUNK_BYTES * 8 // max(len(model.languages), 8)

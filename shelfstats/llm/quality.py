@@ -77,6 +77,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     Every row is scored on its own, without a shuffle. Null, empty and blank texts get the score of the model's bias.
     Columns that already have these names are replaced.
+    A text reaches its task in one piece, so the task's memory grows with its longest text.
     """
     scored = spread_if_small(docs).withColumn("score", quality_function(docs, model)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

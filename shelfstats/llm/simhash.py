@@ -73,6 +73,7 @@ def simhash_groups(
     Words are parted by ASCII white space and A-Z is lower-cased. A text with fewer words than a shingle is one shingle.
     Null and blank texts have the fingerprint zero, which links like any other. Repeated rows stay repeated. A row
     with a null id links too, but names no component. Other columns are ignored.
+    A text reaches its task in one piece, so the task's memory grows with its longest text.
     """
     groups = _groups(docs, shingle_words, max_distance, block_rows)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")

@@ -173,6 +173,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Every row is scored on its own, without a shuffle and however long its ``text``. A text that is null or has no
     letters scores 0 and has the window 0:0. Columns that already have these names are replaced.
+    A text reaches its task in one piece, so the task's memory grows with its longest text.
     """
     verdict = text_function(docs.sparkSession, lambda texts: _verdicts(texts, model), _VERDICT)
     scored = spread_if_small(docs).select(wrapped(), verdict("text").alias("verdict")).select("*", "verdict.*")

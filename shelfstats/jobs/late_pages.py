@@ -28,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The ``runs`` to ingest again, as the ledger describes them. ``version`` is the store's before their first page."""
+    """The ``runs`` to ingest again, as the ledger describes them. ``version`` is the store's before they came."""
 
     runs: list[int]
     arrivals: DataFrame
@@ -128,7 +128,7 @@ def _read_ingested(landed: DataFrame, arrivals: DataFrame, sold_mode: str) -> Da
     ingested = arrivals.where(F.col("disposition") == ledger.INGESTED)
     content = materialize(listings.read_pages(ledger.answers_among(landed, ingested), sold_mode))
     if n_missing := ingested.join(content, listings.PAGE_KEY, "left_anti").count():
-        raise ValueError(f"{n_missing} ingested pages were not found as they had landed, so their runs cannot be redone")
+        raise ValueError(f"{n_missing} ingested pages were not found unchanged, so their runs cannot be redone")
     return content
 
 

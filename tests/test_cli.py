@@ -48,6 +48,7 @@ def paths(spark, tmp_path_factory) -> dict[str, str]:
         ("term-report --term lamps", "term_tracker_top_sales", 1),
         ("backfill-panel --first 2023-01-01 --last 2024-01-01", "panel_history", 1),
         ("ingest --landing {pages}", "page_ledger", 1),
+        ("replay-late-pages --from-run 1 --landing {pages}", "product_changes", 0),
         ("append-log --changes {product_changes}", "product_changes", 0),
         ("reorganize-log --whole", "product_changes", 1),
         ("undo --from-seq 1", "withdrawn_changes", 1),

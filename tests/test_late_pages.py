@@ -16,8 +16,8 @@ def _pages(spark, *pages: tuple):
     """Pages from their run, their number and the counter that each item shows; without those, a broken one."""
 
     def shown(counters: dict) -> str:
-        listed = counters.items()
-        return body(*({"itemId": item, "price": "10", "itemSoldCntShow": f"{n} sold", "review": ""} for item, n in listed))
+        alike = {"price": "10", "review": ""}
+        return body(*(alike | {"itemId": item, "itemSoldCntShow": f"{n} sold"} for item, n in counters.items()))
 
     rows = [(run, page, shown(counters) if counters else "{") for run, page, counters in pages]
     return table(spark, "responses", "batch_id page body", rows)
@@ -31,7 +31,7 @@ def _store(spark, path) -> Store:
 
 
 @pytest.mark.parametrize(("session", "insert_new"), [("spark", False), ("sliced", True)])
-def test_a_replay_equals_ingesting_in_time_and_opens_no_older_delivery(request, tmp_path, monkeypatch, session, insert_new):
+def test_a_replay_equals_a_timely_ingest_and_skips_older_files(request, tmp_path, monkeypatch, session, insert_new):
     spark, landing, read = request.getfixturevalue(session), str(tmp_path / "landing"), []
     # Run 3 shows item 2 as it is stored, which is a change only after the late page. That page is also item 9's first.
     old, prompt = [(1, 1, {1: 2, 8: 1})], [(2, 1, {1: 3}), (2, 2, None), (3, 1, {1: 9, 2: 0, 8: 2, 9: 7})]
@@ -42,7 +42,11 @@ def test_a_replay_equals_ingesting_in_time_and_opens_no_older_delivery(request,
         ingest.ingest_landing(store, landing, insert_new=insert_new)
     ingest.ingest_responses(expected, _pages(spark, *old, *prompt, *late), insert_new=insert_new)
 
-    monkeypatch.setattr(late_pages, "scan_responses", lambda _, paths: read.extend(paths) or scan_responses(spark, paths))
+    def watched(session, paths):
+        read.extend(paths)
+        return scan_responses(session, paths)
+
+    monkeypatch.setattr(late_pages, "scan_responses", watched)
     version = store.version
     assert [replay_late_pages(store), replay_late_pages(store)] == [1, 0]
     assert (store.version, log_edition(store)) == (version + 1, 1)

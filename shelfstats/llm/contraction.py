@@ -5,6 +5,10 @@ parents and then *compresses* the chains of only children by splicing out about
 passes grows with the logarithm of the depth, and each pass has only a fraction of the rows of the one before. Then
 they are undone in reverse, which gives each spliced node its total from that of the child that took its place.
 
+Both steps of a pass travel in one join. Every node reports to its parent, and a node that is due to be spliced offers
+its place to its only child, the ``heir``. If that child is raked, the offer lapses and the node stays as a leaf. Its
+parent then knows of a wrong heir, but never uses it, since the leaf is raked next.
+
 For each measure, a node holds ``own``, the sum over itself and all that was raked into it, and ``above``, the sum over
 all that was spliced out between it and its present parent. Every pass is a written table, which outlives any executor.
 Children reach their parent through an aggregate, so every join has one row per key however many children a node has.
@@ -16,19 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.aggregates import sum_or_zero
-from shelfstats.sources.scratch import materialize
+from shelfstats.llm.tasks import written
 
 _NODE = ["node", "depth"]
 _PARENT = ["parent", "parent_depth"]
 _HEIR = ["heir", "heir_depth"]
-_FEWEST_ROWS_PER_TASK = 4_096
 
 
 def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``node``, ``depth``, and the sum of each integer measure over the node and all its descendants.
 
     ``forest`` has one row per node: ``node``, an id that is unique within its ``depth``; ``parent``, the id of a node
-    that is one less deep, or null for a root; ``n_children``; and the measures, in which null counts as 0.
+    that is one less deep, or null for a root; ``n_children``; ``child``, the id of any one of them; and the measures,
+    in which null counts as 0.
     """
     numbers, depth = range(len(measures)), F.col("depth").cast("long")
     nodes = forest.select(
@@ -37,68 +41,101 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
         "parent",
         (depth - 1).alias("parent_depth"),
         "n_children",
+        F.col("child").alias("heir"),
+        (depth + 1).alias("heir_depth"),
         *(F.coalesce(name, F.lit(0)).cast("long").alias(f"own_{i}") for i, name in enumerate(measures)),
         *(F.lit(0).cast("long").alias(f"above_{i}") for i in numbers),
+        F.lit(False).alias("spliced"),
     )
-    passes = []
-    while n_inner := nodes.where("n_children > 0").count():
-        raked = _written(_rake(nodes, numbers).withColumn("goes", _is_spliced()), n_inner)
-        passes.append((_leaves(nodes, numbers), raked.where("goes"), n_inner))
-        nodes = _written(_compress(raked, numbers), n_inner)
+    is_spliced = F.col("spliced")
+    is_inner = (F.col("n_children") > 0) & ~is_spliced
+    census = [F.count_if(kind) for kind in (is_spliced, is_inner, is_inner & F.col("parent").isNotNull())]
+    passes, (_, n_inner, n_below_roots) = [], nodes.agg(*census).first()
+    while n_below_roots:
+        contracted = written(_contract(nodes, numbers), n_inner)
+        n_spliced, n_inner, n_below_roots = contracted.agg(*census).first()
+        passes.append((_leaves(nodes, numbers), contracted.where(is_spliced), n_spliced))
+        nodes = contracted.where(~is_spliced)
 
     totals = _leaves(nodes, numbers)
-    for leaves, spliced, n_inner in reversed(passes):
-        totals = _written(totals.union(_expand(spliced, totals, numbers)), n_inner).union(leaves)
+    for leaves, spliced, n_spliced in reversed(passes):
+        if n_spliced:
+            totals = totals.union(written(_expand(spliced, totals, numbers), n_spliced))
+        totals = totals.union(leaves)
+    totals = totals.union(_star_roots(nodes, numbers))
     return totals.withColumnsRenamed({f"own_{i}": name for i, name in enumerate(measures)})
 
 
-def _written(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The passes shrink fast, and the number of tasks and files that they take shrinks with them."""
-    return materialize(rows.coalesce(n_rows // _FEWEST_ROWS_PER_TASK + 1))
-
-
 def _leaves(nodes: DataFrame, numbers: range) -> DataFrame:
     """The nodes without children, whose own sums are their totals."""
     return nodes.where("n_children = 0").select(*_NODE, *(f"own_{i}" for i in numbers))
 
 
-def _rake(nodes: DataFrame, numbers: range) -> DataFrame:
-    """The inner nodes, with their leaves added to them. Where one child is left, ``heir`` and ``below`` describe it."""
-    is_leaf = F.col("n_children") == 0
-    families = nodes.groupBy(*_PARENT).agg(
-        F.count_if(~is_leaf).alias("n_children"),
-        *(F.max(F.when(~is_leaf, F.col(own))).alias(name) for own, name in zip(_NODE, _HEIR)),
-        *(sum_or_zero(F.when(~is_leaf, F.col(f"above_{i}"))).alias(f"below_{i}") for i in numbers),
-        *(sum_or_zero(F.when(is_leaf, _whole(i))).alias(f"raked_{i}") for i in numbers),
+def _star_roots(nodes: DataFrame, numbers: range) -> DataFrame:
+    """The totals of roots whose children are all leaves. This last rake needs no join."""
+    in_stars = nodes.where("parent IS NOT NULL OR n_children > 0")
+    is_root = F.col("parent").isNull()
+    root = (F.when(is_root, F.col(own)).otherwise(F.col(parent)).alias(own) for own, parent in zip(_NODE, _PARENT))
+    return in_stars.groupBy(*root).agg(*(F.sum(_whole(i)) for i in numbers))
+
+
+def _contract(nodes: DataFrame, numbers: range) -> DataFrame:
+    """The inner nodes after one pass. Those that were ``spliced`` keep what lay ``below`` them, down to their heir."""
+    messages = _rake(nodes, numbers).unionByName(_compress(nodes, numbers), allowMissingColumns=True)
+    received = messages.groupBy(*_NODE).agg(
+        F.count("heir").alias("n_children"),
+        *(F.max(name).alias(name) for name in (*_HEIR, *(f"new_{name}" for name in _PARENT))),
+        *(sum_or_zero(f"{part}_{i}").alias(f"{part}_{i}") for part in ("raked", "below", "passed") for i in numbers),
+    )
+    sums = (f"{part}_{i}" for part in ("own", "above") for i in numbers)
+    inner = nodes.where("n_children > 0").select(*_NODE, *_PARENT, *sums, _is_due().alias("due"))
+    return inner.join(received, _NODE).select(
+        *_NODE,
+        *(F.coalesce(f"new_{name}", name).alias(name) for name in _PARENT),
+        "n_children",
+        *_HEIR,
+        *((F.col(f"own_{i}") + F.col(f"raked_{i}")).alias(f"own_{i}") for i in numbers),
+        *((F.col(f"above_{i}") + F.col(f"passed_{i}")).alias(f"above_{i}") for i in numbers),
+        *(f"below_{i}" for i in numbers),
+        (F.col("due") & (F.col("n_children") == 1)).alias("spliced"),
     )
-    inner = nodes.where(~is_leaf).drop("n_children").join(families.withColumnsRenamed(dict(zip(_PARENT, _NODE))), _NODE)
-    raked = inner.withColumns({f"own_{i}": F.col(f"own_{i}") + F.col(f"raked_{i}") for i in numbers})
-    return raked.drop(*(f"raked_{i}" for i in numbers))
 
 
-def _is_spliced() -> Column:
-    """Whether a node has a parent and one child, and ranks below both; so no two neighbours go at once."""
-    is_lowest = (_rank(*_NODE) < _rank(*_PARENT)) & (_rank(*_NODE) < _rank(*_HEIR))
-    return (F.col("n_children") == 1) & F.col("parent").isNotNull() & is_lowest
+def _rake(nodes: DataFrame, numbers: range) -> DataFrame:
+    """To each parent: the sums of a leaf, or else the node that will stand in the child's place."""
+    is_leaf, is_due = F.col("n_children") == 0, _is_due()
+    successor = (F.when(is_due, F.col(heir)).when(~is_leaf, F.col(own)).alias(heir) for own, heir in zip(_NODE, _HEIR))
+    return nodes.select(
+        *_addressed_to(_PARENT),
+        *successor,
+        *(F.when(is_leaf, _whole(i)).alias(f"raked_{i}") for i in numbers),
+        *(F.when(~is_leaf, F.col(f"above_{i}")).alias(f"below_{i}") for i in numbers),
+    )
 
 
 def _compress(nodes: DataFrame, numbers: range) -> DataFrame:
-    """The nodes that stay, with each heir hung under the parent of the node that ``goes``."""
-    bypass = F.struct(*_PARENT, *(_whole(i).alias(f"passed_{i}") for i in numbers))
-    bypasses, staying = nodes.where("goes").select(*_HEIR, bypass).toDF(*_NODE, "bypass"), nodes.where("NOT goes")
-    return staying.join(bypasses, _NODE, "left").select(
-        *_NODE,
-        *(F.coalesce(f"bypass.{name}", name).alias(name) for name in _PARENT),
-        "n_children",
-        *(f"own_{i}" for i in numbers),
-        *((F.col(f"above_{i}") + F.coalesce(f"bypass.passed_{i}", F.lit(0))).alias(f"above_{i}") for i in numbers),
+    """To the heir of each node that is due: its new parent, and the sums that it passes on the way there."""
+    return nodes.where(_is_due()).select(
+        *_addressed_to(_HEIR),
+        *(F.col(name).alias(f"new_{name}") for name in _PARENT),
+        *(_whole(i).alias(f"passed_{i}") for i in numbers),
     )
 
 
+def _addressed_to(relative: Sequence[str]) -> list[Column]:
+    return [F.col(column).alias(name) for column, name in zip(relative, _NODE)]
+
+
+def _is_due() -> Column:
+    """Whether a node has a parent and one child, and ranks below both; so no two neighbours go at once."""
+    is_lowest = (_rank(*_NODE) < _rank(*_PARENT)) & (_rank(*_NODE) < _rank(*_HEIR))
+    return (F.col("n_children") == 1) & F.col("parent").isNotNull() & is_lowest
+
+
 def _expand(spliced: DataFrame, totals: DataFrame, numbers: range) -> DataFrame:
     """The totals of spliced nodes: their own sums, their heirs' totals, and all that lay between the two."""
     heirs = totals.toDF(*_HEIR, *(f"heir_{i}" for i in numbers))
-    sums = (F.col(f"own_{i}") + F.col(f"below_{i}") + F.col(f"heir_{i}") for i in numbers)
+    sums = ((F.col(f"own_{i}") + F.col(f"below_{i}") + F.col(f"heir_{i}")).alias(f"own_{i}") for i in numbers)
     return spliced.join(heirs, _HEIR).select(*_NODE, *sums)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.contraction import subtree_totals
-from shelfstats.llm.tasks import fair_share, ship_library
+from shelfstats.llm.tasks import fair_share, ship_library, written
 from shelfstats.operators.skew import Fold, Slices, total
 from shelfstats.sources.scratch import materialize
 
@@ -50,12 +50,14 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) ->
     or text is empty, and a row without a ``conv_id`` is left out. ``conv_ids`` may list further conversations; those
     without turns end at the root. Without any conversation there is no node, not even a root.
     """
-    steps = _steps(conversations)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    turns = materialize(_digested(conversations).select("conv_id", "turn", "digest", n_chars))
+    steps, n_rows = _steps(turns), turns.count()
     if conv_ids is not None:
         listed = conv_ids.select(F.col("conv_id").cast("long")).dropna()
         steps = steps.unionByName(listed, allowMissingColumns=True).fillna(0, _HALVES)
-    endings = steps.groupBy("conv_id").agg(_prefix(*map(F.bit_xor, _HALVES)).alias("prefix"))
-    endings = materialize(endings)
+        n_rows += listed.count()
+    endings = written(steps.groupBy("conv_id").agg(_prefix(*map(F.bit_xor, _HALVES)).alias("prefix")), n_rows)
 
     visits = steps.where(F.col("depth").isNotNull()).withColumns(
         {
@@ -66,7 +68,8 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) ->
     zero = F.lit(0).cast("long")
     at_root = endings.withColumns({"prefix": _prefix(zero, zero), "depth": zero, "n_chars": zero})
     nodes = visits.unionByName(at_root, allowMissingColumns=True).groupBy("prefix", "parent", "depth", "n_chars")
-    nodes = _with_relatives(materialize(nodes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))))
+    nodes = written(nodes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")), n_rows)
+    nodes = written(_with_relatives(nodes), n_rows)
 
     measures = {
         "n_leaves": (F.col("n_children") == 0).cast("long"),
@@ -74,7 +77,7 @@ def prefix_trie(conversations: DataFrame, conv_ids: DataFrame | None = None) ->
     }
     forest = nodes.withColumns(measures).withColumnsRenamed({"conv_id": "node", "parent_conv_id": "parent"})
     totals = subtree_totals(forest, list(measures)).withColumnRenamed("node", "conv_id")
-    return Trie(nodes.join(totals, ["conv_id", "depth"]), endings)
+    return Trie(nodes.drop("child").join(totals, ["conv_id", "depth"]), endings)
 
 
 def with_last_turns(nodes: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -109,10 +112,8 @@ def _with_depth(slices: Slices, turns: DataFrame) -> DataFrame:
     return slices.scan(turns, depth=total(F.lit(1))).withColumn("depth", F.col("depth") + 1)
 
 
-def _steps(conversations: DataFrame) -> DataFrame:
-    """Each turn's ``depth``, ``n_chars`` and two-part hash, and the ``earlier`` turns' hashes combined."""
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    turns = materialize(_digested(conversations).select("conv_id", "turn", "digest", n_chars))
+def _steps(turns: DataFrame) -> DataFrame:
+    """Add each digested turn's ``depth`` and two-part hash, and the ``earlier`` turns' hashes combined."""
     # Once repeated rows have their depths, the second scan has to meet them in that order.
     turns = turns.withColumn("depth", F.lit(0).cast("long"))
     slices = Slices(turns, ["conv_id"], ["turn", "digest", "depth"], fair_share(turns))
@@ -135,11 +136,15 @@ def _prefix(*halves: Column) -> Column:
 
 
 def _with_relatives(nodes: DataFrame) -> DataFrame:
-    """Replace ``parent`` by ``parent_conv_id`` and add ``n_children``. A parent of many is joined in several tasks."""
+    """Replace ``parent`` by ``parent_conv_id``, and add ``n_children`` and the first ``child``.
+
+    A parent of many is joined in several tasks.
+    """
     parents = nodes.select(F.col("prefix").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    children = nodes.groupBy(F.col("parent").alias("prefix")).agg(F.count("*").alias("n_children"))
+    families = nodes.groupBy(F.col("parent").alias("prefix"))
+    children = families.agg(F.count("*").alias("n_children"), F.min("conv_id").alias("child"))
     related = Slices(nodes, ["parent"], ["conv_id"], fair_share(nodes)).join(nodes, parents).drop("parent")
-    return materialize(related.join(children, "prefix", "left").fillna({"n_children": 0}))
+    return related.join(children, "prefix", "left").fillna({"n_children": 0})
 
 
 def _digest_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfstats.sources import files
-from shelfstats.sources.scratch import scratch_path
+from shelfstats.sources.scratch import materialize, scratch_path
 from shelfstats.sources.sizes import shuffle_tasks
 
 # Working arrays take some tens of bytes for each byte of text.
 CHUNK_BYTES = 2**20
 
 _LEAST_SHARE_ROWS = 256
+_FEWEST_ROWS_PER_TASK = 4_096
 
 _supplied_applications: set[str] = set()
 
@@ -63,6 +64,11 @@ def fair_share(stored: DataFrame) -> int:
     return max(stored.count() // shuffle_tasks(stored.sparkSession), _LEAST_SHARE_ROWS)
 
 
+def written(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Materialize the result of work on about ``n_rows`` rows, with no more tasks and files than they are worth."""
+    return materialize(rows.coalesce(n_rows // _FEWEST_ROWS_PER_TASK + 1))
+
+
 def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes fit the budget; an item that exceeds it alone gets a slice of its own."""
     bounds, start = bounds_of(sizes), 0

@@ -37,10 +37,10 @@ from shelfstats.streaming import collection, items, sales
 _STANDALONE_STREAMS = {
     "health": collection.start_health,
     "latest-listings": items.start_latest_listings,
-    "price-alerts": items.start_price_alerts,
 }
-_STREAMS_WITH_SNAPSHOT = {
+_STREAMS_WITH_STORE = {
     "changes": items.start_changes,
+    "price-alerts": lambda store, *arguments: items.start_price_alerts(*arguments, store=store),
     "daily-sales": sales.start_daily_sales,
     "best-sellers": sales.start_best_sellers,
     "forecasts": sales.start_forecasts,
@@ -89,7 +89,7 @@ _OPTIONS = {
     "--window": {"type": int, "default": forecast.WINDOW, "help": "days in the moving average"},
     "--horizon": {"type": int, "default": forecast.HORIZON, "help": "days to forecast"},
     "--interval": {"help": "keep running at this interval, like '10 minutes' (default: catch up and stop)"},
-    "stream": {"choices": [*_STANDALONE_STREAMS, *_STREAMS_WITH_SNAPSHOT]},
+    "stream": {"choices": [*_STANDALONE_STREAMS, *_STREAMS_WITH_STORE]},
     "query": {"choices": catalog.queries(), "metavar": "query", "help": "a name from list-queries"},
     "table": {"help": "name of a stored table"},
 }
@@ -316,8 +316,8 @@ def _forward_log(call: _Call) -> None:
 def _stream(call: _Call) -> None:
     """Keep a table current from a landing folder of pages, observations or log rows."""
     store, output = call.open_store_and_output()
-    if call.stream in _STREAMS_WITH_SNAPSHOT:
-        query = _STREAMS_WITH_SNAPSHOT[call.stream](store, output, call.landing, call.interval)
+    if call.stream in _STREAMS_WITH_STORE:
+        query = _STREAMS_WITH_STORE[call.stream](store, output, call.landing, call.interval)
     else:
         query = _STANDALONE_STREAMS[call.stream](output, call.landing, call.interval)
     query.awaitTermination()

@@ -4,6 +4,7 @@ Each one publishes a single commit, and only after the rows that it wrote have b
 that it replaces. So readers see a complete log throughout, and a job that stopped midway is simply run again.
 """
 
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -88,6 +89,13 @@ def undo_changes(store: Store, first_seq: int) -> None:
             withdraw_changes(store, commit, first_seq)
 
 
+def undo_since(store: Store, first_bad_day: datetime.date) -> None:
+    """:func:`undo_changes` from the first log row that is dated on or after a day, if there is one."""
+    first_seq = tables.scan_changes(store).where(F.col("date") >= first_bad_day).agg(F.min("seq")).first()[0]
+    if first_seq is not None:
+        undo_changes(store, first_seq)
+
+
 def withdraw_changes(store: Store, commit: Commit, first_seq: int) -> None:
     """The work of :func:`undo_changes`, as the first step of a commit on a store whose snapshot is settled."""
     is_withdrawn = F.col("seq") >= first_seq

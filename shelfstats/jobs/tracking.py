@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators import listings
 from shelfstats.operators.changes import detect_changes, new_items
+from shelfstats.operators.corrections import feed_rows
 from shelfstats.operators.sequence import continue_sequence
 from shelfstats.operators.snapshot import apply_changes
 from shelfstats.sources import files, schemas, tables
@@ -139,17 +140,17 @@ def forward_log(store: Store, landing: str) -> None:
     """Deliver the log rows that a landing folder has not had yet, for the streams that follow the log.
 
     Each delivery is named after the store version that it reaches, so the folder itself is the record.
-    A stream cannot take rows back. Once some that the folder has had are withdrawn, it is refused any more, since
-    those would repeat the withdrawn sales.
+    Rows that it has had and that were withdrawn since are taken back in the same delivery (see ``corrections``).
     """
     names = (name for name in files.children(store.spark, landing) if name.startswith(_FORWARDED))
     forwarded = max((int(name.removeprefix(_FORWARDED)) for name in names), default=0)
-    added = store.read_added(tables.LOG, forwarded).select(*schemas.PRODUCT_CHANGES.names)
+    due = store.read_added(tables.LOG, forwarded).select(*schemas.PRODUCT_CHANGES.names)
     # After a compaction, a new write can also hold rows that were forwarded before.
     if forwarded and (last_forwarded := last_logged_seq(Store(store.spark, store.root, forwarded))) is not None:
-        added = added.where(F.col("seq") > last_forwarded)
         was_forwarded = F.col("seq") <= last_forwarded
-        if store.has(WITHDRAWN) and not store.read_added(WITHDRAWN, forwarded).where(was_forwarded).isEmpty():
-            raise ValueError(f"Rows in {landing} were withdrawn; restart its streams with a new landing folder")
-    if not added.isEmpty():
-        land(added, landing, name=f"{_FORWARDED}{store.version}")
+        due = due.where(~was_forwarded)
+        if store.has(WITHDRAWN):
+            taken_back = store.read_added(WITHDRAWN, forwarded).where(was_forwarded).select(*due.columns)
+            due = feed_rows(due, taken_back, tables.scan_changes(store), store.read(WITHDRAWN).where(was_forwarded))
+    if not due.isEmpty():
+        land(due, landing, name=f"{_FORWARDED}{store.version}")

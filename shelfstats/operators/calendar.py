@@ -147,6 +147,11 @@ def logged_dates(changes: DataFrame) -> DataFrame:
     return changes.select("date").distinct()
 
 
+def list_dates(rows: DataFrame) -> list[datetime.date]:
+    """The dates that the rows have, for a filter that reaches the scan of another table."""
+    return rows.agg(F.collect_set("date")).first()[0]
+
+
 def list_weeks(rows: DataFrame, date: str = "date") -> list[datetime.date]:
     """The Mondays of the weeks that the rows are dated in, for picking a table's partitions."""
     return rows.agg(F.collect_set(week_start(F.col(date)))).first()[0]

@@ -4,17 +4,20 @@ The table lands in several deliveries. For each one the stream is started afresh
 its checkpoint alone, and stops when it has caught up, as it would under a scheduler.
 """
 
+import datetime
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfstats.jobs.log_upkeep import undo_since
+from shelfstats.jobs.tracking import forward_log
 from shelfstats.operators.listings import LISTING_KEY
 from shelfstats.plans import common_sql as sql
 from shelfstats.plans.common import empty_store, store_over
 from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL
-from shelfstats.plans.tracking import DETECT_CHANGES_SQL, INGEST_RUNS_SQL
+from shelfstats.plans.tracking import DETECT_CHANGES_SQL, FIRST_BAD_DAY, INGEST_RUNS_SQL
 from shelfstats.sources import schemas, tables
 from shelfstats.sources.folder import read_table
 from shelfstats.sources.landing import land
@@ -110,10 +113,35 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.read_board(output)
 
 
-STREAM_TOP_PRODUCTS_SQL = f"""WITH {sql.FACTS}
+def _board_sql(condition: str) -> str:
+    return f"""WITH {sql.FACTS}
 SELECT category, (row_number() OVER (PARTITION BY category ORDER BY sum(units) DESC, itemid))::INT AS sales_rank,
        itemid, sum(units)::BIGINT AS sales
-FROM facts WHERE category IS NOT NULL GROUP BY category, itemid QUALIFY sales_rank <= 5"""
+FROM facts WHERE category IS NOT NULL AND {condition} GROUP BY category, itemid QUALIFY sales_rank <= 5"""
+
+
+STREAM_TOP_PRODUCTS_SQL = _board_sql("true")
+
+
+def stream_undone_sales(spark: SparkSession, data_dir: str, first_bad_day: datetime.date = FIRST_BAD_DAY) -> DataFrame:
+    """Let the live board of best sellers take back the sales of bad runs that it has already counted."""
+    store, output, feed = store_over(spark, data_dir), empty_store(spark), scratch_path(spark, "feed")
+    # An empty log is never forwarded, and should still give a board.
+    land(tables.scan_changes(store).limit(0), feed)
+
+    def catch_up() -> None:
+        forward_log(store, feed)
+        sales.start_best_sellers(store, output, feed).awaitTermination()
+
+    catch_up()
+    undo_since(store, first_bad_day)
+    catch_up()
+    return sales.read_board(output)
+
+
+STREAM_UNDONE_SALES_SQL = _board_sql(
+    f"coalesce(seq < (SELECT min(seq) FROM product_changes WHERE date >= '{FIRST_BAD_DAY}'), true)"
+)
 
 
 def stream_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

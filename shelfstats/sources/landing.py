@@ -75,14 +75,14 @@ def _responses(reader: DataFrameReader | DataStreamReader, landing: str | list[s
     ).drop(_BROKEN_LINE)
 
 
-def scan_table(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
-    """Landed Parquet files, read with the declared schema of table ``name``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(*paths, recursiveFileLookup=True)
+def scan_table(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Landed Parquet files, read with a declared schema."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that land, read with the declared schema of table ``name``."""
-    return _stream_reader(spark).schema(schemas.TABLES[name]).parquet(landing, recursiveFileLookup=True)
+def stream_table(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """A stream of the Parquet files that land, read with a declared schema."""
+    return _stream_reader(spark).schema(schema).parquet(landing, recursiveFileLookup=True)
 
 
 def land(rows: DataFrame, landing: str, file_format: str = "parquet", name: str | None = None) -> None:

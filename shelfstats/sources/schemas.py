@@ -72,6 +72,9 @@ CHANGE = _schema(
 
 PRODUCT_CHANGES = _schema(_schema(seq=_LONG), CHANGE)
 
+# The log as streams follow it; see operators.corrections. Files of plain log rows will do as well.
+LOG_FEED = _schema(PRODUCT_CHANGES, withdrawn=_FLAG, opens_day=_FLAG)
+
 # Where on which page a listing stood. In this order, the columns also order the listings.
 PAGE_POSITION = _schema(batch_id=_LONG, term_pos=_LONG, page=_INT, pos=_INT)
 

@@ -12,16 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstats.functions.aggregates import from_last_row
 from shelfstats.jobs.tracking import rows_after_mark
 from shelfstats.operators.changes import detect_changes
+from shelfstats.operators.corrections import Correction, takes_back
 from shelfstats.operators.pricing import lowest_prices, price_low_alerts
 from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources import schemas, tables
-from shelfstats.sources.layers import read_items, write_items
+from shelfstats.sources.layers import read_items, replace_groups, write_items
 from shelfstats.sources.store import Commit, Store
 from shelfstats.streaming.sink import fold_files_into
 
 CHANGES = "observed_changes"
 LATEST_LISTINGS = "latest_listings"
 PRICE_ALERTS = "price_low_alerts"
+WITHDRAWN_ALERTS = "withdrawn_alerts"
 
 _STATES = "item_states"
 _LOWS = "item_lows"
@@ -45,7 +47,7 @@ def start_changes(store: Store, output: Store, landing: str, interval: str | Non
             write_items(commit, _STATES, changed.agg(*from_last_row("seq", *state)))
             commit.mark(f"{CHANGES}_seq", last_seq)
 
-    return fold_files_into(output, CHANGES, landing, "observations", fold, interval)
+    return fold_files_into(output, CHANGES, landing, schemas.OBSERVATIONS, fold, interval)
 
 
 def start_latest_listings(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
@@ -63,7 +65,7 @@ def start_latest_listings(output: Store, landing: str, interval: str | None = No
         merged = rows.groupBy("itemid").agg(F.min("first_seen").alias("first_seen"), *latest)
         write_items(commit, LATEST_LISTINGS, merged)
 
-    return fold_files_into(output, LATEST_LISTINGS, landing, "observations", fold, interval)
+    return fold_files_into(output, LATEST_LISTINGS, landing, schemas.OBSERVATIONS, fold, interval)
 
 
 def read_latest_listings(output: Store) -> DataFrame | None:
@@ -71,12 +73,34 @@ def read_latest_listings(output: Store) -> DataFrame | None:
     return read_items(output, LATEST_LISTINGS)
 
 
-def start_price_alerts(output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Append an alert for each landing log row whose price is the lowest yet for its item."""
+def start_price_alerts(
+    output: Store, landing: str, interval: str | None = None, store: Store | None = None
+) -> StreamingQuery:
+    """Append an alert for each landing log row whose price is the lowest yet for its item.
+
+    The alerts of withdrawn rows move to ``withdrawn_alerts``, and their items get back the lows that they had before.
+    Those are read from the log of ``store``, which is needed for nothing else.
+    """
 
     def fold(commit: Commit, changes: DataFrame) -> None:
+        if takes_back(changes):
+            if store is None:
+                raise ValueError("Log rows were withdrawn; name the store that they came from")
+            correction = Correction.of(changes, tables.scan_changes(store.latest()))
+            _withdraw_alerts(commit, correction.first_seq)
+            replace_groups(commit, _LOWS, correction.items, lowest_prices(correction.earlier_of_items()))
+            changes = correction.added
         lows = read_items(commit, _LOWS, among=changes)
         commit.append(PRICE_ALERTS, price_low_alerts(changes, lows))
         write_items(commit, _LOWS, lowest_prices(changes, lows))
 
-    return fold_files_into(output, PRICE_ALERTS, landing, tables.LOG, fold, interval)
+    return fold_files_into(output, PRICE_ALERTS, landing, schemas.LOG_FEED, fold, interval)
+
+
+def _withdraw_alerts(commit: Commit, first_seq: int) -> None:
+    is_void = F.col("seq") >= first_seq
+    if commit.has(PRICE_ALERTS) and (writes := commit.writes_with(PRICE_ALERTS, is_void)):
+        alerts = commit.read_writes(PRICE_ALERTS, writes)
+        commit.drop_writes(PRICE_ALERTS, writes)
+        commit.append(PRICE_ALERTS, alerts.where(~is_void))
+        commit.append(WITHDRAWN_ALERTS, alerts.where(is_void))

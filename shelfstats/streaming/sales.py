@@ -3,6 +3,9 @@
 ``seq`` must ascend from one delivery to the next; dates may be late by any amount. Each micro-batch
 takes its categories from the latest snapshot in ``store``, and publishes to ``output``. The board and
 the forecasts are updated from the items that a delivery brings or that changed their category.
+
+A delivery may also take rows back (see ``corrections``). Where a stream's own state cannot tell what then stands, it
+reads those dates or items from the log in ``store``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfstats.functions.aggregates import from_first_row
 from shelfstats.operators import forecast, runs
-from shelfstats.operators.calendar import Calendar, list_weeks
+from shelfstats.operators.calendar import Calendar, list_dates, list_weeks
+from shelfstats.operators.corrections import Correction, is_withdrawn, takes_back
 from shelfstats.operators.rankings import merge_board
-from shelfstats.operators.sales import as_facts
+from shelfstats.operators.sales import as_facts, item_facts
 from shelfstats.operators.series import logged_counters
-from shelfstats.sources import tables
+from shelfstats.sources import schemas, tables
 from shelfstats.sources.landing import stream_table
 from shelfstats.sources.layers import read_items, replace_groups, write_items
 from shelfstats.sources.scratch import materialize
@@ -24,6 +28,7 @@ from shelfstats.streaming.categories import categories_of, follow_categories, ha
 from shelfstats.streaming.sink import (
     add_to_daily_totals,
     add_to_item_totals,
+    clear_daily_totals,
     first_arrivals,
     fold_files_into,
     fold_into,
@@ -41,19 +46,32 @@ _CATEGORY_STEPS = "category_steps"
 _FORECAST_DIRECTORY = "category_forecasts_directory"
 
 
-def stream_facts(changes: DataFrame) -> DataFrame:
-    """The facts of a streamed log, each once. Spark's state store remembers the decided item-days."""
-    first_change = from_first_row("seq", "itemsoldcntshow", "previous_sold", "price")
-    return as_facts(first_arrivals(changes, ["itemid", "date"], *first_change))
+def stream_facts(feed: DataFrame) -> DataFrame:
+    """The facts of a streamed log, each once, and once more as ``withdrawn`` if it is taken back.
+
+    Spark's state store remembers the decided item-days. A row that the feed itself names as a first change is a key of
+    its own there, since its item-day may have been decided before.
+    """
+    opens_day = F.col("opens_day")
+    keys = {"named_seq": F.when(opens_day, F.col("seq")), "withdrawn": is_withdrawn()}
+    candidates = feed.where(opens_day | opens_day.isNull()).withColumns(keys)
+    first_change = from_first_row("seq", "seq", "itemsoldcntshow", "previous_sold", "price")
+    return as_facts(first_arrivals(candidates, ["itemid", "date", *keys], *first_change))
 
 
 def start_daily_sales(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
     """Keep running totals per date and category; read them with :func:`read_daily_sales`.
 
-    A sale stays with the category that its item had when it was delivered.
+    A sale stays with the category that its item had when it was delivered. A date that loses a sale is totalled anew
+    from the log, under the categories of that time, as nothing tells which one the sale had gone to.
     """
 
     def fold(commit: Commit, facts: DataFrame) -> None:
+        if dates := list_dates(facts.where(is_withdrawn())):
+            correction = Correction.of(facts, tables.scan_changes(store.latest()))
+            clear_daily_totals(commit, DAILY_SALES, "date", dates)
+            standing = correction.earlier.where(F.col("date").isin(dates)).drop("previous_price")
+            facts = materialize(correction.continued(item_facts(standing)))
         filed = follow_categories(commit, _DAILY_DIRECTORY, store.latest(), facts).dropna(subset="category")
         amounts = facts.join(filed, "itemid").select(
             "date",
@@ -66,7 +84,7 @@ def start_daily_sales(store: Store, output: Store, landing: str, interval: str |
         )
         add_to_daily_totals(commit, DAILY_SALES, amounts, "date", "category", list_weeks(facts))
 
-    facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
+    facts = stream_facts(stream_table(store.spark, landing, schemas.LOG_FEED))
     return fold_into(output, DAILY_SALES, facts, fold, interval)
 
 
@@ -81,23 +99,28 @@ def start_best_sellers(
 ) -> StreamingQuery:
     """Keep a board of each category's ``k`` best-selling items; read it with :func:`read_board`.
 
-    All items keep their totals. A delivery's items compete with the old board of their categories. A category is
-    ranked anew only if an item on its board has moved to another, or if ``k`` is not what it was.
+    All items keep their totals, from which withdrawn sales are subtracted. A delivery's items compete with the old
+    board of their categories. A category is ranked anew only if an item on its board has lost a sale or moved to
+    another, or if ``k`` is not what it was.
     """
 
     def fold(commit: Commit, facts: DataFrame) -> None:
-        add_to_item_totals(commit, _ITEM_SALES, facts.select("itemid", F.col("diff_sales").alias("sales")))
+        sign = F.when(is_withdrawn(), -1).otherwise(1)
+        amounts = facts.select("itemid", (sign * F.col("diff_sales")).alias("sales"), sign.alias("n_facts"))
+        add_to_item_totals(commit, _ITEM_SALES, amounts)
         filed = follow_categories(commit, _BOARD_DIRECTORY, store.latest(), facts)
         categories, contenders = categories_of(filed), filed.select("category", "itemid")
         board = read_items(commit, BOARD, among=categories)
-        if (reopened := _to_rank_anew(commit, board, filed, k)) is not None:
+        falling = filed.where(has_moved()).select("itemid").union(facts.where(is_withdrawn()).select("itemid"))
+        if (reopened := _to_rank_anew(commit, board, falling, k)) is not None:
             categories = categories.union(reopened).distinct()
             contenders = materialize(contenders.unionByName(items_of(commit, _BOARD_DIRECTORY, reopened)).distinct())
         contenders = contenders.join(read_items(commit, _ITEM_SALES, among=contenders), "itemid")
+        contenders = contenders.withColumn("category", F.when(F.col("n_facts") > 0, F.col("category")))
         replace_groups(commit, BOARD, categories, merge_board(board, contenders, k))
         commit.mark(f"{BOARD}_size", k)
 
-    facts = stream_facts(stream_table(store.spark, landing, tables.LOG))
+    facts = stream_facts(stream_table(store.spark, landing, schemas.LOG_FEED))
     return fold_into(output, BOARD, facts, fold, interval)
 
 
@@ -106,13 +129,13 @@ def read_board(output: Store) -> DataFrame | None:
     return read_items(output, BOARD)
 
 
-def _to_rank_anew(commit: Commit, board: DataFrame | None, filed: DataFrame, k: int) -> DataFrame | None:
+def _to_rank_anew(commit: Commit, board: DataFrame | None, falling: DataFrame, k: int) -> DataFrame | None:
     """The categories on whose board a place may have come free, if there are any."""
     if board is None:
         return None
     if commit.marks[f"{BOARD}_size"] != k:
         return read_items(commit, BOARD).select("category").distinct()
-    vacated = board.join(filed.where(has_moved()), "itemid", "left_semi").select("category").distinct()
+    vacated = board.join(falling, "itemid", "left_semi").select("category").distinct()
     return None if vacated.isEmpty() else vacated
 
 
@@ -130,26 +153,26 @@ def start_forecasts(
     the one that carries into them, and ``window`` cannot grow across restarts. A category's state is the sum of its
     items' steps (see ``runs``). A delivery retracts the old steps of its own items and adds their new ones. The sums
     stay right as days pass, so no other item is ever read.
+
+    In a correction, the items' new steps come from their rows in the log. If it also moves the log's last date back,
+    the window reaches days that no item has kept, and the state is built again from the whole log.
     """
 
     def fold(commit: Commit, changes: DataFrame) -> None:
         days, *sizes = output.mark(f"{FORECASTS}_published", (None, window, horizon))
         if window > sizes[0]:
             raise ValueError(f"The state was kept for a window of {sizes[0]} days")
-        calendar = Calendar.of(changes).union(Calendar.parse(days))
+        before, update = Calendar.parse(days), _correct_steps if takes_back(changes) else _extend_steps
+        calendar, stale = update(commit, store.latest(), changes, before, window)
         recent = calendar.tail(window + 1)
-        filed = follow_categories(commit, _FORECAST_DIRECTORY, store.latest(), changes)
-        _update_category_steps(commit, changes, filed, floor=F.date_sub(calendar.last, window))
-
-        stale = categories_of(filed)
-        if (recent, [window, horizon]) != (Calendar.parse(days).tail(window + 1), sizes):
+        if (recent, [window, horizon]) != (before.tail(window + 1), sizes):
             stale = stale.union(read_items(commit, _CATEGORY_STEPS).select("category")).distinct()
         daily = runs.series_of_steps(read_items(commit, _CATEGORY_STEPS, among=stale), "category", recent)
         _, forecasts = forecast.category_forecast(forecast.as_series(daily, ["itemsoldcntshow"]), window, horizon)
         replace_groups(commit, FORECASTS, stale, forecasts.drop("measure"))
         commit.mark(f"{FORECASTS}_published", (calendar.as_text(), window, horizon))
 
-    return fold_files_into(output, FORECASTS, landing, tables.LOG, fold, interval)
+    return fold_files_into(output, FORECASTS, landing, schemas.LOG_FEED, fold, interval)
 
 
 def read_forecasts(output: Store) -> DataFrame | None:
@@ -157,18 +180,47 @@ def read_forecasts(output: Store) -> DataFrame | None:
     return read_items(output, FORECASTS)
 
 
-def _update_category_steps(commit: Commit, changes: DataFrame, filed: DataFrame, floor: Column) -> None:
-    """Merge the changes into their items' days, and exchange the ``filed`` items' part in the categories' sums."""
+def _extend_steps(
+    commit: Commit, store: Store, changes: DataFrame, before: Calendar, window: int
+) -> tuple[Calendar, DataFrame]:
+    """Merge log rows into their items' days. Gives the log's calendar, and the categories whose sums have changed."""
+    calendar = Calendar.of(changes).union(before)
+    filed, floor = follow_categories(commit, _FORECAST_DIRECTORY, store, changes), F.date_sub(calendar.last, window)
+    old_days = read_items(commit, _RECENT_COUNTERS, among=filed)
+    logged = logged_counters(changes, read_items(commit, _RECENT_COUNTERS, among=changes))
+    write_items(commit, _RECENT_COUNTERS, runs.days_since(logged, floor))
+    return calendar, _exchange_steps(commit, filed, old_days, floor)
+
+
+def _correct_steps(
+    commit: Commit, store: Store, delivered: DataFrame, before: Calendar, window: int
+) -> tuple[Calendar, DataFrame]:
+    """Like :func:`_extend_steps`, for deliveries that take rows back."""
+    correction = Correction.of(delivered, tables.scan_changes(store))
+    log = correction.continued(correction.earlier)
+    calendar = Calendar.of(log)
+    if calendar.last_day != calendar.union(before).last_day:
+        for name in (_RECENT_COUNTERS, _CATEGORY_STEPS, FORECASTS):
+            commit.drop_partitions(name, lambda _: True)
+        return _extend_steps(commit, store, log, calendar, window)
+    items, floor = correction.items, F.date_sub(calendar.last, window)
+    filed = follow_categories(commit, _FORECAST_DIRECTORY, store, items)
+    old_days = read_items(commit, _RECENT_COUNTERS, among=filed)
+    logged = logged_counters(correction.continued(correction.earlier_of_items()))
+    replace_groups(commit, _RECENT_COUNTERS, items, runs.days_since(logged, floor))
+    return calendar, _exchange_steps(commit, filed, old_days, floor)
+
+
+def _exchange_steps(commit: Commit, filed: DataFrame, old_days: DataFrame | None, floor: Column) -> DataFrame:
+    """Exchange the ``filed`` items' part in the categories' sums for that of their stored days; give the categories."""
 
     def part_of(days: DataFrame, category: str) -> DataFrame:
         items = filed.select("itemid", F.col(category).alias("category")).dropna()
         return runs.counter_steps(days, floor).join(items, "itemid").drop("itemid")
 
-    old_days, categories = read_items(commit, _RECENT_COUNTERS, among=filed), categories_of(filed)
-    logged = logged_counters(changes, read_items(commit, _RECENT_COUNTERS, among=changes))
-    write_items(commit, _RECENT_COUNTERS, runs.days_since(logged, floor))
-    steps = part_of(read_items(commit, _RECENT_COUNTERS, among=filed), "category")
+    steps, categories = part_of(read_items(commit, _RECENT_COUNTERS, among=filed), "category"), categories_of(filed)
     if old_days is not None:
         old_sums = read_items(commit, _CATEGORY_STEPS, among=categories)
         steps = steps.unionByName(runs.retracted(part_of(old_days, "old_category"))).unionByName(old_sums)
     replace_groups(commit, _CATEGORY_STEPS, categories, runs.sum_steps(steps, "category", floor))
+    return categories

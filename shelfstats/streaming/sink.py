@@ -1,10 +1,12 @@
 """Folding a stream into a store, each micro-batch exactly once."""
 
+import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfstats.functions.dates import week_start
 from shelfstats.sources.landing import paths_of, scan_table, stream_landed_files
@@ -43,12 +45,12 @@ def fold_into(store: Store, name: str, stream: DataFrame, fold: Fold, interval:
 
 
 def fold_files_into(
-    store: Store, name: str, landing: str, table: str, fold: Fold, interval: str | None
+    store: Store, name: str, landing: str, schema: StructType, fold: Fold, interval: str | None
 ) -> StreamingQuery:
     """Call ``fold`` with a commit and the rows of each micro-batch of landed files, which it reads where they lie."""
 
     def handle(landed: DataFrame, number: int) -> None:
-        _fold_once(store, name, number, fold, scan_table(store.spark, paths_of(landed), table))
+        _fold_once(store, name, number, fold, scan_table(store.spark, paths_of(landed), schema))
 
     return for_each_batch(stream_landed_files(store.spark, landing), store, name, handle, interval)
 
@@ -85,6 +87,15 @@ def add_to_daily_totals(commit: Commit, table: str, rows: DataFrame, date: str,
     commit.replace_partitions(table, _sums(dated, stored, ["week_start", date, key]), ["week_start"])
 
 
+def clear_daily_totals(commit: Commit, table: str, date: str, days: list[datetime.date]) -> None:
+    """Take some days out of a table of :func:`add_to_daily_totals`, rewriting only their weeks."""
+    mondays = [{"week_start": str(day - datetime.timedelta(day.weekday()))} for day in days]
+    if commit.has(table):
+        other_days = commit.read_partitions(table, mondays.__contains__).where(~F.col(date).isin(days))
+        commit.drop_partitions(table, mondays.__contains__)
+        commit.append(table, other_days, ["week_start"])
+
+
 def _sums(rows: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
     return (rows if stored is None else rows.unionByName(stored)).groupBy(*keys).agg(*sums)

@@ -87,8 +87,9 @@ def test_a_replay_that_cannot_be_exact_publishes_nothing(spark, tmp_path, monkey
 
     assert replay_late_pages(store, first_run=2, responses=prompt) == 1
     assert values(tables.scan_changes(store), "seq itemid itemsoldcntshow") == [(1, 1, 2), (3, 1, 8), (4, 2, 1)]
-    with pytest.raises(ValueError, match="new landing folder"):
-        tracking.forward_log(store, feed)
+    tracking.forward_log(store, feed)
+    forwarded = spark.read.parquet(f"{feed}/*-{store.version}")
+    assert values(forwarded, "seq withdrawn") == [(2, True), (3, False), (4, False)]
 
     tracking.track_observations(store, table(spark, "observations", "itemid itemsoldcntshow", [(1, 20)]))
     assert_refused("added 1 log rows and withdrawn 0", prompt.union(late))

@@ -5,6 +5,7 @@ Texts are compared as words: runs of digits, ASCII letters and characters beyond
 read the documents search them for all patterns at once (see ``wu_manber``).
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.payload import PAYLOAD, unwrap, wrapped
-from shelfstats.llm.tasks import binaries, bounds_of, flat_bytes, ranges, text_function
+from shelfstats.llm.tasks import CHUNK_BYTES, binaries, blocks_of, bounds_of, flat_bytes, ranges, text_function
 from shelfstats.llm.wu_manber import PatternSet
 from shelfstats.operators.skew import lookup, scan, total
 from shelfstats.sources.scratch import materialize
@@ -30,11 +31,16 @@ _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"n_words long, spans {_SPANS}, item_ids array<string>"
 _WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xFF]")
 _UNKNOWN_WORD = -1
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add to each row of ``doc_id`` and ``text`` what it shares with a benchmark of ``item_id`` and ``text``.
 
@@ -44,17 +50,17 @@ def find_contamination(
 
     A null text has no words, repeated documents stay repeated, and ``doc_id`` may be null. Items that share an id
     count as one. An item without an id hits words but is not listed. An empty benchmark hits nothing.
-    A task needs about 20 bytes for each byte of its longest text.
+    Beside the texts themselves, a task needs about 30 times ``block_bytes``; longer texts are searched in blocks.
 
     A benchmark of up to ``shard_bytes`` is sent to the tasks, and no document is shuffled. A larger one is cut into
     shards of that size plus one item. Each shard takes a pass over the documents, and the findings are joined.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
+    if min(window, block_bytes) < 1:
+        raise ValueError(f"window and block_bytes must be at least 1, not {window} and {block_bytes}")
 
     def search(shard: DataFrame) -> Column:
-        matcher = _Matcher.of(shard.toArrow(), window)
-        return text_function(docs.sparkSession, matcher.findings, _FINDINGS)("text").alias("found")
+        matcher = _Matcher.of(shard.toArrow(), window, block_bytes)
+        return text_function(docs.sparkSession, matcher.findings, _FINDINGS, block_bytes)("text").alias("found")
 
     docs, (first_shard, *other_shards) = spread_if_small(docs), _shards(benchmark, shard_bytes)
     if not other_shards:
@@ -137,25 +143,10 @@ class _Split:
     def words(self) -> pa.Array:
         return binaries(self.spaced[self.spaced != 0], bounds_of(self.ends - self.starts))
 
-    def text_of(self, words: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, words, "right") - 1
-
-    def spans(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """For each text, the longest runs of words that the ranges ``firsts:ends`` cover."""
-        order = np.argsort(firsts)
-        firsts, ends, texts = firsts[order], np.maximum.accumulate(ends[order]), self.text_of(firsts[order])
-        opens = np.ones(len(firsts), bool)
-        opens[1:] = (firsts[1:] > ends[:-1]) | (texts[1:] != texts[:-1])
-        firsts, ends, texts = firsts[opens], ends[np.roll(opens, -1)], texts[opens]
-
-        places = np.stack([self.text_starts[texts], self.starts[firsts], self.ends[ends - 1]])
-        origin, start, end = places - np.searchsorted(np.flatnonzero(self.spaced & 0xC0 == 0x80), places)
-        fields = [firsts - self.bounds[texts], ends - self.bounds[texts], start - origin, end - origin]
-        return self.by_text(texts, pa.StructArray.from_arrays(fields, _SPAN_FIELDS))
-
-    def by_text(self, texts: np.ndarray, values: pa.Array) -> pa.Array:
-        """A list for each text, from values in the order of their ``texts``."""
-        return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(self.bounds))), values)
+    def code_points(self, places: np.ndarray, texts: np.ndarray | int = 0) -> np.ndarray:
+        """How many code points of their ``texts`` lie before the places."""
+        continued, origins = np.flatnonzero(self.spaced & 0xC0 == 0x80), self.text_starts[texts]
+        return places - origins - (np.searchsorted(continued, places) - np.searchsorted(continued, origins))
 
 
 @dataclass(frozen=True)
@@ -185,9 +176,10 @@ class _Matcher:
     vocabulary: pa.Array
     item_ids: pa.Array
     by_length: list[_Windows]
+    block_bytes: int
 
     @classmethod
-    def of(cls, items: pa.Table, window: int) -> "_Matcher":
+    def of(cls, items: pa.Table, window: int, block_bytes: int) -> "_Matcher":
         ids, split = items["item_id"].combine_chunks(), _Split.of(items["text"].combine_chunks())
         item_ids, words = ids.unique().sort(), split.words().dictionary_encode()
         numbers, n_words = pc.index_in(ids, item_ids).to_numpy(), np.diff(split.bounds)
@@ -196,25 +188,74 @@ class _Matcher:
             n_windows = np.where(lengths == length, n_words - length + 1, 0)
             starts, owners = ranges(split.bounds[:-1], n_windows), np.repeat(numbers, n_windows)
             by_length.append(_Windows.of(words.indices.to_numpy(), starts, length, owners))
-        return cls(words.dictionary, item_ids, by_length)
+        return cls(words.dictionary, item_ids, by_length, block_bytes)
 
     def findings(self, texts: pa.Array) -> pa.Array:
+        """A row for each of some texts that fit a block together, or for a single longer one."""
+        if len(flat_bytes(texts)[0]) > self.block_bytes:
+            return self._findings_in_blocks(blocks_of(texts, _BETWEEN_WORDS, self.block_bytes))
         split = _Split.of(texts)
-        symbols = pc.index_in(split.words(), self.vocabulary).fill_null(_UNKNOWN_WORD).to_numpy()
-        covered, listed = [np.zeros((2, 0), int)], [np.zeros((2, 0), int)]
+        (owners, firsts, ends), listed = self._search(self._symbols(split), split.bounds)
+        places = split.code_points(np.stack([split.starts[firsts], split.ends[ends - 1]]), owners)
+        spans = np.vstack([firsts - split.bounds[owners], ends - split.bounds[owners], places])
+        return self._rows(np.diff(split.bounds), owners, spans, listed)
+
+    def _findings_in_blocks(self, blocks: list[pa.Array]) -> pa.Array:
+        """Each block is searched behind the last words before it, so a pattern is found across any number of seams."""
+        n_carried = max((windows.patterns.length - 1 for windows in self.by_length), default=0)
+        words, listed, parts, n_words, n_points = np.zeros((3, 0), int), np.zeros((2, 0), int), [], 0, 0
+        for split in map(_Split.of, blocks):
+            own = np.vstack([self._symbols(split), n_points + split.code_points(np.stack([split.starts, split.ends]))])
+            symbols, starts, stops = words = np.hstack([words[:, max(words.shape[1] - n_carried, 0) :], own])
+            n_words, n_points = n_words + own.shape[1], n_points + split.code_points(len(split.spaced) - 1)
+            (_, firsts, ends), found = self._search(symbols, np.array([0, len(symbols)]))
+            first_word = n_words - len(symbols)
+            parts.append(np.stack([first_word + firsts, first_word + ends, starts[firsts], stops[ends - 1]]))
+            listed = np.stack(_distinct_pairs(*np.hstack([listed, found])))
+        firsts, ends, starts, stops = np.hstack(parts)
+        owners = np.zeros(len(firsts), int)
+        opening, closing = _runs(firsts, ends, owners)
+        spans = np.stack([firsts[opening], ends[closing], starts[opening], stops[closing]])
+        return self._rows(np.array([n_words]), owners[opening], spans, listed)
+
+    def _symbols(self, split: _Split) -> np.ndarray:
+        return pc.index_in(split.words(), self.vocabulary).fill_null(_UNKNOWN_WORD).to_numpy()
+
+    def _search(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text, first and end word of each run of hit words, and the sorted pairs of a text and an item."""
+        covered, listed = [np.zeros((3, 0), int)], [np.zeros((2, 0), int)]
         for windows in self.by_length:
             firsts, rows = windows.patterns.search(symbols)
-            ends, owners = firsts + windows.patterns.length, split.text_of(firsts)
-            in_one_text = ends <= split.bounds[owners + 1]
-            covered.append(np.stack([firsts, ends])[:, in_one_text])
+            ends, owners = firsts + windows.patterns.length, np.searchsorted(bounds, firsts, "right") - 1
+            in_one_text = ends <= bounds[owners + 1]
+            covered.append(np.stack([owners, firsts, ends])[:, in_one_text])
             listed.extend(_items_by_text(windows, owners[in_one_text], rows[in_one_text]))
-        owners, items = _distinct_pairs(*np.hstack(listed))
-        named = items < len(self.item_ids) - self.item_ids.null_count
-        item_ids = split.by_text(owners[named], self.item_ids.take(items[named]))
-        fields = {"n_words": np.diff(split.bounds), "spans": split.spans(*np.hstack(covered)), "item_ids": item_ids}
+        owners, firsts, ends = np.hstack(covered)
+        opening, closing = _runs(firsts, ends, owners)
+        runs = np.stack([owners[opening], firsts[opening], ends[closing]])
+        return runs, np.stack(_distinct_pairs(*np.hstack(listed)))
+
+    def _rows(self, n_words: np.ndarray, owners: np.ndarray, spans: np.ndarray, listed: np.ndarray) -> pa.Array:
+        def by_text(texts: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(n_words) + 1)), values)
+
+        listing, items = listed[:, listed[1] < len(self.item_ids) - self.item_ids.null_count]
+        fields = {
+            "n_words": n_words,
+            "spans": by_text(owners, pa.StructArray.from_arrays(list(spans), _SPAN_FIELDS)),
+            "item_ids": by_text(listing, self.item_ids.take(items)),
+        }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _runs(firsts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ranges ``firsts:ends`` open, and which close, the longest runs that they cover within a text."""
+    opening, closing = np.argsort(firsts), np.argsort(ends)
+    opens = np.ones(len(firsts), bool)
+    opens[1:] = (firsts[opening[1:]] > ends[closing[:-1]]) | (texts[opening[1:]] != texts[opening[:-1]])
+    return opening[opens], closing[np.roll(opens, -1)]
+
+
 def _items_by_text(windows: _Windows, texts: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     """Pairs of a text and an item. Texts take turns, since a passage that many items share multiplies its pairs."""
     texts, rows = _distinct_pairs(texts, rows)

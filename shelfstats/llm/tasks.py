@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark's tasks, on pieces of bounded size."""
 
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -78,6 +79,15 @@ def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def blocks_of(text: pa.Array, seam: re.Pattern[bytes], block_bytes: int) -> list[pa.Array]:
+    """An array of one text as such arrays of its parts, not copied. Each ends at its first ``seam`` past the size."""
+    data, cuts = flat_bytes(text)[0], [0]
+    while found := seam.search(data.data, cuts[-1] + block_bytes):
+        cuts.append(found.start())
+    blocks = binaries(data, np.array([*cuts, len(data)]))
+    return [blocks.slice(number, 1) for number in range(len(blocks))]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

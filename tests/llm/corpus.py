@@ -1,7 +1,8 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,15 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING if name not in rows.columns))
 
 
+def with_peak_bytes(compute: Callable[[], pa.Array]) -> tuple[pa.Array, int]:
+    """A result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def least_linked(ids: list, is_linked) -> list:
     """For each position, the least non-null id that it reaches, by trying all pairs of positions."""
     groups = [{index} for index in range(len(ids))]

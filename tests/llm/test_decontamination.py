@@ -5,14 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfstats.llm import queries, wu_manber
-from shelfstats.llm.decontamination import find_contamination, without_spans
+from shelfstats.llm.decontamination import _Matcher, find_contamination, without_spans
 from shelfstats.llm.wu_manber import PatternSet
-from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashes, with_peak_bytes
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
@@ -97,10 +100,38 @@ def test_a_window_needs_all_its_words_in_one_document(spark):
     assert [row.n_hit for row in sorted(found)] == [0, 0, 0, 10, 10, 0, 0, 1]
 
 
-def test_odd_rows_in_either_table(spark):
+def _matcher(texts: list[str], window: int, block_bytes: int) -> _Matcher:
+    return _Matcher.of(pa.table({"item_id": list(map(str, range(len(texts)))), "text": texts}), window, block_bytes)
+
+
+_PHRASES = st.lists(st.sampled_from(["a ", "a ", "B,", "é😀 ", "a", " -- "]), max_size=40).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(_PHRASES, min_size=1, max_size=4), _PHRASES, st.integers(1, 6), st.integers(1, 25))
+def test_a_text_in_blocks_of_any_size_equals_brute_force(items, filler, window, block_bytes):
+    text = f"{filler} {items[0]} z {filler}"
+    (row,) = _matcher(items, window, block_bytes).findings(pa.array([text])).to_pylist()
+    n_words, _, spans, item_ids = _brute_force(text, _windows(list(enumerate(items)), window))
+    assert (row["n_words"], row["item_ids"]) == (n_words, item_ids)
+    assert [tuple(span.values()) for span in row["spans"]] == spans
+
+
+def test_memory_follows_the_block_and_not_the_text():
+    passage = prose(random.Random(2), 5_000)
+    text = pa.array([f"{passage} é " * 250])
+    (blockwise, peak), (whole, _) = (
+        with_peak_bytes(lambda: _matcher([passage[:200]], 10, size).findings(text)) for size in (2**16, 2**30)
+    )
+    assert blockwise == whole and len(whole[0]["spans"]) == 250
+    assert peak < 40 * 2**16 < text.nbytes / 2
+
+
+@pytest.mark.parametrize("block_bytes", [2**20, 5_000], ids=["whole texts", "blocks"])
+def test_odd_rows_in_either_table(spark, block_bytes):
     rows = [*odd_rows(), (20, "la " * 50_000)]
-    _assert_as_brute_force(spark, rows, [*odd_rows(300), (30, "la " * 40)])
-    assert not any(row.n_hit for row in _assert_as_brute_force(spark, rows, []))
+    _assert_as_brute_force(spark, rows, [*odd_rows(300), (30, "la " * 40)], block_bytes=block_bytes)
+    assert not any(row.n_hit for row in _assert_as_brute_force(spark, rows, [], block_bytes=block_bytes))
     assert _assert_as_brute_force(spark, [], odd_rows(30)) == []
 
 

@@ -5,6 +5,7 @@ a unit is a word with the ASCII white space before it, or the white space that e
 drawn ranks into code points (see ``skip_list``), and Spark's own string functions rearrange the text.
 """
 
+import re
 from itertools import product
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm.payload import unwrap, wrapped
 from shelfstats.llm.skip_list import SkipList
-from shelfstats.llm.tasks import CHUNK_BYTES, chunks, flat_bytes, ship_library
+from shelfstats.llm.tasks import CHUNK_BYTES, blocks_of, chunks, flat_bytes, ship_library
 from shelfstats.sources.sizes import spread_if_small
 
 SEED = 42
@@ -24,6 +25,7 @@ FIM_PERCENT = 50
 SPM_PERCENT = 80
 
 _CUTS = ("n", "prefix_chars", "middle_chars")
+_BETWEEN_UNITS = re.compile(rb"(?<=\S)\s")
 
 
 class Sentinels(NamedTuple):
@@ -46,6 +48,7 @@ def fill_in_middle(
     spm_percent: int = SPM_PERCENT,
     seed: int = SEED,
     sentinels: Sentinels = Sentinels(),
+    block_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add to each row of ``doc_id`` and ``text`` its ``output`` for training, without a shuffle.
 
@@ -55,9 +58,15 @@ def fill_in_middle(
 
     All draws come from the SHA-256 of the seed and ``doc_id``, so repeated rows and repeated tasks agree. A null text
     is empty, and a null id draws like an empty one. Columns with the added names are replaced.
-    A task needs about 20 bytes for each byte of its longest text.
+    Beside the texts themselves, a task needs about 20 times ``block_bytes``; longer texts are indexed in blocks.
     """
+    if block_bytes < 1:
+        raise ValueError(f"block_bytes must be at least 1, not {block_bytes}")
     sentinels.require_unambiguous()
+
+    def locate(texts: pa.Array, one_draw: pa.Array, other_draw: pa.Array) -> pa.Array:
+        return _locate_cuts(texts, np.stack([one_draw.to_numpy(), other_draw.to_numpy()]), block_bytes)
+
     ship_library(docs.sparkSession)
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256).alias("digest")
     rows = spread_if_small(docs).select(wrapped(), digest, F.coalesce("text", F.lit("")).alias("text"))
@@ -68,7 +77,7 @@ def fill_in_middle(
     text, is_cut = F.col("text"), F.col("form") != "plain"
     stays = F.greatest(text == "", fim_draw % 100 >= fim_percent, *map(text.contains, sentinels))
     form = F.when(stays, "plain").when(spm_draw % 100 < spm_percent, "spm").otherwise("psm")
-    cuts = F.arrow_udf(_locate_cuts, ", ".join(f"{name} long" for name in _CUTS))(text, one_cut, other_cut)
+    cuts = F.arrow_udf(locate, ", ".join(f"{name} long" for name in _CUTS))(text, one_cut, other_cut)
     rows = rows.withColumns({"form": form, "cuts": cuts}).select("*", "cuts.n")
     rows = rows.withColumns({name: F.when(is_cut, F.col("cuts")[name]) for name in _CUTS[1:]})
     return unwrap(rows.withColumn("output", _rearranged(text, sentinels)), "n", "form", *_CUTS[1:], "output")
@@ -101,10 +110,14 @@ def _rearranged(text: Column, sentinels: Sentinels) -> Column:
     )
 
 
-def _locate_cuts(texts: pa.Array, one_draw: pa.Array, other_draw: pa.Array) -> pa.Array:
-    draws = np.stack([one_draw.to_numpy(), other_draw.to_numpy()])
-    pieces = chunks(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
-    return pa.concat_arrays([_cuts_of_chunk(texts[piece], draws[:, piece]) for piece in pieces])
+def _locate_cuts(texts: pa.Array, draws: np.ndarray, block_bytes: int) -> pa.Array:
+    sizes, found = pc.binary_length(texts).to_numpy(), []
+    for piece in chunks(sizes, block_bytes):
+        if sizes[piece.start] > block_bytes:
+            found.append(_cuts_of_blocks(blocks_of(texts[piece], _BETWEEN_UNITS, block_bytes), draws[:, piece.start]))
+        else:
+            found.append(_cuts_of_chunk(texts[piece], draws[:, piece]))
+    return pa.concat_arrays(found)
 
 
 def _cuts_of_chunk(texts: pa.Array, draws: np.ndarray) -> pa.Array:
@@ -116,6 +129,17 @@ def _cuts_of_chunk(texts: pa.Array, draws: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([n_units, *np.diff(points, axis=0)], _CUTS)
 
 
+def _cuts_of_blocks(blocks: list[pa.Array], draws: np.ndarray) -> pa.Array:
+    """The upper lanes of a long text link whole blocks. Lower ones are built only where a search comes down."""
+    n_units, n_points = np.array([(len(widths), widths.sum()) for widths, _ in map(_unit_widths, blocks)]).T
+    ranks = np.sort(draws % (n_units.sum() + 1))
+    nodes, passed, points = SkipList.of(n_points, units=n_units).descend(ranks)
+    for node in np.unique(nodes[passed < ranks]):
+        widths, inside = _unit_widths(blocks[node])[0], nodes == node
+        points[inside] += SkipList.of(widths).points_before((ranks - passed)[inside])
+    return pa.StructArray.from_arrays([n_units.sum(keepdims=True), points[:1], np.diff(points)], _CUTS)
+
+
 def _unit_widths(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points in each unit of the texts, and the bounds of each text's units."""
     data, edges = flat_bytes(texts)

@@ -40,16 +40,20 @@ class SkipList:
     lanes: list[Lane]
 
     @classmethod
-    def of(cls, widths: np.ndarray, seed: int = 0) -> "SkipList":
-        """The list of consecutive units that are ``widths`` code points wide."""
-        units = np.append(np.ones(len(widths), np.int32), np.int32(_TAIL_UNITS))
+    def of(cls, widths: np.ndarray, seed: int = 0, units: np.ndarray | int = 1) -> "SkipList":
+        """The list of consecutive nodes that are ``widths`` code points wide, and each stand for as many ``units``."""
+        units = np.append(np.full(len(widths), units, np.int32), np.int32(_TAIL_UNITS))
         lanes, random = [Lane(units, np.append(widths, 0))], np.random.default_rng(seed)
         while len(lanes[-1].units) > 2:
             lanes.append(lanes[-1].express(random))
         return cls(lanes)
 
     def points_before(self, ranks: np.ndarray) -> np.ndarray:
-        """The code points in the first ``rank`` units, for ranks from 0 to the number of units.
+        """The code points in the first ``rank`` units, for ranks from 0 to the number of units."""
+        return self.descend(ranks)[2]
+
+    def descend(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The last node that begins at or before each rank, and the units and code points before that node.
 
         All searches descend together. In each lane, a search takes links for as long as it does not pass its rank.
         """
@@ -62,4 +66,4 @@ class SkipList:
                 nodes[moving] += 1
             if lane.down is not None:
                 nodes = lane.down[nodes]
-        return points
+        return nodes, units, points

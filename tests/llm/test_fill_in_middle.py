@@ -5,16 +5,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfstats.llm import queries
-from shelfstats.llm.fill_in_middle import Sentinels, fill_in_middle, restore
+from shelfstats.llm.fill_in_middle import Sentinels, _locate_cuts, fill_in_middle, restore
 from shelfstats.llm.skip_list import SkipList
-from tests.llm.corpus import CLASHING, documents, odd_rows, with_clashes
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashes, with_peak_bytes
 
 _UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
 
@@ -47,12 +48,31 @@ def test_express_lanes_thin_out_and_each_spans_the_whole_text():
     assert {(lane.units[:-1].sum(), lane.points.sum()) for lane in lanes} == {(100_000, 300_000)}
 
 
-@pytest.mark.parametrize("rates", [(50, 80), (100, 50), (0, 80)])
-def test_odd_and_random_texts_equal_brute_force_and_are_restored(spark, rates):
+@settings(deadline=None)
+@given(st.text("aé😀 \t\v\x1c", max_size=40), st.integers(1, 12))
+def test_every_rank_is_reached_through_blocks_of_any_size(text, block_bytes):
+    units = _UNIT.findall(text)
+    ranks = np.arange(len(units) + 1)
+    found = _locate_cuts(pa.array([text] * len(ranks)), np.stack([ranks, ranks // 2]), block_bytes).to_pylist()
+    parts = [(len(units), units[: rank // 2], units[rank // 2 : rank]) for rank in ranks]
+    assert [tuple(cuts.values()) for cuts in found] == [(n, *(len("".join(part)) for part in two)) for n, *two in parts]
+
+
+def test_memory_follows_the_block_and_not_the_text():
+    text, draws = pa.array([f"{prose(random.Random(2), 5_000)} é " * 250]), np.array([[1_000_003], [70_001]])
+    blockwise, peak = with_peak_bytes(lambda: _locate_cuts(text, draws, 2**16))
+    assert blockwise == _locate_cuts(text, draws, 2**30)
+    assert peak < 20 * 2**16 < text.nbytes / 4
+
+
+@pytest.mark.parametrize(
+    ("rates", "block_bytes"), [((50, 80), 2**20), ((100, 50), 2**20), ((0, 80), 2**20), ((100, 50), 1_000)]
+)
+def test_odd_and_random_texts_equal_brute_force_and_are_restored(spark, rates, block_bytes):
     rng, pieces = random.Random(0), [*"ab é😀\0  \x1c\t\n\v\f\r<>", "<P", "S>", "  ", "<M"]
     rows = [(number * 7**20 // 99, "".join(rng.choices(pieces, k=rng.randrange(30)))) for number in range(-300, 300)]
     rows += [*odd_rows(250_000), *((number, f"holds {mark} itself") for mark in Sentinels() for number in range(4))]
-    examples = fill_in_middle(documents(spark, rows), *rates)
+    examples = fill_in_middle(documents(spark, rows), *rates, block_bytes=block_bytes)
     found = examples.select("*", restore(F.col("output"), F.col("form"))).collect()
     assert sorted(repr(row[:2]) for row in found) == sorted(map(repr, rows))
     for row in found:

@@ -17,13 +17,19 @@ from shelfstats.operators import forecast, periods, rankings, sales
 from shelfstats.operators.calendar import Gaps
 from shelfstats.operators.runs import item_runs
 from shelfstats.operators.series import item_series
-from shelfstats.operators.skew import lookup
+from shelfstats.operators.skew import Slices, lookup
 from shelfstats.operators.snapshot import first_row_per_item
-from shelfstats.operators.watchlist import flag_tracked_items, keep_tracked
+from shelfstats.operators.watchlist import flag_tracked_items, keep_tracked, reported_categories
 from shelfstats.sources import tables
 from shelfstats.sources.scratch import materialize
+from shelfstats.sources.sizes import estimated_bytes
 from shelfstats.sources.store import Commit, Store
 
+# From a log of this size on, the tracked items' rows are picked out first if they are under this share of all items.
+# No result depends on either.
+PICKING_BYTES = 32 * 2**20
+PICKING_SHARE = 0.25
+
 _FOR_ONE_TERM = "term_"
 _FACT_COLUMNS = ("seq", "itemid", "date", "itemsoldcntshow", "price", "diff_sales", "revenue")
 
@@ -81,24 +87,35 @@ def read_term_reports(output: Store, name: str) -> DataFrame:
 
 
 class _Scope:
-    """What a report covers: all tracked terms, or one term, tracked or not, with only its own items' log rows.
+    """What a report covers: all tracked terms, or one term, tracked or not.
 
-    Dates always come from the whole log, so choosing a term changes none of its values.
+    For one term, or for a watchlist that covers little of the market, only their own items' log rows are worked on.
+    Dates always come from the whole log, so that changes no value.
     """
 
     def __init__(self, store: Store, term: str | None):
         self.term = term
         self.whole_log = self.changes = tables.scan_changes(store)
         self.product = tables.scan_products(store)
+        items = first_row_per_item(self.product, "seq", "category", "name")
         if term is None:
             self.watchlist = tables.scan_watchlist(store)
-            return
-        items = first_row_per_item(self.product, "seq", "category", "name")
-        # A card may stand for a category that differs from its term in case.
-        self.product = materialize(sales.lookup_category(items, term).union(sales.filter_category(items, term)))
-        own_items = self.product.select("itemid").distinct()
+            if estimated_bytes(self.whole_log) >= PICKING_BYTES:
+                self._pick_tracked_if_few(items)
+        else:
+            self.watchlist = store.spark.range(1).select(F.lit(term).alias("term"))
+            # A card may stand for a category that differs from its term in case.
+            self._pick(materialize(sales.lookup_category(items, term).union(sales.filter_category(items, term))))
+
+    def _pick_tracked_if_few(self, items: DataFrame) -> None:
+        categories = reported_categories(self.product, self.watchlist)
+        if categories.agg(sum_or_zero("n_rows")).first()[0] < PICKING_SHARE * self.product.count():
+            slices = Slices(self.product, ["category"], ["itemid"])
+            self._pick(materialize(slices.join(items, categories.select("category"), "left_semi")))
+
+    def _pick(self, items: DataFrame) -> None:
+        self.product, own_items = items, items.select("itemid").distinct()
         self.changes = materialize(lookup(self.whole_log, own_items, "itemid", spread_by="seq", how="left_semi"))
-        self.watchlist = store.spark.range(1).select(F.lit(term).alias("term"))
 
     def publish(self, commit: Commit, name: str, rows: DataFrame) -> DataFrame:
         """Replace the scope's rows of a table, and return them as stored."""

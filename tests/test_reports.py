@@ -4,10 +4,13 @@ from shelfstats.jobs import reports
 from shelfstats.plans.forecasts import CATEGORY_FORECAST_SQL, TOP_FORECAST_ITEMS_SQL
 from shelfstats.plans.rankings import TOP_CATEGORY_CHANGES_SQL
 from shelfstats.plans.sales import TRACKED_DAILY_SALES_SQL
+from shelfstats.sources.store import Store
 from shelfstats.sources.tables import create_store
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import day, folder_of, values
 
+_DETAILS = ("tracker_daily_sales", "tracker_top_sales", "trend_history", "trend_forecasts", "trend_top_items")
+
 
 def _for_tracked_terms(sql: str) -> str:
     return f"SELECT * RENAME (category AS term) FROM ({sql}) WHERE category IN (SELECT term FROM watchlist)"
@@ -29,6 +32,27 @@ def test_the_trends_publish_forecasts_and_top_items_with_their_history(store, ou
     assert_matches_sql(output.read("trend_top_items"), by_price, awkward_dir)
 
 
+def test_a_short_watchlist_picks_its_items_first_and_no_value_changes(sliced, tmp_path, monkeypatch):
+    # Untracked items alone set the calendar's ends, and the card of the lamps stands for a category with a capital.
+    log = [(9, day(1), 1), (1, day(2), 4), (1, day(3), 9), (2, day(3), 6), (3, day(4), 2), (9, day(8), 3)]
+    product = [(1, "lamps"), (2, "Lamps"), (3, None), (3, "lamps"), *((item, "mugs") for item in range(4, 40))]
+    folder = folder_of(
+        tmp_path,
+        product_changes=("itemid date itemsoldcntshow", log),
+        product=("itemid category", product),
+        watchlist=("term", [("lamps",), ("desks",)]),
+    )
+    store = create_store(sliced, str(tmp_path / "store"), folder)
+    whole, picked = (Store(sliced, str(tmp_path / name)) for name in ("whole", "picked"))
+    for output, least_bytes, items in [(whole, 2**40, {1, 2, 3, 9}), (picked, 0, {1, 2})]:
+        monkeypatch.setattr(reports, "PICKING_BYTES", least_bytes)
+        assert set(values(reports._Scope(store, None).changes, "itemid")) == items
+        reports.refresh_category_tracker(store, output)
+        reports.refresh_future_trends(store, output)
+    for name in ("tracker_cards", *_DETAILS):
+        assert_same_rows(picked.read(name), whole.read(name))
+
+
 def test_a_term_report_equals_its_rows_of_the_full_one_and_leaves_other_terms_alone(spark, tmp_path, output):
     # The mugs alone set the calendar's ends and the two recent dates.
     log = [(2, day(1), 1), (1, day(2), 4), (1, day(3), 9), (2, day(7), 2), (2, day(8), 3)]
@@ -48,5 +72,5 @@ def test_a_term_report_equals_its_rows_of_the_full_one_and_leaves_other_terms_al
     cards = reports.read_term_reports(output, "tracker_cards")
     assert values(cards, "term sales_text") == [("a/b = c", "Not Available"), ("lamps", "13.00")]
     assert values(cards, "sales_change") == [None, None]
-    for name in ("tracker_daily_sales", "tracker_top_sales", "trend_history", "trend_forecasts", "trend_top_items"):
+    for name in _DETAILS:
         assert_same_rows(reports.read_term_reports(output, name), output.read(name).where("term = 'lamps'"))

@@ -146,8 +146,7 @@ def log_listings(store: Store, commit: Commit, observed: DataFrame, product: Dat
     if insert_new:
         last_row = product.agg(F.max("seq")).first()[0] or 0
         in_order = continue_sequence(observed, listings.LISTING_KEY, last_row)
-        commit.append(tables.SNAPSHOT, new_items(in_order, product))
-        admitted = commit.read_writes(tables.SNAPSHOT, commit.writes(tables.SNAPSHOT)[-1:])
+        admitted = tables.add_items(commit, new_items(in_order, product))
         first_runs = observed.groupBy("itemid").agg(F.min("batch_id").alias("batch_id"))
         commit.append(ADMISSIONS, first_runs.join(admitted, "itemid", "left_semi"), partition_by=["batch_id"])
 

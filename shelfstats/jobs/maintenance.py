@@ -26,7 +26,14 @@ _LAST_EDIT = "last_edit_id"
 # A mark: for each table, how many of its leading writes need no more merging.
 _COMPACTED_WRITES = "compacted_writes"
 
-_APPEND_ONLY_TABLES = (INGESTED_FILES, COLLECTED_FILES, BROKEN_LINES, REJECTED_LISTINGS, ADMITTED_ITEMS)
+_APPEND_ONLY_TABLES = (
+    INGESTED_FILES,
+    COLLECTED_FILES,
+    BROKEN_LINES,
+    REJECTED_LISTINGS,
+    ADMITTED_ITEMS,
+    tables.ADDITIONS,
+)
 
 
 def edit_watchlist(store: Store, edits: DataFrame) -> None:

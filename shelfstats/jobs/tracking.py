@@ -93,7 +93,7 @@ def _admit(commit: Commit, items: DataFrame, product: DataFrame) -> None:
     """Add items to the snapshot in their order, moving their ``seq`` past its last if need be."""
     first_new, last_stored = items.agg(F.min("seq")).first()[0], product.agg(F.max("seq")).first()[0]
     shift = 0 if None in (first_new, last_stored) else max(last_stored + 1 - first_new, 0)
-    commit.append(tables.SNAPSHOT, items.withColumn("seq", F.col("seq") + shift))
+    tables.add_items(commit, items.withColumn("seq", F.col("seq") + shift))
     commit.append(ADMITTED_ITEMS, items.select("itemid", F.col("seq").alias("listing_seq")))
 
 

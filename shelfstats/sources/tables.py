@@ -3,6 +3,7 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats.sources import files, schemas
 from shelfstats.sources.folder import table_path
@@ -11,9 +12,12 @@ from shelfstats.sources.store import Commit, Store
 WATCHLIST = "watchlist"
 SNAPSHOT = "product"
 LOG = "product_changes"
+# The items that joined the snapshot, each with its category and the number of the addition that brought it.
+ADDITIONS = "catalog_additions"
 
-# A mark: a digest of the folders that update_states last wrote, and the stamp that they inherited.
+# Marks: a digest of the snapshot's folders with the stamp that they inherited, and the number of additions.
 _INHERITED_STAMP = "catalog_stamp"
+_N_ADDITIONS = "n_catalog_additions"
 
 
 def create_store(spark: SparkSession, root: str, data_dir: str | None = None) -> Store:
@@ -65,8 +69,29 @@ def update_states(commit: Commit, product: DataFrame) -> None:
     commit.mark(_INHERITED_STAMP, (catalog_stamp(commit), stamp))
 
 
+def add_items(commit: Commit, items: DataFrame) -> DataFrame:
+    """Add items that the snapshot lacks, with one row each, and return them as stored."""
+    stamp, number = catalog_stamp(commit), n_additions(commit) + 1
+    commit.append(SNAPSHOT, items)
+    stored = commit.read_writes(SNAPSHOT, commit.writes(SNAPSHOT)[-1:])
+    commit.append(ADDITIONS, stored.select("itemid", "category", F.lit(number).alias("addition")))
+    commit.mark(_INHERITED_STAMP, (catalog_stamp(commit), stamp))
+    commit.mark(_N_ADDITIONS, number)
+    return stored
+
+
+def n_additions(state: Store | Commit) -> int:
+    """How often :func:`add_items` has extended the snapshot."""
+    return state.marks.get(_N_ADDITIONS, 0)
+
+
+def scan_additions(store: Store, n_known: int) -> DataFrame:
+    """``itemid`` and ``category`` of the items that came after the first ``n_known`` additions."""
+    return store.read(ADDITIONS).where(F.col("addition") > n_known).drop("addition")
+
+
 def catalog_stamp(state: Store | Commit) -> str:
-    """A text that changes whenever the snapshot's items or their categories may have changed."""
+    """A text that changes whenever the snapshot's items or categories may have changed, except by :func:`add_items`."""
     digest = hashlib.sha256(repr(state.writes(SNAPSHOT)).encode()).hexdigest()
     updated, inherited = state.marks.get(_INHERITED_STAMP, (None, None))
     return inherited if updated == digest else digest

@@ -1,8 +1,8 @@
 """Each item's category, for the streams that keep figures per category.
 
-A stream holds its own directory of the categories, bucketed by item, and looks up only a delivery's items there. The
-snapshot is read again only after items were added to it or it was replaced by hand; tracking prices and counters does
-neither. The directory then also tells which items have moved, so that their part can be moved too.
+A stream holds its own directory of the categories, bucketed by item, and looks up only a delivery's items there.
+Items that tracking adds to the snapshot are filed from the store's list of additions. The snapshot itself is read again
+only after it was replaced, say by hand. The directory then tells which items have moved, and their part follows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,19 +26,32 @@ def follow_categories(commit: Commit, directory: str, store: Store, delivery: Da
 
     Either category may be null. Items for which both would be are left out.
     """
-    stamp, mark = tables.catalog_stamp(store), f"{directory}_stamp"
-    moved = None
-    if commit.marks.get(mark) != stamp:
-        entries = item_categories(tables.scan_products(store))
-        if commit.has(directory):
-            old = read_items(commit, directory).withColumnRenamed("category", "old_category")
-            moved = entries = materialize(old.join(entries, "itemid", "full").where(has_moved()))
-        write_items(commit, directory, entries.select("itemid", "category"))
-        commit.mark(mark, stamp)
+    moved = _update_directory(commit, directory, store)
     filed = read_items(commit, directory, among=delivery).dropna().withColumn("old_category", F.col("category"))
     return materialize(filed if moved is None else filed.join(moved, "itemid", "left_anti").unionByName(moved))
 
 
+def _update_directory(commit: Commit, directory: str, store: Store) -> DataFrame | None:
+    """Make the directory agree with the snapshot. Gives the items that moved, or ``None`` if there can be none."""
+    mark, stamp, n_additions = f"{directory}_catalog", tables.catalog_stamp(store), tables.n_additions(store)
+    known_stamp, n_known = commit.marks.get(mark, (None, 0))
+    commit.mark(mark, (stamp, n_additions))
+    if not commit.has(directory):
+        write_items(commit, directory, item_categories(tables.scan_products(store)))
+        return None
+    if stamp != known_stamp:
+        old = read_items(commit, directory).withColumnRenamed("category", "old_category")
+        moved = materialize(old.join(item_categories(tables.scan_products(store)), "itemid", "full").where(has_moved()))
+    elif n_additions > n_known:
+        # An item can have log rows before it joins the snapshot, so it moves in from no category.
+        added = tables.scan_additions(store, n_known).dropna()
+        moved = materialize(added.withColumn("old_category", F.lit(None).cast("string")))
+    else:
+        return None
+    write_items(commit, directory, moved.select("itemid", "category"))
+    return moved
+
+
 def categories_of(items: DataFrame) -> DataFrame:
     """The categories that the items of :func:`follow_categories` are or were in."""
     return items.select(F.explode(F.array("old_category", "category")).alias("category")).dropna().distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.jobs import tracking
 from shelfstats.jobs.ingest import read_ledger
+from shelfstats.jobs.maintenance import compact_store
 from shelfstats.operators import forecast, series
 from shelfstats.operators.sales import item_facts, item_summary
 from shelfstats.operators.skew import top_per_group
@@ -161,6 +162,25 @@ def test_forecasts_equal_the_batch_result_after_late_rows_and_changed_categories
         deliver(output, start, log, window=4)
 
 
+def test_admitted_items_bring_their_earlier_sales_without_a_look_at_the_snapshot(
+    spark, two_items, output, deliver, opened
+):
+    log = table(spark, "product_changes", "itemid itemsoldcntshow", [(1, 5), (3, 2), (4, 9), (5, 8), (2, 1)])
+    seen = table(spark, "observations", "itemid category", [(6, "mugs"), (3, "mugs"), (4, "lamps"), (5, None)])
+    start = partial(sales.start_best_sellers, two_items)
+    for seq in (1, 2):
+        tracking.track_observations(two_items, seen.where(f"seq = {seq}"), insert_new=True)
+    two_items.publish(tables.SNAPSHOT, tables.scan_products(two_items).replace("mugs", "cups"))
+    deliver(output, start, log.where("seq < 5"))
+
+    tracking.track_observations(two_items, seen, insert_new=True)
+    compact_store(two_items)
+    opened.clear()
+    board = sales.read_board(deliver(output, start, log.where("seq = 5")))
+    assert tables.SNAPSHOT not in opened and two_items.n_writes(tables.ADDITIONS) == 2
+    assert values(board, "category itemid", "category sales_rank") == [("cups", 3), *(("lamps", n) for n in (4, 1, 2))]
+
+
 def test_a_stream_follows_the_log_that_tracking_extends(spark, two_items, output, tmp_path):
     landing = str(tmp_path / "forwarded")
     observations = table(spark, "observations", "itemid date itemsoldcntshow", [(1, day(1), 5), (1, day(9), 8)])

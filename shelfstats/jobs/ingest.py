@@ -19,7 +19,7 @@ from shelfstats.operators.changes import find_changes, new_items
 from shelfstats.operators.sequence import continue_sequence
 from shelfstats.sources import files, tables
 from shelfstats.sources.deliveries import new_deliveries
-from shelfstats.sources.landing import as_literal, landed_files, runs_by_file, scan_responses
+from shelfstats.sources.landing import as_literal, landed_files, paths_of, scan_responses
 from shelfstats.sources.scratch import materialize
 from shelfstats.sources.store import Commit, Store
 
@@ -129,7 +129,7 @@ def collect_observations(store: Store, landing: str, sold_mode: str = "compat")
         if continued:
             commit.append(OBSERVATIONS, of_other_pages(OBSERVATIONS), ["date", "batch_id"])
             commit.append(QUARANTINE, of_other_pages(QUARANTINE).where(F.col("reason") != listings.LATE), ["batch_id"])
-        with_runs = arrived.files.join(runs_by_file(store.spark, arrived.paths), "uri", "left")
+        with_runs = arrived.files.withColumn("runs", F.lit(runs).cast("array<bigint>"))
         replace(arrived, files=with_runs).acknowledge(commit)
 
 
@@ -160,15 +160,19 @@ def _require_balance(store: Store, commit: Commit, n_landed: int) -> None:
 
 
 def _continued_runs(store: Store, landing: str, runs: list[int]) -> list[int]:
-    """Those of the runs that also have pages in a file that was collected before and is still in the landing folder."""
+    """Those of the runs that also have pages in a file that was collected before and is still in the landing folder.
+
+    A file is recorded with all runs of its delivery, and opened once more only if one of those comes again.
+    """
     if not store.has(COLLECTED_FILES):
         return []
     spark, root = store.spark, files.qualified(store.spark, landing)
-    earlier = store.read(COLLECTED_FILES).withColumn("batch_id", F.explode("runs")).where(F.col("batch_id").isin(runs))
+    earlier = store.read(COLLECTED_FILES).where(F.arrays_overlap("runs", F.lit(runs).cast("array<bigint>")))
     folders = earlier.agg(F.collect_set(F.regexp_replace("path", "[^/]*$", ""))).first()[0]
     folders = [folder for folder in folders if folder.startswith(f"{root}/") and files.exists(spark, folder)]
     present = landed_files(spark, list(map(as_literal, folders)))
-    return listings.list_runs(earlier.join(present, present.columns, "left_semi")) if folders else []
+    paths = paths_of(present.join(earlier, present.columns, "left_semi")) if folders else []
+    return listings.list_runs(scan_responses(spark, paths).where(F.col("batch_id").isin(runs))) if paths else []
 
 
 def _read_runs(

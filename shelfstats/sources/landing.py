@@ -41,12 +41,6 @@ def paths_of(landed: DataFrame) -> list[str]:
     return [as_literal(row.path) for row in landed.select("path").collect()]
 
 
-def runs_by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``runs`` that each file, named by its ``uri``, has catalog pages of."""
-    lines = spark.read.schema("batch_id long").json(paths, recursiveFileLookup=True)
-    return lines.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.collect_set("batch_id").alias("runs"))
-
-
 def scan_responses(spark: SparkSession, landing: str | list[str]) -> DataFrame:
     """The catalog pages in a folder or in some files. A line that is no response comes back as a body without a run."""
     return _responses(spark.read, landing)

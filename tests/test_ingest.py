@@ -214,6 +214,23 @@ def test_a_page_that_is_fetched_again_replaces_only_itself(spark, output, tmp_pa
     assert output.read(ingest.QUARANTINE).isEmpty()
 
 
+def test_collected_files_are_opened_again_only_to_see_which_hold_a_repeated_run(spark, output, tmp_path, monkeypatch):
+    landing, n_scans, scan = tmp_path / "landing", [], ingest.scan_responses
+    monkeypatch.setattr(ingest, "scan_responses", lambda *arguments: n_scans.append(1) or scan(*arguments))
+    listed = body({"itemId": "1", "review": ""})
+    pages = table(spark, "responses", "batch_id page body", [(1, 1, listed), (2, 1, listed), (1, 2, listed)])
+    for run in (1, 2):
+        land(pages.where(f"batch_id = {run} AND page = 1"), str(landing), "json", f"run-{run}")
+    ingest.collect_observations(output, str(landing))
+    assert sum(n_scans) == 1
+
+    # Of the first delivery only the other run's files remain, so this run starts afresh.
+    (landing / "run-1").rename(tmp_path / "archived")
+    land(pages.where("page = 2"), str(landing), "json", "run-3")
+    ingest.collect_observations(output, str(landing))
+    assert sum(n_scans) == 3 and values(output.read(ingest.OBSERVATIONS), "batch_id page") == [(1, 2), (2, 1)]
+
+
 def test_new_items_never_repeat_a_stored_seq(spark, one_item):
     tracking.track_observations(one_item, table(spark, "observations", "itemid", [(8,), (7,)]), insert_new=True)
     assert values(tables.scan_products(one_item), "seq itemid") == [(1, 1), (2, 8), (3, 7)]

@@ -2,14 +2,16 @@
 
 import base64
 import hashlib
+import random
 import re
 
 import pytest
+import regex
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from shelfstats.llm import queries
+from shelfstats.llm import queries, secret_scan
 from shelfstats.llm.secret_examples import starter_findings
 from shelfstats.llm.secret_scan import MASK, find_candidates, mask_secrets, scan_secrets, train_secret_filter
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -78,6 +80,26 @@ def test_secrets_are_located_and_masked_and_look_alikes_stay(spark, model):
     assert [row.text[start:end] for row in rows for start, end, _ in row.secrets] == [value for _, value in SECRETS]
 
 
+def _candidate_spans(text: str) -> list[tuple[int, int]]:
+    matches = regex.finditer(secret_scan._CANDIDATE, text, regex.ASCII)
+    return [(found.start() + re.match(secret_scan._LEAD, found[0], re.ASCII).end(), found.end()) for found in matches]
+
+
+def test_spans_and_masks_equal_a_plain_loop_over_the_matches(spark, model):
+    rng, lines = random.Random(0), [*(template.format(value) for template, value in SECRETS), *FALSE_ALARMS]
+    glue = ["\n", " ", " é😀 ", "\r\n\t", ""]
+    texts = ["".join(line + rng.choice(glue) for line in rng.choices(lines, k=number % 9)) for number in range(150)]
+    docs = documents(spark, enumerate(texts))
+    expected = [(number, *span) for number, text in enumerate(texts) for span in _candidate_spans(text)]
+    assert values(find_candidates(docs), "doc_id start end") == expected
+    for row in scan_secrets(docs, model).collect():
+        masked, candidates = row.text, _candidate_spans(row.text)
+        for start, end, _ in reversed(row.secrets):
+            assert (start, end) in candidates
+            masked = masked[:start] + MASK + masked[end:]
+        assert (row.n_candidates, row.masked_text) == (len(candidates), masked)
+
+
 def test_the_path_decides_about_a_weak_password(spark, model):
     rows = [(1, "password = 'Hunter42'", "config/prod.yml"), (2, "password = 'Hunter42'", "tests/login.py")]
     docs = documents(spark, rows, "file").withColumn("n_chars", F.lit(-1).cast("long"))

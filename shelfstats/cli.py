@@ -308,7 +308,7 @@ def _stream_ingest(call: _Call) -> None:
 
 @_command("--store", "--landing")
 def _forward_log(call: _Call) -> None:
-    """Deliver the log's new rows to a landing folder, for the streams that follow the log."""
+    """Deliver the log's new and withdrawn rows to a landing folder, for the streams that follow the log."""
     tracking.forward_log(call.open_store(), call.landing)
 
 

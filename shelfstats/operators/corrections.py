@@ -44,7 +44,7 @@ def feed_rows(added: DataFrame, taken_back: DataFrame, log: DataFrame, ever_with
 
 @dataclass(frozen=True)
 class Correction:
-    """Deliveries that take rows back. All that a follower has had from ``first_seq`` on gives way to the rows ``added``.
+    """Deliveries that take rows back. What a follower has had from ``first_seq`` on gives way to those ``added``.
 
     ``earlier`` is the log before that, and ``items`` are those that lose or gain a row.
     """

@@ -14,6 +14,7 @@ from shelfstats.functions.measures import if_positive
 from shelfstats.operators.calendar import Calendar, all_days, by_date, earlier_days, logged_dates
 from shelfstats.operators.history import counter_moves
 from shelfstats.operators.snapshot import first_row_per_item
+from shelfstats.sources.sizes import tasks_by_size
 
 # Counters from ROUNDED_FROM up are displayed in steps of ROUNDING_STEP.
 ROUNDED_FROM = 1000
@@ -25,6 +26,8 @@ _NEARBY_DAYS = 4
 _LASTING_DAYS = 3
 # A first rise from zero is believed up to this many times the item's usual rise.
 _PLAUSIBLE_JUMP = 10
+# The sorts of a task take some fifty times the stored size of its log rows, which Spark cannot tell from the shuffle.
+_LOG_BYTES_PER_TASK = 4 * 2**20
 
 
 def estimate_hidden_sales(changes: DataFrame, product: DataFrame) -> DataFrame:
@@ -40,18 +43,20 @@ def estimate_hidden_sales(changes: DataFrame, product: DataFrame) -> DataFrame:
       below the further step that was never seen.
     * ``rebound``: the reported units only lead into or out of a false reading, and none are estimated.
     """
+    n_tasks = tasks_by_size(changes, _LOG_BYTES_PER_TASK)
     return (
-        _rises(counter_moves(changes), _previous_runs(changes))
+        _rises(counter_moves(changes, n_tasks), _previous_runs(changes))
         .select("itemid", _stretches(Calendar.of(changes)).alias("stretches"))
         .select("itemid", F.inline_outer("stretches"))
         .withColumn("date", F.explode(date_spine(F.col("start"), F.col("end"))))
-        .join(first_row_per_item(product, "category"), "itemid", "left")
-        .groupBy("itemid", "date", "category")
+        .groupBy("itemid", "date")
         .agg(
             F.coalesce(F.max("basis"), F.lit("rebound")).alias("basis"),
             sum_or_zero("units").alias("reported_units"),
             sum_or_zero("pace").alias("estimated_units"),
         )
+        .join(first_row_per_item(product, "category").repartition(n_tasks, "itemid"), "itemid", "left")
+        .select("itemid", "date", "category", "basis", "reported_units", "estimated_units")
     )
 
 

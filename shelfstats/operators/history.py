@@ -11,6 +11,8 @@ from shelfstats.operators.changes import OBSERVED, compare_with_state
 from shelfstats.operators.skew import Slices, latest, scan
 from shelfstats.sources import schemas
 
+_SHARES_PER_DAY = 64
+
 
 def compact_log(changes: DataFrame) -> DataFrame:
     """One net change per item and day, from the state before its first row to that after its last."""
@@ -96,13 +98,19 @@ def replay_log(changes: DataFrame) -> DataFrame:
     return compare_with_state(observed, starts, ["date", "seq"]).withColumn("relinked", previous != F.col("logged"))
 
 
-def counter_moves(changes: DataFrame) -> DataFrame:
-    """Per logged item-day, its ``top`` counter, and the ``units`` and ``previous_sold`` of its first row."""
-    return changes.groupBy("itemid", "date").agg(
-        F.max("itemsoldcntshow").alias("top"),
-        F.min_by(units_sold(), "seq").alias("units"),
-        *from_first_row("seq", "previous_sold"),
-    )
+def counter_moves(changes: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Per logged item-day, its ``top`` counter, and the ``units`` and ``previous_sold`` of its first row.
+
+    With ``n_tasks``, every step is spread over that many tasks, and the result is partitioned by item. A busy item-day
+    is first reduced in several shares, so that no task gets all of its rows.
+    """
+    rows = changes.withColumns({"top": F.col("itemsoldcntshow"), "units": units_sold()})
+    summary = F.max("top").alias("top"), *from_first_row("seq", "units", "previous_sold")
+    if n_tasks:
+        keys = "itemid", "date", "share"
+        shares = rows.withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(_SHARES_PER_DAY))).repartition(n_tasks, *keys)
+        rows = shares.groupBy(*keys).agg(*summary, F.min("seq").alias("seq")).repartition(n_tasks, "itemid")
+    return rows.groupBy("itemid", "date").agg(*summary)
 
 
 def corrected_sales(changes: DataFrame) -> DataFrame:

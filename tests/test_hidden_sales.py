@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from shelfstats.operators import hidden_sales
 from shelfstats.operators.hidden_sales import estimate_hidden_sales
 from shelfstats.plans import estimates
-from tests.rows import day, table, values
+from tests.compare import assert_same_rows
+from tests.rows import day, folder_of, table, values
 
 
 def _estimate(spark, readings: dict[int, dict[int, int]]):
@@ -98,3 +100,15 @@ def test_an_awkward_log_gives_one_sound_row_per_item_and_day(spark, awkward_dir)
     rows = estimates.estimate_hidden_sales(spark, awkward_dir).toPandas()
     assert len(rows) and not rows.duplicated(["itemid", "date"]).any()
     assert rows.estimated_units.between(0, 10_000).all()
+
+
+def test_a_larger_log_gets_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    rows = [(item, day(number), number, number - 1) for item in range(1000) for number in (1, 2, 2, 4)]
+    folder = folder_of(tmp_path, product_changes=("itemid date itemsoldcntshow previous_sold", rows))
+    expected = estimates.estimate_hidden_sales(spark, folder)
+    n_bytes = (tmp_path / "product_changes.parquet").stat().st_size
+    monkeypatch.setattr(hidden_sales, "_LOG_BYTES_PER_TASK", n_bytes // 20)
+    estimated = estimates.estimate_hidden_sales(spark, folder)
+    shares = values(estimated.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(shares) == 4000 and max(shares) < 400
+    assert_same_rows(estimated, expected)

@@ -6,6 +6,7 @@ its earliest new row on.
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfstats.operators import forecast
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.closings import opening_rows, week_summaries, weekly_closings
-from shelfstats.operators.panel import daily_panel
+from shelfstats.operators.panel import daily_panel, panel_tasks
 from shelfstats.operators.series import counter_series, series_between
 from shelfstats.sources import tables
 from shelfstats.sources.scratch import materialize
@@ -48,14 +49,16 @@ def backfill_panel(
         days = logged.clip(first, last)
         with_lead_in = logged.clip(first and first - datetime.timedelta(window - 1), last)
         changes = materialize(_excerpt(store, commit, with_lead_in))
-        averages = forecast.item_moving_average(series_between(counter_series, changes, with_lead_in), window)
+        n_tasks = panel_tasks(changes, _closings_before(commit, datetime.date.max).count(), days)
+        items = series_between(partial(counter_series, n_tasks=n_tasks), changes, with_lead_in, has_openings=True)
+        averages = forecast.item_moving_average(items, window)
         rebuilt = {
-            PANEL: daily_panel(changes, tables.scan_products(store), days),
+            PANEL: daily_panel(changes, tables.scan_products(store), days, has_openings=True),
             SERIES: averages.where(F.col("date") >= days.first),
         }
         for name, rows in rebuilt.items():
             commit.drop_partitions(name, in_range)
-            commit.append(name, rows, partition_by=["date"])
+            commit.append(name, rows, partition_by=["date"], gather=False)
 
 
 def _update_closings(store: Store, commit: Commit) -> Calendar:
@@ -75,7 +78,9 @@ def _update_closings(store: Store, commit: Commit) -> Calendar:
     else:
         return Calendar.parse(days)
 
-    summaries = materialize(week_summaries(changes))
+    summaries = materialize(week_summaries(changes, packed=True))
+    if not summaries.where(~F.col("is_packable")).isEmpty():
+        summaries = materialize(week_summaries(changes))
     weeks, *bounds = summaries.agg(F.collect_set("week_start"), F.min("first_date"), F.max("last_date")).first()
     commit.drop_partitions(CLOSINGS, lambda partition: partition["week_start"] >= str(since))
     commit.append(CLOSINGS, weekly_closings(summaries, weeks, earlier), partition_by=["week_start"])

@@ -14,13 +14,23 @@ from shelfstats.functions.aggregates import first_known, last_known
 from shelfstats.functions.dates import week_start
 from shelfstats.operators.panel import FILLED
 
+# A seq of less than this magnitude fits into one number together with its weekday.
+_PACKABLE_SEQ = 2**59
 
-def week_summaries(changes: DataFrame) -> DataFrame:
-    """Per item and week with log rows: their first and last date, and each column's first and last known value."""
-    order = F.struct("date", "seq")
+
+def week_summaries(changes: DataFrame, packed: bool = False) -> DataFrame:
+    """Per item and week with log rows: their first and last date, and each column's first and last known value.
+
+    ``packed`` orders the rows by a single number, which spares Spark a sort of the log. The result then holds only if
+    ``is_packable`` is true on all of its rows.
+    """
+    is_packable = F.col("seq").between(-_PACKABLE_SEQ, _PACKABLE_SEQ - 1)
+    as_number = F.when(is_packable, F.weekday("date").cast("long") * (2 * _PACKABLE_SEQ) + F.col("seq"))
+    order = as_number if packed else F.struct("date", "seq")
     return changes.groupBy("itemid", week_start(F.col("date")).alias("week_start")).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
+        F.bool_and(as_number.isNotNull()).alias("is_packable"),
         *(first_known(F.col(name), order).alias(f"first_{name}") for name in FILLED),
         *(last_known(F.col(name), order).alias(f"last_{name}") for name in FILLED),
     )
@@ -28,7 +38,7 @@ def week_summaries(changes: DataFrame) -> DataFrame:
 
 def weekly_closings(summaries: DataFrame, weeks: Sequence[datetime.date], earlier: DataFrame | None) -> DataFrame:
     """The closings of the ``weeks`` that the summaries are of, continuing those of one ``earlier`` week."""
-    rows = summaries.drop("first_date", "last_date")
+    rows = summaries.drop("first_date", "last_date", "is_packable")
     rows = rows if earlier is None else rows.unionByName(earlier)
     in_order = Window.partitionBy("itemid").orderBy("week_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

@@ -18,8 +18,13 @@ from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.skew import Slices, latest, scan, total
 from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources.scratch import materialize
+from shelfstats.sources.sizes import tasks_by_size, tasks_for
 
 FILLED = ("itemsoldcntshow", "price", "previous_price", "previous_sold")
+# A task can sort this many panel rows in memory, as it must to write them by date.
+ROWS_PER_TASK = 2_500_000
+
+_LOG_BYTES_PER_TASK = 32 * 2**20
 
 
 def forward_fill(
@@ -53,39 +58,55 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
     return scanned.where(F.col(order[0]).isNotNull()).withColumns(filled).drop(*earlier)
 
 
-def opening_values(columns: Sequence[str], calendar: Calendar | None) -> list[Column]:
-    """Aggregates for the values that an item enters the calendar with: its last known before, else its first."""
+def opening_values(columns: Sequence[str], calendar: Calendar | None, all_before: bool = False) -> list[Column]:
+    """Aggregates for the values that an item enters the calendar with: its last known before, else its first.
+
+    If the rows are ``all_before`` the calendar, no first values are needed.
+    """
     order = F.struct("date", "seq")
 
     def opening(value: Column) -> Column:
         if calendar is None:
             return first_known(value, order)
-        return F.coalesce(last_known(F.when(F.col("date") < calendar.first, value), order), first_known(value, order))
+        carried = last_known(F.when(F.col("date") < calendar.first, value), order)
+        return carried if all_before else F.coalesce(carried, first_known(value, order))
 
     return [opening(F.col(name)).alias(name) for name in columns]
 
 
+def panel_tasks(changes: DataFrame, n_items: int, calendar: Calendar) -> int:
+    """How many tasks it takes to fill a log out over the calendar, be it sparse or crowded on a few item-days."""
+    by_days = tasks_for(changes.sparkSession, n_items * calendar.n_days, ROWS_PER_TASK)
+    return max(by_days, tasks_by_size(changes, _LOG_BYTES_PER_TASK))
+
+
 def align_to_calendar(grid: DataFrame, changes: DataFrame) -> DataFrame:
     """All log rows, plus an otherwise empty row for each item and date of the grid that has none."""
     gaps = grid.join(changes.select("itemid", "date").distinct(), ["itemid", "date"], "left_anti")
     return changes.unionByName(gaps, allowMissingColumns=True)
 
 
-def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def daily_panel(
+    changes: DataFrame, product: DataFrame, calendar: Calendar | None = None, has_openings: bool = False
+) -> DataFrame:
     """The panel on the days of ``calendar``, which by default spans the log's dates.
 
     A narrower calendar changes no value and leaves out no item. ``change_no`` numbers an item's log rows
-    within a day and is 0 on added rows.
+    within a day and is 0 on added rows. ``has_openings`` promises that the rows before the calendar
+    hold all items and their :func:`opening_values`, so that the others need not be searched for those.
 
     Only the sparse log is shuffled. Each item gets two extra rows, just before and just after the
     calendar, that hold its category and its first known values. After one ordered scan, every row
-    then knows enough to emit itself and the missing days that lead up to it.
+    then knows enough to emit itself and the missing days that lead up to it. The number of tasks
+    follows the size of the panel, so it can be written without another shuffle.
     """
     span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    items = changes.groupBy("itemid").agg(*opening_values(FILLED, calendar), *span)
+    searched = changes.where(F.col("date") < calendar.first) if has_openings else changes
+    items = searched.groupBy("itemid").agg(*opening_values(FILLED, calendar, has_openings), *span)
     items = materialize(items.join(first_row_per_item(product, "category"), "itemid", "left"))
+    n_items, *bounds = items.agg(F.count("*"), F.min("first_date"), F.max("last_date")).first()
     if calendar is None:
-        calendar = Calendar(*items.agg(F.min("first_date"), F.max("last_date")).first())
+        calendar = Calendar(*bounds)
     else:
         changes = changes.where(F.col("date").between(calendar.first, calendar.last))
     openings = items.drop("first_date", "last_date")
@@ -94,7 +115,7 @@ def daily_panel(changes: DataFrame, product: DataFrame, calendar: Calendar | Non
 
     earlier = {f"earlier_{name}": latest(F.col(name)) for name in ("date", "category", *FILLED)}
     earlier["earlier_that_day"] = total(F.lit(1)).within("date")
-    rows = Slices(changes, ["itemid"], ["date", "seq"]).scan(rows, **earlier)
+    rows = Slices(changes, ["itemid"], ["date", "seq"]).scan(rows, panel_tasks(changes, n_items, calendar), **earlier)
 
     is_own = F.col("day") == F.col("date")
     days = date_spine(F.least(F.date_add("earlier_date", 1), "date"), F.col("date"))
@@ -126,7 +147,10 @@ def summarize_panel(panel: DataFrame) -> DataFrame:
 
 
 def summarize_months(panel: DataFrame, averages: DataFrame) -> DataFrame:
-    """Per item and calendar month of a stored panel: its days, rows, sums, and its first and last moving average."""
+    """Per item and calendar month of a stored panel: its days, rows, sums, and its first and last moving average.
+
+    The ``averages`` are those of the panel's days. Only the dates that open or close a month are looked up there.
+    """
     month = F.trunc("date", "month").alias("month")
     sums = panel.groupBy("itemid", month, "category").agg(
         F.min("date").alias("first_date"),
@@ -135,7 +159,9 @@ def summarize_months(panel: DataFrame, averages: DataFrame) -> DataFrame:
         F.sum("itemsoldcntshow").alias("counter_sum"),
         F.avg("price").alias("mean_price"),
     )
-    ends = averages.groupBy("itemid", month).agg(
+    sums = materialize(sums)
+    dates = sums.agg(F.array_union(F.collect_set("first_date"), F.collect_set("last_date"))).first()[0]
+    ends = averages.where(F.col("date").isin(dates)).groupBy("itemid", month).agg(
         F.min_by("sma", "date").alias("opening_sma"), F.max_by("sma", "date").alias("closing_sma")
     )
     measures = "n_rows", "counter_sum", "mean_price", "opening_sma", "closing_sma"

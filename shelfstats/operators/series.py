@@ -80,18 +80,20 @@ def logged_counters(changes: DataFrame, earlier: DataFrame | None = None) -> Dat
     )
 
 
-def counter_days(logged: DataFrame) -> DataFrame:
+def counter_days(logged: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """The rows of :func:`logged_counters`, gathered into each item's ``days``."""
-    return gather_days(logged.repartition("itemid"), list(_counter_summary()))
+    by_item = logged.repartition(n_tasks, "itemid") if n_tasks else logged.repartition("itemid")
+    return gather_days(by_item, list(_counter_summary()))
 
 
-def counter_series(changes: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def counter_series(changes: DataFrame, calendar: Calendar | None = None, n_tasks: int | None = None) -> DataFrame:
     """The item series without prices, and with the date that each item was ``first_logged``.
 
     ``calendar`` must contain the log's dates, and by default spans them. For fewer days, see :func:`series_between`.
+    The items are spread over ``n_tasks``, by default over as many as Spark chooses.
     """
     calendar = calendar or Calendar.of(changes)
-    return counter_days(logged_counters(changes)).select(
+    return counter_days(logged_counters(changes), n_tasks).select(
         "itemid",
         calendar.first.alias("first_date"),
         F.col("days")[0]["date"].alias("first_logged"),
@@ -171,14 +173,16 @@ def recent_item_series(changes: DataFrame, n_days: int) -> DataFrame:
 
 
 def series_between(
-    series: Callable[[DataFrame, Calendar], DataFrame], changes: DataFrame, days: Calendar
+    series: Callable[[DataFrame, Calendar], DataFrame], changes: DataFrame, days: Calendar, has_openings: bool = False
 ) -> DataFrame:
     """Any range of ``days`` of :func:`counter_series` or :func:`item_series`, for every item and without ``n_rows``.
 
-    The log outside the range shrinks to one row per item, on the day before it.
+    The log outside the range shrinks to one row per item, on the day before it. ``has_openings`` is as for
+    ``daily_panel``.
     """
     measures, eve = ("itemsoldcntshow", "price"), days.with_eve()
-    carried = changes.groupBy("itemid").agg(*opening_values(measures, days))
+    searched = changes.where(F.col("date") < days.first) if has_openings else changes
+    carried = searched.groupBy("itemid").agg(*opening_values(measures, days, has_openings))
     carried = carried.withColumns({"date": eve.first, "seq": F.lit(0)}).where(F.col("date").isNotNull())
     within = changes.where(F.col("date").between(days.first, days.last))
     items = series(within.unionByName(carried, allowMissingColumns=True), eve)

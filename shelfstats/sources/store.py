@@ -189,10 +189,19 @@ class Commit(_State):
         self.append(name, rows, partition_by)
 
     def append(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, Any] | None = None,
+        gather: bool = True,
     ) -> None:
-        """Add the rows to the table, creating it if need be. ``options`` go to the Parquet writer."""
-        written = self._write(name, rows, partition_by, **(options or {}))
+        """Add the rows to the table, creating it if need be. ``options`` go to the Parquet writer.
+
+        Without ``gather`` the rows are not shuffled, and each task writes a file to every partition that it has rows
+        of. That suits rows which already come in tasks of a fitting size.
+        """
+        written = self._write(name, rows, partition_by, gather, **(options or {}))
         self._tables[name]["folders"] += written
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -213,14 +222,16 @@ class Commit(_State):
         table["adopted"] = [path for path in table["adopted"] if path not in dropped]
         table["folders"] = [each for each in table["folders"] if f"{self.root}/{name}/{each}" not in dropped]
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], **options: Any) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], gather: bool = True, **options: Any
+    ) -> list[str]:
         if name not in self._tables:
             self.create(name, rows.schema, partition_by)
         table = self._tables[name]
         if list(partition_by) != table["partition_by"]:
             raise ValueError(f"Table {name!r} is partitioned by {table['partition_by']}")
         rows = rows.to(StructType.fromJson(table["schema"]))
-        if partition_by:
+        if partition_by and gather:
             # Gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         base, folders = f"{self.root}/{name}", [f"write={uuid.uuid4()}"]

@@ -2,7 +2,7 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shelfstats.operators.skew import SLICE_ROWS_SETTING
 from shelfstats.session import build_session
@@ -64,6 +64,19 @@ def store(spark, tmp_path, awkward_dir) -> Store:
     return create_store(spark, str(tmp_path / "store"), awkward_dir)
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, list[str]]:
+    """By table, the physical plans of the writes to any store."""
+    plans, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        plans[path.split("/")[-2]].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
 @pytest.fixture
 def opened(monkeypatch) -> dict[str, set[str]]:
     """By table, the folders of any store that were handed to a reader since this was last cleared."""

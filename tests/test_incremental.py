@@ -160,3 +160,19 @@ def test_a_range_of_the_priced_series_is_a_slice_of_the_whole(spark):
         (2, day(3), [40, 40], [4.0, 4.0]),
         (3, day(3), [50, 50], [None, None]),
     ]
+
+
+def test_a_backfill_writes_the_filled_days_without_shuffling_them(store, output, write_plans):
+    backfill.backfill_panel(store, output, day(38), day(44))
+    for name in (backfill.PANEL, backfill.SERIES):
+        after_filling, filling, _ = write_plans[name][0].partition("Generate")
+        assert filling and "Exchange" not in after_filling
+
+
+@pytest.mark.parametrize("limit", [2**59, 2**63])
+def test_a_backfill_orders_a_week_by_date_first_however_large_the_seq(spark, output, tmp_path, limit):
+    rows = [(limit - 1, day(6), 1.0), (-limit, day(7), 2.0), (1 - limit, day(7), 3.0), (0, day(20), 4.0)]
+    store = tables.create_store(spark, str(tmp_path / "store"))
+    log_upkeep.append_to_log(store, table(spark, "product_changes", "seq date price", rows))
+    backfill.backfill_panel(store, output, day(19), day(20))
+    assert values(output.read(backfill.PANEL), "price", "date") == [3.0, 4.0]

@@ -17,7 +17,7 @@ from shelfstats.jobs.tracking import rows_after_mark
 from shelfstats.operators.calendar import Calendar, item_calendar, list_weeks
 from shelfstats.operators.panel import FILLED, daily_panel
 from shelfstats.operators.sales import merge_weekly_sales
-from shelfstats.operators.skew import Slices, lookup
+from shelfstats.operators.skew import Slices
 from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources.layers import read_items, write_items
 from shelfstats.sources.scratch import materialize
@@ -39,6 +39,8 @@ _PANEL_DAYS = "daily_panel_days"
 _OVERRIDDEN_DAYS = "daily_panel_overridden_days"
 
 _ONE_DAY = datetime.timedelta(days=1)
+# Up to this many revised items, an id and a date each, are sent to every executor. More are joined by a shuffle.
+_MOST_ITEMS_TO_BROADCAST = 3_000_000
 
 
 def update_weekly_sales(output: Store, changes: DataFrame, edition: int = 0) -> None:
@@ -88,7 +90,7 @@ def update_panel(output: Store, changes: DataFrame, product: DataFrame, edition:
             parts += [_revised_days(commit.read(_MERGED_LOG), product, revised, calendar)] if n_revised else []
         else:
             parts = [daily_panel(fresh, product)]
-        commit.append(PANEL, reduce(DataFrame.unionByName, parts).withColumn("layer", layer), ["date"])
+        commit.append(PANEL, reduce(DataFrame.unionByName, parts).withColumn("layer", layer), ["date"], gather=False)
         if n_stale:
             commit.append(_OVERRIDES, revised.where("was_stored").select("itemid", "since", layer.alias("layer")))
         if n_stale and 2 * n_overridden > read_items(commit, _ITEMS).count() * calendar.n_days:
@@ -108,12 +110,18 @@ def read_panel(state: Store | Commit, days: Calendar | None = None) -> DataFrame
     if not state.n_writes(_OVERRIDES):
         return rows.drop("layer")
 
-    def covers_row(override: Column) -> Column:
-        return (override["layer"] > F.col("layer")) & (override["since"] <= F.col("date"))
+    def covers_row(layer: Column, since: Column) -> Column:
+        return (layer > F.col("layer")) & (since <= F.col("date"))
 
-    overrides = state.read(_OVERRIDES).groupBy("itemid").agg(F.collect_list(F.struct("layer", "since")).alias("later"))
+    overrides, later = state.read(_OVERRIDES), F.col("later")
+    if overrides.count() <= _MOST_ITEMS_TO_BROADCAST:
+        overrides = F.broadcast(overrides.select(F.col("itemid").alias("item"), F.col("layer").alias("later"), "since"))
+        is_overridden = (F.col("item") == F.col("itemid")) & covers_row(later, F.col("since"))
+        return rows.join(overrides, is_overridden, "left_anti").drop("layer")
+    overrides = overrides.groupBy("itemid").agg(F.collect_list(F.struct("layer", "since")).alias("later"))
     judged = Slices(rows, ["itemid"], ["date", "change_no"]).join(rows, overrides)
-    return judged.where(F.isnull("later") | ~F.exists("later", covers_row)).drop("layer", "later")
+    is_overridden = F.exists(later, lambda override: covers_row(override["layer"], override["since"]))
+    return judged.where(later.isNull() | ~is_overridden).drop("layer", "later")
 
 
 def _starting_point(output: Store, table: str, edition: int) -> Store:
@@ -152,11 +160,19 @@ def _revised_items(
     return described.where(F.col("since").isNotNull()).drop("date", "before")
 
 
+def _join_revised(rows: DataFrame, items: DataFrame, how: str, spread_by: list[str], like: DataFrame) -> DataFrame:
+    """Join to the revised items. If they are too many to broadcast, the keys that are large in ``like`` are split."""
+    if items.count() <= _MOST_ITEMS_TO_BROADCAST:
+        return rows.join(F.broadcast(items), "itemid", how)
+    return Slices(like, ["itemid"], spread_by).join(rows, items, how)
+
+
 def _revised_days(log: DataFrame, product: DataFrame, revised: DataFrame, calendar: Calendar) -> DataFrame:
     """The panel of the revised items, from the day on which it changes."""
-    own_log = materialize(lookup(log, revised.select("itemid"), "itemid", spread_by="seq", how="left_semi"))
-    rows = materialize(daily_panel(own_log, product, calendar.clip(revised.agg(F.min("since")).first()[0], None)))
-    dated = Slices(rows, ["itemid"], ["date", "change_no"]).join(rows, revised.select("itemid", "since"))
+    own_log = materialize(_join_revised(log, revised.select("itemid"), "left_semi", ["seq"], like=log))
+    rows = daily_panel(own_log, product, calendar.clip(revised.agg(F.min("since")).first()[0], None))
+    logged = own_log.withColumnRenamed("seq", "change_no")
+    dated = _join_revised(rows, revised.select("itemid", "since"), "left", ["date", "change_no"], like=logged)
     return dated.where(F.col("date") >= F.col("since")).drop("since")
 
 
@@ -166,7 +182,7 @@ def _added_days(
     """For all other items, the days before and after the stored ones, which follow from the first and the last."""
 
     def unrevised(rows: DataFrame, spread_by: str) -> DataFrame:
-        return lookup(rows, revised.select("itemid"), "itemid", spread_by, how="left_anti")
+        return _join_revised(rows, revised.select("itemid"), "left_anti", [spread_by], like=rows)
 
     if calendar.first_day < stored.first_day:
         openings = read_panel(store, stored.clip(None, stored.first_day)).where(F.col("change_no") <= 1)

@@ -15,8 +15,10 @@ from shelfstats.operators.forecast import item_moving_average
 from shelfstats.operators.panel import daily_panel
 from shelfstats.operators.sales import item_facts
 from shelfstats.operators.series import counter_series, item_series, series_between
+from shelfstats.operators.skew import SLICE_ROWS_SETTING
 from shelfstats.sources import tables
 from shelfstats.sources.folder import read_table
+from shelfstats.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.rows import day, table, values
 
@@ -176,3 +178,22 @@ def test_a_backfill_orders_a_week_by_date_first_however_large_the_seq(spark, out
     log_upkeep.append_to_log(store, table(spark, "product_changes", "seq date price", rows))
     backfill.backfill_panel(store, output, day(19), day(20))
     assert values(output.read(backfill.PANEL), "price", "date") == [3.0, 4.0]
+
+
+@pytest.mark.parametrize("has_many_revised", [False, True])
+def test_the_panel_is_shuffled_only_if_very_many_items_are_revised(
+    spark, tmp_path, monkeypatch, write_plans, has_many_revised
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, "8")
+    if has_many_revised:
+        monkeypatch.setattr(incremental, "_MOST_ITEMS_TO_BROADCAST", 0)
+    log = _log(session, [*STORED, *30 * [(1, day(4), 9.0)], (4, day(7), 8.0)])
+    output, product = Store(session, str(tmp_path)), table(session, "product", "itemid", [(1,), (4,)])
+    for increment in (log.where(F.col("seq") <= len(STORED)), log):
+        incremental.update_panel(output, increment, product)
+    panel = incremental.read_panel(output)
+    assert "Exchange" not in write_plans[incremental.PANEL][0].partition("Generate")[0]
+    assert ("Exchange hashpartitioning" in panel._jdf.queryExecution().executedPlan().toString()) == has_many_revised
+    assert_same_rows(panel, daily_panel(log, product))

@@ -45,16 +45,15 @@ def start_health(output: Store, landing: str, interval: str | None = None) -> St
         "failed_pages": ~outcome.isin("ok", "html"),
         "n_listings": F.col("n_listings"),
     }
-    pages = first_arrivals(
-        page_outcomes(stream_responses(output.spark, landing).dropna(subset=[*PAGE_KEY, *day])),
-        [*PAGE_KEY, *day],
-        *(F.max(count.cast("long")).alias(name) for name, count in counts.items()),
-    )
+    outcomes = page_outcomes(stream_responses(output.spark, landing).dropna(subset=[*PAGE_KEY, *day]))
+    tallies = [F.max(count.cast("long")).alias(name) for name, count in counts.items()]
 
-    def fold(commit: Commit, new_pages: DataFrame) -> None:
+    def fold(commit: Commit, pages: DataFrame) -> None:
+        new_pages = first_arrivals(commit, HEALTH, pages, ["batch_id", "term_pos", *day], "page", *tallies)
+        new_pages = new_pages.select(*day, *counts)
         add_to_daily_totals(commit, HEALTH, new_pages, *day, list_weeks(new_pages, "run_date"))
 
-    return fold_into(output, HEALTH, pages.select(*day, *counts), fold, interval)
+    return fold_into(output, HEALTH, outcomes, fold, interval)
 
 
 def read_health(output: Store) -> DataFrame:

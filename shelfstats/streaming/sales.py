@@ -46,17 +46,18 @@ _CATEGORY_STEPS = "category_steps"
 _FORECAST_DIRECTORY = "category_forecasts_directory"
 
 
-def stream_facts(feed: DataFrame) -> DataFrame:
-    """The facts of a streamed log, each once, and once more as ``withdrawn`` if it is taken back.
+def stream_facts(commit: Commit, name: str, feed: DataFrame) -> DataFrame:
+    """The facts in a micro-batch of a streamed log. Each comes once, and once more as ``withdrawn`` if taken back.
 
-    Spark's state store remembers the decided item-days. A row that the feed itself names as a first change is a key of
+    The stream ``name`` remembers the decided item-days. A row that the feed itself names as a first change is a key of
     its own there, since its item-day may have been decided before.
     """
     opens_day = F.col("opens_day")
     keys = {"named_seq": F.when(opens_day, F.col("seq")), "withdrawn": is_withdrawn()}
-    candidates = feed.where(opens_day | opens_day.isNull()).withColumns(keys)
-    first_change = from_first_row("seq", "seq", "itemsoldcntshow", "previous_sold", "price")
-    return as_facts(first_arrivals(candidates, ["itemid", "date", *keys], *first_change))
+    candidates = feed.where(opens_day | opens_day.isNull()).withColumns({**keys, "day": F.unix_date("date")})
+    first_change = *from_first_row("seq", "itemsoldcntshow", "previous_sold", "price"), F.min("seq").alias("seq")
+    firsts = first_arrivals(commit, name, candidates, ["itemid", *keys], "day", *first_change)
+    return as_facts(firsts.withColumn("date", F.date_from_unix_date("day")).drop("day"))
 
 
 def start_daily_sales(store: Store, output: Store, landing: str, interval: str | None = None) -> StreamingQuery:
@@ -66,7 +67,8 @@ def start_daily_sales(store: Store, output: Store, landing: str, interval: str |
     from the log, under the categories of that time, as nothing tells which one the sale had gone to.
     """
 
-    def fold(commit: Commit, facts: DataFrame) -> None:
+    def fold(commit: Commit, feed: DataFrame) -> None:
+        facts = stream_facts(commit, DAILY_SALES, feed)
         if dates := list_dates(facts.where(is_withdrawn())):
             correction = Correction.of(facts, tables.scan_changes(store.latest()))
             clear_daily_totals(commit, DAILY_SALES, "date", dates)
@@ -84,8 +86,7 @@ def start_daily_sales(store: Store, output: Store, landing: str, interval: str |
         )
         add_to_daily_totals(commit, DAILY_SALES, amounts, "date", "category", list_weeks(facts))
 
-    facts = stream_facts(stream_table(store.spark, landing, schemas.LOG_FEED))
-    return fold_into(output, DAILY_SALES, facts, fold, interval)
+    return fold_into(output, DAILY_SALES, stream_table(store.spark, landing, schemas.LOG_FEED), fold, interval)
 
 
 def read_daily_sales(output: Store) -> DataFrame:
@@ -104,7 +105,8 @@ def start_best_sellers(
     another, or if ``k`` is not what it was.
     """
 
-    def fold(commit: Commit, facts: DataFrame) -> None:
+    def fold(commit: Commit, feed: DataFrame) -> None:
+        facts = stream_facts(commit, BOARD, feed)
         sign = F.when(is_withdrawn(), -1).otherwise(1)
         amounts = facts.select("itemid", (sign * F.col("diff_sales")).alias("sales"), sign.alias("n_facts"))
         add_to_item_totals(commit, _ITEM_SALES, amounts)
@@ -120,8 +122,7 @@ def start_best_sellers(
         replace_groups(commit, BOARD, categories, merge_board(board, contenders, k))
         commit.mark(f"{BOARD}_size", k)
 
-    facts = stream_facts(stream_table(store.spark, landing, schemas.LOG_FEED))
-    return fold_into(output, BOARD, facts, fold, interval)
+    return fold_into(output, BOARD, stream_table(store.spark, landing, schemas.LOG_FEED), fold, interval)
 
 
 def read_board(output: Store) -> DataFrame | None:

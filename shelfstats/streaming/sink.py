@@ -16,6 +16,8 @@ from shelfstats.sources.store import Commit, Store
 
 Fold = Callable[[Commit, DataFrame], None]
 
+_BLOCK_BITS = 64
+
 
 def for_each_batch(
     stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], interval: str | None
@@ -35,10 +37,9 @@ def for_each_batch(
 
 
 def fold_into(store: Store, name: str, stream: DataFrame, fold: Fold, interval: str | None) -> StreamingQuery:
-    """Call ``fold`` with a commit and each micro-batch of a stream that has stateful operators."""
+    """Call ``fold`` with a commit and each micro-batch of a stream, which is computed only once."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Stateful operators must run exactly once per batch, even for a batch that is then skipped.
         _fold_once(store, name, number, fold, materialize(batch, store.spark))
 
     return for_each_batch(stream, store, name, handle, interval)
@@ -64,15 +65,48 @@ def _fold_once(store: Store, name: str, number: int, fold: Fold, rows: DataFrame
             commit.mark(mark, number)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
-    """Each key once, with aggregate ``values`` over its rows in the micro-batch that first brought it.
+def first_arrivals(
+    commit: Commit, name: str, rows: DataFrame, keys: Sequence[str], position: str, *values: Column
+) -> DataFrame:
+    """The keys and positions that a micro-batch is the first to bring, with aggregate ``values`` over their rows.
 
-    Unlike ``dropDuplicates``, an aggregate chooses among a batch's rows and combines them before the
-    shuffle. There is no watermark, as rows may be late by any amount.
+    ``position`` is an integer column, such as a day or a page number. Rows may be late by any amount, so nothing is
+    ever forgotten. That would outgrow the executors' memory in Spark's state store; the stream ``name`` keeps a table
+    instead, with one bit per position, and commits it together with its results.
     """
-    batches = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
-    is_first = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
-    return batches.agg(*values, is_first).where("is_first").drop("is_first")
+    known = _note_arrivals(commit, name, rows, keys, position).withColumn("is_known", F.lit(True))
+    groups = rows.unionByName(known, allowMissingColumns=True).groupBy(*keys, position)
+    firsts = groups.agg(*values, F.max("is_known").alias("is_known")).where(F.isnull("is_known"))
+    return materialize(firsts.drop("is_known"))
+
+
+def _note_arrivals(commit: Commit, name: str, rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Set the bits of the rows' keys and positions, and return those that were set before."""
+    table, place = f"{name}_arrivals", F.col(position)
+    if f"{name}_batch" in commit.marks and not commit.has(table):
+        raise ValueError(f"The store has no record of the rows that {name} has counted; start with a new output")
+    offset = F.coalesce(F.pmod(place, F.lit(_BLOCK_BITS)).cast("int"), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    blocks = rows.groupBy(*keys, (place - offset).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    # The hash only picks a block's bucket. Blocks that share one are read and written together.
+    blocks = blocks.withColumn("slot", F.xxhash64(*keys, "block"))
+    if not commit.has(table):
+        write_items(commit, table, blocks, key="slot")
+        return rows.select(*keys, position).limit(0)
+
+    blocks = materialize(blocks)
+    stored = read_items(commit, table, among=blocks).withColumnRenamed("bits", "stored")
+    both = blocks.unionByName(stored, allowMissingColumns=True).fillna({"bits": 0, "stored": 0})
+    old, new = F.bit_or("stored"), F.bit_or("bits")
+    bits = old.bitwiseOR(new).alias("bits"), old.bitwiseAND(new).alias("repeated")
+    merged = materialize(both.groupBy(*keys, "block", "slot").agg(*bits))
+    write_items(commit, table, merged.drop("repeated"), key="slot")
+    return (
+        merged.where(F.col("repeated") != 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_BITS - 1))))
+        .where(F.getbit("repeated", "offset") == 1)
+        .select(*keys, (F.col("block") + F.col("offset")).alias(position))
+    )
 
 
 def add_to_item_totals(commit: Commit, table: str, rows: DataFrame) -> None:

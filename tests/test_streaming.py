@@ -236,3 +236,24 @@ def test_a_delivery_reads_and_writes_state_for_its_own_items_only(
     assert state in opened and tables.SNAPSHOT not in opened
     assert all(len({path.rpartition("/")[2] for path in paths}) <= 10 for paths in opened.values())
     assert set(values(updated.read_added(state, filled.version), "itemid")) == set(range(1, 11))
+
+
+def test_decided_days_are_stored_as_bits_and_not_held_by_the_executors(spark, two_items, output, tmp_path):
+    landing, numbers = str(tmp_path / "landing"), [-20_000, *range(45, 62)]
+    rows = [(1, day(number), 1) for number in numbers if number != 50] + [(1, day(number), 9) for number in numbers]
+    log = table(spark, "product_changes", "itemid date itemsoldcntshow", rows)
+    for units in (1, 9):
+        land(log.where(F.col("itemsoldcntshow") == units), landing)
+        query = sales.start_daily_sales(two_items, output, landing)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert values(sales.read_daily_sales(output), "date sales") == [(day(n), 9 if n == 50 else 1) for n in numbers]
+    assert output.read(f"{sales.DAILY_SALES}_arrivals").select("block").distinct().count() == 3
+
+
+def test_a_stream_does_not_go_on_without_the_record_of_what_it_has_counted(spark, two_items, output, deliver):
+    log = table(spark, "product_changes", "itemid", [(1,)])
+    with output.commit() as commit:
+        commit.mark(f"{sales.DAILY_SALES}_batch", -1)
+    with pytest.raises(StreamingQueryException, match="start with a new output"):
+        deliver(output, partial(sales.start_daily_sales, two_items), log)

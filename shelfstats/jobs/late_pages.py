@@ -78,10 +78,10 @@ def replay_late_pages(store: Store, first_run: int | None = None, responses: Dat
 
     stretch = _Stretch.of(store, _runs_from(store, oldest))
     first_seq = _first_logged_seq(store, stretch)
-    arrivals = materialize(ledger.with_recovered(stretch.arrivals, recovered).drop("n_changes"))
+    arrivals = ledger.with_recovered(stretch.arrivals, recovered).drop("n_changes")
     landed = _landed_since(store, stretch.version) if responses is None else responses
-    landed = landed.where(F.col("batch_id") >= oldest).select(*recovered.columns).union(recovered)
-    content = _read_ingested(landed, arrivals, stretch.sold_mode)
+    landed = landed.where(F.col("batch_id") >= oldest).select(*recovered.columns)
+    content = _read_ingested(landed, recovered, stretch)
     with store.commit() as commit:
         logged = _log_again(store, commit, stretch, first_seq, listings.accepted_listings(content))
         quarantine = store.read_partitions(QUARANTINE, of_runs(stretch.runs))
@@ -123,11 +123,13 @@ def _landed_since(store: Store, version: int) -> DataFrame:
     return scan_responses(store.spark, paths_of(read.select("path").distinct()))
 
 
-def _read_ingested(landed: DataFrame, arrivals: DataFrame, sold_mode: str) -> DataFrame:
-    """The content of exactly those answers that the arrivals list as ingested."""
-    ingested = arrivals.where(F.col("disposition") == ledger.INGESTED)
-    content = materialize(listings.read_pages(ledger.answers_among(landed, ingested), sold_mode))
-    if n_missing := ingested.join(content, listings.PAGE_KEY, "left_anti").count():
+def _read_ingested(landed: DataFrame, recovered: DataFrame, stretch: _Stretch) -> DataFrame:
+    """The content of the recovered pages, and of exactly those landed answers that were ingested before."""
+    ingested = stretch.arrivals.where(F.col("disposition") == ledger.INGESTED)
+    answers = ledger.answers_among(landed, ingested).unionByName(recovered)
+    content = materialize(listings.read_pages(answers, stretch.sold_mode))
+    found = content.where(F.col("pos").isin(listings.WHOLE_PAGE, 0))
+    if n_missing := ingested.join(found, listings.PAGE_KEY, "left_anti").count():
         raise ValueError(f"{n_missing} ingested pages were not found unchanged, so their runs cannot be redone")
     return content
 

@@ -120,10 +120,10 @@ def recoverable_pages(quarantine: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def with_recovered(arrivals: DataFrame, recovered: DataFrame) -> DataFrame:
     """The arrivals, with those of the :func:`recoverable_pages` marked as ingested."""
-    is_recovered = F.col("version").isNotNull() & (F.col("disposition") == QUARANTINED)
-    matched = arrivals.join(_versions_of(recovered), _version() == F.col("version"), "left")
-    marked = matched.withColumn("disposition", F.when(is_recovered, INGESTED).otherwise(F.col("disposition")))
-    return marked.drop("version")
+    is_waiting, is_recovered = F.col("disposition") == QUARANTINED, F.col("version").isNotNull()
+    matched = arrivals.where(is_waiting).join(_versions_of(recovered), _version() == F.col("version"), "left")
+    marked = matched.withColumn("disposition", F.when(is_recovered, INGESTED).otherwise(QUARANTINED))
+    return marked.drop("version").unionByName(arrivals.where(~is_waiting))
 
 
 def release_pages(quarantine: DataFrame, recovered: DataFrame, content: DataFrame) -> DataFrame:

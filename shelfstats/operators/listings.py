@@ -74,7 +74,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The responses whose outcome is ``ok``, unchanged."""
-    return _parse_pages(responses).where(F.col("outcome") == "ok").select(*responses.columns)
+    # A filter would be pushed below the parse, and repeat it for every mention of its result.
+    once_if_usable = F.explode(F.when(F.col("outcome") == "ok", F.array(F.lit(True))))
+    return _parse_pages(responses).withColumn("is_usable", once_if_usable).select(*responses.columns)
 
 
 def tag_listings(listings: DataFrame) -> DataFrame:

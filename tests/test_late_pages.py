@@ -5,6 +5,7 @@ import pytest
 from shelfstats.jobs import ingest, late_pages, tracking
 from shelfstats.jobs.late_pages import replay_late_pages
 from shelfstats.jobs.log_upkeep import log_edition, undo_changes
+from shelfstats.operators import listings
 from shelfstats.sources import tables
 from shelfstats.sources.landing import land, scan_responses
 from shelfstats.sources.store import Store
@@ -95,3 +96,28 @@ def test_a_replay_that_cannot_be_exact_publishes_nothing(spark, tmp_path, monkey
     assert_refused("added 1 log rows and withdrawn 0", prompt.union(late))
     undo_changes(store, 4)
     assert_refused("added 0 log rows and withdrawn 1", prompt.union(late))
+
+
+def test_picking_the_usable_pages_parses_them_no_more_often_than_classifying_them(spark, tmp_path):
+    land(_pages(spark, (1, 1, {1: 2}), (1, 2, None)), str(tmp_path), "json")
+    pages = scan_responses(spark, str(tmp_path))
+    usable, classified = listings.usable_responses(pages), listings.page_outcomes(pages)
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in (usable, classified)]
+    assert 0 < plans[0].count("from_json") <= plans[1].count("from_json")
+    assert values(usable, "page") == [1]
+
+
+def test_a_replay_reads_the_listings_of_a_late_page_once(spark, tmp_path, monkeypatch):
+    store, landing, parsed = _store(spark, tmp_path / "store"), str(tmp_path / "landing"), []
+    for page in (1, 2):
+        land(_pages(spark, (1, page, {1: page})), landing, "json")
+        ingest.ingest_landing(store, landing)
+    read_pages = listings.read_pages
+
+    def watched(responses, sold_mode):
+        parsed.extend(values(responses, "page"))
+        return read_pages(responses, sold_mode)
+
+    monkeypatch.setattr(listings, "read_pages", watched)
+    assert replay_late_pages(store) == 1
+    assert parsed == [1, 2]

@@ -17,7 +17,7 @@ from shelfstats.operators.closings import opening_rows, week_summaries, weekly_c
 from shelfstats.operators.panel import daily_panel, panel_tasks
 from shelfstats.operators.series import counter_series, series_between
 from shelfstats.sources import tables
-from shelfstats.sources.scratch import materialize
+from shelfstats.sources.scratch import materialize, materialize_with
 from shelfstats.sources.store import Commit, Store
 
 PANEL = "panel_history"
@@ -48,8 +48,9 @@ def backfill_panel(
         logged = _update_closings(store, commit)
         days = logged.clip(first, last)
         with_lead_in = logged.clip(first and first - datetime.timedelta(window - 1), last)
-        changes = materialize(_excerpt(store, commit, with_lead_in))
-        n_tasks = panel_tasks(changes, _closings_before(commit, datetime.date.max).count(), days)
+        is_opening = F.col("date") < with_lead_in.from_monday().first
+        changes, (n_items,) = materialize_with(_excerpt(store, commit, with_lead_in), F.count_if(is_opening))
+        n_tasks = panel_tasks(changes, n_items, days)
         items = series_between(partial(counter_series, n_tasks=n_tasks), changes, with_lead_in, has_openings=True)
         averages = forecast.item_moving_average(items, window)
         rebuilt = {
@@ -78,10 +79,10 @@ def _update_closings(store: Store, commit: Commit) -> Calendar:
     else:
         return Calendar.parse(days)
 
-    summaries = materialize(week_summaries(changes, packed=True))
-    if not summaries.where(~F.col("is_packable")).isEmpty():
+    outline = F.count_if(~F.col("is_packable")), F.collect_set("week_start"), F.min("first_date"), F.max("last_date")
+    summaries, (n_unpackable, weeks, *bounds) = materialize_with(week_summaries(changes, packed=True), *outline)
+    if n_unpackable:
         summaries = materialize(week_summaries(changes))
-    weeks, *bounds = summaries.agg(F.collect_set("week_start"), F.min("first_date"), F.max("last_date")).first()
     commit.drop_partitions(CLOSINGS, lambda partition: partition["week_start"] >= str(since))
     commit.append(CLOSINGS, weekly_closings(summaries, weeks, earlier), partition_by=["week_start"])
     logged = Calendar(*bounds).union(Calendar.parse(days))

@@ -17,7 +17,7 @@ from shelfstats.functions.dates import date_spine
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.skew import Slices, latest, scan, total
 from shelfstats.operators.snapshot import first_row_per_item
-from shelfstats.sources.scratch import materialize
+from shelfstats.sources.scratch import materialize, materialize_with
 from shelfstats.sources.sizes import tasks_by_size, tasks_for
 
 FILLED = ("itemsoldcntshow", "price", "previous_price", "previous_sold")
@@ -103,8 +103,8 @@ def daily_panel(
     span = F.min("date").alias("first_date"), F.max("date").alias("last_date")
     searched = changes.where(F.col("date") < calendar.first) if has_openings else changes
     items = searched.groupBy("itemid").agg(*opening_values(FILLED, calendar, has_openings), *span)
-    items = materialize(items.join(first_row_per_item(product, "category"), "itemid", "left"))
-    n_items, *bounds = items.agg(F.count("*"), F.min("first_date"), F.max("last_date")).first()
+    items = items.join(first_row_per_item(product, "category"), "itemid", "left")
+    items, (n_items, *bounds) = materialize_with(items, F.count("*"), F.min("first_date"), F.max("last_date"))
     if calendar is None:
         calendar = Calendar(*bounds)
     else:
@@ -159,8 +159,7 @@ def summarize_months(panel: DataFrame, averages: DataFrame) -> DataFrame:
         F.sum("itemsoldcntshow").alias("counter_sum"),
         F.avg("price").alias("mean_price"),
     )
-    sums = materialize(sums)
-    dates = sums.agg(F.array_union(F.collect_set("first_date"), F.collect_set("last_date"))).first()[0]
+    sums, (dates,) = materialize_with(sums, F.array_union(F.collect_set("first_date"), F.collect_set("last_date")))
     ends = averages.where(F.col("date").isin(dates)).groupBy("itemid", month).agg(
         F.min_by("sma", "date").alias("opening_sma"), F.max_by("sma", "date").alias("closing_sma")
     )

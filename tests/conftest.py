@@ -1,4 +1,5 @@
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -77,6 +78,27 @@ def write_plans(monkeypatch) -> dict[str, list[str]]:
     return plans
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> dict[str, list[str]]:
+    """By kind of action, ``write`` or ``fetch``, the location of each scan of files that its plans hold."""
+    found, frame = defaultdict(list), type(spark.range(0))
+
+    def watch(owner: type, action: str, kind: str, rows_of=lambda rows: rows) -> None:
+        run = getattr(owner, action)
+
+        def watched(self, *arguments, **options):
+            plan = spark._jvm.PythonSQLUtils.explainString(rows_of(self)._jdf.queryExecution(), "formatted")
+            found[kind].extend(re.findall(r"Location: \w+ \[([^],]*)", plan))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, watched)
+
+    watch(DataFrameWriter, "parquet", "write", lambda writer: writer._df)
+    for action in ("collect", "count", "isEmpty"):
+        watch(frame, action, "fetch")
+    return found
+
+
 @pytest.fixture
 def opened(monkeypatch) -> dict[str, set[str]]:
     """By table, the folders of any store that were handed to a reader since this was last cleared."""

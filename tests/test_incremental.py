@@ -12,7 +12,7 @@ from shelfstats.functions.aggregates import sum_or_zero
 from shelfstats.jobs import backfill, incremental, log_upkeep
 from shelfstats.operators.calendar import Calendar
 from shelfstats.operators.forecast import item_moving_average
-from shelfstats.operators.panel import daily_panel
+from shelfstats.operators.panel import daily_panel, summarize_months
 from shelfstats.operators.sales import item_facts
 from shelfstats.operators.series import counter_series, item_series, series_between
 from shelfstats.operators.skew import SLICE_ROWS_SETTING
@@ -134,6 +134,37 @@ def test_only_the_first_range_of_a_backfill_reads_the_whole_log(store, output, l
     assert log_scans == [[str(day(29)), str(day(44))]]
 
 
+def test_a_backfill_scans_no_table_just_for_its_counts_and_dates(spark, output, tmp_path, scans):
+    store = tables.create_store(spark, str(tmp_path / "store"))
+    log_upkeep.append_to_log(store, _log(spark, STORED))
+    scans.clear()
+    backfill.backfill_panel(store, output, day(3), day(5))
+    summarize_months(output.read(backfill.PANEL), output.read(backfill.SERIES))
+    assert scans["write"] and not scans["fetch"]
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        pytest.param([], [], id="an empty log"),
+        pytest.param([(1, None, 1.0)], [], id="no dated row"),
+        pytest.param(
+            [(1, day(2), 1.0), (1, day(2), 1.0), (None, day(3), 2.0), (2, day(3), None)],
+            [(1, day(2), day(3), 3, 20, 1.0), (2, day(2), day(3), 2, 60, None)],
+            id="repeats and nulls",
+        ),
+    ],
+)
+def test_a_backfill_takes_odd_logs_and_ranges_without_days(spark, output, tmp_path, rows, expected):
+    store = tables.create_store(spark, str(tmp_path / "store"))
+    with store.commit() as commit:
+        tables.append_changes(commit, _log(spark, rows))
+    backfill.backfill_panel(store, output)
+    backfill.backfill_panel(store, output, day(30), day(31))
+    months = summarize_months(output.read(backfill.PANEL), output.read(backfill.SERIES))
+    assert values(months, "itemid first_date last_date n_rows counter_sum mean_price") == expected
+
+
 def test_a_backfill_follows_appended_and_withdrawn_rows(spark, output, tmp_path):
     weeks_apart = [(item, day(7 * date.day), price) for item, date, price in STORED]
     log = _log(spark, [*weeks_apart, (1, day(29), 9.0), (3, day(60), 8.0), (4, day(61), 7.0)])

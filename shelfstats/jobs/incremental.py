@@ -8,11 +8,12 @@ are withdrawn. Given another edition, and the whole log, it builds its table ane
 import datetime
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.aggregates import from_last_row, sum_or_zero
+from shelfstats.functions.aggregates import first_known, from_last_row, sum_or_zero
 from shelfstats.jobs.tracking import rows_after_mark
 from shelfstats.operators.calendar import Calendar, item_calendar, list_weeks
 from shelfstats.operators.panel import FILLED, daily_panel
@@ -20,7 +21,7 @@ from shelfstats.operators.sales import merge_weekly_sales
 from shelfstats.operators.skew import Slices
 from shelfstats.operators.snapshot import first_row_per_item
 from shelfstats.sources.layers import read_items, write_items
-from shelfstats.sources.scratch import materialize
+from shelfstats.sources.scratch import materialize, materialize_with
 from shelfstats.sources.store import Commit, Store
 
 WEEKLY_SALES = "weekly_sales"
@@ -43,6 +44,14 @@ _ONE_DAY = datetime.timedelta(days=1)
 _MOST_ITEMS_TO_BROADCAST = 3_000_000
 
 
+class _Revised(NamedTuple):
+    """The rows of :func:`_revised_items`, their number, and the earliest day ``since`` which any of them changes."""
+
+    items: DataFrame
+    n_items: int
+    since: datetime.date | None
+
+
 def update_weekly_sales(output: Store, changes: DataFrame, edition: int = 0) -> None:
     """Merge new log rows into the weeks that they are dated in."""
     store = _starting_point(output, WEEKLY_SALES, edition)
@@ -71,34 +80,36 @@ def update_panel(output: Store, changes: DataFrame, product: DataFrame, edition:
     more than half of it has been overridden.
     """
     store = _starting_point(output, PANEL, edition)
-    fresh, last_seq = rows_after_mark(store, _PANEL_SEQ, changes)
-    stored = Calendar.parse(store.mark(_PANEL_DAYS))
-    calendar = Calendar.of(fresh).union(stored)
-    revised = materialize(_revised_items(fresh, product, read_items(store, _ITEMS), stored, calendar))
+    merged_seq, stored = store.mark(_PANEL_SEQ), Calendar.parse(store.mark(_PANEL_DAYS))
+    fresh = changes if merged_seq is None else changes.where(F.col("seq") > merged_seq)
+    news, last_seq = rows_after_mark(store, _PANEL_SEQ, materialize(_item_news(fresh)))
+    calendar = Calendar.of(news.withColumn("date", F.explode(F.array("date", "last_date")))).union(stored)
+    items = _revised_items(news, product, read_items(store, _ITEMS), stored, calendar)
     stale_days = F.when(F.col("was_stored"), F.datediff(stored.last, F.greatest("since", stored.first)) + 1)
-    n_revised, n_stale = revised.agg(F.count("*"), sum_or_zero(stale_days)).first()
+    items, (n_revised, since, n_stale) = materialize_with(items, F.count("*"), F.min("since"), sum_or_zero(stale_days))
     if last_seq is None and not n_revised and store.has(PANEL):
         return
 
+    revised, opened = _Revised(items, n_revised, since), _with_first_values(fresh, news, calendar)
     layer, n_overridden = F.lit(output.version + 1), store.mark(_OVERRIDDEN_DAYS, 0) + n_stale
     with output.commit() as commit:
         _switch_edition(commit, edition, PANEL, _MERGED_LOG, _ITEMS, _OVERRIDES)
         commit.append(_MERGED_LOG, fresh)
-        write_items(commit, _ITEMS, revised.select("itemid", "category", *FILLED))
+        write_items(commit, _ITEMS, items.select("itemid", "category", *FILLED))
         if stored.n_days:
-            parts = list(_added_days(store, fresh, product, revised, stored, calendar))
+            parts = list(_added_days(store, opened, product, revised, stored, calendar))
             parts += [_revised_days(commit.read(_MERGED_LOG), product, revised, calendar)] if n_revised else []
         else:
-            parts = [daily_panel(fresh, product)]
+            parts = [daily_panel(opened, product, calendar, has_openings=True)]
         commit.append(PANEL, reduce(DataFrame.unionByName, parts).withColumn("layer", layer), ["date"], gather=False)
         if n_stale:
-            commit.append(_OVERRIDES, revised.where("was_stored").select("itemid", "since", layer.alias("layer")))
+            commit.append(_OVERRIDES, items.where("was_stored").select("itemid", "since", layer.alias("layer")))
         if n_stale and 2 * n_overridden > read_items(commit, _ITEMS).count() * calendar.n_days:
             commit.replace(PANEL, read_panel(commit).withColumn("layer", layer), ["date"])
             commit.drop_writes(_OVERRIDES, commit.writes(_OVERRIDES))
             n_overridden = 0
         commit.mark(_OVERRIDDEN_DAYS, n_overridden)
-        commit.mark(_PANEL_SEQ, store.mark(_PANEL_SEQ) if last_seq is None else last_seq)
+        commit.mark(_PANEL_SEQ, merged_seq if last_seq is None else last_seq)
         commit.mark(_PANEL_DAYS, calendar.as_text())
 
 
@@ -136,16 +147,37 @@ def _switch_edition(commit: Commit, edition: int, table: str, *helpers: str) ->
         commit.mark(f"{table}_edition", edition)
 
 
+def _item_news(fresh: DataFrame) -> DataFrame:
+    """All that an update must know of the new log rows before it fills any day, from one pass over them.
+
+    Per item, that is their highest ``seq``, their first ``date`` and their ``last_date``, and for each filled column
+    the day on which it first has a value, and that value.
+    """
+    return fresh.groupBy("itemid").agg(
+        F.max("seq").alias("seq"),
+        F.min("date").alias("date"),
+        F.max("date").alias("last_date"),
+        *(F.min(F.when(F.col(name).isNotNull(), F.col("date"))).alias(name) for name in FILLED),
+        *(first_known(F.col(name), F.struct("date", "seq")).alias(f"first_{name}") for name in FILLED),
+    )
+
+
+def _with_first_values(fresh: DataFrame, news: DataFrame, calendar: Calendar) -> DataFrame:
+    """The new log rows, led by one row per item that holds their first values and is dated before the calendar."""
+    values = (F.col(f"first_{name}").alias(name) for name in FILLED)
+    firsts = news.select("seq", "itemid", F.date_sub(calendar.first, 1).alias("date"), *values)
+    return fresh.select(*firsts.columns).unionByName(firsts)
+
+
 def _revised_items(
-    fresh: DataFrame, product: DataFrame, items: DataFrame | None, stored: Calendar, calendar: Calendar
+    news: DataFrame, product: DataFrame, items: DataFrame | None, stored: Calendar, calendar: Calendar
 ) -> DataFrame:
     """The items whose rows change on days that are already stored, and ``since`` which day.
 
     That is the day of an item's earliest late row. It is the calendar's first day if the item is new, has another
     category, or has an earlier first value in some column, since first values are filled backwards.
     """
-    dates = (F.when(F.col(name).isNotNull(), F.col("date")).alias(name) for name in FILLED)
-    rows = fresh.select("itemid", "date", F.lit(False).alias("was_stored"), F.lit(None).alias("category"), *dates)
+    rows = news.select("itemid", "date", F.lit(False).alias("was_stored"), F.lit(None).alias("category"), *FILLED)
     if items is not None:
         rows = rows.unionByName(items.withColumn("was_stored", F.lit(True)), allowMissingColumns=True)
     before = (F.min(F.when(F.col("was_stored"), F.col(name))).alias(name) for name in (*FILLED, "category"))
@@ -160,29 +192,33 @@ def _revised_items(
     return described.where(F.col("since").isNotNull()).drop("date", "before")
 
 
-def _join_revised(rows: DataFrame, items: DataFrame, how: str, spread_by: list[str], like: DataFrame) -> DataFrame:
+def _join_revised(rows: DataFrame, revised: _Revised, how: str, spread_by: list[str], like: DataFrame) -> DataFrame:
     """Join to the revised items. If they are too many to broadcast, the keys that are large in ``like`` are split."""
-    if items.count() <= _MOST_ITEMS_TO_BROADCAST:
+    items = revised.items.select("itemid", "since")
+    if revised.n_items <= _MOST_ITEMS_TO_BROADCAST:
         return rows.join(F.broadcast(items), "itemid", how)
     return Slices(like, ["itemid"], spread_by).join(rows, items, how)
 
 
-def _revised_days(log: DataFrame, product: DataFrame, revised: DataFrame, calendar: Calendar) -> DataFrame:
+def _revised_days(log: DataFrame, product: DataFrame, revised: _Revised, calendar: Calendar) -> DataFrame:
     """The panel of the revised items, from the day on which it changes."""
-    own_log = materialize(_join_revised(log, revised.select("itemid"), "left_semi", ["seq"], like=log))
-    rows = daily_panel(own_log, product, calendar.clip(revised.agg(F.min("since")).first()[0], None))
+    own_log = materialize(_join_revised(log, revised, "left_semi", ["seq"], like=log))
+    rows = daily_panel(own_log, product, calendar.clip(revised.since, None))
     logged = own_log.withColumnRenamed("seq", "change_no")
-    dated = _join_revised(rows, revised.select("itemid", "since"), "left", ["date", "change_no"], like=logged)
+    dated = _join_revised(rows, revised, "left", ["date", "change_no"], like=logged)
     return dated.where(F.col("date") >= F.col("since")).drop("since")
 
 
 def _added_days(
-    store: Store, fresh: DataFrame, product: DataFrame, revised: DataFrame, stored: Calendar, calendar: Calendar
+    store: Store, opened: DataFrame, product: DataFrame, revised: _Revised, stored: Calendar, calendar: Calendar
 ) -> Iterator[DataFrame]:
-    """For all other items, the days before and after the stored ones, which follow from the first and the last."""
+    """For all other items, the days before and after the stored ones, which follow from the first and the last.
+
+    ``opened`` holds the new log rows, from :func:`_with_first_values`.
+    """
 
     def unrevised(rows: DataFrame, spread_by: str) -> DataFrame:
-        return _join_revised(rows, revised.select("itemid"), "left_anti", [spread_by], like=rows)
+        return _join_revised(rows, revised, "left_anti", [spread_by], like=rows)
 
     if calendar.first_day < stored.first_day:
         openings = read_panel(store, stored.clip(None, stored.first_day)).where(F.col("change_no") <= 1)
@@ -191,5 +227,5 @@ def _added_days(
     if calendar.last_day > stored.last_day:
         closings = read_panel(store, stored.tail(1)).groupBy("itemid", "date")
         closings = closings.agg(F.max("change_no").alias("seq"), *from_last_row("change_no", *FILLED))
-        continuing = materialize(unrevised(fresh.unionByName(closings), "seq"))
-        yield daily_panel(continuing, product, Calendar(stored.last_day + _ONE_DAY, calendar.last_day))
+        continuing = materialize(unrevised(opened.unionByName(closings), "seq"))
+        yield daily_panel(continuing, product, calendar.clip(stored.last_day + _ONE_DAY, None), has_openings=True)

@@ -72,6 +72,33 @@ def test_an_updated_panel_equals_a_rebuilt_one(spark, output, appended, n_rows_w
     assert output.version == 2
 
 
+def test_a_panel_update_scans_no_log_rows_just_for_their_bounds(spark, output, tmp_path, scans):
+    _log(spark, [*STORED, (1, day(9), None), (4, day(7), 9.0)]).write.parquet(path := str(tmp_path / "log"))
+    log, product = spark.read.parquet(path), table(spark, "product", "itemid", [(1,)])
+    incremental.update_panel(output, log.where(F.col("seq") <= len(STORED)), product)
+    scans.clear()
+    incremental.update_panel(output, log, product)
+    assert not any(location.endswith(path) for location in scans["fetch"])
+    # To sum them up per item, to keep them, and to fill the new days.
+    assert sum(location.endswith(path) for location in scans["write"]) == 3
+
+
+def test_a_panel_update_takes_empty_increments_repeats_and_rows_without_item_or_date(spark, output):
+    stored = [(1, day(2), None), (2, day(2), 2.0), (2, day(2), 2.0), (2, None, 5.0)]
+    log = _log(spark, [*stored, (1, None, 7.0), (None, day(3), 8.0), (3, None, 9.0)])
+    for increment in (log.limit(0), log.where(F.col("seq") <= len(stored)), log):
+        incremental.update_panel(output, increment, table(spark, "product", "itemid", [(1,)]))
+    assert values(incremental.read_panel(output), "itemid date change_no price") == [
+        (None, day(3), 1, 8.0),
+        (1, day(2), 1, None),
+        (1, day(3), 0, 7.0),
+        (2, day(2), 1, 2.0),
+        (2, day(2), 2, 2.0),
+        (2, day(3), 0, 2.0),
+        (3, day(3), 0, 9.0),
+    ]
+
+
 def test_changed_categories_reach_all_days_and_overridden_rows_are_cleared_out(spark, output):
     log, n_stored = _log(spark, STORED), []
     for filed in ([(1, "a")], [(1, "a"), (2, "c")], [(2, "c")]):

Count lines and late pages in passing in landed_page_ledger

Symptom: each delivery's JSON was read again only to count its lines, and pages of closed runs were joined with the earlier ledger once more only to see whether any was late.
Evidence: on 59,056 responses, those five Spark queries read 0.29 of 1.70 million rows and 56 of 119 MB.
Fix: lines are counted while they are parsed, and late pages while the ledger is written. If the balance disagrees, the lines are counted afresh before the delivery is refused, so a repeated task cannot fail it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1595 -> 1468 s, shuffle 4.07 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 7.28 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5542 -> 4509 s, shuffle 24.92 -> 22.77 GB, spill 0.54 -> 0.54 GB, read 78.19 -> 45.56 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1442 -> 1463 s, shuffle 4.07 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 7.28 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfstats.jobs.tracking import log_changes, settle_snapshot
@@ -75,28 +75,30 @@ def log_runs(
     """
     settle_snapshot(store)
     product, last_run = tables.scan_products(store), store.mark(LAST_RUN)
-    content, runs, n_broken = _read_runs(store, responses, sold_mode, last_run)
+    counted, lines = _counting(responses, F.count("*"))
+    content, runs, n_broken = _read_runs(store, counted, sold_mode, last_run)
     closed = [run for run in runs if last_run is not None and run <= last_run]
     arrivals = ledger.page_arrivals(content, store.read_partitions(LEDGER, of_runs(closed)) if closed else None)
-    has_late_pages = bool(closed) and not arrivals.where(F.col("reason") == listings.LATE).isEmpty()
-    if runs == closed and not has_late_pages and receipt is None:
+    is_late = F.col("reason") == listings.LATE
+    if receipt is None and runs == closed and arrivals.where(is_late).isEmpty():
         return
 
     number = store.mark(_N_DELIVERIES, 0) + 1
     with store.commit() as commit:
         _quarantine_runs(commit, content, runs[len(closed) :])
-        if has_late_pages:
-            _log.warning("Pages of runs %s came after run %d; see the table %s", closed, last_run, QUARANTINE)
-            late = ledger.late_pages(responses.where(F.col("batch_id") <= last_run), arrivals)
-            commit.append(QUARANTINE, late, partition_by=["batch_id"])
         if runs != closed:
             log_listings(store, commit, listings.accepted_listings(content), product, insert_new)
             commit.mark(LAST_RUN, runs[-1])
         entries = ledger.with_change_counts(arrivals, commit.read_added(tables.LOG, store.version))
         context = {"delivery": number, "store_version": store.version, "sold_mode": sold_mode, "insert_new": insert_new}
         entries = entries.withColumns({name: F.lit(value) for name, value in context.items()})
+        entries, late_entries = _counting(entries, F.count_if(is_late))
         commit.append(LEDGER, entries, partition_by=["batch_id"])
-        _require_balance(store, commit, n_landed=responses.count() - n_broken)
+        if closed and late_entries.get["n"]:
+            _log.warning("Pages of runs %s came after run %d; see the table %s", closed, last_run, QUARANTINE)
+            late = ledger.late_pages(responses.where(F.col("batch_id") <= last_run), arrivals)
+            commit.append(QUARANTINE, late, partition_by=["batch_id"])
+        _require_balance(store, commit, responses, lines.get["n"] if runs else responses.count(), n_broken)
         commit.mark(_N_DELIVERIES, number)
         if receipt:
             receipt(commit)
@@ -151,10 +153,20 @@ def log_listings(store: Store, commit: Commit, observed: DataFrame, product: Dat
         commit.append(ADMISSIONS, first_runs.join(admitted, "itemid", "left_semi"), partition_by=["batch_id"])
 
 
-def _require_balance(store: Store, commit: Commit, n_landed: int) -> None:
+def _counting(rows: DataFrame, count: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and the count ``n`` that the first job over them takes in passing. Without rows there may be none."""
+    observation = Observation()
+    return rows.observe(observation, count.alias("n")), observation
+
+
+def _require_balance(store: Store, commit: Commit, responses: DataFrame, n_lines: int, n_broken: int) -> None:
     balance = ledger.delivery_balance(*(commit.read_added(name, store.version) for name in (LEDGER, QUARANTINE)))
     counts = balance.first().asDict()
-    if sum(counts.values()) != n_landed:
+    n_accounted, n_landed = sum(counts.values()), n_lines - n_broken
+    if n_accounted != n_landed:
+        # A task that runs again after the loss of an executor adds its lines to ``n_lines`` again.
+        n_landed = responses.count() - n_broken
+    if n_accounted != n_landed:
         raise RuntimeError(f"{n_landed} responses landed, but what was written accounts for {counts}")
     _log.info("Pages: %s", counts)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.jobs import ingest, maintenance, tracking
 from shelfstats.jobs import listings as listing_jobs
-from shelfstats.operators import ledger
+from shelfstats.operators import ledger, listings
 from shelfstats.operators.listings import LISTING_KEY, UnreadableListingError, list_runs
 from shelfstats.plans.tracking import INGEST_RUNS_SQL
 from shelfstats.sources import schemas, tables
@@ -179,6 +179,49 @@ def test_a_delivery_that_does_not_add_up_is_not_published(spark, one_item, monke
     assert one_item.latest().version == version
 
 
+@pytest.mark.parametrize("kept", ["batch_id = 1", "false"])
+def test_pages_that_get_lost_in_parsing_are_missed(spark, one_item, monkeypatch, kept):
+    version, read_delivery = one_item.version, listings.read_delivery
+    monkeypatch.setattr(listings, "read_delivery", lambda *arguments: read_delivery(*arguments).where(kept))
+    with pytest.raises(RuntimeError, match="2 responses landed"):
+        ingest.log_runs(one_item, _runs(spark, (1,), (2,)), receipt=lambda commit: None)
+    assert one_item.latest().version == version
+
+
+def test_lines_that_a_repeated_task_counts_twice_do_not_fail_a_delivery(spark, one_item, monkeypatch):
+    counting = ingest._counting
+    monkeypatch.setattr(ingest, "_counting", lambda rows, count: counting(rows, 2 * count))
+    ingest.ingest_responses(one_item, _runs(spark, (1,)))
+    assert values(ingest.read_ledger(one_item), "disposition n_repeats") == [("ingested", 0)]
+
+
+@pytest.mark.parametrize(("run", "n_scans"), [(2, 1), (1, 2)], ids=["repeated", "late"])
+def test_a_delivery_is_read_again_only_to_quarantine_late_pages(spark, one_item, tmp_path, scans, run, n_scans):
+    ingest.ingest_responses(one_item, _runs(spark, (2,)))
+    (earlier,), landing = one_item.writes(ingest.LEDGER), str(tmp_path / "landing")
+    land(_runs(spark, (run,), (2,)), landing, "json")
+    scans.clear()
+    ingest.log_runs(one_item, ingest.scan_responses(spark, landing), receipt=lambda commit: None)
+    scanned = scans["write"] + scans["fetch"]
+    assert sum(earlier in path for path in scanned) == n_scans
+    assert sum(landing in path for path in scanned) == n_scans
+
+
+def test_late_pages_with_nulls_and_copies_add_up_beside_broken_lines(spark, one_item, tmp_path):
+    ingest.ingest_responses(one_item, _runs(spark, (2,)))
+    # The incomplete pages and the line that is cut off are made up for the test.
+    pages = [{"batch_id": 1, "body": "no page"}, {"batch_id": 1, "term_pos": 1, "page": 1}]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("1.json", "2.json"):
+        (landing / name).write_text("\n".join([*map(json.dumps, 2 * pages), "{cut off"]))
+        ingest.ingest_landing(one_item, str(landing))
+    entries = values(ingest.read_ledger(one_item).where("batch_id = 1"), "page n_repeats reason")
+    assert entries == [(None, 3, "late"), (1, 3, "late")]
+    quarantined = values(one_item.read(ingest.QUARANTINE), "page payload")
+    assert [(page, json.loads(payload)["body"]) for page, payload in quarantined] == [(None, "no page"), (1, None)]
+
+
 def test_the_ledger_is_read_only_for_the_runs_that_come_again(spark, one_item, opened):
     ingest.ingest_responses(one_item, _runs(spark, (1,), (2,), (3,)))
     opened.clear()
